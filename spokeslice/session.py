@@ -1,0 +1,24 @@
+"""The Spark session that the command line uses. The library itself works in any session and any time zone."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # No join in the library carries a broadcast hint. Adaptive execution broadcasts a side once it has measured it
+    # as small, and otherwise splits the partitions of hot keys.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Recording a Python call site for every expression more than doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    builder = SparkSession.builder.appName("spokeslice").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -1,0 +1,74 @@
+"""Paths and small control files on whatever file system Spark is configured for."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def subfolder(folder: str, *names: str) -> str:
+    """Join with slashes, which unlike ``os.path`` suits URIs on every platform."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach and that outlives them. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that the whole cluster shares")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="spokeslice-"))
+    return context.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return subfolder(shared_folder(spark), "spokeslice", f"{purpose}-{uuid.uuid4().hex}")
+
+
+class Folder:
+    """A folder seen through Hadoop's file system API, with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(str(path))
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._new_path(self._path, name)
+
+    @property
+    def uri(self) -> str:
+        return self._files.makeQualified(self._path).toUri().toString()
+
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def names(self) -> list[str]:
+        """The entries that Spark would read: none that starts with a dot or an underscore. Empty if there is no folder."""
+        if not self._files.exists(self._path):
+            return []
+        names = [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that readers see whole or not at all; fail if the name is taken."""
+        draft, target = self._child(f".{name}.{uuid.uuid4().hex}"), self._child(name)
+        stream = self._files.create(draft)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(f"another writer has already published {subfolder(self.uri, name)}")
