@@ -89,9 +89,9 @@ def on_weekend(time: ColumnOrName) -> Column:
 
 def weekday_name(weekday: ColumnOrName) -> Column:
     """The full English name of an ISO weekday number."""
-    return F.element_at(F.lit(list(WEEKDAY_NAMES)), as_column(weekday))
+    return F.get(F.lit(list(WEEKDAY_NAMES)), as_column(weekday) - 1)
 
 
 def month_name(month: ColumnOrName) -> Column:
     """The full English name of a month number from 1 to 12."""
-    return F.element_at(F.lit(list(MONTH_NAMES)), as_column(month))
+    return F.get(F.lit(list(MONTH_NAMES)), as_column(month) - 1)

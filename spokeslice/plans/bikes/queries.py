@@ -53,13 +53,13 @@ def _archives_as_files(spark: SparkSession, data_dir: str) -> str:
 
 
 def hours_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw hours read from CSV files, with their types inferred."""
-    return read_csv(spark, _hours_as_csv_files(spark, data_dir))
+    """The raw hours read from CSV files, by their declared schema."""
+    return read_csv(spark, _hours_as_csv_files(spark, data_dir), RAW_HOUR_SCHEMA)
 
 
 def bike_csv_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type inferred for each column of the CSV files, with control totals."""
-    return describe_inferred(hours_from_csv(spark, data_dir))
+    return describe_inferred(read_csv(spark, _hours_as_csv_files(spark, data_dir)))
 
 
 def hours_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:

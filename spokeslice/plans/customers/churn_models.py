@@ -8,7 +8,6 @@ from decimal import Decimal
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +49,8 @@ def _on_log_scale(value: Column) -> Column:
     return F.log1p(F.greatest(value.cast("double"), F.lit(0.0)))
 
 
-def _examples(customers: DataFrame, values: Sequence[Column]) -> DataFrame:
-    vector = array_to_vector(F.array(*[value.cast("double") for value in values]))
-    return customers.withColumns({"features": vector, "outcome": F.col("churned")})
+def _examples(customers: DataFrame, values: Column) -> DataFrame:
+    return customers.withColumns({"features": array_to_vector(values.cast("array<double>")), "outcome": F.col("churned")})
 
 
 def _fit_ridge(examples: DataFrame, penalty: float, customers: int) -> LogisticRegressionModel:
@@ -64,19 +62,23 @@ def _fit_ridge(examples: DataFrame, penalty: float, customers: int) -> LogisticR
     return fit_logistic(examples, regParam=penalty * (customers - 1) / customers, tol=1e-14, maxIter=300)
 
 
-def score_churn(features: DataFrame, model_dir: str) -> DataFrame:
-    """Fit on four customers in five, save the model, and give every customer a ``churn_probability``."""
-    numeric = [
+def with_churn_vector(features: DataFrame) -> DataFrame:
+    """Add the ``features`` vector that the saved scoring model expects. Channels are hashed, so new ones need no refit."""
+    numbers = [
         *[_on_log_scale(F.col(name)) for name in ORDER_FEATURES],
         F.col("recency_days"),
         _on_log_scale(finite_or_null("distance_km")),
-        is_finite("distance_km"),
-        F.col("opted_in").eqNullSafe(True),
+        is_finite("distance_km").cast("int"),
+        F.col("opted_in").eqNullSafe(True).cast("int"),
     ]
-    examples = _examples(features, numeric).withColumnRenamed("features", "numbers")
-    examples = examples.withColumns({"channel": F.lower("signup_channel"), "held_out": is_held_out("customer_id")})
-    examples = FeatureHasher(inputCols=["channel"], outputCol="channels", numFeatures=_CHANNEL_SLOTS).transform(examples)
-    examples = VectorAssembler(inputCols=["numbers", "channels"], outputCol="features").transform(examples)
+    slot = F.pmod(F.hash(F.lower("signup_channel")), F.lit(_CHANNEL_SLOTS))
+    channel = F.array_insert(F.array_repeat(F.lit(0.0), _CHANNEL_SLOTS - 1), slot + 1, F.lit(1.0))
+    return _examples(features, F.concat(F.array(*numbers), channel))
+
+
+def score_churn(features: DataFrame, model_dir: str) -> DataFrame:
+    """Fit on four customers in five, save the model, and give every customer a ``churn_probability``."""
+    examples = with_churn_vector(features).withColumn("held_out", is_held_out("customer_id"))
     scored = fit_save_and_score(examples, ~F.col("held_out"), model_dir, regParam=0.01)
     return scored.select("customer_id", "held_out", "churned", F.col("probability").alias("churn_probability"))
 
@@ -104,7 +106,7 @@ def odds_ratios(history: DataFrame, penalty: float = 0.01) -> DataFrame:
     ).first()
     weights = {}
     if _Headcount(total, churned).has_both_classes:
-        model = _fit_ridge(_examples(customers, [F.col(name) for name in ORDER_FEATURES]), penalty, total)
+        model = _fit_ridge(_examples(customers, F.array(*ORDER_FEATURES)), penalty, total)
         weights = dict(zip(ORDER_FEATURES, model.coefficients.toArray() * deviations))
         weights["intercept"] = model.intercept + model.coefficients.dot(means)
     ratios = [(term, math.exp(weight)) for term, weight in weights.items()]
@@ -119,7 +121,7 @@ def cross_validate(
     Folds go by customer id. One is skipped if the customers outside it all churned or all stayed.
     """
     in_folds = history.withColumn("fold", F.pmod("customer_id", F.lit(folds)).cast("int"))
-    examples = _examples(materialise(in_folds, "order-history"), [F.col(name) for name in ORDER_FEATURES])
+    examples = _examples(materialise(in_folds, "order-history"), F.array(*ORDER_FEATURES))
     sizes = examples.groupBy("fold").agg(F.count("*").alias("customers"), F.count_if("churned").alias("churned")).collect()
 
     def outside(fold: int | None) -> _Headcount:

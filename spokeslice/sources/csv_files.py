@@ -33,14 +33,14 @@ WHOLE_SECONDS = "yyyy-MM-dd HH:mm:ss"
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, **options: object) -> DataFrame:
     """Read a CSV file or folder. Without a schema, one extra pass infers the types from all files together.
 
-    Times are inferred as wall-clock values. Large files are split between tasks; pass ``multiLine=True`` if quoted
-    fields hold line breaks, and ``nullValue="NA"`` if that is how the files mark a missing value.
+    Inferred times are wall-clock values and inferred integers have 64 bits. Large files are split between tasks; pass
+    ``multiLine=True`` if quoted fields hold line breaks, and ``nullValue="NA"`` if that marks a missing value.
     """
     options = {**_READ_OPTIONS, **options}
     if schema is None:
         inferred = spark.read.options(inferSchema=True, **options).csv(path).schema
-        wall_clock = {T.TimestampType(): T.TimestampNTZType()}
-        schema = T.StructType([T.StructField(f.name, wall_clock.get(f.dataType, f.dataType)) for f in inferred])
+        preferred = {T.TimestampType(): T.TimestampNTZType(), T.IntegerType(): T.LongType()}
+        schema = T.StructType([T.StructField(f.name, preferred.get(f.dataType, f.dataType)) for f in inferred])
     return spark.read.options(**options).schema(schema).csv(path)
 
 
