@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,17 +16,22 @@ from spokeslice.streaming import queries as stream_queries
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def all_queries() -> dict[str, Query]:
-    """Every public function of the ``queries`` modules. Each takes a session and the folder that holds the tables."""
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines and does not keep to itself, in the order in which they are written."""
     return {
-        name: function
-        for module in (bike_queries, sales_queries, customer_queries, review_queries, stream_queries)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def all_queries() -> dict[str, Query]:
+    """Every analysis of the ``queries`` modules. Each takes a session and the folder that holds the tables."""
+    modules = (bike_queries, sales_queries, customer_queries, review_queries, stream_queries)
+    return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
 def plain_sql(query: Query) -> str | None:
-    """The DuckDB statement kept beside a query; ``None`` for models and estimates, which have no single right result."""
+    """The DuckDB statement kept beside a query; ``None`` where SQL cannot state the result, as for a model."""
     statement = resources.files(inspect.getmodule(query).__package__) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -27,8 +27,6 @@ _WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-WHOLE_SECONDS = "yyyy-MM-dd HH:mm:ss"
-
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, **options: object) -> DataFrame:
     """Read a CSV file or folder. Without a schema, one extra pass infers the types from all files together.

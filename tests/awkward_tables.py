@@ -17,7 +17,7 @@ from tests.support import arrow_table
 
 HOUR_HEADER = "timestamp,cnt,t1,t2,hum,wind_speed,weather_code,is_holiday,is_weekend,season"
 
-# In London the clocks skip 01:00 to 02:00 on this day.
+# In the time zone of the test session, the clocks skip 01:00 to 02:00 on this day.
 CLOCK_CHANGE = datetime(2024, 3, 31)
 
 ITEMS = ["Alpha", "alpha", " Alpha", "", "Édam, \"aged\"", "back\\slash", "two\r\nlines", "Ｗide", "🍕", "Zed", "Yew", "Oak"]
