@@ -14,7 +14,7 @@ from spokeslice.plans.sales import annual_report, corrections, forecast, monthly
 from spokeslice.sources.extracts import write_extract, write_table
 from spokeslice.sources.folders import subfolder
 from spokeslice.sources.replay import Feed
-from spokeslice.sources.table_store import TableStore
+from spokeslice.sources.table_store import Layout, TableStore
 from spokeslice.sources.tables import read_checked
 from spokeslice.streaming import bikes as bike_streams
 from spokeslice.streaming import customers as customer_streams
@@ -81,7 +81,8 @@ def sales_monthly_extract(spark: SparkSession, lines: str, output_dir: str, star
 
 def sales_load(spark: SparkSession, lines: str, store_dir: str, daily_kpis: bool = False) -> None:
     """Store the order lines, and if asked their daily indicators, so that corrections can be merged into them."""
-    corrections.load_lines(TableStore(spark, store_dir), read_checked(spark, lines, "pizza_lines"), daily_kpis)
+    recorded = read_checked(spark, lines, "pizza_lines")
+    corrections.load_lines(TableStore(spark, store_dir, Layout.for_rows(recorded.count())), recorded, daily_kpis)
 
 
 def sales_corrections(spark: SparkSession, changes: str, store_dir: str) -> None:

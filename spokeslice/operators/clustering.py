@@ -1,6 +1,6 @@
 """K-means over shares: grouping things by how their total is divided, whatever the size of the total."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -8,6 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeslice.concurrency import side_by_side
 from spokeslice.functions.columns import ColumnOrName
 from spokeslice.sources.extracts import cached, materialise
 
@@ -31,8 +32,7 @@ def _best_model(points: DataFrame, k: int, restarts: int, seed: int) -> KMeansMo
     def badness(model: KMeansModel) -> tuple[int, float]:
         return -sum(size > 0 for size in model.summary.clusterSizes), round(model.summary.trainingCost, 9)
 
-    with ThreadPoolExecutor(restarts) as pool:
-        return min(pool.map(fit, range(restarts)), key=badness)
+    return min(side_by_side(points.sparkSession, *[partial(fit, start) for start in range(restarts)]), key=badness)
 
 
 def cluster_by_shares(

@@ -8,7 +8,7 @@ pick from those rows::
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import ColumnOrName, as_column
@@ -16,19 +16,18 @@ from spokeslice.functions.numeric import magnitude_block
 from spokeslice.operators.running import with_running_sum
 
 
-def value_ranks(df: DataFrame, keys: Sequence[str], value: ColumnOrName, weight: str | None = None) -> DataFrame:
-    """One row per group and distinct finite ``value``; nulls are left out.
+def _histogram(df: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
+    values = df.withColumn("value", as_column(value)).where(F.col("value").isNotNull())
+    return values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
+
+
+def value_ranks(df: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
+    """One row per group and distinct ``value``, which must be finite; nulls are left out.
 
     ``copies`` counts the rows with that value, ``through`` those at or below it and ``n`` those of the whole group.
-    With ``weight``, each input row stands for that many rows.
     """
-    counts = (
-        df.withColumn("value", as_column(value))
-        .where(F.col("value").isNotNull())
-        .groupBy(*keys, "value")
-        .agg((F.sum(weight) if weight else F.count("*")).alias("copies"))
-    )
-    return with_running_sum(counts, keys, ["value"], magnitude_block("value"), {"through": "copies"}, {"n": "copies"})
+    counts, block = _histogram(df, keys, value), magnitude_block("value")
+    return with_running_sum(counts, keys, ["value"], block, {"through": "copies"}, {"n": "through"})
 
 
 def _value_at(position: Column) -> Column:
@@ -53,6 +52,21 @@ def median() -> Column:
     return interpolated(0.5)
 
 
-def mean_rank() -> Column:
-    """A value's rank from 1, where equal values share the mean of their ranks. Not an aggregate."""
-    return F.col("through") - (F.col("copies") - 1) / 2
+def median_and_spread(df: DataFrame, keys: Sequence[str], tally: str) -> DataFrame:
+    """Each group's size ``n``, its ``median``, and as ``spread`` the median absolute deviation from that.
+
+    This is for tallies, such as the rides in an hour. However many rows a group has, it shrinks to one per whole number
+    in the tally's range, and both medians are then read off that histogram in one place.
+    """
+    group = Window.partitionBy(*keys)
+    through = F.sum("copies").over(group.orderBy("value"))
+    ranked = _histogram(df, keys, tally).withColumns({"through": through, "n": F.sum("copies").over(group)})
+    middle = (F.col("n") - 1) / 2
+    lower, upper = (_value_at(rounded(middle)).over(group).cast("double") for rounded in (F.floor, F.ceil))
+    return (
+        ranked.withColumn("median", (lower + upper) / 2)
+        .withColumn("value", F.abs(F.col("value") - F.col("median")))
+        .withColumn("through", through)
+        .groupBy(*keys, "n", "median")
+        .agg(median().alias("spread"))
+    )

@@ -1,15 +1,16 @@
 """Running sums, row numbers and carried values over groups of any size.
 
 A window sorts each of its groups in one task. These operators cut a group into blocks by an expression that never
-falls as the sort key rises, such as the date of a time. One small window runs over a summary row per block, and the
-windows over the rows themselves see only one block each.
+falls as the sort key rises, such as the date of a time. One small window runs over a summary row per block and hands
+each block what it inherits as an extra row, like the balance brought forward on a page of accounts. The windows over
+the rows themselves then see only one block each.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import ColumnOrName, as_column
@@ -18,76 +19,66 @@ from spokeslice.functions.wallclock import date_of
 _BLOCKS_PER_SHUFFLE_PARTITION = 4
 
 
-def _in_blocks(df: DataFrame, keys: Sequence[str], block: ColumnOrName) -> DataFrame:
-    """Name each row's block by a struct: structs match on null fields, and a join and a window can share it."""
-    return df.withColumn("_block", F.struct(*keys, as_column(block).alias("_number")))
-
-
-def _over_blocks(keys: Sequence[str]) -> Window:
-    return Window.partitionBy(*[F.col("_block")[key] for key in keys])
-
-
 def with_running_sum(
     df: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[ColumnOrName],
     block: ColumnOrName,
     sums: Mapping[str, ColumnOrName],
-    totals: Mapping[str, ColumnOrName] | None = None,
+    totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add each of ``sums`` from the start of the group through the row, and each of ``totals`` over the whole group."""
+    """Add each of ``sums`` from the start of the group through the row, taking nulls as 0.
+
+    ``totals`` maps further names to those of ``sums`` whose value at the end of the group is wanted on every row.
+    """
     totals = totals or {}
-    blocked = _in_blocks(df, keys, block)
-    group = _over_blocks(keys)
-    earlier_blocks = group.orderBy("_block._number").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        blocked.groupBy("_block")
-        .agg(*[F.sum(value).alias(name) for name, value in {**sums, **totals}.items()])
+    amounts = {name: F.coalesce(as_column(value), F.lit(0)) for name, value in sums.items()}
+    rows = df.withColumns({"_block": as_column(block), "_own": F.lit(True), **amounts})
+    group = Window.partitionBy(*keys)
+    earlier_blocks = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    brought_forward = (
+        rows.groupBy(*keys, "_block")
+        .agg(*[F.sum(name).alias(name) for name in sums])
         .select(
+            *keys,
             "_block",
-            *[F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)).alias(f"_before_{name}") for name in sums],
-            *[F.sum(name).over(group).alias(name) for name in totals],
+            F.lit(False).alias("_own"),
+            *[F.sum(source).over(group).alias(name) for name, source in totals.items()],
+            *[F.sum(name).over(earlier_blocks).alias(name) for name in sums],
         )
     )
-    so_far = Window.partitionBy("_block").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        name: F.col(f"_before_{name}") + F.coalesce(F.sum(value).over(so_far), F.lit(0))
-        for name, value in sums.items()
-    }
-    return blocked.join(offsets, "_block").withColumns(running).drop("_block", *[f"_before_{name}" for name in sums])
+    so_far = Window.partitionBy("_block", *keys).orderBy("_own", *order_by).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.unionByName(brought_forward, allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(so_far) for name in [*sums, *totals]})
+        .where("_own")
+        .drop("_block", "_own")
+    )
 
 
-def with_carried(
-    df: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    values: Mapping[str, Column],
-    both_ways: bool = False,
-) -> DataFrame:
-    """Carry the nearest non-null ``values`` along each group's timeline, however far away they are.
+def with_nearest_values(df: DataFrame, keys: Sequence[str], time: str, names: Sequence[str]) -> DataFrame:
+    """Find each column's nearest non-null values on both sides along a group's timeline, however far away they are.
 
-    Adds ``previous_<name>``, a struct of ``time`` and ``value`` from the latest row at or before this one's time, and
-    with ``both_ways`` also ``next_<name>`` from the earliest row at or after it. Times must not be null. Among rows
-    with equal times, the greatest value is carried forward and the least backward.
+    Adds ``previous_<name>`` and ``next_<name>``, structs of ``time`` and ``value``; a row with a value is its own nearest.
+    Times must not be null, nor repeat within a group.
     """
-    stamped = {
-        name: F.when(value.isNotNull(), F.struct(F.col(time).alias("time"), value.alias("value")))
-        for name, value in values.items()
-    }
-    directions = [("previous", F.asc, F.max), ("next", F.desc, F.min)][: 2 if both_ways else 1]
-    summaries, inherited, carried = [], {}, {}
-    for direction, towards, nearest in directions:
-        other_blocks = _over_blocks(keys).orderBy(towards("_block._number")).rowsBetween(Window.unboundedPreceding, -1)
-        own_block = Window.partitionBy("_block").orderBy(towards(time))
-        for value_name, value in stamped.items():
-            name = f"{direction}_{value_name}"
-            summaries.append(nearest(value).alias(name))
-            inherited[f"_{name}"] = nearest(name).over(other_blocks)
-            carried[name] = F.coalesce(nearest(value).over(own_block), F.col(f"_{name}"))
-
-    blocked = _in_blocks(df, keys, date_of(time))
-    handed_over = blocked.groupBy("_block").agg(*summaries).withColumns(inherited).select("_block", *inherited)
-    return blocked.join(handed_over, "_block").withColumns(carried).drop("_block", *inherited)
+    rows = df.withColumn("_block", date_of(time))
+    summaries, inherited, nearest = [], {}, {}
+    for side, towards, pick in (("previous", F.asc_nulls_first, F.max_by), ("next", F.desc_nulls_first, F.min_by)):
+        other_blocks = Window.partitionBy(*keys).orderBy(towards("_block")).rowsBetween(Window.unboundedPreceding, -1)
+        so_far = Window.partitionBy("_block", *keys).orderBy(towards(time)).rowsBetween(Window.unboundedPreceding, 0)
+        for name in names:
+            found, known_at = f"{side}_{name}", F.when(F.col(name).isNotNull(), F.col(time))
+            outermost = F.struct(pick(time, known_at).alias("time"), pick(name, known_at).alias("value"))
+            summaries.append(F.when(F.count(name) > 0, outermost).alias(found))
+            inherited[found] = F.last(found, ignorenulls=True).over(other_blocks)
+            own = F.when(F.col(name).isNotNull(), F.struct(F.col(time).alias("time"), F.col(name).alias("value")))
+            nearest[found] = F.last(F.coalesce(own, found), ignorenulls=True).over(so_far)
+
+    # These rows have no time, so they sort first in both directions.
+    brought_forward = rows.groupBy(*keys, "_block").agg(*summaries).withColumns(inherited)
+    both = rows.unionByName(brought_forward, allowMissingColumns=True)
+    return both.withColumns(nearest).where(F.col(time).isNotNull()).drop("_block")
 
 
 def _with_quantile_blocks(df: DataFrame, key: str, name: str) -> DataFrame:

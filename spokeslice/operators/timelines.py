@@ -1,5 +1,6 @@
 """Joins and sweeps along time that stay linear in their input, also when one key holds most of the rows."""
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -7,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import ColumnOrName, all_present, as_column
-from spokeslice.functions.wallclock import Period, date_of
-from spokeslice.operators.running import with_carried, with_running_sum
+from spokeslice.functions.wallclock import Period, date_of, interval
+from spokeslice.operators.running import with_running_sum
 
 
 def asof_join(
@@ -18,27 +19,39 @@ def asof_join(
     left_time: str,
     right_time: str,
     values: Sequence[str],
-    tolerance: Column | None = None,
+    within_hours: int,
 ) -> DataFrame:
-    """Give every left row the ``values`` of the latest right row with its keys, at or before its time.
+    """Give every left row the ``values`` of the latest right row with its keys, at most ``within_hours`` before it.
 
-    Among right rows with equal times the greatest ``values`` win, so list a unique id first. Left rows with a null key
-    or time, or without a right row within ``tolerance``, get nulls. The distinct moments of both sides are merged into
-    one timeline instead of being paired, so the cost does not depend on how many right rows a left row could match.
+    The first of ``values`` is a unique id, and the highest wins among right rows with equal times. Left rows with a null
+    key or time, or without a match, get nulls. The distinct moments of both sides are merged into one timeline instead of
+    being paired, so the cost does not depend on how many right rows a left row could match.
     """
-    moment = [*keys, left_time]
+    moment, version, tolerance = [*keys, left_time], values[0], interval(hours=within_hours)
     questions = left.select(*moment, F.lit(True).alias("asked"))
-    offers = right.select(*keys, F.col(right_time).alias(left_time), F.struct(*values).alias("offer"))
+    offers = right.select(*keys, F.col(right_time).alias(left_time), *values)
     timeline = (
         questions.unionByName(offers, allowMissingColumns=True)
         .where(all_present(*moment))
         .groupBy(*moment)
-        .agg(F.bool_or("asked").alias("asked"), F.max("offer").alias("offer"))
+        .agg(F.bool_or("asked").alias("asked"), *[F.max_by(name, version).alias(name) for name in values])
     )
-    answers = with_carried(timeline, keys, left_time, {"offer": F.col("offer")}).where("asked")
-    if tolerance is not None:
-        answers = answers.where(F.col("previous_offer.time") >= F.col(left_time) - tolerance)
-    return left.join(answers.select(*moment, "previous_offer.value.*"), moment, "left").select(*left.columns, *values)
+
+    def block_of(time: Column) -> Column:
+        return F.floor(F.unix_date(date_of(time)) / max(1, math.ceil(within_hours / 24)))
+
+    # The timeline is sorted in blocks of days. An offer that still holds when its block ends also joins the next.
+    at, offered = F.col(left_time), F.col(version).isNotNull()
+    blocks = F.sequence(block_of(at), block_of(F.when(offered, at + tolerance).otherwise(at)))
+    so_far = Window.partitionBy(*keys, "_block").orderBy(at).rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.last(F.when(offered, F.struct(at.alias("_at"), *values)), ignorenulls=True).over(so_far)
+    answers = (
+        timeline.withColumn("_block", F.explode(blocks))
+        .select(*moment, (F.col("asked") & (F.col("_block") == block_of(at))).alias("asked"), latest.alias("latest"))
+        .where(F.col("asked") & (F.col("latest._at") >= at - tolerance))
+        .select(*moment, "latest.*")
+    )
+    return left.join(answers, moment, "left").select(*left.columns, *values)
 
 
 def load_at_starts(
@@ -46,22 +59,22 @@ def load_at_starts(
 ) -> DataFrame:
     """How much is under way whenever something starts. Intervals include their start and exclude their end.
 
-    One row per group and distinct start time ``at``: ``started`` is the weight that begins then, and ``load`` the weight
-    of all intervals covering that moment. Weights must be positive and ends later than starts.
+    One row per group and distinct start time ``at``: ``started`` is the weight that begins then, and ``load`` the
+    weight of all intervals covering that moment. Weights must be positive and ends later than starts.
     """
     weight = as_column(weight).cast("bigint")
     nothing = F.lit(0).cast("bigint")
     opens_and_closes = F.array(
-        F.struct(F.col(start).alias("at"), weight.alias("started"), weight.alias("change")),
-        F.struct(as_column(end).alias("at"), nothing.alias("started"), (-weight).alias("change")),
+        F.struct(F.col(start).alias("at"), weight.alias("started"), nothing.alias("ended")),
+        F.struct(as_column(end).alias("at"), nothing.alias("started"), weight.alias("ended")),
     )
     moments = (
         df.select(*keys, F.inline(opens_and_closes))
         .groupBy(*keys, "at")
-        .agg(F.sum("started").alias("started"), F.sum("change").alias("change"))
+        .agg(F.sum("started").alias("started"), F.sum("ended").alias("ended"))
     )
-    swept = with_running_sum(moments, keys, ["at"], date_of("at"), {"load": "change"})
-    return swept.where(F.col("started") > 0).drop("change")
+    swept = with_running_sum(moments, keys, ["at"], date_of("at"), {"load": F.col("started") - F.col("ended")})
+    return swept.where(F.col("started") > 0).drop("ended")
 
 
 def gaps_between(df: DataFrame, keys: Sequence[str], slot: ColumnOrName, step: Column) -> DataFrame:

@@ -1,21 +1,25 @@
 """The ZIP archives in which schemes deliver their hourly CSV files: auditing, extracting and loading them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeslice.concurrency import side_by_side
 from spokeslice.functions.columns import all_present
 from spokeslice.operators.ranking import first_per_group
 from spokeslice.operators.running import with_row_index
 from spokeslice.plans.bikes.preparation import prepare_bike_hours
 from spokeslice.plans.bikes.readings import READING_KEY
 from spokeslice.sources.archives import read_zip_files, scan_archives, write_files
-from spokeslice.sources.extracts import cached, write_table
+from spokeslice.sources.extracts import materialise, write_tables
 from spokeslice.sources.table_store import Table, TableStore
 from spokeslice.sources.tables import RAW_HOUR_SCHEMA
 
 FILE_NAME_FORMAT = "scheme_%d_archive_%d.zip"
 _FILE_NAME_PATTERN = r"(?i)/scheme_(-?[0-9]+)_archive_(-?[0-9]+)\.zip$"
 _LINES_PER_INDEX_BLOCK = 1 << 20
+_RAW_ROW = ("scheme_id", "record.*")
 
 LOADED_ARCHIVES = Table(
     "loaded_archives",
@@ -51,6 +55,12 @@ def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_zip_files(spark, folder).withColumns(ids)
 
 
+def _scan_once(archives: DataFrame) -> DataFrame:
+    """Unpack and parse a single time for all later steps, keeping the text only of the lines that are bad."""
+    scanned = scan_archives(archives, RAW_HOUR_SCHEMA)
+    return materialise(scanned.withColumn("line", F.when(all_present("fault"), F.col("line"))), "scanned-archives")
+
+
 def _rejects(scanned: DataFrame) -> DataFrame:
     """Unreadable archives, CSV members with a foreign header, and bad lines. Notes and empty archives are no fault."""
     reason = F.when(F.col("status").isin("unreadable", "wrong_header"), F.col("status")).otherwise(F.col("fault"))
@@ -62,16 +72,16 @@ def run_archive_extract(spark: SparkSession, input_dir: str, output_dir: str) ->
 
     Every accepted line is kept, also repeats; ``row_index`` numbers those of a member from 0 in file order.
     """
-    with cached(scan_archives(read_delivered_files(spark, input_dir), RAW_HOUR_SCHEMA)) as scanned:
-        write_table(_rejects(scanned), output_dir, "quarantine")
-        numbered = with_row_index(
-            scanned.where(all_present("record")),
-            order_by=["line_number"],
-            block=F.floor(F.col("line_number") / _LINES_PER_INDEX_BLOCK),
-            keys=["path", "member_name"],
-        )
-        raw = numbered.select("archive_id", "member_name", "row_index", "scheme_id", "record.*")
-        return write_table(prepare_bike_hours(raw), output_dir, "extract")
+    scanned = _scan_once(read_delivered_files(spark, input_dir))
+    numbered = with_row_index(
+        scanned.where(all_present("record")).select("path", "archive_id", "member_name", "line_number", *_RAW_ROW),
+        order_by=["line_number"],
+        block=F.floor(F.col("line_number") / _LINES_PER_INDEX_BLOCK),
+        keys=["archive_id", "path", "member_name"],
+    )
+    raw = numbered.select("archive_id", "member_name", "row_index", *scanned.select(*_RAW_ROW).columns)
+    extract, _ = write_tables(output_dir, extract=prepare_bike_hours(raw), quarantine=_rejects(scanned))
+    return extract
 
 
 def audit_archives(archives: DataFrame) -> DataFrame:
@@ -99,17 +109,28 @@ def _last_delivered(lines: DataFrame) -> DataFrame:
     return first_per_group(lines, READING_KEY, newest_first)
 
 
+def _upsert_hours(store: TableStore, scanned: DataFrame) -> None:
+    lines = scanned.select("*", "record.*").where(all_present("timestamp"))
+    store.upsert(HOURS, lines, _last_delivered, store.partitions_of(lines, "timestamp"))
+
+
 def load_delivery(store: TableStore, archives: DataFrame) -> None:
     """Upsert the archives that the store has not seen into its hourly table, all or nothing.
 
-    Each stored hour remembers where it came from, so the line received last wins in whatever order deliveries are loaded.
+    Each stored hour remembers where it came from, so the line received last wins in whatever order deliveries are
+    loaded.
     """
     with store.transaction():
-        unseen, _ = store.append_unseen(LOADED_ARCHIVES, archives)
-        fresh = archives.drop("file_name").join(unseen, "archive_id", "left_semi")
-        with cached(scan_archives(fresh, RAW_HOUR_SCHEMA)) as scanned:
-            store.append(REJECTS, _rejects(scanned))
-            store.upsert(HOURS, scanned.select("*", "record.*").where(all_present("timestamp")), merge=_last_delivered)
+        if store.has(LOADED_ARCHIVES):
+            loaded = store.read(LOADED_ARCHIVES, store.partitions_of(archives, "archive_id"))
+            archives = archives.join(loaded, "archive_id", "left_anti")
+        scanned = _scan_once(archives.drop("file_name"))
+        side_by_side(
+            store.spark,
+            partial(_upsert_hours, store, scanned),
+            partial(store.append, REJECTS, _rejects(scanned)),
+            partial(store.append, LOADED_ARCHIVES, archives),
+        )
 
 
 def current_hours(store: TableStore) -> DataFrame:

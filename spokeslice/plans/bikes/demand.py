@@ -2,7 +2,8 @@
 
 Expected rides are the usual number for the scheme, kind of day and hour, times an effect of weather and season that a
 Poisson regression learns across all schemes. The usual numbers stay a table, so the regression does not grow with the
-number of schemes.
+number of schemes. Nor does it grow with the readings: hours under the same conditions can be added up without changing
+a Poisson fit, so it iterates over one row per combination of conditions.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -13,27 +14,36 @@ from pyspark.sql import functions as F
 from spokeslice.functions.numeric import finite_or_null
 from spokeslice.functions.wallclock import date_of, on_weekend
 from spokeslice.plans.bikes.readings import READING_KEY, SEASONS, WEATHER, counted_readings, flag_is_set
-from spokeslice.sources.extracts import materialise, write_table
+from spokeslice.sources.extracts import cached, materialise, write_table
 from spokeslice.sources.folders import subfolder
 
-# The lowest, typical and highest plausible value of each measure. Missing values count as typical.
-MEASURE_RANGES = {"t1": (-30, 12, 45), "hum": (0, 70, 100), "wind_speed": (0, 15, 100)}
+# The lowest, typical and highest plausible value of each measure, and the step to which it is rounded. Missing values
+# count as typical.
+MEASURE_RANGES = {"t1": (-30, 12, 45, 1), "hum": (0, 70, 100, 10), "wind_speed": (0, 15, 100, 4)}
 
 _SLOT = ["scheme_id", "day_off", "hour_of_day"]
 _FEWEST_USUAL_RIDES = 0.01
 
 
-def _scaled(measure: str) -> Column:
-    lowest, typical, highest = MEASURE_RANGES[measure]
+def _rounded(measure: str) -> Column:
+    lowest, typical, highest, step = MEASURE_RANGES[measure]
     value = F.coalesce(finite_or_null(measure), F.lit(typical))
-    return (F.least(F.greatest(value, F.lit(lowest)), F.lit(highest)) - typical) / (highest - lowest)
+    return F.rint(F.least(F.greatest(value, F.lit(lowest)), F.lit(highest)) / step) * step
 
 
-def _conditions() -> Column:
+def _conditions() -> dict[str, Column]:
+    """The weather and season of a reading, reduced to a limited number of combinations."""
+    labels = {"weather_code": WEATHER, "season": SEASONS}
+    codes = {name: F.when(F.col(name).isin(*known), F.col(name)) for name, known in labels.items()}
+    return {**{measure: _rounded(measure) for measure in MEASURE_RANGES}, **codes}
+
+
+def _features() -> Column:
+    scaled = {name: (F.col(name) - typical) / (high - low) for name, (low, typical, high, _) in MEASURE_RANGES.items()}
     weather = [F.col("weather_code").eqNullSafe(code) for code in WEATHER]
     seasons = [F.col("season").eqNullSafe(code) for code in SEASONS]
-    measures = [*map(_scaled, MEASURE_RANGES), F.pow(_scaled("t1"), 2)]
-    return array_to_vector(F.array(*[value.cast("double") for value in [*measures, *weather, *seasons]]))
+    values = [*scaled.values(), F.pow(scaled["t1"], 2), *weather, *seasons]
+    return array_to_vector(F.array(*[value.cast("double") for value in values]))
 
 
 def _in_slots(readings: DataFrame) -> DataFrame:
@@ -49,10 +59,14 @@ def _model_inputs(readings: DataFrame, usual: DataFrame) -> DataFrame:
         _in_slots(readings)
         .join(usual, _SLOT, "left")
         .join(per_scheme, "scheme_id", "left")
-        .withColumns({"offset": F.log(F.greatest(expected, F.lit(_FEWEST_USUAL_RIDES))), "features": _conditions()})
+        .withColumns({"expected": F.greatest(expected, F.lit(_FEWEST_USUAL_RIDES)), **_conditions()})
     )
 
 
+def _as_examples(inputs: DataFrame) -> DataFrame:
+    return inputs.withColumns({"offset": F.log("expected"), "features": _features()})
+
+
 def fit_demand_model(training: DataFrame, model_dir: str) -> None:
     """Fit on counted readings, and save the table ``usual_rides`` and the regression ``conditions``."""
     usual = _in_slots(training).groupBy(*_SLOT).agg(F.avg("cnt").alias("usual_rides"))
@@ -60,27 +74,28 @@ def fit_demand_model(training: DataFrame, model_dir: str) -> None:
     regression = GeneralizedLinearRegression(
         family="poisson", labelCol="cnt", offsetCol="offset", regParam=1e-6, tol=1e-4, maxIter=10
     )
-    examples = materialise(inputs.select("cnt", "offset", "features"), "demand-examples")
-    regression.fit(examples).write().overwrite().save(subfolder(model_dir, "conditions"))
+    totals = inputs.groupBy(*_conditions()).agg(F.sum("cnt").alias("cnt"), F.sum("expected").alias("expected"))
+    with cached(_as_examples(materialise(totals, "rides-by-conditions"))) as examples:
+        regression.fit(examples).write().overwrite().save(subfolder(model_dir, "conditions"))
 
 
 def predict_demand(readings: DataFrame, model_dir: str) -> DataFrame:
     """Add ``predicted_rides`` from a saved model to any rows with a scheme, a time, the flags and the weather."""
     usual = readings.sparkSession.read.parquet(subfolder(model_dir, "usual_rides"))
     regression = GeneralizedLinearRegressionModel.load(subfolder(model_dir, "conditions"))
-    predicted = regression.transform(_model_inputs(readings, usual))
-    return predicted.select(*readings.columns, F.round("prediction", 3).alias("predicted_rides"))
+    inputs = _model_inputs(readings.withColumn("given", F.struct("*")), usual)
+    predicted = regression.transform(_as_examples(inputs))
+    return predicted.select("given.*", F.round("prediction", 3).alias("predicted_rides"))
 
 
 def demand_errors(predictions: DataFrame) -> DataFrame:
     """Held-out mean absolute errors of the model and of the training mean for the same scheme and hour."""
-    hourly = predictions.withColumn("hour_of_day", F.hour("timestamp"))
-    training, slot = hourly.where(~F.col("held_out")), ["scheme_id", "hour_of_day"]
-    baseline = F.coalesce("slot_mean", training.agg(F.avg("rides")).scalar())
+    hourly, slot = predictions.withColumn("hour_of_day", F.hour("timestamp")), ["scheme_id", "hour_of_day"]
+    training = hourly.where(~F.col("held_out"))
     return (
         hourly.where("held_out")
         .join(training.groupBy(*slot).agg(F.avg("rides").alias("slot_mean")), slot, "left")
-        .withColumn("baseline_rides", baseline)
+        .withColumn("baseline_rides", F.coalesce("slot_mean", training.agg(F.avg("rides")).scalar()))
         .agg(
             F.count("*").alias("readings"),
             F.avg(F.abs(F.col("predicted_rides") - F.col("rides"))).alias("model_mae"),

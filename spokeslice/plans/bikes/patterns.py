@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import first_that_applies, label_of
 from spokeslice.functions.wallclock import date_of, hour_start, interval, seconds_between
-from spokeslice.operators.quantiles import median, value_ranks
+from spokeslice.operators.quantiles import median_and_spread
 from spokeslice.operators.ranking import top_per_group
 from spokeslice.operators.reshape import by_dimension
 from spokeslice.operators.timelines import gaps_between
 from spokeslice.plans.bikes.readings import SEASONS, WEATHER, counted_readings, flag_is_set
-from spokeslice.sources.extracts import materialise
 
 UNKNOWN = "unknown"
 DAY_TYPES = {0: "weekday", 1: "weekend"}
@@ -91,22 +90,16 @@ def hour_gaps(hours: DataFrame) -> DataFrame:
 def unusual_hours(hours: DataFrame, min_peers: int = 8, threshold: float = 5.0) -> DataFrame:
     """Readings more than ``threshold`` median absolute deviations from the median of their peers.
 
-    Peers share the scheme, the hour of the day and whether it is a day off. Medians are used because the outliers being
-    looked for would drag a mean and a standard deviation towards themselves.
+    Peers share the scheme, the hour of the day and whether it is a day off. Medians are used because the outliers
+    being looked for would drag a mean and a standard deviation towards themselves.
     """
     peers = ["scheme_id", "hour_of_day", "day_off"]
     readings = counted_readings(hours).withColumns(
         {"hour_of_day": F.hour("timestamp"), "day_off": flag_is_set("is_holiday") | flag_is_set("is_weekend")}
     )
-    counts = materialise(value_ranks(readings, peers, "cnt").where(F.col("n") >= min_peers), "ride-counts")
-    centred = counts.join(counts.groupBy(*peers).agg(median().alias("usual_rides")), peers)
-    norms = (
-        value_ranks(centred, [*peers, "usual_rides"], F.abs(F.col("value") - F.col("usual_rides")), weight="copies")
-        .groupBy(*peers, "usual_rides")
-        .agg(median().alias("spread"))
-    )
+    norms = median_and_spread(readings, peers, "cnt").where(F.col("n") >= min_peers)
     return (
-        readings.join(norms, peers)
+        readings.join(norms.withColumnRenamed("median", "usual_rides"), peers)
         .withColumn("deviation", F.try_divide(F.col("cnt") - F.col("usual_rides"), F.col("spread")))
         .where(F.abs("deviation") > threshold)
         .select("scheme_id", "timestamp", F.col("cnt").alias("rides"), "usual_rides", "spread", "deviation")

@@ -20,9 +20,11 @@ from spokeslice.sources.archives import read_zipped_csv
 from spokeslice.sources.extracts import write_extract, write_table
 from spokeslice.sources.folders import work_folder
 from spokeslice.sources.replay import split_into_deliveries
-from spokeslice.sources.table_store import TableStore
+from spokeslice.sources.table_store import Layout, TableStore
 from spokeslice.sources.tables import RAW_HOUR_SCHEMA, read_table, read_tables, table_path
 
+_USUAL_HOURS_PER_ARCHIVE = 48
+
 
 def _hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bike_hours")
@@ -60,8 +62,10 @@ def bike_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bike_archives_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly table after the archives have been loaded delivery by delivery."""
-    store = TableStore(spark, work_folder(spark, "current-hours"))
-    for delivery in split_into_deliveries(read_table(spark, data_dir, "bike_archives"), "archive_id"):
+    archives = read_table(spark, data_dir, "bike_archives")
+    layout = Layout.for_rows(archives.count() * _USUAL_HOURS_PER_ARCHIVE)
+    store = TableStore(spark, work_folder(spark, "current-hours"), layout)
+    for delivery in split_into_deliveries(archives, "archive_id"):
         deliveries.load_delivery(store, delivery)
     return deliveries.current_hours(store)
 

@@ -7,7 +7,7 @@ from spokeslice.functions.columns import all_present, first_that_applies, label_
 from spokeslice.functions.numeric import is_finite, nan_to_null
 from spokeslice.functions.wallclock import hour_start
 from spokeslice.operators.ranking import latest_per_key
-from spokeslice.sources.extracts import cached, write_table
+from spokeslice.sources.extracts import cached, write_tables
 
 # The labels of the two coded columns.
 SEASONS = {0: "spring", 1: "summer", 2: "autumn", 3: "winter"}
@@ -86,8 +86,11 @@ def run_validation(hours: DataFrame, output_dir: str) -> DataFrame:
     """Write ``valid_readings``, ``quarantine`` and ``outcome_counts``, and return every reading's outcome."""
     is_ok = F.col("outcome") == "ok"
     with cached(judge_readings(hours)) as judged:
-        valid = write_table(judged.where(is_ok).drop("outcome"), output_dir, "valid_readings")
-        quarantined = write_table(judged.where(~is_ok), output_dir, "quarantine")
-        counts = judged.groupBy("scheme_id", "outcome").agg(F.count("*").alias("readings"))
-        write_table(counts, output_dir, "outcome_counts")
-    return valid.withColumn("outcome", F.lit("ok")).unionByName(quarantined).select("reading_id", "scheme_id", "outcome")
+        valid, quarantined, _ = write_tables(
+            output_dir,
+            valid_readings=judged.where(is_ok).drop("outcome"),
+            quarantine=judged.where(~is_ok),
+            outcome_counts=judged.groupBy("scheme_id", "outcome").agg(F.count("*").alias("readings")),
+        )
+    stored = valid.withColumn("outcome", F.lit("ok")).unionByName(quarantined)
+    return stored.select("reading_id", "scheme_id", "outcome")

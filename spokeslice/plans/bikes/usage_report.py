@@ -7,7 +7,7 @@ from spokeslice.functions.columns import first_that_applies
 from spokeslice.functions.wallclock import on_weekend
 from spokeslice.operators.ranking import first_per_group
 from spokeslice.plans.bikes.trips import ROUTE, each_trip_once, with_scheme
-from spokeslice.sources.extracts import cached, write_table
+from spokeslice.sources.extracts import cached, write_table, write_tables
 
 _GROUP = ["scheme_id", "day_type"]
 
@@ -32,24 +32,20 @@ def usage_report(hour_counts: DataFrame, route_counts: DataFrame, stations: Data
         names = stations.select("station_id", "station_name").toDF(f"{end}_id", f"{end}_name")
         routes = routes.join(names, f"{end}_id", "left")
     totals = hour_counts.groupBy(*_GROUP).agg(F.sum("trips").alias("trips"))
-    return (
-        totals.join(peaks, _GROUP)
-        .join(routes, _GROUP)
-        .select(*_GROUP, "trips", "peak_hour", "peak_hour_trips", *ROUTE, "origin_name", "destination_name", "route_trips")
-    )
+    routes = routes.select(*_GROUP, *ROUTE, "origin_name", "destination_name", "route_trips")
+    return totals.join(peaks, _GROUP).join(routes, _GROUP)
 
 
 def run_usage_report(trips: DataFrame, stations: DataFrame, output_dir: str) -> DataFrame:
     """Write ``quarantine``, ``hour_counts``, ``route_counts`` and ``report``, replacing those of an earlier run."""
     count = F.count("*").alias("trips")
     with cached(judge_trips(trips, stations)) as judged:
-        write_table(judged.where(F.col("reason").isNotNull()), output_dir, "quarantine")
-        usable = judged.where(F.col("reason").isNull()).withColumns(
-            {
-                "day_type": F.when(on_weekend("started_at"), "weekend").otherwise("weekday"),
-                "hour_of_day": F.hour("started_at"),
-            }
+        day_type = F.when(on_weekend("started_at"), "weekend").otherwise("weekday")
+        usable = judged.where(F.col("reason").isNull()).withColumn("day_type", day_type)
+        hour_counts, route_counts, _ = write_tables(
+            output_dir,
+            hour_counts=usable.groupBy(*_GROUP, F.hour("started_at").alias("hour_of_day")).agg(count),
+            route_counts=usable.groupBy(*_GROUP, *ROUTE).agg(count),
+            quarantine=judged.where(F.col("reason").isNotNull()),
         )
-        hour_counts = write_table(usable.groupBy(*_GROUP, "hour_of_day").agg(count), output_dir, "hour_counts")
-        route_counts = write_table(usable.groupBy(*_GROUP, *ROUTE).agg(count), output_dir, "route_counts")
     return write_table(usage_report(hour_counts, route_counts, stations), output_dir, "report")

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeslice.functions.columns import all_present, label_of
-from spokeslice.functions.numeric import band_start, correlation, finite_or_null, is_finite, nan_to_null, ratio
-from spokeslice.functions.wallclock import interval, seconds_between
-from spokeslice.operators.quantiles import mean_rank, value_ranks
-from spokeslice.operators.running import with_carried
+from spokeslice.functions.columns import label_of
+from spokeslice.functions.numeric import band_start, finite_or_null, is_finite, nan_to_null, ratio
+from spokeslice.functions.wallclock import seconds_between
+from spokeslice.operators.correlations import correlations_with
+from spokeslice.operators.running import with_nearest_values
 from spokeslice.operators.timelines import asof_join
 from spokeslice.plans.bikes.readings import (
     READING_KEY,
@@ -17,7 +17,6 @@ from spokeslice.plans.bikes.readings import (
     current_readings,
 )
 from spokeslice.plans.bikes.trips import each_trip_once, with_scheme
-from spokeslice.sources.extracts import materialise
 
 
 def _on_line_between(before: Column, after: Column) -> Column:
@@ -31,7 +30,7 @@ def fill_weather(hours: DataFrame) -> DataFrame:
     A value without a neighbour on both sides becomes null. ``filled`` counts a row's interpolated values.
     """
     known = current_readings(hours).select(*READING_KEY, *[finite_or_null(m).alias(m) for m in WEATHER_MEASURES])
-    carried = with_carried(known, ["scheme_id"], "timestamp", {m: F.col(m) for m in WEATHER_MEASURES}, both_ways=True)
+    carried = with_nearest_values(known, ["scheme_id"], "timestamp", WEATHER_MEASURES)
     estimates = {
         f"estimated_{m}": F.when(F.col(m).isNull(), _on_line_between(F.col(f"previous_{m}"), F.col(f"next_{m}")))
         for m in WEATHER_MEASURES
@@ -61,26 +60,7 @@ def temp_wind_grid(hours: DataFrame, temp_band: float = 2, wind_band: float = 5)
 
 def weather_correlations(hours: DataFrame) -> DataFrame:
     """Pearson's and Spearman's correlation between rides and each weather measure, per scheme, where it is finite."""
-    group = ["scheme_id", "measure"]
-    readings = materialise(
-        counted_readings(hours).select(
-            "scheme_id", F.col("cnt").cast("double"), *[finite_or_null(m).alias(m) for m in WEATHER_MEASURES]
-        ),
-        "readings",
-    )
-    observed = readings.unpivot(["scheme_id", "cnt"], list(WEATHER_MEASURES), "measure", "x").select(
-        *group, "x", F.when(all_present("x"), F.col("cnt")).alias("y")
-    )
-    sides = observed.unpivot(group, ["x", "y"], "side", "value")
-    ranks = materialise(value_ranks(sides, [*group, "side"], "value").withColumn("rank", mean_rank()), "ranks")
-    for side in ("x", "y"):
-        of_side = ranks.where(F.col("side") == side).select(*group, "value", "rank")
-        observed = observed.join(of_side.toDF(*group, side, f"{side}_rank"), [*group, side], "left")
-    return observed.groupBy(*group).agg(
-        F.count("x").alias("pairs"),
-        correlation("x", "y").alias("pearson"),
-        correlation("x_rank", "y_rank").alias("spearman"),
-    )
+    return correlations_with(counted_readings(hours), ["scheme_id"], "cnt", WEATHER_MEASURES)
 
 
 def trips_with_weather(trips: DataFrame, stations: DataFrame, hours: DataFrame, max_age_hours: int = 3) -> DataFrame:
@@ -92,7 +72,7 @@ def trips_with_weather(trips: DataFrame, stations: DataFrame, hours: DataFrame,
         left_time="started_at",
         right_time="timestamp",
         values=["reading_id", "t1", "wind_speed", "weather_code"],
-        tolerance=interval(hours=max_age_hours),
+        within_hours=max_age_hours,
     )
     return matched.select(
         "trip_id",

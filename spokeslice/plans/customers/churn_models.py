@@ -2,16 +2,16 @@
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeslice.concurrency import side_by_side
 from spokeslice.functions.numeric import finite_or_null, is_finite
 from spokeslice.functions.wallclock import Period
 from spokeslice.operators.classification import (
@@ -30,7 +30,6 @@ from spokeslice.sources.tables import literal_table
 PENALTIES = (Decimal("0.001"), Decimal("0.01"), Decimal("0.1"))
 
 _CHANNEL_SLOTS = 32
-_FITS_AT_ONCE = 8
 _SCORE_SCHEMA = "penalty decimal(4,3), fold int, customers bigint, brier_score double"
 
 
@@ -128,16 +127,15 @@ def cross_validate(
         others = [size for size in sizes if size.fold != fold]
         return _Headcount(sum(size.customers for size in others), sum(size.churned for size in others))
 
-    def predict_fold(trial: tuple[Decimal, int]) -> DataFrame:
-        penalty, fold = trial
+    def predict_fold(penalty: Decimal, fold: int) -> DataFrame:
         model = _fit_ridge(examples.where(F.col("fold") != fold), float(penalty), outside(fold).customers)
         return with_probability(examples.where(F.col("fold") == fold), model).withColumn("penalty", F.lit(penalty))
 
     trials = [(penalty, size.fold) for penalty in penalties for size in sizes if outside(size.fold).has_both_classes]
     if not trials:
         return write_table(literal_table(history.sparkSession, [], _SCORE_SCHEMA), output_dir, "scores")
-    with ThreadPoolExecutor(_FITS_AT_ONCE) as pool:
-        predictions = reduce(DataFrame.union, pool.map(predict_fold, trials))
+    fits = [partial(predict_fold, *trial) for trial in trials]
+    predictions = reduce(DataFrame.union, side_by_side(history.sparkSession, *fits))
     per_fold = predictions.groupBy(F.col("penalty").cast("decimal(4,3)").alias("penalty"), "fold").agg(
         F.count("*").alias("customers"), brier_score(F.col("churned"), F.col("probability")).alias("brier_score")
     )

@@ -63,12 +63,13 @@ def survival_curve(lines: DataFrame, diners: DataFrame, lost_after_days: int = 1
     least until that end, and count as at risk for that long.
     """
     day = date_of("order_ts")
-    spans = _attributed(lines).groupBy("customer_id").agg(F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+    dates = F.min(day).alias("first_date"), F.max(day).alias("last_date")
+    spans = materialise(_attributed(lines).groupBy("customer_id").agg(*dates), "customer-spans")
     is_lost = F.datediff("end_date", "last_date") > lost_after_days
     duration = F.datediff(F.when(is_lost, F.col("last_date")).otherwise(F.col("end_date")), "first_date")
     channel = Window.partitionBy("signup_channel")
     return (
-        spans.withColumn("end_date", _attributed(lines).agg(F.max(day)).scalar())
+        spans.withColumn("end_date", spans.agg(F.max("last_date")).scalar())
         .join(diners, "customer_id", "left")
         .groupBy("signup_channel", duration.alias("duration_days"))
         .agg(F.count("*").alias("customers"), F.count_if(is_lost).alias("lost"))

@@ -42,7 +42,8 @@ def _purchases(lines: DataFrame) -> DataFrame:
 def _ranking(items: DataFrame, within: Sequence[str], popularity: str) -> DataFrame:
     """Each item's ``position`` from 1 and its ``share`` of the popularity."""
     order_by, block = [F.desc(popularity), "item_name"], -magnitude_block(popularity)
-    ranked = with_running_sum(items, within, order_by, block, {"position": F.lit(1)}, {"all": popularity})
+    sums = {"position": F.lit(1), "through": popularity}
+    ranked = with_running_sum(items, within, order_by, block, sums, {"all": "through"})
     return ranked.select(*within, "position", "item_name", ratio(popularity, "all").alias("share"))
 
 

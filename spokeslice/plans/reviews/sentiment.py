@@ -28,35 +28,56 @@ def _polarity() -> Column:
 
 
 def _score(reviews: DataFrame, terms: DataFrame, keep: Sequence[str], *figures: Column) -> DataFrame:
-    """Score each review, along with further aggregates over its words.
+    """Score each review, along with further aggregates over its opinion words that copies do not affect.
 
-    While the word list is small enough to broadcast, removing the copies is the only shuffle.
+    Texts are never shuffled. The copies of a review are scored where they lie, and their sums are then divided by their
+    number, which is that of the first words.
     """
-    words = each_review_once(reviews).select("review_id", *keep, F.explode_outer(tokens("body")).alias("term"))
+    is_first = F.coalesce("position", F.lit(0)) == 0
+
+    def per_copy(total: Column) -> Column:
+        return F.call_function("div", total, F.count_if(is_first))
+
     return (
-        words.join(terms, "term", "left")
+        reviews.select("review_id", *keep, tokens("body").alias("words"))
+        .select("*", F.size("words").alias("length"), F.posexplode_outer("words").alias("position", "term"))
+        .join(terms.where(all_present("weight")), "term", "left")
+        .where(is_first | all_present("weight"))
         .groupBy("review_id", *keep)
-        .agg(*figures, sum_or_zero("weight").alias("score"))
+        .agg(
+            F.max("length").cast("bigint").alias("tokens"),
+            per_copy(F.count("weight")).alias("matched_tokens"),
+            per_copy(sum_or_zero("weight")).alias("score"),
+            *figures,
+        )
         .withColumn("polarity", _polarity())
     )
 
 
-def _word_counts() -> list[Column]:
-    return [F.count("term").alias("tokens"), F.count("weight").alias("matched_tokens")]
-
-
 def _words_where(condition: Column) -> Column:
     return F.collect_set(F.when(condition, F.col("term")))
 
 
 def score_sentiment(reviews: DataFrame, terms: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per review, with the columns in ``keep``, its numbers of words and opinion words, score and polarity."""
-    return _score(reviews, terms, keep, *_word_counts())
+    return _score(reviews, terms, keep)
+
+
+def content_words(reviews: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each review once, with its score and its distinct ``words`` other than stop words."""
+    is_content = ~F.col("is_stop").eqNullSafe(True)
+    return (
+        each_review_once(reviews)
+        .select("review_id", F.explode_outer(tokens("body")).alias("term"))
+        .join(terms, "term", "left")
+        .groupBy("review_id")
+        .agg(_words_where(is_content).alias("words"), sum_or_zero("weight").alias("score"))
+    )
 
 
 def feedback_patterns(reviews: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` words, stop words aside, found in most reviews of each polarity, and the share of those that have them."""
-    scored = _score(reviews, terms, [], _words_where(~F.col("is_stop").eqNullSafe(True)).alias("words"))
+    scored = content_words(reviews, terms).withColumn("polarity", _polarity())
     # A null token in every review counts the reviews themselves. It ranks first, and is dropped once it has served.
     counts = (
         scored.select("polarity", F.explode(F.array_append("words", F.lit(None).cast("string"))).alias("token"))
@@ -104,7 +125,8 @@ def sentiment_by_item(scored: DataFrame) -> DataFrame:
 
 def run_sentiment_report(reviews: DataFrame, terms: DataFrame, output_dir: str) -> DataFrame:
     """Write ``scored_reviews``, with the opinion words of each, and the ``report`` per item, replacing earlier ones."""
-    opinions = [_words_where(F.col("weight") > 0).alias("praise"), _words_where(F.col("weight") < 0).alias("complaints")]
+    weight = F.col("weight")
+    opinions = [_words_where(weight > 0).alias("praise"), _words_where(weight < 0).alias("complaints")]
     about = ["store_id", "item_name", "posted_at", "stars"]
-    scored = write_table(_score(reviews, terms, about, *_word_counts(), *opinions), output_dir, "scored_reviews")
+    scored = write_table(_score(reviews, terms, about, *opinions), output_dir, "scored_reviews")
     return write_table(sentiment_by_item(scored), output_dir, "report")

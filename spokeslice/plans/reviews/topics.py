@@ -1,30 +1,21 @@
 """The recurring themes of the reviews, found by latent Dirichlet allocation."""
 
 import numpy as np
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeslice.functions.text import tokens
-from spokeslice.plans.reviews.sentiment import each_review_once
+from spokeslice.plans.reviews.sentiment import content_words
 from spokeslice.sources.extracts import cached, write_table
 from spokeslice.sources.tables import literal_table
 
 _THEME_SCHEMA = "topic_id int, leading_words string"
 # Between 0, which ranks a theme's words by how exclusive they are to it, and 1, which ranks them by frequency.
 _FREQUENCY_WEIGHT = 0.4
-
-
-def _content_words(reviews: DataFrame, terms: DataFrame) -> DataFrame:
-    words = each_review_once(reviews).select("review_id", F.explode_outer(tokens("body")).alias("term"))
-    is_content = ~F.col("is_stop").eqNullSafe(True)
-    return (
-        words.join(terms, "term", "left")
-        .groupBy("review_id")
-        .agg(F.collect_set(F.when(is_content, F.col("term"))).alias("words"))
-    )
+_UPDATES = 30
+_FEWEST_REVIEWS_PER_UPDATE = 2000
 
 
 def _vocabulary(documents: DataFrame, size: int) -> list[str]:
@@ -33,6 +24,12 @@ def _vocabulary(documents: DataFrame, size: int) -> list[str]:
     return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
+def _fit(counted: DataFrame, k: int, seed: int) -> LDAModel:
+    """Learn online, in updates that together amount to one pass over many reviews and to several over few."""
+    share = min(1.0, max(1 / _UPDATES, _FEWEST_REVIEWS_PER_UPDATE / counted.count()))
+    return LDA(k=k, seed=seed, maxIter=_UPDATES, subsamplingRate=share, learningOffset=1.0).fit(counted)
+
+
 def _leading_words(weights: np.ndarray, vocabulary: list[str], count: int) -> list[str]:
     """Rank by relevance (Sievert and Shirley, 2014), which keeps words that all themes share off the lists."""
     in_theme = weights / weights.sum(axis=0)
@@ -55,12 +52,12 @@ def run_topics(
     Only the stop words of the word list are used. A review without any word of the vocabulary has no theme.
     """
     spark = reviews.sparkSession
-    with cached(_content_words(reviews, terms)) as documents:
+    with cached(content_words(reviews, terms).drop("score")) as documents:
         vocabulary, names = _vocabulary(documents, vocabulary_size), []
         mixtures = documents.withColumn("mixture", F.lit(None).cast("array<double>"))
         if vocabulary:
             counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(documents)
-            model = LDA(k=k, seed=seed, maxIter=30, subsamplingRate=0.25, learningOffset=1.0).fit(counted)
+            model = _fit(counted, k, seed)
             names = _leading_words(model.topicsMatrix().toArray(), vocabulary, leading_words)
             mixtures = model.transform(counted).withColumn("mixture", vector_to_array("topicDistribution"))
 

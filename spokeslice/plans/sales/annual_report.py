@@ -1,9 +1,11 @@
 """The yearly sales report, from raw till exports to the table behind the dashboard."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeslice.concurrency import side_by_side
 from spokeslice.operators.timelines import filter_period
 from spokeslice.plans.sales.cleaning import write_clean_lines
 from spokeslice.plans.sales.kpis import sales_report
@@ -19,6 +21,6 @@ def run_annual_report(spark: SparkSession, input_dir: str, output_dir: str, star
     every input row ended up in one of the first two.
     """
     export = read_exact_csv(spark, input_dir, SCHEMAS["pizza_export"])
-    clean, quarantined = write_clean_lines(export, output_dir)
-    require_equal_totals("till exports", {"rows": export.count()}, {"rows": clean.count() + quarantined.count()})
+    rows, (clean, quarantined) = side_by_side(spark, export.count, partial(write_clean_lines, export, output_dir))
+    require_equal_totals("till exports", {"rows": rows}, {"rows": clean.count() + quarantined.count()})
     return write_table(sales_report(filter_period(clean, "order_ts", start)), output_dir, "report")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import first_that_applies
 from spokeslice.functions.parsing import parse_matching, parse_time, stripped
-from spokeslice.sources.extracts import cached, write_table
+from spokeslice.sources.extracts import write_tables
 
 ORDER_ID_PATTERN = r"[0-9]{1,18}"
 QUANTITY_PATTERN = r"[0-9]{1,9}"
@@ -52,10 +52,10 @@ def rejected_rows(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reject_reason").isNotNull()).drop("typed")
 
 
-def write_clean_lines(export: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write ``clean_lines`` and ``quarantine`` from one pass over the export, and return both as read back."""
-    with cached(judge_rows(export)) as judged:
-        return (
-            write_table(accepted_lines(judged), output_dir, "clean_lines"),
-            write_table(rejected_rows(judged), output_dir, "quarantine"),
-        )
+def write_clean_lines(export: DataFrame, output_dir: str) -> list[DataFrame]:
+    """Write ``clean_lines`` and ``quarantine``, and return both as read back.
+
+    Each is a plain scan of the export. Checking a row twice costs no more than caching it would.
+    """
+    judged = judge_rows(export)
+    return write_tables(output_dir, clean_lines=accepted_lines(judged), quarantine=rejected_rows(judged))

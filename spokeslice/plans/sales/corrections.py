@@ -5,15 +5,18 @@ of how changes are batched, ordered or repeated: an older change that arrives la
 """
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeslice.concurrency import side_by_side
 from spokeslice.functions import measures
 from spokeslice.functions.columns import all_present
 from spokeslice.functions.wallclock import date_of
 from spokeslice.operators.ranking import first_per_group
-from spokeslice.sources.extracts import cached
+from spokeslice.plans.sales.kpis import kpi_summary
+from spokeslice.sources.extracts import materialise
 from spokeslice.sources.table_store import Table, TableStore
 from spokeslice.sources.tables import LINE_SCHEMA, SCHEMAS
 
@@ -28,10 +31,12 @@ LINES = Table(
 UNKNOWN_CHANGES = Table("quarantine", SCHEMAS["pizza_corrections"], partition_by="change_id", key=("change_id",))
 DAILY_KPIS = Table(
     "daily_kpis",
-    f"store_id bigint, order_date date, {measures.KPI_SCHEMA}, line_partitions array<bigint>",
+    f"store_id bigint, order_date date, {measures.KPI_SCHEMA}",
     partition_by="order_date",
     key=("store_id", "order_date"),
 )
+# The partitions of ``LINES`` in which each store day has ever had a line, so that a refresh knows where to look.
+LINE_HOMES = Table("line_homes", "store_id bigint, order_date date, line_partition bigint", partition_by="order_date")
 
 
 def _newest(versions: DataFrame) -> DataFrame:
@@ -43,28 +48,17 @@ def _countable(stored_lines: DataFrame) -> DataFrame:
     return countable.withColumn("order_date", date_of("order_ts"))
 
 
-def _daily_kpis(store: TableStore, countable: DataFrame) -> DataFrame:
-    """Each day also notes the partitions that hold its lines, so that a refresh knows where to look."""
-    return countable.groupBy(*DAILY_KPIS.key).agg(
-        measures.total_revenue(),
-        measures.total_units(),
-        measures.total_orders(),
-        measures.avg_order_value(),
-        measures.avg_units_per_order(),
-        F.collect_set(store.partition_of(countable, "line_id")).alias("line_partitions"),
-    )
+def _note_homes(store: TableStore, versions: DataFrame) -> tuple[DataFrame, set[str]]:
+    home = store.partition_of(versions, "line_id").alias("line_partition")
+    return store.append(LINE_HOMES, _countable(versions).select(*DAILY_KPIS.key, home).distinct())
 
 
-def _refresh_days(store: TableStore, versions: DataFrame, changed_partitions: Collection[str]) -> None:
-    """Recompute the store days that the old or new ``versions`` of changed lines fall on, and no others."""
+def _refresh_days(store: TableStore, touched: DataFrame, day_partitions: Collection[str]) -> None:
+    """Recompute the ``touched`` store days from the stored lines, and no others."""
     key = list(DAILY_KPIS.key)
-    with cached(_countable(versions).select(*key).distinct()) as touched:
-        day_partitions = store.partitions_of(touched, "order_date")
-        stored = store.read(DAILY_KPIS, day_partitions)
-        noted = stored.join(touched, key, "left_semi").select(F.explode("line_partitions")).distinct()
-        line_partitions = {*changed_partitions, *[str(row[0]) for row in noted.collect()]}
-        fresh = _daily_kpis(store, _countable(store.read(LINES, line_partitions)).join(touched, key, "left_semi"))
-        store.replace_keys(DAILY_KPIS, touched, fresh, day_partitions)
+    homes = store.read(LINE_HOMES, day_partitions).join(touched, key, "left_semi").select("line_partition").distinct()
+    lines = _countable(store.read(LINES, {str(row.line_partition) for row in homes.collect()}))
+    store.replace_keys(DAILY_KPIS, touched, kpi_summary(lines.join(touched, key, "left_semi"), key), day_partitions)
 
 
 def load_lines(store: TableStore, lines: DataFrame, with_daily_kpis: bool = False) -> None:
@@ -74,28 +68,36 @@ def load_lines(store: TableStore, lines: DataFrame, with_daily_kpis: bool = Fals
             unchanged = {"last_change_id": F.lit(None), "changed_at": F.lit(None), "deleted": F.lit(False)}
             store.append(LINES, lines.withColumns(unchanged))
         if with_daily_kpis and not store.has(DAILY_KPIS):
-            store.append(DAILY_KPIS, _daily_kpis(store, _countable(store.read(LINES))))
+            stored = store.read(LINES)
+            daily = kpi_summary(_countable(stored), DAILY_KPIS.key)
+            side_by_side(store.spark, partial(store.append, DAILY_KPIS, daily), partial(_note_homes, store, stored))
+
+
+def _merge_versions(store: TableStore, new_versions: DataFrame) -> None:
+    partitions = store.partitions_of(new_versions, "line_id")
+    versions = store.read(LINES, partitions).join(new_versions, "line_id", "left_semi").unionByName(new_versions)
+    rewrite_lines = partial(store.replace_keys, LINES, new_versions, _newest(versions), partitions)
+    if store.has(DAILY_KPIS):
+        _, touched_days = side_by_side(store.spark, rewrite_lines, partial(_note_homes, store, versions))
+        _refresh_days(store, *touched_days)
+    else:
+        rewrite_lines()
 
 
 def apply_corrections(store: TableStore, changes: DataFrame) -> None:
     """Merge one batch of changes, all or nothing. Per line the latest change decides, then the highest change id.
 
-    Changes with an unknown operation go to quarantine. If the store keeps daily indicators, they move in the same commit.
+    Changes with an unknown operation go to quarantine. If the store keeps daily indicators, they move in the same
+    commit.
     """
     known = F.col("op").isin(*OPERATIONS)
-    new_versions = (
-        changes.where(known)
-        .withColumn("deleted", F.col("op") == "delete")
-        .withColumnRenamed("change_id", "last_change_id")
-        .drop("op")
-    )
+    as_versions = changes.where(known).withColumn("deleted", F.col("op") == "delete").drop("op")
+    new_versions = materialise(_newest(as_versions.withColumnRenamed("change_id", "last_change_id")), "new-versions")
     with store.transaction():
-        store.append_unseen(UNKNOWN_CHANGES, changes.where(~known))
-        partitions = store.partitions_of(new_versions, "line_id")
-        old_versions = store.read(LINES, partitions).join(new_versions, "line_id", "left_semi")
-        store.upsert(LINES, new_versions, merge=_newest, partitions=partitions)
-        if store.has(DAILY_KPIS):
-            _refresh_days(store, old_versions.unionByName(new_versions), partitions)
+        if not store.has(LINES):
+            raise ValueError(f"{store.folder} has no lines to correct; load them first")
+        quarantine = partial(store.append_unseen, UNKNOWN_CHANGES, changes.where(~known))
+        side_by_side(store.spark, partial(_merge_versions, store, new_versions), quarantine)
 
 
 def current_lines(store: TableStore) -> DataFrame:

@@ -11,6 +11,7 @@ from spokeslice.operators.distinct import count_ids
 from spokeslice.operators.ranking import top_per_group, top_rows
 from spokeslice.operators.running import with_running_sum
 from spokeslice.plans.sales.kpis import kpi_summary
+from spokeslice.sources.extracts import materialise
 
 MEASURES = ("revenue", "units", "orders")
 
@@ -87,12 +88,12 @@ def menu_pareto(lines: DataFrame, menu: DataFrame, a_percent: int = 80, b_percen
         )
     )
     ranked = with_running_sum(
-        items,
+        materialise(items, "items"),
         keys=[],
         order_by=[F.desc("revenue"), "item_name"],
         block=-magnitude_block("revenue"),
         sums={"place": F.lit(1), "through": "revenue"},
-        totals={"total": "revenue"},
+        totals={"total": "through"},
     )
     total, earlier = F.col("total"), F.col("through") - F.col("revenue")
     tiers = {"unsold": F.col("unsold"), "A": earlier * 100 < total * a_percent, "B": earlier * 100 < total * b_percent}
@@ -112,8 +113,8 @@ def lasting_underperformers(lines: DataFrame, menu: DataFrame, bottom: int = 5,
     An item competes in every month with sales that starts while it is listed, with 0 units if nobody bought it.
     """
     dated = lines.where(all_present("order_ts")).withColumn("month_start", month_start("order_ts"))
-    sold = dated.groupBy("month_start", "item_name").agg(F.sum("quantity").alias("units"))
-    trading_months = dated.select("month_start").distinct().agg(F.collect_list("month_start")).scalar()
+    sold = materialise(dated.groupBy("month_start", "item_name").agg(F.sum("quantity").alias("units")), "item-months")
+    trading_months = sold.agg(F.collect_set("month_start")).scalar()
     listed = (
         menu.groupBy("item_name")
         .agg(F.min("valid_from").alias("listed_from"))

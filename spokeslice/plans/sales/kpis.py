@@ -79,10 +79,16 @@ def trailing_kpis(lines: DataFrame, by: Sequence[str] = ("category",), months: i
     """The indicators over the ``months`` calendar months that end with each month in which anything was sold."""
     dated = lines.where(F.col("order_ts").isNotNull()).withColumn("month_start", month_start("order_ts"))
     keys = ["month_start", *by]
+    sums = [*_SUMS, "in_last_month"]
     in_later_periods = (
         pack_ids(dated, keys, "order_id", _SUMS)
-        .withColumn("months_on", F.explode(F.lit(list(range(months)))))
+        .withColumn("months_on", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .withColumn("month_start", F.add_months("month_start", "months_on"))
+        .withColumn("in_last_month", (F.col("months_on") == 0).cast("int"))
+    )
+    return _with_averages(
+        count_packed(repack_ids(in_later_periods, keys, sums), keys, "orders", sums)
+        .withColumn("in_last_month", F.sum("in_last_month").over(Window.partitionBy("month_start")))
+        .where(F.col("in_last_month") > 0)
+        .drop("in_last_month")
     )
-    totals = count_packed(repack_ids(in_later_periods, keys, list(_SUMS)), keys, "orders", list(_SUMS))
-    return _with_averages(totals.join(dated.select("month_start").distinct(), "month_start", "left_semi"))

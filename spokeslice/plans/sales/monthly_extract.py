@@ -1,10 +1,12 @@
 """Order lines as one folder of CSV files per month, for spreadsheets and dashboard tools."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeslice.concurrency import side_by_side
 from spokeslice.functions.wallclock import Period, month_start
 from spokeslice.sources.csv_files import read_exact_csv, write_csv
 from spokeslice.sources.extracts import require_equal_totals
@@ -30,14 +32,15 @@ def export_months(lines: DataFrame, output_dir: str, start: date, months: int =
         raise ValueError(f"monthly folders must start on the first of a month, not on {start}")
     spark, period = lines.sparkSession, Period(start, months)
     source = lines.where(period.contains("order_ts")).withColumn("month_start", month_start("order_ts"))
-    expected = _monthly_totals(source)
+    # Each task writes a file per month that it meets, so the lines need no shuffle.
+    write = partial(write_csv, source, output_dir, ["month_start"], "overwrite", partitionOverwriteMode="dynamic")
+    expected, _ = side_by_side(spark, partial(_monthly_totals, source), write)
 
-    write_csv(source.hint("rebalance", "month_start"), output_dir, ["month_start"], partitionOverwriteMode="dynamic")
     exported = Folder(spark, output_dir).names()
     for month in _months(period):
         # A month that has lost its last line is not among those just written, and would keep its old files.
         if str(month) not in expected and f"month_start={month}" in exported:
-            write_csv(lines.limit(0), subfolder(output_dir, f"month_start={month}"))
+            write_csv(lines.limit(0), subfolder(output_dir, f"month_start={month}"), mode="overwrite")
 
     in_period = (F.col("month_start") >= period.start) & (F.col("month_start") < period.end)
     extract = read_exact_csv(spark, output_dir, source.schema).where(in_period)

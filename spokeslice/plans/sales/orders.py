@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeslice.functions.numeric import MONEY, ratio, sum_money
 from spokeslice.operators.quantiles import nearest_rank, value_ranks
+from spokeslice.operators.skew import summarise_per_key
 from spokeslice.sources.extracts import control_totals, require_equal_totals, write_table
 
 _LINE_CONTENT = (
@@ -17,31 +18,31 @@ def _all_agree(name: str) -> Column:
     return (F.count(name) == 0) | ((F.count(name) == F.count("*")) & (F.min(name) == F.max(name)))
 
 
-def order_facts(lines: DataFrame) -> DataFrame:
-    """One row per order, with its totals and two checks on its lines.
-
-    Store and customer come from the first line that names one. ``repeated_lines`` counts lines that copy an earlier one
-    in everything but the id; ``consistent`` tells whether all lines agree on store, customer and time.
-    """
-    distinct_lines = lines.groupBy(*_LINE_CONTENT).agg(
-        F.min("line_id").alias("line_id"),
-        F.count("*").alias("copies"),
-        F.sum("total_price").alias("revenue"),
-        F.sum("quantity").alias("units"),
-    )
+def _facts(lines: DataFrame) -> DataFrame:
+    copies = F.col("copies")
+    distinct_lines = lines.groupBy(*_LINE_CONTENT).agg(F.min("line_id").alias("line_id"), F.count("*").alias("copies"))
     return distinct_lines.groupBy("order_id").agg(
         F.min_by("store_id", "line_id").alias("store_id"),
         F.min_by("customer_id", F.when(F.col("customer_id").isNotNull(), F.col("line_id"))).alias("customer_id"),
         F.min("order_ts").alias("ordered_at"),
-        F.sum("copies").alias("lines"),
-        F.size(F.collect_set("item_name")).cast("bigint").alias("distinct_items"),
-        F.sum("revenue").cast(MONEY).alias("revenue"),
-        F.sum("units").alias("units"),
-        F.sum(F.col("copies") - 1).alias("repeated_lines"),
+        F.sum(copies).alias("lines"),
+        F.count_distinct("item_name").alias("distinct_items"),
+        F.sum(F.col("total_price") * copies.cast("decimal(19,0)")).cast(MONEY).alias("revenue"),
+        F.sum(F.col("quantity") * copies).alias("units"),
+        F.sum(copies - 1).alias("repeated_lines"),
         (_all_agree("store_id") & _all_agree("customer_id") & _all_agree("order_ts")).alias("consistent"),
     )
 
 
+def order_facts(lines: DataFrame) -> DataFrame:
+    """One row per order, with its totals and two checks on its lines.
+
+    Store and customer come from the first line that names one. ``repeated_lines`` counts lines that copy an earlier one
+    in everything but the id; ``consistent`` tells whether all lines agree on store, customer and time.
+    """
+    return summarise_per_key(lines, "order_id", _facts)
+
+
 def write_order_facts(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write ``orders``, and fail unless its lines and revenue add up to the source."""
     orders = write_table(order_facts(lines), output_dir, "orders")

@@ -27,8 +27,8 @@ from spokeslice.sources.csv_files import write_csv
 from spokeslice.sources.extracts import write_table
 from spokeslice.sources.folders import work_folder
 from spokeslice.sources.replay import split_into_deliveries
-from spokeslice.sources.table_store import TableStore
-from spokeslice.sources.tables import read_table, read_tables
+from spokeslice.sources.table_store import Layout, TableStore
+from spokeslice.sources.tables import read_table, read_tables, spread
 
 REPORTING_YEAR = Period(date(2024, 1, 1))
 FORECAST_START = date(2024, 11, 1)
@@ -102,7 +102,7 @@ def sales_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pizza_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators for every combination of store, month, category and size."""
-    return write_table(kpis.dashboard_cube(_lines(spark, data_dir)), work_folder(spark, "dashboard"), "cube")
+    return write_table(kpis.dashboard_cube(spread(_lines(spark, data_dir))), work_folder(spark, "dashboard"), "cube")
 
 
 def pizza_trailing_year_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,8 +252,8 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def pizza_export_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the till exports into a typed table and a quarantine, and show each row's outcome."""
     export = read_table(spark, data_dir, "pizza_export")
-    cleaning.write_clean_lines(export, work_folder(spark, "clean-export"))
-    return cleaning.clean_sales(export)
+    clean, quarantined = cleaning.write_clean_lines(export, work_folder(spark, "clean-export"))
+    return clean.unionByName(cleaning.clean_sales(quarantined), allowMissingColumns=True)
 
 
 def pizza_lines_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,8 +262,9 @@ def pizza_lines_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _corrected_store(spark: SparkSession, data_dir: str, with_daily_kpis: bool) -> TableStore:
-    store = TableStore(spark, work_folder(spark, "corrected-lines"))
-    corrections.load_lines(store, _lines(spark, data_dir), with_daily_kpis)
+    lines = _lines(spark, data_dir)
+    store = TableStore(spark, work_folder(spark, "corrected-lines"), Layout.for_rows(lines.count()))
+    corrections.load_lines(store, lines, with_daily_kpis)
     for changes in split_into_deliveries(read_table(spark, data_dir, "pizza_corrections"), "change_id"):
         corrections.apply_corrections(store, changes)
     return store

@@ -16,16 +16,30 @@ from spokeslice.functions.columns import first_that_applies
 from spokeslice.functions.parsing import parse_as
 from spokeslice.sources import unzip
 from spokeslice.sources.folders import Folder
+from spokeslice.sources.tables import literal_table
 
 cloudpickle.register_pickle_by_value(unzip)
 
 MISSING_MARKS = ("", "NA", "NaN")
 
+_ZIPPED_BYTES_PER_TASK = 16 << 20
+
+
+def _as_path(uri: str) -> Column:
+    """Spark spells a location without a host with one slash or with three."""
+    return F.regexp_replace(uri, ":///", ":/").alias("path")
+
 
 def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` and ``content`` of every ZIP file in a folder and its subfolders. Spark skips files of zero bytes."""
+    """``path`` and ``content`` of every ZIP file in a folder and its subfolders."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
-    return reader.load(folder).select("path", "content")
+    files = reader.load(folder).select(_as_path("_metadata.file_path"), "content")
+    # Spark lists a file of no bytes but gives it no row, which would hide a failed upload.
+    listed = literal_table(spark, [(uri,) for uri in files.inputFiles()], "uri string")
+    without_bytes = listed.select(_as_path("uri"), F.lit(b"").alias("content")).join(files, "path", "left_anti")
+    # Spark also gives a task only a few dozen files however small they are, and each task has to start Python.
+    tasks = max(spark.sparkContext.defaultParallelism, Folder(spark, folder).size() // _ZIPPED_BYTES_PER_TASK)
+    return files.union(without_bytes).coalesce(tasks)
 
 
 def write_files(df: DataFrame, folder: str, name: Column) -> None:

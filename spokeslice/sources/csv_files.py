@@ -15,8 +15,8 @@ _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
 # instead of swapping columns silently.
 _READ_OPTIONS = {**_DIALECT, "enforceSchema": "false"}
 
-# Null is written as an empty field and empty text as two quotes. The reader keeps them apart only if its marker for null
-# is something other than empty text; the marker itself never appears in a file.
+# Null is written as an empty field and empty text as two quotes. The reader keeps them apart only if its marker for
+# null is something other than empty text; the marker itself never appears in a file.
 EXACT_READ_OPTIONS = {**_READ_OPTIONS, "multiLine": "true", "nullValue": "\0no value\0", "mode": "FAILFAST"}
 
 _WRITE_OPTIONS = {
@@ -47,9 +47,11 @@ def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType | str) -
     return spark.read.options(**EXACT_READ_OPTIONS).schema(schema).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object) -> None:
+def write_csv(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error", **options: object
+) -> None:
     """Write CSV files that keep outer spaces, line breaks, empty text and fractions of a second."""
-    df.write.mode("overwrite").options(**{**_WRITE_OPTIONS, **options}).partitionBy(*partition_by).csv(path)
+    df.write.mode(mode).options(**{**_WRITE_OPTIONS, **options}).partitionBy(*partition_by).csv(path)
 
 
 def _kind(data_type: T.DataType) -> str:

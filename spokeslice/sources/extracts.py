@@ -1,19 +1,30 @@
 """Writing results for dashboards and later jobs, and checking that nothing went missing on the way."""
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
+from spokeslice.concurrency import side_by_side
 from spokeslice.operators.running import with_row_index
 from spokeslice.sources.csv_files import read_exact_csv, write_csv
-from spokeslice.sources.folders import subfolder, work_folder
+from spokeslice.sources.folders import Folder, subfolder
+
+_log = logging.getLogger(__name__)
 
 
 class ControlTotalMismatch(RuntimeError):
     """What a job wrote does not add up to what it read."""
 
 
+def _read_back(df: DataFrame, path: str, fmt: str) -> DataFrame:
+    spark = df.sparkSession
+    stored = read_exact_csv(spark, path, df.schema) if fmt == "csv" else spark.read.schema(df.schema).parquet(path)
+    return stored if stored.columns == df.columns else stored.to(df.schema.toNullable())
+
+
 def write_extract(
     df: DataFrame,
     path: str,
@@ -21,19 +32,24 @@ def write_extract(
     partition_by: Sequence[str] = (),
     index_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Write a table as Parquet or CSV in place of an earlier extract, and return it as read back.
+    """Write a table as Parquet or CSV and return it as read back.
 
-    With ``index_by``, a unique sort key whose first column is numeric, a gap-free ``row_index`` comes first.
+    An earlier extract at ``path`` is replaced; anything else there is an error and stays as it is. With ``index_by``, a
+    unique sort key whose first column is numeric, a gap-free ``row_index`` comes first.
     """
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"an extract is written as 'parquet' or 'csv', not {fmt!r}")
+    own_prefixes = ("part-", *[f"{name}=" for name in partition_by])
+    if foreign := [name for name in Folder(df.sparkSession, path).names() if not name.startswith(own_prefixes)]:
+        raise FileExistsError(f"{path} is not an earlier extract: it holds {foreign[0]!r}")
     if index_by:
         df = with_row_index(df, index_by)
-    if fmt == "parquet":
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path).to(df.schema.toNullable())
     if fmt == "csv":
-        write_csv(df, path, partition_by)
-        return read_exact_csv(df.sparkSession, path, df.schema).to(df.schema.toNullable())
-    raise ValueError(f"an extract is written as 'parquet' or 'csv', not {fmt!r}")
+        write_csv(df, path, partition_by, mode="overwrite")
+    else:
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    _log.info("wrote %s", path)
+    return _read_back(df, path, fmt)
 
 
 def write_table(df: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -41,12 +57,20 @@ def write_table(df: DataFrame, output_dir: str, name: str) -> DataFrame:
     return write_extract(df, subfolder(output_dir, name))
 
 
+def write_tables(output_dir: str, **tables: DataFrame) -> list[DataFrame]:
+    """``write_table`` for several outputs that do not depend on each other, all at once."""
+    spark = next(iter(tables.values())).sparkSession
+    return side_by_side(spark, *[partial(write_table, df, output_dir, name) for name, df in tables.items()])
+
+
 def materialise(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute an intermediate result once, into the shared folder.
+    """Compute an intermediate result once, into the shared folder, where it stays until the application ends.
 
     This cuts the lineage, survives the loss of executors and gives the planner the true size of the result.
     """
-    return write_extract(df, work_folder(df.sparkSession, purpose))
+    path = subfolder(Folder.create_temporary(df.sparkSession, purpose), "rows")
+    df.write.parquet(path)
+    return _read_back(df, path, "parquet")
 
 
 @contextmanager

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -48,13 +50,37 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    @classmethod
+    def create_temporary(cls, spark: SparkSession, purpose: str) -> str:
+        """Make a new, empty folder in the shared folder that is removed when the application ends."""
+        path = work_folder(spark, purpose)
+        folder = cls(spark, path)
+        folder.create()
+        folder._files.deleteOnExit(folder._path)
+        return path
+
     def names(self) -> list[str]:
-        """The entries that Spark would read: none that starts with a dot or an underscore. Empty if there is no folder."""
+        """The entries that Spark would read, so none that starts with a dot or an underscore."""
         if not self._files.exists(self._path):
             return []
         names = [status.getPath().getName() for status in self._files.listStatus(self._path)]
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder and below it."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def last_numbered(self, name_of: Callable[[int], str]) -> int:
+        """The highest of the files numbered from 1 without gaps, or 0. Probing spares listing years of them."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._child(name_of(number)))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

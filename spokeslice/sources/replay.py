@@ -24,26 +24,30 @@ class Feed:
         return reader.option("maxFilesPerTrigger", self.files_per_batch).load(str(self.folder))
 
 
-def rows_per_file(df: DataFrame, files: int) -> int:
-    """The file length that spreads a table over about that many files or more, without a shuffle."""
-    return max(1, math.ceil(df.count() / files))
+def even_share(total: int, parts: int) -> int:
+    """How many to take at a time so that ``total`` makes at least that many ``parts``, if it can, and few more."""
+    return max(1, min(math.ceil(total / parts), (total - 1) // max(parts - 1, 1)))
 
 
-def replay_as_feed(df: DataFrame, folder: str, batches: int = 3, fmt: str = "parquet") -> Feed:
-    """Land a table as files, in its stored order, so that a stream takes it in at least ``batches`` batches."""
-    limit = rows_per_file(df, batches)
+def replay_as_feed(df: DataFrame, rows: int, folder: str, batches: int = 3, fmt: str = "parquet") -> Feed:
+    """Land a table of so many ``rows`` as files, without a shuffle, for a stream to take in at least ``batches``."""
+    limit = even_share(rows, batches)
     if fmt == "csv":
         write_csv(df, folder, maxRecordsPerFile=limit)
     else:
         df.write.format(fmt).option("maxRecordsPerFile", limit).save(folder)
     files = len(Folder(df.sparkSession, folder).names())
-    return Feed(folder, max(1, files // batches), fmt)
+    return Feed(folder, min(even_share(files, batches), Feed.files_per_batch), fmt)
 
 
 def split_into_deliveries(df: DataFrame, sequence_column: str, deliveries: int = 3) -> list[DataFrame]:
-    """Cut a table into consecutive ranges of about equal size by a non-null id."""
-    shares = [i / deliveries for i in range(1, deliveries)]
-    cuts = df.approxQuantile(sequence_column, shares, 0.01) if shares else []
-    position = F.col(sequence_column)
-    delivery = sum(((position > int(cut)).cast("int") for cut in cuts), F.lit(0))
-    return [df.where(delivery == number) for number in range(len(cuts) + 1)]
+    """Cut a table into consecutive ranges of about equal size by a non-null id. Each range is pushed into the scan."""
+    position, rest, parts = F.col(sequence_column), df, []
+    # Quantiles are found in doubles, which cannot tell large neighbouring ids apart, so count from the lowest.
+    lowest = df.agg(F.min(position)).first()[0] or 0
+    shares = [(number + 1) / deliveries for number in range(deliveries)]
+    offsets = df.agg(F.percentile_approx(position.cast("decimal(20,0)") - lowest, shares, 100)).first()[0] or []
+    for offset in offsets[:-1]:
+        parts.append(rest.where(position <= lowest + offset))
+        rest = df.where(position > lowest + offset)
+    return [*parts, rest]

@@ -6,6 +6,8 @@ has changed nothing. Only the partitions that a batch touches are read or rewrit
 """
 
 import json
+import logging
+import math
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
@@ -16,12 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from spokeslice.functions.wallclock import date_of
-from spokeslice.sources.extracts import cached
 from spokeslice.sources.folders import Folder, subfolder
 from spokeslice.sources.tables import literal_table
 
+DAYS_PER_PARTITION_SETTING = "spark.spokeslice.daysPerPartition"
+
 _PARTITION = "partition"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -29,7 +34,7 @@ class Table:
 
     name: str
     schema: str
-    partition_by: str | None = None
+    partition_by: str
     key: tuple[str, ...] = ()
 
 
@@ -44,22 +49,27 @@ class Layout:
     # A partition that appends have split into more folders than this is rewritten as one.
     max_pieces: int = 32
 
+    @classmethod
+    def for_rows(cls, rows: int) -> "Layout":
+        """Ranges for a history of that many rows: their number and their size both grow with its square root."""
+        root = math.isqrt(rows) + 1
+        return cls(days_per_partition=max(1, min(256, (1 << 17) // root)), ids_per_partition=max(1 << 16, 128 * root))
+
 
 class TableStore:
     """The tables in one folder, as of its latest commit. One writer at a time; any number of readers."""
 
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout = Layout()) -> None:
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout | None = None) -> None:
         self.spark = spark
         self.folder = str(folder)
-        self.layout = layout
+        self.layout = layout or Layout(int(spark.conf.get(DAYS_PER_PARTITION_SETTING, str(Layout.days_per_partition))))
         self._commits = Folder(spark, subfolder(folder, "commits"))
         self.refresh()
 
     def refresh(self) -> None:
         """Move to the latest commit, forgetting any change that was not committed."""
-        names = self._commits.names()
-        state = json.loads(self._commits.read_text(names[-1])) if names else {}
-        self.version: int = state.get("version", 0)
+        self.version = self._commits.last_numbered(_commit_name)
+        state = json.loads(self._commits.read_text(_commit_name(self.version))) if self.version else {}
         self.last_batch: int = state.get("last_batch", -1)
         self.layout = Layout(**state["layout"]) if state else self.layout
         self._pieces: dict[str, dict[str, list[str]]] = state.get("tables", {})
@@ -70,13 +80,10 @@ class TableStore:
         self.refresh()
         try:
             yield
-            state = {
-                "version": self.version + 1,
-                "last_batch": self.last_batch if batch_id is None else batch_id,
-                "layout": asdict(self.layout),
-                "tables": self._pieces,
-            }
-            self._commits.publish_text(f"{self.version + 1:012d}.json", json.dumps(state))
+            last_batch = self.last_batch if batch_id is None else batch_id
+            state = {"last_batch": last_batch, "layout": asdict(self.layout), "tables": self._pieces}
+            self._commits.publish_text(_commit_name(self.version + 1), json.dumps(state))
+            _log.info("committed version %d of %s", self.version + 1, self.folder)
         finally:
             self.refresh()
 
@@ -106,17 +113,15 @@ class TableStore:
         """The table or some of its partitions. Later changes to the store do not affect the result."""
         return self._read_folders(table, self.folders(table, partitions))
 
-    def partition_of(self, rows: DataFrame, column: str | None) -> Column:
-        """The partition that each row's value of ``column`` falls in."""
-        if column is None:
-            return F.lit(0)
+    def partition_of(self, rows: DataFrame, column: str) -> Column:
+        """The partition that each row's value of ``column`` falls in. Nulls have one of their own."""
         if isinstance(rows.schema[column].dataType, IntegralType):
             position = F.col(column) / self.layout.ids_per_partition
         else:
             position = F.unix_date(date_of(column)) / self.layout.days_per_partition
         return F.coalesce(F.pmod(F.floor(position), F.lit(self.layout.max_partitions)), F.lit(-1))
 
-    def partitions_of(self, rows: DataFrame, column: str | None) -> set[str]:
+    def partitions_of(self, rows: DataFrame, column: str) -> set[str]:
         """The partitions that the values of a column fall in: at most ``max_partitions``."""
         return {str(row[0]) for row in rows.select(self.partition_of(rows, column)).distinct().collect()}
 
@@ -126,6 +131,7 @@ class TableStore:
         target = subfolder(self.folder, table.name, piece)
         typed = rows.to(StructType.fromDDL(table.schema))
         placed = typed.withColumn(_PARTITION, self.partition_of(typed, table.partition_by))
+        # Rebalancing gives a small partition one file, and splits a hot one among many writers.
         placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(target)
 
         partitions = {name.removeprefix(f"{_PARTITION}=") for name in Folder(self.spark, target).names()}
@@ -136,6 +142,20 @@ class TableStore:
             self.replace(table, self.read(table, crowded), crowded)
         return self._read_folders(table, [self._path(table, piece, partition) for partition in partitions]), partitions
 
+    def append_unseen(
+        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
+    ) -> tuple[DataFrame, set[str]]:
+        """Append the rows whose key is not stored yet, each once. Rows with the same key must be copies.
+
+        Pass ``partitions`` when it is already known where the rows fall.
+        """
+        key = list(table.key)
+        distinct = rows.dropDuplicates(key)
+        if self.folders(table):
+            partitions = self.partitions_of(rows, table.partition_by) if partitions is None else partitions
+            distinct = distinct.join(self.read(table, partitions), key, "left_anti")
+        return self.append(table, distinct)
+
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Put ``rows`` in the place of the given partitions, or of the whole table."""
         pieces = self._pieces.get(table.name, {})
@@ -145,34 +165,15 @@ class TableStore:
 
     def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame, partitions: Collection[str]) -> None:
         """Remove the stored rows that have one of the ``keys`` and add ``rows``; both must fall in ``partitions``."""
-        if partitions:
-            untouched = self.read(table, partitions).join(keys, list(table.key), "left_anti")
-            self.replace(table, untouched.unionByName(rows), partitions)
+        untouched = self.read(table, partitions).join(keys, list(table.key), "left_anti")
+        self.replace(table, untouched.unionByName(rows), partitions)
 
     def upsert(
-        self,
-        table: Table,
-        rows: DataFrame,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        partitions: Collection[str] | None = None,
+        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], partitions: Collection[str]
     ) -> None:
-        """Insert rows, replacing stored ones with the same non-null key.
-
-        ``merge`` instead gets the new rows together with the stored ones of their keys, and returns what to keep. Pass
-        ``partitions`` when it is already known where the rows fall.
-        """
-        with cached(rows.to(StructType.fromDDL(table.schema))) as changes:
-            if partitions is None:
-                partitions = self.partitions_of(changes, table.partition_by)
-            stored = self.read(table, partitions).join(changes, list(table.key), "left_semi")
-            self.replace_keys(table, changes, merge(stored.unionByName(changes)) if merge else changes, partitions)
-
-    def append_unseen(self, table: Table, rows: DataFrame) -> tuple[DataFrame, set[str]]:
-        """Append the rows whose key is not stored yet, each once. Rows with the same key must be copies."""
-        key = list(table.key)
-        if self.folders(table):
-            rows = rows.join(self.read(table, self.partitions_of(rows, table.partition_by)), key, "left_anti")
-        return self.append(table, rows.dropDuplicates(key))
+        """Add ``rows`` to the ``partitions`` that they fall in; ``combine`` reduces old and new rows to those to keep."""
+        both = self.read(table, partitions).unionByName(rows.to(StructType.fromDDL(table.schema)))
+        self.replace(table, combine(both), partitions)
 
     def _path(self, table: Table, piece: str, partition: str) -> str:
         return subfolder(self.folder, table.name, piece, f"{_PARTITION}={partition}")
@@ -181,3 +182,7 @@ class TableStore:
         if folders:
             return self.spark.read.schema(table.schema).parquet(*folders)
         return literal_table(self.spark, [], table.schema)
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"

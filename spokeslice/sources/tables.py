@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spokeslice.sources.folders import subfolder
@@ -63,14 +64,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
-    """A handful of rows, or none, as constants in the plan. Unlike ``createDataFrame`` it starts no Python worker."""
-    fields = StructType.fromDDL(schema).fields
-    structs = [
-        F.struct(*[F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, fields)])
-        for row in rows or [[None] * len(fields)]
-    ]
-    table = spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
-    return table if rows else table.limit(0)
+    """A handful of rows, or none, as constants in the plan. Going through Arrow starts no Python worker."""
+    declared = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(declared.names, row)) for row in rows], to_arrow_schema(declared))
+    return spark.createDataFrame(table, declared)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan with fewer splits than there are cores out to all of them, ahead of costly work on each row."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() < cores else df
 
 
 def require_schema(df: DataFrame, schema: str) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeslice.concurrency import side_by_side
 from spokeslice.functions.columns import all_present, first_that_applies
 from spokeslice.functions.numeric import finite_or_null
 from spokeslice.functions.wallclock import date_of, interval
@@ -34,8 +35,8 @@ DAILY_RIDES = Table(
 )
 
 _JUDGED_TRIP_SCHEMA = f"{SCHEMAS['bike_trips']}, scheme_id bigint, reason string"
-SEEN_TRIPS = Table("seen_trips", _JUDGED_TRIP_SCHEMA, partition_by="received_at", key=("trip_id",))
-SET_ASIDE_TRIPS = Table("set_aside_trips", _JUDGED_TRIP_SCHEMA, partition_by="trip_id")
+SEEN_TRIPS = Table("seen_trips", _JUDGED_TRIP_SCHEMA, partition_by="started_at", key=("trip_id",))
+SET_ASIDE_TRIPS = Table("set_aside_trips", _JUDGED_TRIP_SCHEMA, partition_by="received_at")
 DEPARTURES = Table(
     "departures",
     "scheme_id bigint, window_start timestamp_ntz, departures bigint, casual_departures bigint",
@@ -71,7 +72,19 @@ def run_daily_rides(store: TableStore, readings: Feed, every: str | None = None)
 
 
 def _add_up_windows(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*DEPARTURES.key).agg(*[F.sum(name).alias(name) for name in ("departures", "casual_departures")])
+    totals = [F.sum(name).alias(name) for name in ("departures", "casual_departures")]
+    return counts.groupBy(*DEPARTURES.key).agg(*totals)
+
+
+def _count_departures(store: TableStore, trips: DataFrame) -> None:
+    window = F.window("started_at", WINDOW_LENGTH, WINDOW_SLIDE)
+    in_windows = trips.select(
+        "scheme_id",
+        window["start"].alias("window_start"),
+        F.lit(1).alias("departures"),
+        is_casual().cast("int").alias("casual_departures"),
+    )
+    store.upsert(DEPARTURES, in_windows, _add_up_windows, store.partitions_of(in_windows, "window_start"))
 
 
 def update_departures(store: TableStore, trips: DataFrame, stations: DataFrame) -> None:
@@ -83,13 +96,11 @@ def update_departures(store: TableStore, trips: DataFrame, stations: DataFrame)
     }
     judged = with_scheme(trips, stations, "left").withColumn("reason", first_that_applies(faults))
     unseen, _ = store.append_unseen(SEEN_TRIPS, judged)
-    store.append(SET_ASIDE_TRIPS, unseen.where(all_present("reason")))
-    counts = (
-        unseen.where(F.col("reason").isNull())
-        .groupBy("scheme_id", F.window("started_at", WINDOW_LENGTH, WINDOW_SLIDE)["start"].alias("window_start"))
-        .agg(F.count("*").alias("departures"), F.count_if(is_casual()).alias("casual_departures"))
+    side_by_side(
+        store.spark,
+        partial(_count_departures, store, unseen.where(F.col("reason").isNull())),
+        partial(store.append, SET_ASIDE_TRIPS, unseen.where(all_present("reason"))),
     )
-    store.upsert(DEPARTURES, counts, merge=_add_up_windows)
 
 
 def run_departures(store: TableStore, trips: Feed, stations: DataFrame, every: str | None = None) -> DataFrame:

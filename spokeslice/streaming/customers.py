@@ -22,7 +22,9 @@ SPELLS = Table(
     partition_by="customer_id",
     key=("customer_id",),
 )
-LAPSES = Table("lapses", "customer_id bigint, last_order_date date, returned_on date, silent_days int")
+LAPSES = Table(
+    "lapses", "customer_id bigint, last_order_date date, returned_on date, silent_days int", partition_by="customer_id"
+)
 
 
 def _merge_spells(spells: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def update_lapses(store: TableStore, lines: DataFrame) -> None:
         .distinct()
         .withColumns({"last_order_date": F.col("first_order_date"), "returned_on": F.lit(None)})
     )
-    store.upsert(SPELLS, visits, merge=_merge_spells)
+    store.upsert(SPELLS, visits, _merge_spells, store.partitions_of(lines, "customer_id"))
     spells = store.read(SPELLS)
     silent_until = F.coalesce("returned_on", spells.agg(F.max("last_order_date")).scalar())
     silences = spells.withColumn("silent_days", F.datediff(silent_until, "last_order_date"))

@@ -3,54 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeslice.sources.folders import work_folder
-from spokeslice.sources.replay import Feed, replay_as_feed
-from spokeslice.sources.table_store import TableStore
-from spokeslice.sources.tables import read_table
+from spokeslice.sources.replay import replay_as_feed
+from spokeslice.sources.table_store import Layout, TableStore
+from spokeslice.sources.tables import read_table, read_tables
 from spokeslice.streaming import bikes, customers, reviews, sales
 
 
-def _feed(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> Feed:
-    return replay_as_feed(read_table(spark, data_dir, name), work_folder(spark, "feed"), fmt=fmt)
-
-
-def _store(spark: SparkSession, purpose: str) -> TableStore:
-    return TableStore(spark, work_folder(spark, purpose))
+def _backfill(spark: SparkSession, data_dir: str, *names: str) -> list:
+    """A new store that suits the size of the named tables, followed by a feed that replays each."""
+    tables = [(table, table.count()) for table in read_tables(spark, data_dir, *names)]
+    store = TableStore(spark, work_folder(spark, "store"), Layout.for_rows(sum(rows for _, rows in tables)))
+    return [store, *[replay_as_feed(table, rows, work_folder(spark, "feed")) for table, rows in tables]]
 
 
 def stream_pizza_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five sales indicators per store and hour, kept current from the stream of order lines."""
-    return sales.run_hourly_kpis(_store(spark, "hourly-kpis"), _feed(spark, data_dir, "pizza_lines"))
+    return sales.run_hourly_kpis(*_backfill(spark, data_dir, "pizza_lines"))
 
 
 def stream_pizza_export_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected rows per store after the till exports have streamed in as CSV files."""
-    exports = _feed(spark, data_dir, "pizza_export", fmt="csv")
+    export = read_table(spark, data_dir, "pizza_export")
+    exports = replay_as_feed(export, export.count(), work_folder(spark, "feed"), fmt="csv")
     return sales.run_export_intake(spark, exports, work_folder(spark, "export-intake"))
 
 
 def stream_bike_daily_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rides and weather, kept current as hourly readings and their revisions stream in."""
-    return bikes.run_daily_rides(_store(spark, "daily-rides"), _feed(spark, data_dir, "bike_hours"))
+    return bikes.run_daily_rides(*_backfill(spark, data_dir, "bike_hours"))
 
 
 def stream_scheme_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures per scheme in sliding one-hour windows, without repeated and overdue records."""
     stations = read_table(spark, data_dir, "bike_stations")
-    return bikes.run_departures(_store(spark, "departures"), _feed(spark, data_dir, "bike_trips"), stations)
+    return bikes.run_departures(*_backfill(spark, data_dir, "bike_trips"), stations)
 
 
 def stream_customer_lapses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of over ninety days, kept current from the stream of order lines."""
-    return customers.run_lapses(_store(spark, "lapses"), _feed(spark, data_dir, "pizza_lines"))
+    return customers.run_lapses(*_backfill(spark, data_dir, "pizza_lines"))
 
 
 def stream_review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment per store and week, with an alert where most reviews are negative."""
     terms = read_table(spark, data_dir, "review_terms")
-    return reviews.run_alerts(_store(spark, "review-alerts"), _feed(spark, data_dir, "diner_reviews"), terms)
+    return reviews.run_alerts(*_backfill(spark, data_dir, "diner_reviews"), terms)
 
 
 def stream_review_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each review follows a purchase by its writer, from both streams."""
-    feeds = [_feed(spark, data_dir, name) for name in ("diner_reviews", "pizza_lines")]
-    return reviews.run_order_match(_store(spark, "order-match"), *feeds)
+    return reviews.run_order_match(*_backfill(spark, data_dir, "diner_reviews", "pizza_lines"))

@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeslice.concurrency import side_by_side
 from spokeslice.functions.columns import all_present
-from spokeslice.functions.wallclock import date_of, interval, week_start
+from spokeslice.functions.wallclock import date_of, week_start
+from spokeslice.operators.ranking import first_per_group
 from spokeslice.operators.timelines import asof_join
 from spokeslice.plans.reviews.sentiment import each_review_once, score_sentiment
-from spokeslice.sources.extracts import cached
 from spokeslice.sources.replay import Feed
 from spokeslice.sources.table_store import Table, TableStore
 from spokeslice.sources.tables import LINE_SCHEMA, SCHEMAS
@@ -24,7 +25,7 @@ REVIEW_SCORES = Table(
     partition_by="week_start",
     key=("review_id",),
 )
-NEGATIVE_REVIEWS = Table("negative_reviews", f"{SCHEMAS['diner_reviews']}, score bigint", partition_by="review_id")
+NEGATIVE_REVIEWS = Table("negative_reviews", f"{SCHEMAS['diner_reviews']}, score bigint", partition_by="posted_at")
 STORE_WEEKS = Table(
     "store_weeks",
     "store_id bigint, week_start date, reviews bigint, negative bigint, mean_score double, alert boolean",
@@ -38,7 +39,7 @@ PURCHASES = Table(
 MATCHES = Table(
     "matches",
     "review_id bigint, customer_id bigint, posted_at timestamp_ntz, "
-    "verified boolean, order_id bigint, order_ts timestamp_ntz",
+    "verified boolean, line_id bigint, order_id bigint, order_ts timestamp_ntz",
     partition_by="posted_at",
     key=("review_id",),
 )
@@ -51,7 +52,7 @@ def update_alerts(store: TableStore, reviews: DataFrame, terms: DataFrame) -> No
     placed = reviews.where(all_present("store_id", "posted_at")).withColumn("week_start", week_start("posted_at"))
     unseen, partitions = store.append_unseen(REVIEW_SCORES, score_sentiment(placed, terms, keep=key))
     complaints = unseen.where(F.col("score") < 0).select("review_id", "score")
-    store.append(NEGATIVE_REVIEWS, each_review_once(placed.join(complaints, "review_id")))
+    list_complaints = partial(store.append, NEGATIVE_REVIEWS, each_review_once(placed).join(complaints, "review_id"))
 
     touched, negative = unseen.select(*key).distinct(), F.col("negative")
     fresh = (
@@ -65,7 +66,7 @@ def update_alerts(store: TableStore, reviews: DataFrame, terms: DataFrame) -> No
         )
         .withColumn("alert", (negative >= MIN_NEGATIVE_FOR_ALERT) & (2 * negative > F.col("reviews")))
     )
-    store.replace_keys(STORE_WEEKS, touched, fresh, partitions)
+    side_by_side(store.spark, partial(store.replace_keys, STORE_WEEKS, touched, fresh, partitions), list_complaints)
 
 
 def run_alerts(store: TableStore, reviews: Feed, terms: DataFrame, every: str | None = None) -> DataFrame:
@@ -75,34 +76,44 @@ def run_alerts(store: TableStore, reviews: Feed, terms: DataFrame, every: str |
     return store.read(STORE_WEEKS)
 
 
-def _partitions_near(store: TableStore, rows: DataFrame, time: str, days: int) -> set[str]:
-    """The partitions from the rows' dates to that many days later or, if negative, earlier."""
-    dates = rows.select(date_of(time).alias("day")).dropna().distinct()
-    return store.partitions_of(dates.select(F.explode(F.sequence("day", F.date_add("day", days))).alias("day")), "day")
+def _partitions_in_reach(store: TableStore, arrivals: DataFrame) -> set[str]:
+    """The partitions of the days after the new purchases, and before the new reviews, on which a match can lie."""
+    bought, posted = date_of("order_ts"), date_of("posted_at")
+    first_days = arrivals.select(F.coalesce(bought, posted - MATCH_WITHIN_DAYS).alias("day")).distinct()
+    days = first_days.select(F.explode_outer(F.sequence("day", F.col("day") + MATCH_WITHIN_DAYS)).alias("day"))
+    return store.partitions_of(days, "day")
+
+
+def _best_match(matches: DataFrame) -> DataFrame:
+    return first_per_group(matches, ["review_id"], [F.desc("order_ts"), F.desc("line_id")])
 
 
 def update_matches(store: TableStore, arrivals: DataFrame) -> None:
-    """Match the new reviews, and again those stored ones that a new purchase could have preceded."""
-    last_lines = arrivals.where(all_present("line_id")).groupBy("customer_id", "order_ts")
-    bought, _ = store.append(
-        PURCHASES, last_lines.agg(F.max("line_id").alias("line_id"), F.max_by("order_id", "line_id").alias("order_id"))
+    """Match the new reviews, and again those stored ones that a new purchase could have preceded.
+
+    Purchases are never withdrawn, so a review keeps the better of its stored match and the one found now.
+    """
+    last_line = F.max("line_id").alias("line_id"), F.max_by("order_id", "line_id").alias("order_id")
+    purchases = arrivals.where(all_present("line_id")).groupBy("customer_id", "order_ts").agg(*last_line)
+    (bought, _), partitions = side_by_side(
+        store.spark, partial(store.append, PURCHASES, purchases), partial(_partitions_in_reach, store, arrivals)
     )
-    in_reach = store.read(MATCHES, _partitions_near(store, bought, "order_ts", MATCH_WITHIN_DAYS))
-    reopened = in_reach.join(bought.select("customer_id").distinct(), "customer_id", "left_semi")
-    new_reviews = arrivals.where(all_present("review_id"))
-    with cached(each_review_once(new_reviews.select(*_REVIEW_SIDE).union(reopened.select(*_REVIEW_SIDE)))) as pending:
-        matched = asof_join(
-            pending,
-            store.read(PURCHASES, _partitions_near(store, pending, "posted_at", -MATCH_WITHIN_DAYS)).join(
-                pending.select("customer_id").distinct(), "customer_id", "left_semi"
-            ),
-            keys=["customer_id"],
-            left_time="posted_at",
-            right_time="order_ts",
-            values=["line_id", "order_id", "order_ts"],
-            tolerance=interval(days=MATCH_WITHIN_DAYS),
-        )
-        store.upsert(MATCHES, matched.withColumn("verified", F.col("line_id").isNotNull()))
+
+    def of_customers_in(stored: Table, rows: DataFrame) -> DataFrame:
+        return store.read(stored, partitions).join(rows.select("customer_id").distinct(), "customer_id", "left_semi")
+
+    new_reviews = arrivals.where(all_present("review_id")).select(*_REVIEW_SIDE)
+    pending = new_reviews.union(of_customers_in(MATCHES, bought).select(*_REVIEW_SIDE))
+    matched = asof_join(
+        pending,
+        of_customers_in(PURCHASES, pending),
+        keys=["customer_id"],
+        left_time="posted_at",
+        right_time="order_ts",
+        values=["line_id", "order_id", "order_ts"],
+        within_hours=24 * MATCH_WITHIN_DAYS,
+    )
+    store.upsert(MATCHES, matched.withColumn("verified", all_present("line_id")), _best_match, partitions)
 
 
 def run_order_match(store: TableStore, reviews: Feed, lines: Feed, every: str | None = None) -> DataFrame:
@@ -117,4 +128,4 @@ def run_order_match(store: TableStore, reviews: Feed, lines: Feed, every: str |
         .select("customer_id", "order_ts", "line_id", "order_id")
     )
     run_stream(posted.unionByName(bought, allowMissingColumns=True), store, update_matches, every)
-    return store.read(MATCHES).drop("customer_id", "posted_at")
+    return store.read(MATCHES).drop("customer_id", "posted_at", "line_id")

@@ -1,8 +1,11 @@
 """Sales as they happen: hourly indicators, and the intake of raw till exports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeslice.concurrency import side_by_side
 from spokeslice.functions import measures
 from spokeslice.functions.wallclock import hour_start
 from spokeslice.plans.sales.cleaning import accepted_lines, judge_rows, rejected_rows
@@ -27,14 +30,11 @@ HOURLY_KPIS = Table(
 UNDATED_LINES = Table("undated_lines", LINE_SCHEMA, partition_by="line_id")
 
 
-def update_hourly_kpis(store: TableStore, lines: DataFrame) -> None:
-    """Log the batch per order, then work out its hours again from the log, so an order split over batches counts once."""
-    key, dated = list(HOURLY_KPIS.key), F.col("order_ts").isNotNull()
-    store.append(UNDATED_LINES, lines.where(~dated))
-    per_order = (
-        lines.where(dated)
-        .groupBy("store_id", hour_start("order_ts").alias("hour_start"), "order_id")
-        .agg(F.sum("total_price").alias("total_price"), F.sum("quantity").alias("quantity"))
+def _refresh_hours(store: TableStore, lines: DataFrame) -> None:
+    """Log the lines per order and work out their hours again from the log, so an order split over batches counts once."""
+    key = list(HOURLY_KPIS.key)
+    per_order = lines.groupBy("store_id", hour_start("order_ts").alias("hour_start"), "order_id").agg(
+        F.sum("total_price").alias("total_price"), F.sum("quantity").alias("quantity")
     )
     logged, partitions = store.append(ORDER_HOURS, per_order)
     touched = logged.select(*key).distinct()
@@ -42,6 +42,13 @@ def update_hourly_kpis(store: TableStore, lines: DataFrame) -> None:
     store.replace_keys(HOURLY_KPIS, touched, fresh, partitions)
 
 
+def update_hourly_kpis(store: TableStore, lines: DataFrame) -> None:
+    """Bring the hours of a batch up to date, and set aside the lines that have no time."""
+    dated = F.col("order_ts").isNotNull()
+    set_aside = partial(store.append, UNDATED_LINES, lines.where(~dated))
+    side_by_side(store.spark, partial(_refresh_hours, store, lines.where(dated)), set_aside)
+
+
 def run_hourly_kpis(store: TableStore, lines: Feed, every: str | None = None) -> DataFrame:
     """Keep the five indicators per store and clock hour current, and return the stored table."""
     run_stream(lines.stream(store.spark, LINE_SCHEMA), store, update_hourly_kpis, every)
@@ -67,7 +74,9 @@ def run_export_intake(spark: SparkSession, exports: Feed, output_dir: str, every
         for query in queries:
             query.stop()
 
-    clean, quarantined = (spark.read.schema(rows.schema).parquet(subfolder(output_dir, name)) for name, rows in outputs.items())
+    clean, quarantined = (
+        spark.read.schema(rows.schema).parquet(subfolder(output_dir, name)) for name, rows in outputs.items()
+    )
     stored = clean.select("store_id", F.lit("accepted").alias("outcome"), "total_price").unionByName(
         quarantined.select("store_id", F.col("reject_reason").alias("outcome")), allowMissingColumns=True
     )
