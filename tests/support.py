@@ -8,10 +8,12 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spokeslice.catalogue import Query, plain_sql
 from spokeslice.sources.tables import SCHEMAS
 
 
@@ -27,6 +29,16 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def expected_result(query: Query, data_dir: str) -> pa.Table:
+    """What a query's plain SQL gives on the tables of a folder."""
+    return duckdb_over(data_dir).sql(plain_sql(query)).to_arrow_table()
+
+
+def stored(path: Path | str) -> list[dict]:
+    """The records of a Parquet file or folder, read without Spark."""
+    return pq.read_table(path).to_pylist()
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
@@ -45,7 +57,7 @@ def frame(spark: SparkSession, schema: str, records: Iterable[Sequence | dict])
 def _sort_key(row: Sequence) -> tuple:
     """Exact values decide first, so that rounding noise in floats cannot pair up the wrong rows."""
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
-    floats = [(math.isnan(value), 0 if math.isnan(value) else round(value, 6)) for value in row if isinstance(value, float)]
+    floats = [(True, 0) if math.isnan(value) else (False, round(value, 6)) for value in row if isinstance(value, float)]
     return [value is None for value in row], exact, floats
 
 
@@ -77,6 +89,19 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def final_plan(df: DataFrame) -> str:
-    """The physical plan as it was in the end, after adaptive execution."""
+    """The steps that ran, subqueries included, after adaptive execution. Each comes before the steps that feed it."""
+
+    def each(nodes):
+        return [nodes.apply(number) for number in range(nodes.size())]
+
+    def steps(node) -> list[str]:
+        kind = node.nodeName()
+        if kind == "AdaptiveSparkPlan":
+            return steps(node.executedPlan())
+        if kind.endswith("QueryStage"):
+            return steps(node.plan())
+        inputs = [*each(node.children()), *each(node.subqueries())]
+        return [node.simpleString(100), *[step for source in inputs for step in steps(source)]]
+
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return "\n".join(steps(df._jdf.queryExecution().executedPlan()))

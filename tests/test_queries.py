@@ -1,4 +1,4 @@
-"""Every query on ordinary, awkward and empty tables: against its plain SQL if it has any, and otherwise for its shape."""
+"""Every query on ordinary, awkward and empty tables: against its plain SQL if it has any, otherwise for its shape."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -6,7 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from spokeslice.catalogue import all_queries, plain_sql
-from tests.support import assert_same_table, duckdb_over
+from tests.support import assert_same_table, expected_result
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
@@ -29,8 +29,7 @@ def results(request, spark, data_dirs) -> Iterator[dict[tuple[str, str], Future]
 @pytest.mark.parametrize("tables", ["ordinary", "awkward", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(results, data_dirs, name, tables):
-    expected = duckdb_over(data_dirs[tables]).sql(plain_sql(QUERIES[name])).to_arrow_table()
-    assert_same_table(results[name, tables].result(), expected)
+    assert_same_table(results[name, tables].result(), expected_result(QUERIES[name], data_dirs[tables]))
 
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
