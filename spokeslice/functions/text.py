@@ -7,6 +7,7 @@ from spokeslice.functions.columns import ColumnOrName, as_column
 
 WORD_PATTERN = r"\p{L}+"
 SENTENCE_END_PATTERN = r"[.!?\n]"
+PAUSE_PATTERN = r"[.!?\n,;:]"
 
 
 def _letter_runs(text: Column) -> Column:
@@ -27,6 +28,11 @@ def tokens(text: ColumnOrName) -> Column:
     return _letter_runs(_lower_case(text))
 
 
+def tokens_and_pauses(text: ColumnOrName) -> Column:
+    """The tokens, with the punctuation that ends a clause left standing between them."""
+    return F.regexp_extract_all(_lower_case(text), F.lit(f"{WORD_PATTERN}|{PAUSE_PATTERN}"), 0)
+
+
 def sentences(text: ColumnOrName) -> Column:
     """The pieces between full stops, exclamation marks, question marks and line feeds."""
     return F.split(text, SENTENCE_END_PATTERN)

@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeslice.functions.numeric import magnitude_block, ratio, sum_or_zero
@@ -58,3 +58,32 @@ def quality_figures(scored: DataFrame, outcome: Column, probability: str) -> Dat
         ratio(F.sum(positives * F.pow(1 - score, 2) + negatives * F.pow(score, 2)), rows).alias("brier_score"),
         ratio(F.sum(F.when(score >= 0.5, positives).otherwise(negatives)), rows).alias("accuracy"),
     )
+
+
+def gains_table(scored: DataFrame, outcome: Column, probability: str, bands: int = 10) -> DataFrame:
+    """How much is caught by acting on the highest scores first, in ``bands`` of about equal size.
+
+    Equal scores stay in one band. ``caught_share`` is the fraction of all positives in this band and those before it,
+    and ``lift`` the band's rate as a multiple of the overall one. A sound model's ``mean_probability`` is near the rate.
+    """
+    counts = scored.groupBy(F.col(probability).alias("score")).agg(
+        F.count("*").alias("cases"), F.count_if(outcome).alias("positives")
+    )
+    block = -magnitude_block("score")
+    ranked = with_running_sum(counts, [], [F.desc("score")], block, {"through": "cases"}, {"all": "through"})
+    band = F.call_function("div", bands * (F.col("through") - F.col("cases")), F.col("all")) + 1
+    so_far = Window.orderBy("band")
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    all_positives = F.sum("positives").over(overall)
+    return (
+        ranked.groupBy(band.cast("int").alias("band"))
+        .agg(
+            F.sum("cases").alias("cases"),
+            F.sum("positives").alias("positives"),
+            F.min("score").alias("lowest_probability"),
+            ratio(F.sum(F.col("score") * F.col("cases")), F.sum("cases")).alias("mean_probability"),
+            ratio(F.sum("positives"), F.sum("cases")).alias("rate"),
+        )
+        .withColumn("caught_share", ratio(F.sum("positives").over(so_far), all_positives))
+        .withColumn("lift", ratio(F.col("rate") * F.sum("cases").over(overall), all_positives))
+    )

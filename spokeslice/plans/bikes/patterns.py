@@ -11,7 +11,7 @@ from spokeslice.operators.quantiles import median_and_spread
 from spokeslice.operators.ranking import top_per_group
 from spokeslice.operators.reshape import by_dimension
 from spokeslice.operators.timelines import gaps_between
-from spokeslice.plans.bikes.readings import SEASONS, WEATHER, counted_readings, flag_is_set
+from spokeslice.plans.bikes.readings import SEASONS, WEATHER, counted_readings, flag_is_set, is_day_off
 
 UNKNOWN = "unknown"
 DAY_TYPES = {0: "weekday", 1: "weekend"}
@@ -94,9 +94,7 @@ def unusual_hours(hours: DataFrame, min_peers: int = 8, threshold: float = 5.0)
     being looked for would drag a mean and a standard deviation towards themselves.
     """
     peers = ["scheme_id", "hour_of_day", "day_off"]
-    readings = counted_readings(hours).withColumns(
-        {"hour_of_day": F.hour("timestamp"), "day_off": flag_is_set("is_holiday") | flag_is_set("is_weekend")}
-    )
+    readings = counted_readings(hours).withColumns({"hour_of_day": F.hour("timestamp"), "day_off": is_day_off()})
     norms = median_and_spread(readings, peers, "cnt").where(F.col("n") >= min_peers)
     return (
         readings.join(norms.withColumnRenamed("median", "usual_rides"), peers)

@@ -211,6 +211,11 @@ def bike_weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.weather_correlations(_hours(spark, data_dir))
 
 
+def bike_rain_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides that wet weather costs each scheme, against comparable dry hours."""
+    return weather.rain_effect(_hours(spark, data_dir))
+
+
 def bike_trips_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with the weather last reported when it began."""
     return weather.trips_with_weather(*_trips_and_stations(spark, data_dir), _hours(spark, data_dir))
@@ -236,6 +241,11 @@ def station_hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.station_hourly_flow(_trips(spark, data_dir))
 
 
+def station_stock_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes and free docks that each station needs at the start of a day."""
+    return trips.station_stock_needs(_trips(spark, data_dir))
+
+
 def bikes_in_use_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most bikes out at once, per scheme and day."""
     return trips.bikes_in_use_peak(*_trips_and_stations(spark, data_dir))

@@ -31,6 +31,10 @@ def flag_is_set(name: str) -> Column:
     return F.col(name).eqNullSafe(1)
 
 
+def is_day_off() -> Column:
+    return flag_is_set("is_holiday") | flag_is_set("is_weekend")
+
+
 def raw_columns(hours: DataFrame) -> DataFrame:
     """The ten columns that a scheme delivers."""
     return hours.drop("reading_id", "scheme_id")

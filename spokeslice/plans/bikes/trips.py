@@ -49,26 +49,50 @@ def popular_routes(trips: DataFrame, stations: DataFrame, k: int = 10) -> DataFr
     )
 
 
-def station_hourly_flow(trips: DataFrame) -> DataFrame:
-    """Departures and arrivals per station and hour of the day; ``running_net`` is the bikes gained since midnight."""
+def _movements(trips: DataFrame) -> DataFrame:
+    """Each trip's departure and arrival. One end counts even if the other is unknown."""
 
     def movement(station: str, time: str, arrives: bool) -> Column:
-        return F.struct(
-            F.col(station).alias("station_id"), F.hour(time).alias("hour_of_day"), F.lit(arrives).alias("arrives")
-        )
+        return F.struct(F.col(station).alias("station_id"), F.col(time).alias("at"), F.lit(arrives).alias("arrives"))
 
     both_ends = F.array(movement("origin_id", "started_at", False), movement("destination_id", "ended_at", True))
+    return each_trip_once(trips).select(F.inline(both_ends)).where(all_present("station_id", "at"))
+
+
+def station_hourly_flow(trips: DataFrame) -> DataFrame:
+    """Departures and arrivals per station and hour of the day; ``running_net`` is the bikes gained since midnight."""
     return (
-        each_trip_once(trips)
-        .select(F.inline(both_ends))
-        .where(all_present("station_id", "hour_of_day"))
-        .groupBy("station_id", "hour_of_day")
+        _movements(trips)
+        .groupBy("station_id", F.hour("at").alias("hour_of_day"))
         .agg(F.count_if(~F.col("arrives")).alias("departures"), F.count_if("arrives").alias("arrivals"))
         .withColumn("net_flow", F.col("arrivals") - F.col("departures"))
         .withColumn("running_net", F.sum("net_flow").over(Window.partitionBy("station_id").orderBy("hour_of_day")))
     )
 
 
+def station_stock_needs(trips: DataFrame, share_of_days: float = 0.9) -> DataFrame:
+    """The bikes and the free docks that a station must start a day with so that nobody finds it empty or full.
+
+    The ``usual`` numbers suffice on ``share_of_days`` of the days on which it is used, and the ``most`` on all of them.
+    """
+    gained = F.sum("change").over(Window.partitionBy("station_id", "day").orderBy("at"))
+    needs = {"bikes": -F.min("gained"), "docks": F.max("gained")}
+    figures = []
+    for name in needs:
+        usual = F.expr(f"percentile_disc({float(share_of_days)}) WITHIN GROUP (ORDER BY {name})")
+        figures += [usual.cast("bigint").alias(f"usual_{name}"), F.max(name).alias(f"most_{name}")]
+    return (
+        _movements(trips)
+        .groupBy("station_id", date_of("at").alias("day"), "at")
+        .agg(F.sum(F.when(F.col("arrives"), 1).otherwise(-1)).alias("change"))
+        .withColumn("gained", gained)
+        .groupBy("station_id", "day")
+        .agg(*[F.greatest(need, F.lit(0)).alias(name) for name, need in needs.items()])
+        .groupBy("station_id")
+        .agg(F.count("*").alias("active_days"), *figures)
+    )
+
+
 def bikes_in_use_peak(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """The most trips under way at once, per scheme and day, counting those begun on earlier days."""
     timed = with_scheme(each_trip_once(trips.where(has_duration())), stations)

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeslice.functions.columns import label_of
+from spokeslice.functions.columns import all_present, label_of
 from spokeslice.functions.numeric import band_start, finite_or_null, is_finite, nan_to_null, ratio
-from spokeslice.functions.wallclock import seconds_between
+from spokeslice.functions.wallclock import month_start, seconds_between
 from spokeslice.operators.correlations import correlations_with
 from spokeslice.operators.running import with_nearest_values
 from spokeslice.operators.timelines import asof_join
@@ -13,8 +13,10 @@ from spokeslice.plans.bikes.readings import (
     READING_KEY,
     WEATHER,
     WEATHER_MEASURES,
+    WET_WEATHER_CODES,
     counted_readings,
     current_readings,
+    is_day_off,
 )
 from spokeslice.plans.bikes.trips import each_trip_once, with_scheme
 
@@ -63,6 +65,33 @@ def weather_correlations(hours: DataFrame) -> DataFrame:
     return correlations_with(counted_readings(hours), ["scheme_id"], "cnt", WEATHER_MEASURES)
 
 
+def rain_effect(hours: DataFrame) -> DataFrame:
+    """The share of their rides that each scheme's wet hours lose.
+
+    Rain is commoner in some seasons and at some hours, so a wet hour is compared only with the dry ones of the same
+    month, hour of the day and kind of day. Hours with unknown weather, and wet ones without a dry peer, take no part.
+    """
+    wet = F.col("weather_code").isin(*WET_WEATHER_CODES)
+    return (
+        counted_readings(hours)
+        .where(F.col("weather_code").isin(*WEATHER))
+        .groupBy("scheme_id", month_start("timestamp"), F.hour("timestamp"), is_day_off())
+        .agg(
+            F.count_if(wet).alias("wet_hours"),
+            F.sum(F.when(wet, F.col("cnt"))).alias("wet_rides"),
+            F.avg(F.when(~wet, F.col("cnt"))).alias("dry_mean"),
+        )
+        .where(all_present("wet_rides", "dry_mean"))
+        .groupBy("scheme_id")
+        .agg(
+            F.sum("wet_hours").alias("wet_hours"),
+            F.sum("wet_rides").alias("wet_rides"),
+            F.sum(F.col("wet_hours") * F.col("dry_mean")).alias("rides_if_dry"),
+        )
+        .withColumn("lost_share", 1 - ratio("wet_rides", "rides_if_dry"))
+    )
+
+
 def trips_with_weather(trips: DataFrame, stations: DataFrame, hours: DataFrame, max_age_hours: int = 3) -> DataFrame:
     """Every trip with its scheme's last reading at its start, or with nulls if there is none recent enough."""
     matched = asof_join(

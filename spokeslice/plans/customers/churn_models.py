@@ -18,6 +18,7 @@ from spokeslice.operators.classification import (
     brier_score,
     fit_logistic,
     fit_save_and_score,
+    gains_table,
     is_held_out,
     quality_figures,
     with_probability,
@@ -82,6 +83,12 @@ def score_churn(features: DataFrame, model_dir: str) -> DataFrame:
     return scored.select("customer_id", "held_out", "churned", F.col("probability").alias("churn_probability"))
 
 
+def churn_gains(scores: DataFrame) -> DataFrame:
+    """Per tenth of the scored customers, riskiest first, how many of those who left a campaign would have reached."""
+    gains = gains_table(scores, F.col("churned"), "churn_probability")
+    return gains.withColumnsRenamed({"band": "tenth", "cases": "customers", "positives": "churned", "rate": "churn_rate"})
+
+
 def run_churn_study(lines: DataFrame, diners: DataFrame, horizon: Period, output_dir: str) -> DataFrame:
     """Write ``features`` as of the horizon's start, the ``model``, all ``scores``, and their held-out ``quality``."""
     features = write_table(churn_features(lines, diners, horizon), output_dir, "features")

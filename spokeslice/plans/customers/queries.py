@@ -45,6 +45,11 @@ def held_out_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_models.score_churn(features, work_folder(spark, "churn-model")).where("held_out").drop("held_out")
 
 
+def churn_campaign_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the held-out leavers each tenth of the churn scores holds, for sizing a campaign."""
+    return churn_models.churn_gains(held_out_churn_scores(spark, data_dir))
+
+
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole churn study, ending in a probability for every customer."""
     return churn_models.run_churn_study(*_lines_and_diners(spark, data_dir), CHURN_HORIZON, work_folder(spark, "churn"))

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import first_that_applies
+from spokeslice.functions.numeric import ratio
 from spokeslice.functions.text import phrases, tokens
 from spokeslice.operators.classification import fit_save_and_score, is_held_out, quality_figures
 from spokeslice.operators.ranking import top_rows
-from spokeslice.plans.reviews.sentiment import HIGH_STARS, LOW_STARS, each_review_once
+from spokeslice.plans.reviews.sentiment import HIGH_STARS, LOW_STARS, STARS, each_review_once
 from spokeslice.sources.extracts import cached, write_table
 from spokeslice.sources.folders import subfolder
 
@@ -37,6 +38,28 @@ def complaint_phrases(reviews: DataFrame, k: int = 50, min_low_reviews: int = 3)
     )
 
 
+def word_list_gaps(reviews: DataFrame, terms: DataFrame, min_gap: float = 0.4, min_evidence: float = 3.0) -> DataFrame:
+    """Words that the list lacks although their reviews are rated at least ``min_gap`` stars above or below the mean.
+
+    ``evidence`` is that gap in standard errors, which keeps rare words out. ``suggested_weight`` gives a point per half
+    star, up to the list's strongest weight of 3, for the analyst to confirm.
+    """
+    rated = each_review_once(reviews.where(F.col("stars").isin(*STARS)))
+    overall = rated.agg(F.struct(F.avg("stars").alias("mean"), F.stddev_pop("stars").alias("deviation"))).scalar()
+    gap = F.col("mean_stars") - F.col("overall.mean")
+    return (
+        rated.select("stars", F.explode(F.array_distinct(tokens("body"))).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("reviews"), F.avg("stars").alias("mean_stars"))
+        .join(terms, "term", "left_anti")
+        .withColumn("overall", overall)
+        .withColumn("evidence", ratio(F.abs(gap) * F.sqrt("reviews"), F.col("overall.deviation")))
+        .where((F.abs(gap) >= min_gap) & (F.col("evidence") >= min_evidence))
+        .withColumn("suggested_weight", F.greatest(F.least(F.round(2 * gap), F.lit(3)), F.lit(-3)).cast("int"))
+        .drop("overall")
+    )
+
+
 def with_text_features(reviews: DataFrame) -> DataFrame:
     """Add the ``features`` that the polarity model expects: which words and phrases occur. Phrases catch negation."""
     hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)

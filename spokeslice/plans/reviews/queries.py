@@ -23,6 +23,11 @@ def scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.score_sentiment(*_reviews_and_terms(spark, data_dir), keep=["store_id", "item_name", "stars"])
 
 
+def review_scores_with_negation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's score when a negation reverses the opinion word after it."""
+    return sentiment.score_with_negation(*_reviews_and_terms(spark, data_dir))
+
+
 def review_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment, main praise and main complaint per pizza."""
     return sentiment.run_sentiment_report(*_reviews_and_terms(spark, data_dir), work_folder(spark, "sentiment-report"))
@@ -59,6 +64,11 @@ def review_complaint_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.complaint_phrases(read_table(spark, data_dir, "diner_reviews"))
 
 
+def review_word_list_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opinion words that the word list lacks, with the weights that the ratings suggest."""
+    return learning.word_list_gaps(*_reviews_and_terms(spark, data_dir))
+
+
 def review_polarity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's probability of being positive, learnt from the rated ones."""
     return learning.run_polarity_classifier(read_table(spark, data_dir, "diner_reviews"), work_folder(spark, "polarity"))

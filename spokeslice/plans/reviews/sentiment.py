@@ -1,4 +1,4 @@
-"""Sentiment from a word list: a review's score is the sum of the weights of its words. Negation is not interpreted."""
+"""Sentiment from a word list: a review's score is the sum of the weights of its words."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import all_present
 from spokeslice.functions.numeric import ratio, sum_or_zero
-from spokeslice.functions.text import tokens
+from spokeslice.functions.text import tokens, tokens_and_pauses
 from spokeslice.operators.ranking import first_per_group, top_per_group
 from spokeslice.sources.extracts import write_table
 from spokeslice.sources.tables import literal_table
@@ -17,6 +17,10 @@ STARS = (1, 2, 3, 4, 5)
 LOW_STARS = (1, 2)
 HIGH_STARS = (4, 5)
 
+# Words that reverse an opinion, where "t" is what tokenising leaves of "n't", and words that may stand in between.
+NEGATIONS = ("not", "never", "no", "nor", "hardly", "barely", "t")
+FILLERS = ("very", "really", "so", "too", "that", "quite", "exactly", "particularly", "a", "the")
+
 
 def each_review_once(reviews: DataFrame) -> DataFrame:
     """Drop records that were delivered again. Equal texts under different ids are different reviews."""
@@ -27,27 +31,38 @@ def _polarity() -> Column:
     return F.when(F.col("score") > 0, "positive").when(F.col("score") < 0, "negative").otherwise("neutral")
 
 
-def _score(reviews: DataFrame, terms: DataFrame, keep: Sequence[str], *figures: Column) -> DataFrame:
-    """Score each review, along with further aggregates over its opinion words that copies do not affect.
+def _opens_review() -> Column:
+    return F.coalesce("position", F.lit(0)) == 0
 
-    Texts are never shuffled. The copies of a review are scored where they lie, and their sums are then divided by their
-    number, which is that of the first words.
-    """
-    is_first = F.coalesce("position", F.lit(0)) == 0
 
-    def per_copy(total: Column) -> Column:
-        return F.call_function("div", total, F.count_if(is_first))
+def _opinion_words(reviews: DataFrame, terms: DataFrame, **context: Column) -> DataFrame:
+    """A row for every weighted word in each review's ``words``, and one for its opening whatever that is.
 
+    ``context`` is worked out from the ``words`` and the ``position`` before the join, which then need not carry them.
+    """
     return (
-        reviews.select("review_id", *keep, tokens("body").alias("words"))
-        .select("*", F.size("words").alias("length"), F.posexplode_outer("words").alias("position", "term"))
+        reviews.select("*", F.posexplode_outer("words").alias("position", "term"))
+        .withColumns(context)
         .join(terms.where(all_present("weight")), "term", "left")
-        .where(is_first | all_present("weight"))
+        .where(_opens_review() | all_present("weight"))
+    )
+
+
+def _per_copy(total: Column) -> Column:
+    """A review's copies are scored where they lie and their sum is divided afterwards, so texts are never shuffled."""
+    return F.call_function("div", total, F.count_if(_opens_review()))
+
+
+def _score(reviews: DataFrame, terms: DataFrame, keep: Sequence[str], *figures: Column) -> DataFrame:
+    """Score each review, along with further aggregates over its opinion words that copies do not affect."""
+    tokenised = reviews.withColumn("words", tokens("body"))
+    return (
+        _opinion_words(tokenised, terms, length=F.size("words").cast("bigint"))
         .groupBy("review_id", *keep)
         .agg(
-            F.max("length").cast("bigint").alias("tokens"),
-            per_copy(F.count("weight")).alias("matched_tokens"),
-            per_copy(sum_or_zero("weight")).alias("score"),
+            F.max("length").alias("tokens"),
+            _per_copy(F.count("weight")).alias("matched_tokens"),
+            _per_copy(sum_or_zero("weight")).alias("score"),
             *figures,
         )
         .withColumn("polarity", _polarity())
@@ -63,6 +78,23 @@ def score_sentiment(reviews: DataFrame, terms: DataFrame, keep: Sequence[str] =
     return _score(reviews, terms, keep)
 
 
+def score_with_negation(reviews: DataFrame, terms: DataFrame) -> DataFrame:
+    """Score reviews so that "not fresh" and "never very quick" count against them, beside the ``plain_score``."""
+    last, last_but_one = (F.get("words", F.col("position") - back) for back in (1, 2))
+    negated = (last.isin(*NEGATIONS) | (last.isin(*FILLERS) & last_but_one.isin(*NEGATIONS))).eqNullSafe(True)
+    weight = F.col("weight")
+    return (
+        _opinion_words(reviews.withColumn("words", tokens_and_pauses("body")), terms, negated=negated)
+        .groupBy("review_id")
+        .agg(
+            _per_copy(F.count_if(F.col("negated") & weight.isNotNull())).alias("negated_words"),
+            _per_copy(sum_or_zero(weight)).alias("plain_score"),
+            _per_copy(sum_or_zero(F.when(F.col("negated"), -weight).otherwise(weight))).alias("score"),
+        )
+        .withColumn("polarity", _polarity())
+    )
+
+
 def content_words(reviews: DataFrame, terms: DataFrame) -> DataFrame:
     """Each review once, with its score and its distinct ``words`` other than stop words."""
     is_content = ~F.col("is_stop").eqNullSafe(True)

@@ -1,14 +1,15 @@
-"""Pizzas that are ordered together, as a basis for meal deals."""
+"""Pizzas that are ordered together: a basis for meal deals, and for judging what dropping one would put at risk."""
 
 import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import all_present
-from spokeslice.functions.numeric import ratio
+from spokeslice.functions.numeric import MONEY, ratio, sum_money
+from spokeslice.operators.skew import summarise_per_key
 from spokeslice.sources.extracts import materialise
 
 
@@ -73,3 +74,32 @@ def frequent_bundles(lines: DataFrame, min_orders: int = 5, min_support: Fractio
             (F.col("freq") / all_orders).alias("support"),
         )
     )
+
+
+def _items_in_their_orders(bought: DataFrame) -> DataFrame:
+    order = Window.partitionBy("order_id")
+    return (
+        bought.groupBy("order_id", "item_name")
+        .agg(sum_money("total_price").alias("own"))
+        .withColumns({"whole": F.sum("own").over(order), "items": F.count("*").over(order)})
+    )
+
+
+def phase_out_impact(lines: DataFrame) -> DataFrame:
+    """What is at stake if an item leaves the menu, beyond its own revenue.
+
+    ``sole_item_orders`` hold nothing else. ``companion_revenue`` is what the other items in its orders earned, and
+    ``revenue_at_risk`` is the loss if every one of those orders went elsewhere.
+    """
+    bought = lines.where(all_present("item_name") & (F.col("quantity") > 0))
+    return (
+        summarise_per_key(bought.select("order_id", "item_name", "total_price"), "order_id", _items_in_their_orders)
+        .groupBy("item_name")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(F.col("items") == 1).alias("sole_item_orders"),
+            sum_money("own").alias("revenue"),
+            (F.sum("whole") - F.sum("own")).cast(MONEY).alias("companion_revenue"),
+            sum_money("whole").alias("revenue_at_risk"),
+        )
+    )

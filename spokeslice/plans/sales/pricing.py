@@ -1,19 +1,27 @@
-"""What the menu says that orders should have cost."""
+"""Menu prices: what orders should have cost, and how demand answers when a price changes."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import all_present
-from spokeslice.functions.numeric import sum_money, sum_or_zero
+from spokeslice.functions.numeric import ratio, sum_money, sum_or_zero
 from spokeslice.functions.wallclock import date_of, month_start
 from spokeslice.operators.ranking import latest_per_key
+from spokeslice.sources.extracts import materialise
+
+ARTICLE = ["item_name", "item_size"]
 
 
 def price_history(menu: DataFrame) -> DataFrame:
-    """Each price with the date ``valid_until`` on which the next takes over. The last entry for a date corrects the rest."""
-    prices = latest_per_key(menu, ["item_name", "item_size", "valid_from"], "price_id")
-    successor = F.lead("valid_from").over(Window.partitionBy("item_name", "item_size").orderBy("valid_from"))
-    return prices.select("item_name", "item_size", "valid_from", successor.alias("valid_until"), "unit_price")
+    """Each price with the one before it and the date on which the next takes over. A date's last entry is the valid one."""
+    in_turn = Window.partitionBy(*ARTICLE).orderBy("valid_from")
+    return latest_per_key(menu, [*ARTICLE, "valid_from"], "price_id").select(
+        *ARTICLE,
+        "valid_from",
+        F.lead("valid_from").over(in_turn).alias("valid_until"),
+        "unit_price",
+        F.lag("unit_price").over(in_turn).alias("previous_price"),
+    )
 
 
 def reconcile_with_list_prices(lines: DataFrame, menu: DataFrame) -> DataFrame:
@@ -54,3 +62,34 @@ def reconcile_with_list_prices(lines: DataFrame, menu: DataFrame) -> DataFrame:
             sum_money(list_value - F.col("paid")).alias("discount_given"),
         )
     )
+
+
+def price_change_effect(lines: DataFrame, menu: DataFrame, days: int = 28) -> DataFrame:
+    """For every change of a price, the article's share of all pizzas sold in the ``days`` before it and from it on.
+
+    Shares, unlike units, do not move with the season or the growth of the chain. ``elasticity`` is the percentage change
+    of the share per percent of price, on the logarithmic scale; it is noisy where the units are few.
+    """
+    bought = lines.where(all_present("order_ts") & (F.col("quantity") > 0))
+    per_day = bought.groupBy(*ARTICLE, date_of("order_ts").alias("day")).agg(F.sum("quantity").alias("units"))
+    sold = materialise(per_day, "article-days")
+    changes = (
+        price_history(menu)
+        .where(F.col("unit_price") != F.col("previous_price"))
+        .select(*ARTICLE, "valid_from", "previous_price", "unit_price")
+        .toDF(*ARTICLE, "changed_on", "old_price", "new_price")
+    )
+    figures = []
+    for side, on_side in (("before", F.col("offset") < 0), ("after", F.col("offset") >= 0)):
+        units, all_units = (sum_or_zero(F.when(on_side, F.col(name))) for name in ("units", "all_units"))
+        figures += [units.alias(f"units_{side}"), ratio(units, all_units).alias(f"share_{side}")]
+    elasticity = ratio(F.log(ratio("share_after", "share_before")), F.log(ratio("new_price", "old_price")))
+    return (
+        changes.withColumn("offset", F.explode(F.sequence(F.lit(-days), F.lit(days - 1))))
+        .withColumn("day", F.date_add("changed_on", "offset"))
+        .join(sold, [*ARTICLE, "day"], "left")
+        .join(sold.groupBy("day").agg(F.sum("units").alias("all_units")), "day", "left")
+        .groupBy(*changes.columns)
+        .agg(*figures)
+        .withColumn("elasticity", elasticity)
+    )

@@ -11,6 +11,7 @@ from spokeslice.plans.sales import (
     annual_report,
     baskets,
     cleaning,
+    completeness,
     corrections,
     estimates,
     findings,
@@ -133,6 +134,11 @@ def orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.orders_by_month(_lines(spark, data_dir))
 
 
+def pizza_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy each month of the year is, allowing for its length, for gaps and for new stores."""
+    return timing.seasonal_index(_lines(spark, data_dir))
+
+
 def pizza_orders_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per weekday and part of the day."""
     return timing.orders_by_daypart(_lines(spark, data_dir))
@@ -213,6 +219,11 @@ def pizza_frequent_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.frequent_bundles(_lines(spark, data_dir))
 
 
+def pizza_phase_out_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and revenue at stake if a pizza leaves the menu."""
+    return baskets.phase_out_impact(_lines(spark, data_dir))
+
+
 def pizza_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order, checked against the lines."""
     return orders.write_order_facts(_lines(spark, data_dir), work_folder(spark, "order-facts"))
@@ -233,6 +244,21 @@ def pizza_list_price_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     return pricing.reconcile_with_list_prices(*read_tables(spark, data_dir, "pizza_lines", "pizza_menu"))
 
 
+def pizza_price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each article's share of sales moved when its price changed."""
+    return pricing.price_change_effect(*read_tables(spark, data_dir, "pizza_lines", "pizza_menu"))
+
+
+def pizza_unrecorded_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that days without a record may hide, per store and month."""
+    return completeness.unrecorded_revenue(_lines(spark, data_dir))
+
+
+def pizza_lines_combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the database and of the older tills together, spelled as on the menu."""
+    return completeness.combined_lines(*read_tables(spark, data_dir, "pizza_lines", "pizza_export", "pizza_menu"))
+
+
 def chain_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of the reporting year in which no store has a record."""
     return timelines.coverage_gaps(_lines(spark, data_dir), "order_ts", REPORTING_YEAR.start, REPORTING_YEAR.end)

@@ -1,0 +1,11 @@
+WITH store_days AS (
+    SELECT store_id, order_ts::DATE AS sold_on, count(DISTINCT order_id) AS day_orders
+    FROM pizza_lines WHERE order_ts IS NOT NULL GROUP BY ALL
+), measured AS (
+    SELECT *, avg(day_orders) OVER (PARTITION BY store_id, year(sold_on)) AS ordinary FROM store_days
+), indexes AS (
+    SELECT month(sold_on)::INT AS "month", monthname(sold_on) AS month_name, count(*) AS store_days,
+           sum(day_orders)::BIGINT AS orders, sum(day_orders) / sum(ordinary) AS seasonal_index
+    FROM measured GROUP BY ALL
+)
+SELECT *, row_number() OVER (ORDER BY round(seasonal_index, 9) DESC, "month")::INT AS place FROM indexes

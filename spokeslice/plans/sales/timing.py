@@ -15,6 +15,7 @@ from spokeslice.functions.wallclock import (
     weekday_name,
 )
 from spokeslice.operators.distinct import count_ids, count_ids_by_sets
+from spokeslice.operators.ranking import top_rows
 from spokeslice.operators.timelines import load_at_starts
 
 DAYPARTS = ("night", "morning", "afternoon", "evening")
@@ -43,6 +44,25 @@ def orders_by_month(lines: DataFrame) -> DataFrame:
     return counts.select("month", month_name("month").alias("month_name"), "orders")
 
 
+def seasonal_index(lines: DataFrame) -> DataFrame:
+    """How busy each month of the year is, 1 being ordinary, for timing seasonal campaigns.
+
+    Plain monthly totals also reflect the length of the month, gaps in the records and the opening of stores. Here every
+    day on which a store traded is measured against that store's mean day of the same year.
+    """
+    days = count_ids(_dated(lines).withColumn("day", date_of("order_ts")), ["store_id", "day"], "order_id", "orders")
+    months = (
+        days.withColumn("ordinary", F.avg("orders").over(Window.partitionBy("store_id", F.year("day"))))
+        .groupBy(F.month("day").alias("month"), month_name(F.month("day")).alias("month_name"))
+        .agg(
+            F.count("*").alias("store_days"),
+            F.sum("orders").alias("orders"),
+            ratio(F.sum("orders"), F.sum("ordinary")).alias("seasonal_index"),
+        )
+    )
+    return top_rows(months, [F.desc(F.round("seasonal_index", 9)), "month"], 12)
+
+
 def orders_by_daypart(lines: DataFrame, starts: tuple[int, int, int] = DAYPART_STARTS) -> DataFrame:
     """Orders in all 28 slots of weekday and part of the day, 0 where there are none, beside each weekday's orders.
 

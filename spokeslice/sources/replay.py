@@ -6,22 +6,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeslice.functions.columns import ColumnOrName, as_column
 from spokeslice.sources.csv_files import EXACT_READ_OPTIONS, write_csv
 from spokeslice.sources.folders import Folder
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which files keep landing, and how many of them a stream takes at a time."""
+    """A folder in which files keep landing, and how many of them a stream takes at a time; ``None`` for all."""
 
     folder: str
-    files_per_batch: int = 1000
+    files_per_batch: int | None = 1000
     fmt: str = "parquet"
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        options = EXACT_READ_OPTIONS if self.fmt == "csv" else {}
-        reader = spark.readStream.format(self.fmt).schema(schema).options(**options)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).load(str(self.folder))
+        dialect = EXACT_READ_OPTIONS if self.fmt == "csv" else {}
+        pace = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return spark.readStream.load(str(self.folder), self.fmt, schema, **dialect, **pace)
 
 
 def even_share(total: int, parts: int) -> int:
@@ -40,9 +41,9 @@ def replay_as_feed(df: DataFrame, rows: int, folder: str, batches: int = 3, fmt:
     return Feed(folder, min(even_share(files, batches), Feed.files_per_batch), fmt)
 
 
-def split_into_deliveries(df: DataFrame, sequence_column: str, deliveries: int = 3) -> list[DataFrame]:
-    """Cut a table into consecutive ranges of about equal size by a non-null id. Each range is pushed into the scan."""
-    position, rest, parts = F.col(sequence_column), df, []
+def split_into_deliveries(df: DataFrame, sequence: ColumnOrName, deliveries: int = 3) -> list[DataFrame]:
+    """Cut a table into consecutive ranges of about equal size by a non-null integer, such as an id."""
+    position, rest, parts = as_column(sequence), df, []
     # Quantiles are found in doubles, which cannot tell large neighbouring ids apart, so count from the lowest.
     lowest = df.agg(F.min(position)).first()[0] or 0
     shares = [(number + 1) / deliveries for number in range(deliveries)]

@@ -1,12 +1,14 @@
 """The streaming jobs bound to a folder of tables: each replays its input as a feed and returns its stored result."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spokeslice.functions.wallclock import date_of
 from spokeslice.sources.folders import work_folder
-from spokeslice.sources.replay import replay_as_feed
+from spokeslice.sources.replay import Feed, replay_as_feed, split_into_deliveries
 from spokeslice.sources.table_store import Layout, TableStore
 from spokeslice.sources.tables import read_table, read_tables
-from spokeslice.streaming import bikes, customers, reviews, sales
+from spokeslice.streaming import bikes, customers, monitoring, reviews, sales
 
 
 def _backfill(spark: SparkSession, data_dir: str, *names: str) -> list:
@@ -53,3 +55,13 @@ def stream_review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_review_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each review follows a purchase by its writer, from both streams."""
     return reviews.run_order_match(*_backfill(spark, data_dir, "diner_reviews", "pizza_lines"))
+
+
+def stream_trip_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long trip records took to arrive, per hour, from a stream that takes them in order of receipt."""
+    trips, feed = read_table(spark, data_dir, "bike_trips"), Feed(work_folder(spark, "feed"), files_per_batch=None)
+    store = TableStore(spark, work_folder(spark, "store"))
+    for delivery in split_into_deliveries(trips, F.unix_date(date_of("received_at"))):
+        delivery.write.mode("append").parquet(feed.folder)
+        monitoring.run_feed_delays(store, feed)
+    return store.read(monitoring.FEED_DELAYS)

@@ -17,16 +17,23 @@ def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
 
 
 def apply_once(store: TableStore, step: Step, batch: DataFrame, batch_id: int) -> None:
-    """After a stop Spark offers its last batch again; the store's commit tells whether that one was already applied."""
+    """After a stop Spark offers its last batch again; the store's commit tells whether it was already applied."""
     store.refresh()
     if batch_id < store.last_batch:
         raise RuntimeError(f"{store.folder} is at batch {store.last_batch}, but its checkpoint offers batch {batch_id}")
-    if batch_id > store.last_batch:
-        with store.transaction(batch_id):
-            step(store, batch)
+    if batch_id == store.last_batch:
+        # Spark only moves the state of a stream on if the batch is computed.
+        batch.write.format("noop").mode("append").save()
+        return
+    with store.transaction(batch_id):
+        step(store, batch)
 
 
 def run_stream(stream: DataFrame, store: TableStore, step: Step, every: str | None = None) -> None:
-    """Feed the stream to ``step``, going on from where the last run into this store stopped."""
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: apply_once(store, step, batch, batch_id))
-    triggered(writer, every).option("checkpointLocation", subfolder(store.folder, "checkpoint")).start().awaitTermination()
+    """Feed the stream's new and changed rows to ``step``, going on from where the last run into this store stopped."""
+    writer = (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", subfolder(store.folder, "checkpoint"))
+        .foreachBatch(lambda batch, batch_id: apply_once(store, step, batch, batch_id))
+    )
+    triggered(writer, every).start().awaitTermination()

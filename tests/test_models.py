@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spokeslice.plans.bikes import demand, stations
 from spokeslice.plans.customers import campaigns, churn, churn_models, tastes
 from spokeslice.plans.customers.queries import CHURN_HORIZON, RECOMMENDATION_DATE
-from spokeslice.plans.reviews import learning, topics
+from spokeslice.plans.reviews import learning, sentiment, topics
 from spokeslice.plans.sales import forecast
 from spokeslice.plans.sales.queries import FORECAST_START
 from spokeslice.sources.tables import read_table
@@ -160,6 +160,21 @@ def test_learnt_sentiment_ignores_case_and_held_out_stars(awkward, tmp_path):
     assert_rows(learning.run_polarity_classifier(changed, str(tmp_path)).drop("label"), original)
 
 
+def test_minding_negation_brings_scores_closer_to_the_ratings(table):
+    scores = local(sentiment.score_with_negation(table("diner_reviews"), table("review_terms")))
+    rated = scores.merge(ask("SELECT DISTINCT review_id, stars FROM diner_reviews WHERE stars IN (1, 2, 4, 5)"))
+    minded, plain = ((np.sign(score) == np.sign(rated.stars - 3)).mean() for score in (rated.score, rated.plain_score))
+    assert minded > plain + 0.02
+
+
+def test_opinion_words_taken_off_the_list_are_found_again_with_their_sign(table):
+    terms = table("review_terms")
+    found = local(learning.word_list_gaps(table("diner_reviews"), terms.where("weight IS NULL")))
+    removed = local(terms.where("weight != 0")).merge(found, how="left")
+    agreement = np.sign(removed.weight * removed.suggested_weight)
+    assert (agreement == 1).mean() > 0.75 and not (agreement == -1).any()
+
+
 def test_themes_rediscover_the_aspects_that_the_word_list_knows(table, tmp_path):
     stop_words = table("review_terms").where("is_stop")
     themes = local(topics.run_topics(table("diner_reviews"), stop_words, str(tmp_path)))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokeslice.operators import distinct, quantiles, running, timelines
-from spokeslice.operators.classification import quality_figures
+from spokeslice.operators.classification import gains_table, quality_figures
 from spokeslice.operators.correlations import correlations_with
 from spokeslice.operators.skew import summarise_per_key
 from tests.awkward_tables import CLOCK_CHANGE
@@ -170,3 +170,12 @@ def test_area_under_the_curve_gives_ties_half_a_point(spark, chance):
     figures = quality_figures(frame(spark, "yes boolean, p double", records), F.col("yes"), "p")
     brier = statistics.mean((score - yes) ** 2 for yes, score in records)
     assert rows(figures.select("area_under_roc", "brier_score"))[0] == pytest.approx((statistics.mean(wins), brier))
+
+
+def test_gains_put_the_highest_scores_first_and_keep_ties_together(spark):
+    records = [(True, 0.9), (True, 0.7), (False, 0.7), (True, 0.7), (False, 0.4), (True, 0.2), (False, 0.0), (False, 0.0)]
+    gains = gains_table(frame(spark, "yes boolean, p double", records), F.col("yes"), "p", bands=4)
+    assert_rows(
+        gains,
+        [(1, 4, 3, 0.7, 0.75, 0.75, 0.75, 1.5), (3, 2, 1, 0.2, 0.3, 0.5, 1.0, 1.0), (4, 2, 0, 0.0, 0.0, 0.0, 1.0, 0.0)],
+    )

@@ -12,7 +12,7 @@ from spokeslice.sources.folders import Folder
 from spokeslice.sources.replay import Feed
 from spokeslice.sources.table_store import Layout, TableStore
 from spokeslice.sources.tables import read_table, read_tables, table_path
-from spokeslice.streaming import bikes, customers, queries, reviews, sales
+from spokeslice.streaming import bikes, customers, monitoring, queries, reviews, sales
 from spokeslice.streaming.runner import apply_once
 from tests.support import arrow_table, assert_rows, assert_same_table, at, duckdb_over, expected_result, frame, stored
 
@@ -80,6 +80,25 @@ def test_stops_and_arrival_order_do_not_change_the_result(spark, data_dirs, tmp_
         assert [(open_store().read(table).count(),)] == duckdb_over(data_dir).register("result", result).sql(count).fetchall()
 
 
+def test_the_feed_monitor_survives_stops_and_copies_that_come_after_its_watermark(spark, tmp_path, unreliable_commits):
+    feed = Feed(str(tmp_path / "trips"))
+    (tmp_path / "trips").mkdir()
+
+    def delays_after(name, *receipts):
+        trips = [{"trip_id": n, "ended_at": at(time[:10]), "received_at": at(time)} for n, time in receipts]
+        pq.write_table(arrow_table("bike_trips", trips), tmp_path / "trips" / name)
+        return monitoring.run_feed_delays(TableStore(spark, tmp_path / "store"), feed)
+
+    first, second, much_later = (1, "2024-03-31 01:00"), (2, "2024-03-31 01:30"), (3, "2024-06-01 00:10")
+    with pytest.raises(StreamingQueryException, match="dies after"):
+        delays_after("a", first, first)
+    with pytest.raises(StreamingQueryException, match="dies before"):
+        delays_after("b", first, second, much_later)
+    expected = [(at("2024-03-31 01:00"), 2, 1, 75.0, 90.0), (at("2024-06-01"), 1, 0, 10.0, 10.0)]
+    assert_rows(delays_after("c"), expected)
+    assert_rows(delays_after("d", second, much_later), expected)
+
+
 def test_the_intake_goes_on_where_it_stopped(spark, data_dirs, tmp_path):
     export, feed = read_table(spark, data_dirs["awkward"], "pizza_export"), Feed(str(tmp_path / "in"), fmt="csv")
     for store_id in (1, 2):
