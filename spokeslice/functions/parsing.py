@@ -30,12 +30,19 @@ def parse_time(text: ColumnOrName) -> Column:
     return parse_matching(text, TIME_PATTERN, "timestamp_ntz")
 
 
-def parse_as(text: ColumnOrName, data_type: T.DataType) -> Column:
-    """Convert a field to its declared type by the strict form of that type."""
+def _pattern_of(data_type: T.DataType) -> str:
     if isinstance(data_type, T.TimestampNTZType):
-        return parse_time(text)
+        return TIME_PATTERN
     if isinstance(data_type, T.IntegralType):
-        return parse_matching(text, INTEGER_PATTERN, data_type)
-    if isinstance(data_type, T.FractionalType):
-        return parse_matching(text, NUMBER_PATTERN, data_type)
-    return as_column(text).try_cast(data_type)
+        return INTEGER_PATTERN
+    return NUMBER_PATTERN if isinstance(data_type, T.FractionalType) else r"[^\n]*"
+
+
+def parse_record(texts: ColumnOrName, schema: T.StructType) -> Column:
+    """Convert an array of one-line fields to a struct; null unless each is missing or has the strict form of its type.
+
+    A field of the right form can still be impossible, like the 30th of February, and is then null in the struct.
+    """
+    form = r"\n".join(f"(?:{_pattern_of(field.dataType)})?" for field in schema)
+    values = [F.get(texts, number).try_cast(field.dataType).alias(field.name) for number, field in enumerate(schema)]
+    return F.when(F.array_join(texts, "\n", "").rlike(rf"\A{form}\z"), F.struct(*values))

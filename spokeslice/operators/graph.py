@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spokeslice.functions.numeric import sum_or_zero
 from spokeslice.operators.ranking import first_per_group
+from spokeslice.operators.skew import join_summary
 from spokeslice.sources.extracts import materialise
 
 _STEPS_PER_CYCLE = 6
@@ -43,7 +44,7 @@ def _final_groups(nodes: DataFrame, merges: Sequence[DataFrame]) -> DataFrame:
     for leaders in merges:
         labelled = _relabel(labelled, "label", leaders)
     groups = labelled.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return labelled.join(groups, "label").drop("label")
+    return join_summary(labelled, groups, ["label"]).drop("label")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     placed = edges.join(nodes.select(F.col("node").alias("source"), "network"), "source")
     totals = placed.groupBy("network").agg(F.sum("weight").alias("network_weight"))
-    edges, merges = materialise(placed.join(totals, "network").drop("network"), "edges"), []
+    edges, merges = materialise(join_summary(placed, totals, ["network"]).drop("network"), "edges"), []
     while not (favourites := materialise(_favourite_neighbours(edges), "favourites")).isEmpty():
         merges.append(materialise(_merges_among(favourites), "merges"))
         edges = materialise(_contract(edges, merges[-1]), "edges")
@@ -134,7 +135,7 @@ def _pass_on(state: DataFrame, transitions: DataFrame, flow: str, next_flow: str
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """The long-run probability ``rank`` of a random walker at every ``node``, each within ``tolerance`` of its own size.
+    """The long-run probability ``rank`` of a random walker at every ``node``, to a relative ``tolerance``.
 
     With probability ``damping`` the walker follows an edge, chosen by weight. Otherwise, and at a dead end, it jumps to
     any node. The ranks are proportional to the solution of ``rank = 1 + inflow(rank)``, and a node's relative error is
@@ -151,7 +152,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     reductions = [F.col(flow) - F.col(next_flow) for flow, next_flow in zip(flows, flows[1:])]
     products = F.array(*[F.array(*[F.sum(a * b) for b in [*reductions, residual]]) for a in reductions])
 
-    state = transitions.where(F.col("stays") == 1).select("source", F.lit(0.0), F.lit(1.0)).toDF("node", "rank", flows[0])
+    nodes = transitions.where(F.col("stays") == 1).select(F.col("source").alias("node"))
+    state = nodes.withColumns({"rank": F.lit(0.0), flows[0]: F.lit(1.0)})
     extrapolate, guaranteed = True, np.inf
     while True:
         largest, total = state.agg(F.max(F.abs(residual)), F.sum(F.abs(residual))).first()

@@ -1,6 +1,6 @@
 """Keeping a few hot keys from dictating the plan for all the others."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 from spokeslice.sources.extracts import materialise
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table that was just aggregated by the same ``keys``, without giving a hot key to one task.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and it sees no need to shuffle the
+    summary again. Rebalancing the summary, which is the small side, creates that need.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
 def summarise_per_key(
     df: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame], max_rows_per_key: int = 100_000
 ) -> DataFrame:
     """Apply a chain of aggregations that all group by the non-null ``key``, shuffling most rows only once.
 
-    On its own every link of the chain shuffles, which spreads a hot key but moves small groups several times for nothing.
-    A pass over the key column tells the two apart: keys within ``max_rows_per_key`` are brought together once and run
-    through the whole chain in place, and only larger ones take a shuffle per link.
+    On its own every link of the chain shuffles, which spreads a hot key but moves small groups several times for
+    nothing. A pass over the key column tells the two apart: keys within ``max_rows_per_key`` are brought together once
+    and run through the whole chain in place, and only larger ones take a shuffle per link.
     """
     hot = materialise(df.groupBy(key).count().where(F.col("count") > max_rows_per_key).select(key), "hot-keys")
     if hot.isEmpty():

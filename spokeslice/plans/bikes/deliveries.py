@@ -9,6 +9,7 @@ from spokeslice.concurrency import side_by_side
 from spokeslice.functions.columns import all_present
 from spokeslice.operators.ranking import first_per_group
 from spokeslice.operators.running import with_row_index
+from spokeslice.operators.skew import join_summary
 from spokeslice.plans.bikes.preparation import prepare_bike_hours
 from spokeslice.plans.bikes.readings import READING_KEY
 from spokeslice.sources.archives import read_zip_files, scan_archives, write_files
@@ -89,19 +90,20 @@ def audit_archives(archives: DataFrame) -> DataFrame:
 
     ``repeat_of`` names the first archive in which the same scheme delivered the very same bytes.
     """
-    is_data = F.col("status") == "data"
-    members = (
-        scan_archives(archives.select("archive_id", "content"), RAW_HOUR_SCHEMA)
-        .groupBy("archive_id", "member_name", "status", "size_bytes")
+    is_data, same_delivery = F.col("status") == "data", ["scheme_id", "digest"]
+    digested = archives.select("archive_id", "scheme_id", F.sha2("content", 256).alias("digest"), "content")
+    counted = (
+        scan_archives(digested, RAW_HOUR_SCHEMA)
+        .groupBy("archive_id", "member_name", "status", "size_bytes", *same_delivery)
         .agg(
             F.when(is_data, F.count("record")).alias("accepted_lines"),
             F.when(is_data, F.count("fault")).alias("rejected_lines"),
         )
     )
-    digests = archives.select("archive_id", "scheme_id", F.sha2("content", 256).alias("digest"))
-    originals = digests.groupBy("scheme_id", "digest").agg(F.min("archive_id").alias("repeat_of"))
-    repeats = digests.join(originals, ["scheme_id", "digest"]).where(F.col("repeat_of") < F.col("archive_id"))
-    return members.join(repeats.select("archive_id", "repeat_of"), "archive_id", "left")
+    members = materialise(counted, "members")
+    originals = members.groupBy(*same_delivery).agg(F.min("archive_id").alias("repeat_of"))
+    earlier = F.nullif(F.col("repeat_of"), F.col("archive_id"))
+    return join_summary(members, originals, same_delivery).withColumn("repeat_of", earlier).drop(*same_delivery)
 
 
 def _last_delivered(lines: DataFrame) -> DataFrame:

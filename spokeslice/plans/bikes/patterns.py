@@ -10,6 +10,7 @@ from spokeslice.functions.wallclock import date_of, hour_start, interval, second
 from spokeslice.operators.quantiles import median_and_spread
 from spokeslice.operators.ranking import top_per_group
 from spokeslice.operators.reshape import by_dimension
+from spokeslice.operators.skew import join_summary
 from spokeslice.operators.timelines import gaps_between
 from spokeslice.plans.bikes.readings import SEASONS, WEATHER, counted_readings, flag_is_set, is_day_off
 
@@ -97,7 +98,7 @@ def unusual_hours(hours: DataFrame, min_peers: int = 8, threshold: float = 5.0)
     readings = counted_readings(hours).withColumns({"hour_of_day": F.hour("timestamp"), "day_off": is_day_off()})
     norms = median_and_spread(readings, peers, "cnt").where(F.col("n") >= min_peers)
     return (
-        readings.join(norms.withColumnRenamed("median", "usual_rides"), peers)
+        join_summary(readings, norms.withColumnRenamed("median", "usual_rides"), peers)
         .withColumn("deviation", F.try_divide(F.col("cnt") - F.col("usual_rides"), F.col("spread")))
         .where(F.abs("deviation") > threshold)
         .select("scheme_id", "timestamp", F.col("cnt").alias("rides"), "usual_rides", "spread", "deviation")

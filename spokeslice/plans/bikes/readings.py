@@ -7,7 +7,7 @@ from spokeslice.functions.columns import all_present, first_that_applies, label_
 from spokeslice.functions.numeric import is_finite, nan_to_null
 from spokeslice.functions.wallclock import hour_start
 from spokeslice.operators.ranking import latest_per_key
-from spokeslice.sources.extracts import cached, write_tables
+from spokeslice.sources.extracts import cached, materialise, write_tables
 
 # The labels of the two coded columns.
 SEASONS = {0: "spring", 1: "summer", 2: "autumn", 3: "winter"}
@@ -83,7 +83,9 @@ def judge_readings(hours: DataFrame) -> DataFrame:
         "unknown_season": label_of("season", SEASONS).isNull(),
     }
     outcome = first_that_applies(faults, otherwise="ok")
-    return hours.join(resent, READING_KEY, "left").select(*hours.columns, outcome.alias("outcome"))
+    # Once written, the resent hours have a known size. While they are few, the join shuffles no reading.
+    compared = hours.join(materialise(resent, "resent-hours"), READING_KEY, "left")
+    return compared.select(*hours.columns, outcome.alias("outcome"))
 
 
 def run_validation(hours: DataFrame, output_dir: str) -> DataFrame:

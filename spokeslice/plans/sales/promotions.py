@@ -10,18 +10,18 @@ from spokeslice.sources.extracts import materialise
 
 
 def _trade_by_day(lines: DataFrame) -> DataFrame:
-    """Rows of store and ``day`` that carry either that day's revenue, or the orders whose lines fall on exactly ``days``.
+    """Rows of store and ``day`` that carry either that day's revenue, or a ``batch`` of orders with a line on it.
 
-    Orders that share their days count alike for every promotion, so from here on the size of the data depends on
-    stores and days only.
+    A store's orders whose lines fall on the very same days count alike for every promotion. They form one batch, named
+    after the first of them, so from here on the size of the data depends on stores and days only.
     """
     dated = lines.where(all_present("order_ts")).withColumn("day", date_of("order_ts"))
     orders = (
         dated.groupBy("store_id", "order_id")
         .agg(F.sort_array(F.collect_set("day")).alias("days"))
         .groupBy("store_id", "days")
-        .agg(F.count("*").alias("orders"))
-        .withColumn("day", F.explode("days"))
+        .agg(F.min("order_id").alias("batch"), F.count("*").alias("orders"))
+        .select("store_id", F.explode("days").alias("day"), "batch", "orders")
     )
     revenue = dated.groupBy("store_id", "day").agg(F.sum("total_price").alias("revenue"))
     return orders.unionByName(revenue, allowMissingColumns=True)
@@ -29,12 +29,16 @@ def _trade_by_day(lines: DataFrame) -> DataFrame:
 
 def _join_running(days: DataFrame, promos: DataFrame, how: str) -> DataFrame:
     """Join store days to the promotions running on them. Matching on the month keeps the range test local."""
-    by_month = promos.select(
+    # Only the months in question are listed, as a promotion may be entered to run until the year 9999.
+    in_question = days.agg(F.array(F.min(month_number("day")), F.max(month_number("day")))).scalar()
+    first = F.greatest(month_number("starts_on"), F.col("in_question")[0])
+    last = F.least(month_number("ends_on"), F.coalesce(F.col("in_question")[1], F.lit(0)))
+    by_month = promos.withColumn("in_question", in_question).select(
         F.col("promo_id").alias("running_id"),
         F.col("store_id").alias("running_at"),
         F.col("starts_on").alias("running_from"),
         F.col("ends_on").alias("running_to"),
-        F.explode(F.sequence(month_number("starts_on"), month_number("ends_on"))).alias("running_in"),
+        F.explode(F.when(first <= last, F.sequence(first, last))).alias("running_in"),
     )
     running = (
         (F.col("store_id") == F.col("running_at"))
@@ -47,7 +51,7 @@ def _join_running(days: DataFrame, promos: DataFrame, how: str) -> DataFrame:
 def _totals_per_promo(trade: DataFrame, prefix: str) -> DataFrame:
     """An order that touches several of the days still counts once."""
     return (
-        trade.groupBy("promo_id", "days")
+        trade.groupBy("promo_id", "batch")
         .agg(F.max("orders").alias("orders"), F.sum("revenue").alias("revenue"))
         .groupBy("promo_id")
         .agg(F.sum("orders").alias(f"{prefix}_orders"), F.sum("revenue").alias(f"{prefix}_revenue"))
@@ -65,8 +69,10 @@ def promo_lift(promos: DataFrame, lines: DataFrame, lookback_days: int = 28) ->
     days_before = F.sequence(F.date_sub("starts_on", lookback_days), F.date_sub("starts_on", 1))
     baseline = _join_running(valid.select("promo_id", "store_id", F.explode(days_before).alias("day")), valid, "anti")
 
-    during = _totals_per_promo(_join_running(trade, valid, "inner").withColumnRenamed("running_id", "promo_id"), "promo")
-    before = _totals_per_promo(baseline.join(trade, ["store_id", "day"]), "baseline")
+    promoted = _join_running(trade, valid, "inner").withColumnRenamed("running_id", "promo_id")
+    during = _totals_per_promo(promoted, "promo")
+    # The planner does not know that there are many baseline days per promotion, and might broadcast them.
+    before = _totals_per_promo(baseline.hint("merge").join(trade, ["store_id", "day"]), "baseline")
     return (
         valid.withColumn("promo_days", F.datediff("ends_on", "starts_on") + 1)
         .join(during, "promo_id", "left")

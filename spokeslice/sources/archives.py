@@ -3,8 +3,7 @@
 An archive cannot be split, so the work spreads over the number of archives, and each must stay under 2 GiB.
 """
 
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from spokeslice.functions.columns import first_that_applies
-from spokeslice.functions.parsing import parse_as
+from spokeslice.functions.parsing import parse_record
 from spokeslice.sources import unzip
 from spokeslice.sources.folders import Folder
 from spokeslice.sources.tables import literal_table
@@ -66,21 +65,19 @@ def _parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     cell_names = [f"cell_{position}" for position in range(len(schema))]
     cell_schema = ", ".join(f"{name} string" for name in [*cell_names, "malformed"])
     split = F.from_csv("line", cell_schema, {"escape": '"', "columnNameOfCorruptRecord": "malformed"})
-    cells = F.array(*[F.col("split")[name] for name in cell_names])
 
-    texts, values, unparsed = {}, [], []
-    for number, field in enumerate(schema):
-        cell, text = F.get("cells", F.get("positions", number)), F.col(f"text_{number}")
-        texts[f"text_{number}"] = F.when(~cell.isin(*MISSING_MARKS), cell)
-        values.append(parse_as(text, field.dataType).alias(field.name))
-        unparsed.append(text.isNotNull() & F.col("values")[field.name].isNull())
-    faults = {"wrong_field_count": F.col("split.malformed").isNotNull(), "bad_value": reduce(or_, unparsed)}
+    def text_at(position: Column) -> Column:
+        cell = F.get("cells", position)
+        return F.when(~cell.isin(*MISSING_MARKS), cell)
 
+    absent_texts = F.transform("texts", lambda text: text.isNull())
+    absent_values = F.array(*[F.col("values")[name].isNull() for name in schema.names])
+    faults = {"wrong_field_count": F.col("split.malformed").isNotNull(), "bad_value": absent_values != absent_texts}
     parsed = (
         lines.withColumn("split", split)
-        .withColumn("cells", cells)
-        .withColumns(texts)
-        .withColumn("values", F.struct(*values))
+        .withColumn("cells", F.array(*[f"split.{name}" for name in cell_names]))
+        .withColumn("texts", F.transform("positions", text_at))
+        .withColumn("values", parse_record("texts", schema))
         .withColumn("fault", first_that_applies(faults))
         .withColumn("record", F.when(F.col("line").isNotNull() & F.col("fault").isNull(), F.col("values")))
     )

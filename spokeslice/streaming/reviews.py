@@ -9,6 +9,7 @@ from spokeslice.concurrency import side_by_side
 from spokeslice.functions.columns import all_present
 from spokeslice.functions.wallclock import date_of, week_start
 from spokeslice.operators.ranking import first_per_group
+from spokeslice.operators.skew import join_summary
 from spokeslice.operators.timelines import asof_join
 from spokeslice.plans.reviews.sentiment import each_review_once, score_sentiment
 from spokeslice.sources.replay import Feed
@@ -100,7 +101,8 @@ def update_matches(store: TableStore, arrivals: DataFrame) -> None:
     )
 
     def of_customers_in(stored: Table, rows: DataFrame) -> DataFrame:
-        return store.read(stored, partitions).join(rows.select("customer_id").distinct(), "customer_id", "left_semi")
+        customers = rows.select("customer_id").distinct()
+        return join_summary(store.read(stored, partitions), customers, ["customer_id"], "left_semi")
 
     new_reviews = arrivals.where(all_present("review_id")).select(*_REVIEW_SIDE)
     pending = new_reviews.union(of_customers_in(MATCHES, bought).select(*_REVIEW_SIDE))

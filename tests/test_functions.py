@@ -54,7 +54,8 @@ def test_magnitude_blocks_never_fall_as_values_rise(spark):
     ],
 )
 def test_fields_are_parsed_strictly(spark, data_type, accepted, refused):
-    parsed = evaluate(spark, "string", [*accepted, *refused], parsing.parse_as("x", data_type))
+    record = parsing.parse_record(F.array(F.lit(None), "x"), T.StructType().add("missing", "long").add("x", data_type))
+    parsed = evaluate(spark, "string", [*accepted, *refused], record["x"])
     assert parsed == [*accepted.values(), *[None] * len(refused)]
 
 

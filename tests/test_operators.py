@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from spokeslice.operators import distinct, quantiles, running, timelines
 from spokeslice.operators.classification import gains_table, quality_figures
 from spokeslice.operators.correlations import correlations_with
-from spokeslice.operators.skew import summarise_per_key
+from spokeslice.operators.skew import join_summary, summarise_per_key
 from tests.awkward_tables import CLOCK_CHANGE
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, final_plan, frame, rows
 
 GROUPS = ["hot"] * 6 + ["mild", "", None]
 
@@ -163,6 +163,17 @@ def test_hot_and_ordinary_keys_are_summarised_alike(spark, chance, max_rows_per_
     assert_rows(result, [(key, len(set(values))) for key, values in grouped(records).items()])
 
 
+def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    table = session.range(100_000, numPartitions=8).withColumn("key", F.expr("if(id % 50 = 0, id, -1)"))
+    joined = join_summary(table, table.groupBy("key").count(), ["key"])
+    assert "skew=true" in final_plan(joined)
+    assert_rows(joined.groupBy("count").count(), [(1, 2000), (98_000, 98_000)])
+
+
 def test_area_under_the_curve_gives_ties_half_a_point(spark, chance):
     records = [(chance.random() < score, score) for score in chance.choices([0.0, 0.2, 0.2001, 0.5, 0.9, 1.0], k=200)]
     scores = grouped(records)
