@@ -1,4 +1,4 @@
-"""Top-k selection that sorts no more than k rows of a group in one place."""
+"""Picking rows from groups without ever bringing a whole group to one place."""
 
 from collections.abc import Sequence
 
@@ -41,3 +41,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFram
     """
     values = [F.max_by(name, version).alias(name) for name in df.columns if name not in keys]
     return df.groupBy(*keys).agg(*values).select(*df.columns)
+
+
+def without_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, where rows with the same key are copies.
+
+    The greatest of equal values is that value. Unlike ``dropDuplicates``, this shuffles no flag beside every column.
+    """
+    values = [F.max(name).alias(name) for name in df.columns if name not in keys]
+    return df.groupBy(*keys).agg(*values).select(*df.columns)

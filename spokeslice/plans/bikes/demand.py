@@ -23,6 +23,8 @@ MEASURE_RANGES = {"t1": (-30, 12, 45, 1), "hum": (0, 70, 100, 10), "wind_speed":
 
 _SLOT = ["scheme_id", "day_off", "hour_of_day"]
 _FEWEST_USUAL_RIDES = 0.01
+# Busier hours weigh no more than one with this many rides, so that a wild count cannot derail the fit.
+_FULL_WEIGHT_RIDES = 1000
 
 
 def _rounded(measure: str) -> Column:
@@ -74,7 +76,8 @@ def fit_demand_model(training: DataFrame, model_dir: str) -> None:
     regression = GeneralizedLinearRegression(
         family="poisson", labelCol="cnt", offsetCol="offset", regParam=1e-6, tol=1e-4, maxIter=10
     )
-    totals = inputs.groupBy(*_conditions()).agg(F.sum("cnt").alias("cnt"), F.sum("expected").alias("expected"))
+    weight = F.least(F.lit(1), _FULL_WEIGHT_RIDES / F.col("expected"))
+    totals = inputs.groupBy(*_conditions()).agg(*[F.sum(weight * F.col(n)).alias(n) for n in ("cnt", "expected")])
     with cached(_as_examples(materialise(totals, "rides-by-conditions"))) as examples:
         regression.fit(examples).write().overwrite().save(subfolder(model_dir, "conditions"))
 

@@ -7,7 +7,7 @@ from spokeslice.functions.columns import all_present
 from spokeslice.functions.numeric import ratio
 from spokeslice.functions.wallclock import date_of, on_weekend, seconds_between
 from spokeslice.operators.quantiles import median, value_ranks
-from spokeslice.operators.ranking import top_per_group
+from spokeslice.operators.ranking import top_per_group, without_copies
 from spokeslice.operators.timelines import load_at_starts
 from spokeslice.sources.extracts import materialise
 
@@ -16,7 +16,7 @@ ROUTE = ["origin_id", "destination_id"]
 
 def each_trip_once(trips: DataFrame) -> DataFrame:
     """Drop records that were delivered again. Filter first: a later filter cannot pass this step to reach the scan."""
-    return trips.dropDuplicates(["trip_id"])
+    return without_copies(trips, ["trip_id"])
 
 
 def with_scheme(trips: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:

@@ -63,7 +63,10 @@ def _fit_ridge(examples: DataFrame, penalty: float, customers: int) -> LogisticR
 
 
 def with_churn_vector(features: DataFrame) -> DataFrame:
-    """Add the ``features`` vector that the saved scoring model expects. Channels are hashed, so new ones need no refit."""
+    """Add the ``features`` vector that the saved scoring model expects.
+
+    Channels are hashed by their sound, so variants of spelling agree and new ones need no refit.
+    """
     numbers = [
         *[_on_log_scale(F.col(name)) for name in ORDER_FEATURES],
         F.col("recency_days"),
@@ -71,7 +74,7 @@ def with_churn_vector(features: DataFrame) -> DataFrame:
         is_finite("distance_km").cast("int"),
         F.col("opted_in").eqNullSafe(True).cast("int"),
     ]
-    slot = F.pmod(F.hash(F.lower("signup_channel")), F.lit(_CHANNEL_SLOTS))
+    slot = F.pmod(F.hash(F.soundex("signup_channel")), F.lit(_CHANNEL_SLOTS))
     channel = F.array_insert(F.array_repeat(F.lit(0.0), _CHANNEL_SLOTS - 1), slot + 1, F.lit(1.0))
     return _examples(features, F.concat(F.array(*numbers), channel))
 

@@ -39,15 +39,15 @@ def churn_by_review_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_by_review_polarity(*tables, CHURN_HORIZON)
 
 
-def held_out_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The churn probabilities of the customers whom the model did not see."""
+def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's churn probability, with those whom the model did not see marked."""
     features = materialise(churn_features(spark, data_dir), "churn-features")
-    return churn_models.score_churn(features, work_folder(spark, "churn-model")).where("held_out").drop("held_out")
+    return churn_models.score_churn(features, work_folder(spark, "churn-model"))
 
 
 def churn_campaign_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the held-out leavers each tenth of the churn scores holds, for sizing a campaign."""
-    return churn_models.churn_gains(held_out_churn_scores(spark, data_dir))
+    return churn_models.churn_gains(churn_scores(spark, data_dir).where("held_out"))
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeslice.operators.timelines import filter_period
 from spokeslice.plans.reviews import aspects, learning, sentiment, topics
-from spokeslice.plans.sales.queries import REPORTING_YEAR, reporting_year_lines
+from spokeslice.plans.sales.queries import reporting_year_lines
 from spokeslice.sources.folders import work_folder
 from spokeslice.sources.tables import read_table, read_tables
 
@@ -38,12 +37,6 @@ def review_feedback_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.feedback_patterns(*_reviews_and_terms(spark, data_dir))
 
 
-def reporting_year_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten words found in most of the reporting year's reviews of each polarity."""
-    reviews, terms = _reviews_and_terms(spark, data_dir)
-    return sentiment.feedback_patterns(filter_period(reviews, "posted_at", REPORTING_YEAR.start), terms)
-
-
 def review_polarity_vs_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word list's verdicts against the star ratings."""
     return sentiment.polarity_vs_stars(*_reviews_and_terms(spark, data_dir))

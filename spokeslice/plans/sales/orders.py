@@ -1,8 +1,11 @@
 """From order lines to orders."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeslice.concurrency import side_by_side
 from spokeslice.functions.numeric import MONEY, ratio, sum_money
 from spokeslice.operators.quantiles import nearest_rank, value_ranks
 from spokeslice.operators.skew import summarise_per_key
@@ -45,12 +48,13 @@ def order_facts(lines: DataFrame) -> DataFrame:
 
 def write_order_facts(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write ``orders``, and fail unless its lines and revenue add up to the source."""
-    orders = write_table(order_facts(lines), output_dir, "orders")
-    require_equal_totals(
-        "order table",
-        control_totals(lines, lines=F.sum(F.lit(1)), revenue=F.sum("total_price")),
-        control_totals(orders, lines=F.sum("lines"), revenue=F.sum("revenue")),
+    orders, in_source = side_by_side(
+        lines.sparkSession,
+        lambda: write_table(order_facts(lines), output_dir, "orders"),
+        partial(control_totals, lines, lines=F.sum(F.lit(1)), revenue=F.sum("total_price")),
     )
+    written = control_totals(orders, lines=F.sum("lines"), revenue=F.sum("revenue"))
+    require_equal_totals("order table", in_source, written)
     return orders
 
 

@@ -144,11 +144,6 @@ def pizza_orders_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.orders_by_daypart(_lines(spark, data_dir))
 
 
-def reporting_year_dayparts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reporting year's orders per weekday and part of the day."""
-    return timing.orders_by_daypart(reporting_year_lines(spark, data_dir))
-
-
 def pizza_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's months against the month and the year before."""
     return timing.monthly_trend(_lines(spark, data_dir))

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM's own case tables serve for lower-casing reviews; ICU's take every executor several seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every expression more than doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from spokeslice.concurrency import side_by_side
 from spokeslice.operators.running import with_row_index
 from spokeslice.sources.csv_files import read_exact_csv, write_csv
-from spokeslice.sources.folders import Folder, subfolder
+from spokeslice.sources.folders import Folder, subfolder, temporary_folder
 
 _log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and gives the planner the true size of the result.
     """
-    path = subfolder(Folder.create_temporary(df.sparkSession, purpose), "rows")
+    path = subfolder(temporary_folder(df.sparkSession, purpose), "rows")
     df.write.parquet(path)
     return _read_back(df, path, "parquet")
 

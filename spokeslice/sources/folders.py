@@ -50,15 +50,6 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    @classmethod
-    def create_temporary(cls, spark: SparkSession, purpose: str) -> str:
-        """Make a new, empty folder in the shared folder that is removed when the application ends."""
-        path = work_folder(spark, purpose)
-        folder = cls(spark, path)
-        folder.create()
-        folder._files.deleteOnExit(folder._path)
-        return path
-
     def names(self) -> list[str]:
         """The entries that Spark would read, so none that starts with a dot or an underscore."""
         if not self._files.exists(self._path):
@@ -98,3 +89,12 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"another writer has already published {subfolder(self.uri, name)}")
+
+
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty folder in the shared folder, which is removed when the application ends."""
+    path = work_folder(spark, purpose)
+    folder = Folder(spark, path)
+    folder.create()
+    folder._files.deleteOnExit(folder._path)
+    return path

@@ -115,6 +115,11 @@ def test_demand_predictions_ignore_held_out_counts(awkward, tmp_path):
     assert_rows(demand.run_demand_model(changed, str(tmp_path)).drop("rides"), original)
 
 
+def test_wild_counts_do_not_derail_the_demand_model(awkward, tmp_path):
+    hours = awkward("bike_hours").withColumn("cnt", F.expr(f"if(reading_id % 97 = 0, {2**53}, cnt)"))
+    assert all(0 <= predicted < math.inf for *_, predicted in rows(demand.run_demand_model(hours, str(tmp_path))))
+
+
 def test_the_forecast_beats_repeating_the_last_week(table, tmp_path):
     days = local(forecast.run_forecast(table("pizza_lines"), str(tmp_path), FORECAST_START))
     sold = ask("SELECT store_id, order_ts::DATE::TEXT, count(DISTINCT order_id) FROM pizza_lines GROUP BY ALL")
