@@ -8,7 +8,7 @@ from datetime import date
 
 from spokeslice import commands
 from spokeslice.catalogue import public_functions
-from spokeslice.session import build_session
+from spokeslice.runtime.session import build_session
 
 _READERS = {int: int, date: date.fromisoformat}
 

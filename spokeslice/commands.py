@@ -11,8 +11,8 @@ from spokeslice.plans.bikes import deliveries, preparation, readings, usage_repo
 from spokeslice.plans.customers import campaigns, churn_models
 from spokeslice.plans.reviews import sentiment
 from spokeslice.plans.sales import annual_report, corrections, forecast, monthly_extract
+from spokeslice.runtime.folders import subfolder
 from spokeslice.sources.extracts import write_extract, write_table
-from spokeslice.sources.folders import subfolder
 from spokeslice.sources.replay import Feed
 from spokeslice.sources.table_store import Layout, TableStore
 from spokeslice.sources.tables import read_checked

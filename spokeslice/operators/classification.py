@@ -43,7 +43,7 @@ def brier_score(outcome: Column, probability: Column) -> Column:
 
 
 def quality_figures(scored: DataFrame, outcome: Column, probability: str) -> DataFrame:
-    """One row with the class sizes, the exact area under the ROC curve, the Brier score and the accuracy at one half."""
+    """One row: the class sizes, the exact area under the ROC curve, the Brier score and the accuracy at one half."""
     score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
     counts = scored.groupBy(F.col(probability).alias("score")).agg(
         F.count_if(outcome).alias("positives"), F.count_if(~outcome).alias("negatives")
@@ -64,7 +64,7 @@ def gains_table(scored: DataFrame, outcome: Column, probability: str, bands: int
     """How much is caught by acting on the highest scores first, in ``bands`` of about equal size.
 
     Equal scores stay in one band. ``caught_share`` is the fraction of all positives in this band and those before it,
-    and ``lift`` the band's rate as a multiple of the overall one. A sound model's ``mean_probability`` is near the rate.
+    and ``lift`` the band's rate as a multiple of the overall one. ``mean_probability`` should be near the rate.
     """
     counts = scored.groupBy(F.col(probability).alias("score")).agg(
         F.count("*").alias("cases"), F.count_if(outcome).alias("positives")

@@ -8,9 +8,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeslice.concurrency import side_by_side
 from spokeslice.functions.columns import ColumnOrName
-from spokeslice.sources.extracts import cached, materialise
+from spokeslice.runtime.concurrency import side_by_side
+from spokeslice.runtime.intermediates import cached, materialise
 
 MAX_PARTS = 10_000
 
@@ -51,11 +51,12 @@ def cluster_by_shares(
     clusters, with ``size`` and ``mean_profile``. A cluster is named after its lowest key. There are fewer than ``k``
     only if there are fewer distinct profiles.
     """
+    per_part = F.map_from_entries(F.collect_list(F.struct(part, "amount")))
     totals = materialise(
         df.groupBy(key, part)
         .agg(F.sum(amount).alias("amount"))
         .groupBy(key)
-        .agg(F.sum("amount").alias("total"), F.map_from_entries(F.collect_list(F.struct(part, "amount"))).alias("amounts"))
+        .agg(F.sum("amount").alias("total"), per_part.alias("amounts"))
         .where(F.col("total") >= min_total),
         "profiles",
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokeslice.functions.columns import all_present
 from spokeslice.functions.numeric import correlation, finite_or_null, magnitude_block
 from spokeslice.operators.running import with_running_sum
-from spokeslice.sources.extracts import materialise
+from spokeslice.runtime.intermediates import materialise
 
 
 def _with_centred_ranks(histogram: DataFrame, keys: Sequence[str], value: str, counts: Sequence[str]) -> DataFrame:

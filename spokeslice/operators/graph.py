@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spokeslice.functions.numeric import sum_or_zero
 from spokeslice.operators.ranking import first_per_group
 from spokeslice.operators.skew import join_summary
-from spokeslice.sources.extracts import materialise
+from spokeslice.runtime.intermediates import materialise
 
 _STEPS_PER_CYCLE = 6
 

@@ -45,7 +45,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def approx_profile(df: DataFrame) -> DataFrame:
-    """Exact null counts and an estimate of the distinct values of every column, from one scan without a data shuffle."""
+    """Exact null counts and estimated distinct values of every column, from one scan that shuffles only sketches."""
     figures = {}
     for name in df.columns:
         column = as_column(name)

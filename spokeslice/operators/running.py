@@ -6,17 +6,17 @@ each block what it inherits as an extra row, like the balance brought forward on
 the rows themselves then see only one block each.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeslice.functions.columns import ColumnOrName, as_column
+from spokeslice.functions.columns import ColumnOrName, all_present, as_column
 from spokeslice.functions.wallclock import date_of
 
-_BLOCKS_PER_SHUFFLE_PARTITION = 4
+# A 64-bit id is numbered in three steps, so that no window sees more than 2**16 rows or 2**24 summaries.
+_ROW_BITS = 16
+_BLOCK_BITS = 24
 
 
 def with_running_sum(
@@ -59,8 +59,8 @@ def with_running_sum(
 def with_nearest_values(df: DataFrame, keys: Sequence[str], time: str, names: Sequence[str]) -> DataFrame:
     """Find each column's nearest non-null values on both sides along a group's timeline, however far away they are.
 
-    Adds ``previous_<name>`` and ``next_<name>``, structs of ``time`` and ``value``; a row with a value is its own nearest.
-    Times must not be null, nor repeat within a group.
+    Adds ``previous_<name>`` and ``next_<name>``, structs of ``time`` and ``value``; a row with a value is its own
+    nearest. Times must not be null, nor repeat within a group.
     """
     rows = df.withColumn("_block", date_of(time))
     summaries, inherited, nearest = [], {}, {}
@@ -81,27 +81,22 @@ def with_nearest_values(df: DataFrame, keys: Sequence[str], time: str, names: Se
     return both.withColumns(nearest).where(F.col(time).isNotNull()).drop("_block")
 
 
-def _with_quantile_blocks(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Cut a numeric key into ranges of about equal size, a few per shuffle partition. Nulls get the first range."""
-    blocks = _BLOCKS_PER_SHUFFLE_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    positioned = df.withColumn("_position", F.coalesce(as_column(key).cast("double"), F.lit(-math.inf)))
-    cuts = positioned.approxQuantile("_position", [i / blocks for i in range(1, blocks)], 0.25 / blocks)
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol=name, handleInvalid="keep")
-    return bucketizer.transform(positioned).drop("_position")
-
-
 def with_row_index(
     df: DataFrame,
     order_by: Sequence[str],
-    block: ColumnOrName | None = None,
+    block: Column | None = None,
     keys: Sequence[str] = (),
     name: str = "row_index",
 ) -> DataFrame:
     """Number the rows of each group, or of the whole table, exactly 0 to n-1 by a unique sort key.
 
-    Without ``block`` the first sort column must be numeric, and one extra pass over it finds evenly filled ranges.
+    The sort key is normally an integer id. For any other, pass a ``block``: an integer that never falls as the key
+    rises. Rows whose block or group is null get no number.
     """
-    blocked = _with_quantile_blocks(df, order_by[0], "_range") if block is None else df
-    numbered = with_running_sum(blocked, keys, order_by, "_range" if block is None else block, {name: F.lit(1)})
-    return numbered.select((F.col(name) - 1).alias(name), *map(as_column, df.columns))
+    blocked = df.withColumn("_range", F.shiftright(order_by[0], _ROW_BITS) if block is None else block)
+    place = [*keys, "_range"]
+    sizes = blocked.where(all_present(*place)).groupBy(*place).agg(F.count("*").alias("_size"))
+    ends = with_running_sum(sizes, keys, ["_range"], F.shiftright("_range", _BLOCK_BITS), {"_end": "_size"})
+    index = F.col("_end") - F.col("_size") + F.row_number().over(Window.partitionBy(*place).orderBy(*order_by)) - 1
+    # The window shuffles the rows by block in any case, and a hash join shares that shuffle.
+    return blocked.join(ends.hint("shuffle_hash"), place, "left").select(index.alias(name), *map(as_column, df.columns))

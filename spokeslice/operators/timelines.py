@@ -23,9 +23,9 @@ def asof_join(
 ) -> DataFrame:
     """Give every left row the ``values`` of the latest right row with its keys, at most ``within_hours`` before it.
 
-    The first of ``values`` is a unique id, and the highest wins among right rows with equal times. Left rows with a null
-    key or time, or without a match, get nulls. The distinct moments of both sides are merged into one timeline instead of
-    being paired, so the cost does not depend on how many right rows a left row could match.
+    The first of ``values`` is a unique id, and the highest wins among right rows with equal times. Left rows with a
+    null key or time, or without a match, get nulls. The distinct moments of both sides are merged into one timeline
+    instead of being paired, so the cost does not depend on how many right rows a left row could match.
     """
     moment, version, tolerance = [*keys, left_time], values[0], interval(hours=within_hours)
     questions = left.select(*moment, F.lit(True).alias("asked"))

@@ -5,22 +5,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeslice.concurrency import side_by_side
 from spokeslice.functions.columns import all_present
 from spokeslice.operators.ranking import first_per_group
-from spokeslice.operators.running import with_row_index
+from spokeslice.operators.running import with_running_sum
 from spokeslice.operators.skew import join_summary
 from spokeslice.plans.bikes.preparation import prepare_bike_hours
 from spokeslice.plans.bikes.readings import READING_KEY
+from spokeslice.runtime.concurrency import side_by_side
+from spokeslice.runtime.intermediates import materialise
 from spokeslice.sources.archives import read_zip_files, scan_archives, write_files
-from spokeslice.sources.extracts import materialise, write_tables
+from spokeslice.sources.extracts import write_tables
 from spokeslice.sources.table_store import Table, TableStore
 from spokeslice.sources.tables import RAW_HOUR_SCHEMA
 
 FILE_NAME_FORMAT = "scheme_%d_archive_%d.zip"
 _FILE_NAME_PATTERN = r"(?i)/scheme_(-?[0-9]+)_archive_(-?[0-9]+)\.zip$"
 _LINES_PER_INDEX_BLOCK = 1 << 20
-_RAW_ROW = ("scheme_id", "record.*")
 
 LOADED_ARCHIVES = Table(
     "loaded_archives",
@@ -74,13 +74,15 @@ def run_archive_extract(spark: SparkSession, input_dir: str, output_dir: str) ->
     Every accepted line is kept, also repeats; ``row_index`` numbers those of a member from 0 in file order.
     """
     scanned = _scan_once(read_delivered_files(spark, input_dir))
-    numbered = with_row_index(
-        scanned.where(all_present("record")).select("path", "archive_id", "member_name", "line_number", *_RAW_ROW),
+    numbered = with_running_sum(
+        scanned.where(all_present("record")),
+        keys=["path", "member_name"],
         order_by=["line_number"],
         block=F.floor(F.col("line_number") / _LINES_PER_INDEX_BLOCK),
-        keys=["archive_id", "path", "member_name"],
+        sums={"accepted": F.lit(1)},
     )
-    raw = numbered.select("archive_id", "member_name", "row_index", *scanned.select(*_RAW_ROW).columns)
+    row_index = (F.col("accepted") - 1).alias("row_index")
+    raw = numbered.select("archive_id", "member_name", row_index, "scheme_id", "record.*")
     extract, _ = write_tables(output_dir, extract=prepare_bike_hours(raw), quarantine=_rejects(scanned))
     return extract
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from spokeslice.functions.numeric import finite_or_null
 from spokeslice.functions.wallclock import date_of, on_weekend
 from spokeslice.plans.bikes.readings import READING_KEY, SEASONS, WEATHER, counted_readings, flag_is_set
-from spokeslice.sources.extracts import cached, materialise, write_table
-from spokeslice.sources.folders import subfolder
+from spokeslice.runtime.folders import subfolder
+from spokeslice.runtime.intermediates import cached, materialise
+from spokeslice.sources.extracts import write_table
 
 # The lowest, typical and highest plausible value of each measure, and the step to which it is rounded. Missing values
 # count as typical.

@@ -17,7 +17,7 @@ _COUNTERS_PER_SHARE = 40
 def duration_quantiles(
     trips: DataFrame, stations: DataFrame, percents: tuple[int, ...] = (50, 90, 99), rank_error: float = 0.001
 ) -> DataFrame:
-    """Ride durations in whole seconds per scheme and kind of rider; each is off by at most ``rank_error`` of the trips."""
+    """Durations in whole seconds per scheme and kind of rider, each off by at most ``rank_error`` of the trips."""
     seconds = F.floor(seconds_between("started_at", "ended_at")).cast("bigint")
     quantiles = F.percentile_approx(seconds, [percent / 100 for percent in percents], math.ceil(1 / rank_error))
     return (

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeslice.operators.columns import decode, rename_columns, scale_column
 from spokeslice.plans.bikes.readings import SEASONS, WEATHER
+from spokeslice.runtime.folders import subfolder
 from spokeslice.sources.extracts import write_extract
-from spokeslice.sources.folders import subfolder
 from spokeslice.sources.tables import read_checked
 
 # The names that the dashboard expects for the raw columns. The two flags and the season keep theirs.
@@ -33,4 +33,4 @@ def prepare_bike_hours(raw: DataFrame) -> DataFrame:
 def run_hours_extract(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Check the raw table's schema, prepare it, and write it to ``extract`` with a gap-free index in file order."""
     prepared = prepare_bike_hours(read_checked(spark, input_path, "bike_hours"))
-    return write_extract(prepared, subfolder(output_dir, "extract"), index_by=["reading_id"])
+    return write_extract(prepared, subfolder(output_dir, "extract"), index_by="reading_id")

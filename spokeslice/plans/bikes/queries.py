@@ -16,9 +16,9 @@ from spokeslice.plans.bikes import (
     usage_report,
     weather,
 )
+from spokeslice.runtime.folders import work_folder
 from spokeslice.sources.archives import read_zipped_csv
 from spokeslice.sources.extracts import write_extract, write_table
-from spokeslice.sources.folders import work_folder
 from spokeslice.sources.replay import split_into_deliveries
 from spokeslice.sources.table_store import Layout, TableStore
 from spokeslice.sources.tables import RAW_HOUR_SCHEMA, read_table, read_tables, table_path

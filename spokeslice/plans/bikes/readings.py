@@ -7,7 +7,8 @@ from spokeslice.functions.columns import all_present, first_that_applies, label_
 from spokeslice.functions.numeric import is_finite, nan_to_null
 from spokeslice.functions.wallclock import hour_start
 from spokeslice.operators.ranking import latest_per_key
-from spokeslice.sources.extracts import cached, materialise, write_tables
+from spokeslice.runtime.intermediates import materialise
+from spokeslice.sources.extracts import write_table, write_tables
 
 # The labels of the two coded columns.
 SEASONS = {0: "spring", 1: "summer", 2: "autumn", 3: "winter"}
@@ -90,13 +91,11 @@ def judge_readings(hours: DataFrame) -> DataFrame:
 
 def run_validation(hours: DataFrame, output_dir: str) -> DataFrame:
     """Write ``valid_readings``, ``quarantine`` and ``outcome_counts``, and return every reading's outcome."""
-    is_ok = F.col("outcome") == "ok"
-    with cached(judge_readings(hours)) as judged:
-        valid, quarantined, _ = write_tables(
-            output_dir,
-            valid_readings=judged.where(is_ok).drop("outcome"),
-            quarantine=judged.where(~is_ok),
-            outcome_counts=judged.groupBy("scheme_id", "outcome").agg(F.count("*").alias("readings")),
-        )
+    judged, is_ok = judge_readings(hours), F.col("outcome") == "ok"
+    valid, quarantined = write_tables(
+        output_dir, valid_readings=judged.where(is_ok).drop("outcome"), quarantine=judged.where(~is_ok)
+    )
     stored = valid.withColumn("outcome", F.lit("ok")).unionByName(quarantined)
+    counts = stored.groupBy("scheme_id", "outcome").agg(F.count("*").alias("readings"))
+    write_table(counts, output_dir, "outcome_counts")
     return stored.select("reading_id", "scheme_id", "outcome")

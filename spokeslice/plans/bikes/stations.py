@@ -9,7 +9,8 @@ from spokeslice.functions.wallclock import on_weekend
 from spokeslice.operators import graph
 from spokeslice.operators.clustering import cluster_by_shares
 from spokeslice.plans.bikes.trips import ROUTE, each_trip_once
-from spokeslice.sources.extracts import materialise, write_table
+from spokeslice.runtime.intermediates import materialise
+from spokeslice.sources.extracts import write_table
 
 
 def _ride_edges(trips: DataFrame) -> DataFrame:

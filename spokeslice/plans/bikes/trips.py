@@ -9,7 +9,7 @@ from spokeslice.functions.wallclock import date_of, on_weekend, seconds_between
 from spokeslice.operators.quantiles import median, value_ranks
 from spokeslice.operators.ranking import top_per_group, without_copies
 from spokeslice.operators.timelines import load_at_starts
-from spokeslice.sources.extracts import materialise
+from spokeslice.runtime.intermediates import materialise
 
 ROUTE = ["origin_id", "destination_id"]
 

@@ -7,19 +7,20 @@ from spokeslice.functions.columns import first_that_applies
 from spokeslice.functions.wallclock import on_weekend
 from spokeslice.operators.ranking import first_per_group
 from spokeslice.plans.bikes.trips import ROUTE, each_trip_once, with_scheme
-from spokeslice.sources.extracts import cached, write_table, write_tables
+from spokeslice.runtime.intermediates import materialise
+from spokeslice.sources.extracts import write_table, write_tables
 
 _GROUP = ["scheme_id", "day_type"]
 
 
 def judge_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each trip once, with its scheme and, if the study cannot use it, the ``reason``."""
+    """Each trip record with its scheme and, if the study cannot use it, the ``reason``."""
     faults = {
         "no_start_time": F.col("started_at").isNull(),
         "no_destination": F.col("destination_id").isNull(),
         "unlisted_origin": F.col("scheme_id").isNull(),
     }
-    return with_scheme(each_trip_once(trips), stations, "left").withColumn("reason", first_that_applies(faults))
+    return with_scheme(trips, stations, "left").withColumn("reason", first_that_applies(faults))
 
 
 def usage_report(hour_counts: DataFrame, route_counts: DataFrame, stations: DataFrame) -> DataFrame:
@@ -38,14 +39,16 @@ def usage_report(hour_counts: DataFrame, route_counts: DataFrame, stations: Data
 
 def run_usage_report(trips: DataFrame, stations: DataFrame, output_dir: str) -> DataFrame:
     """Write ``quarantine``, ``hour_counts``, ``route_counts`` and ``report``, replacing those of an earlier run."""
-    count = F.count("*").alias("trips")
-    with cached(judge_trips(trips, stations)) as judged:
-        day_type = F.when(on_weekend("started_at"), "weekend").otherwise("weekday")
-        usable = judged.where(F.col("reason").isNull()).withColumn("day_type", day_type)
-        hour_counts, route_counts, _ = write_tables(
-            output_dir,
-            hour_counts=usable.groupBy(*_GROUP, F.hour("started_at").alias("hour_of_day")).agg(count),
-            route_counts=usable.groupBy(*_GROUP, *ROUTE).agg(count),
-            quarantine=judged.where(F.col("reason").isNotNull()),
-        )
+    judged, is_usable = judge_trips(trips, stations), F.col("reason").isNull()
+    day_type = F.when(on_weekend("started_at"), "weekend").otherwise("weekday").alias("day_type")
+    slots = each_trip_once(judged.where(is_usable)).groupBy(
+        "scheme_id", day_type, F.hour("started_at").alias("hour_of_day"), *ROUTE
+    )
+    counts, total = materialise(slots.count(), "trips-by-hour-and-route"), F.sum("count").alias("trips")
+    hour_counts, route_counts, _ = write_tables(
+        output_dir,
+        hour_counts=counts.groupBy(*_GROUP, "hour_of_day").agg(total),
+        route_counts=counts.groupBy(*_GROUP, *ROUTE).agg(total),
+        quarantine=each_trip_once(judged.where(~is_usable)),
+    )
     return write_table(usage_report(hour_counts, route_counts, stations), output_dir, "report")

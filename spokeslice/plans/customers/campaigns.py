@@ -20,7 +20,8 @@ def retention_targets(
 ) -> DataFrame:
     """Each store's highest spenders among the regulars who have been silent for over twice their usual gap.
 
-    A customer belongs to the store with most of their lines, and is offered the item on most of them.
+    A customer belongs to the store with most of their lines, and is offered the item on most of them. However many
+    lines a customer has, only a count per store and item and the set of their dates are shuffled.
     """
     day = date_of("order_ts")
     habits = (
@@ -36,7 +37,8 @@ def retention_targets(
         )
         .withColumn("usual_gap_days", ratio("active_days", F.col("order_days") - 1))
     )
-    overdue = habits.where((F.col("order_days") >= min_order_days) & (F.col("silent_days") > 2 * F.col("usual_gap_days")))
+    regulars = habits.where(F.col("order_days") >= min_order_days)
+    overdue = regulars.where(F.col("silent_days") > 2 * F.col("usual_gap_days"))
     return top_per_group(_opted_in(overdue, diners), ["store_id"], [F.desc("spend"), "customer_id"], per_store).select(
         "store_id", "place", "customer_id", "spend", "silent_days", "usual_gap_days", "favourite_item"
     )

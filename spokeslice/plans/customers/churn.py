@@ -46,7 +46,7 @@ def churn_features(lines: DataFrame, diners: DataFrame, horizon: Period) -> Data
 
 
 def churn_factors(features: DataFrame) -> DataFrame:
-    """Rank the numeric features by the strength of their correlation with churn, each over the customers who have it."""
+    """Rank the numeric features by how strongly they correlate with churn, each over the customers who have it."""
     churned, figures = F.col("churned"), {}
     for name in NUMERIC_FEATURES:
         value = finite_or_null(F.col(name).cast("double"))

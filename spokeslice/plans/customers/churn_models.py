@@ -11,7 +11,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeslice.concurrency import side_by_side
 from spokeslice.functions.numeric import finite_or_null, is_finite
 from spokeslice.functions.wallclock import Period
 from spokeslice.operators.classification import (
@@ -24,8 +23,10 @@ from spokeslice.operators.classification import (
     with_probability,
 )
 from spokeslice.plans.customers.churn import ORDER_FEATURES, churn_features
-from spokeslice.sources.extracts import materialise, write_table
-from spokeslice.sources.folders import subfolder
+from spokeslice.runtime.concurrency import side_by_side
+from spokeslice.runtime.folders import subfolder
+from spokeslice.runtime.intermediates import materialise
+from spokeslice.sources.extracts import write_table
 from spokeslice.sources.tables import literal_table
 
 PENALTIES = (Decimal("0.001"), Decimal("0.01"), Decimal("0.1"))
@@ -50,7 +51,8 @@ def _on_log_scale(value: Column) -> Column:
 
 
 def _examples(customers: DataFrame, values: Column) -> DataFrame:
-    return customers.withColumns({"features": array_to_vector(values.cast("array<double>")), "outcome": F.col("churned")})
+    features = array_to_vector(values.cast("array<double>"))
+    return customers.withColumns({"features": features, "outcome": F.col("churned")})
 
 
 def _fit_ridge(examples: DataFrame, penalty: float, customers: int) -> LogisticRegressionModel:
@@ -88,8 +90,8 @@ def score_churn(features: DataFrame, model_dir: str) -> DataFrame:
 
 def churn_gains(scores: DataFrame) -> DataFrame:
     """Per tenth of the scored customers, riskiest first, how many of those who left a campaign would have reached."""
-    gains = gains_table(scores, F.col("churned"), "churn_probability")
-    return gains.withColumnsRenamed({"band": "tenth", "cases": "customers", "positives": "churned", "rate": "churn_rate"})
+    names = {"band": "tenth", "cases": "customers", "positives": "churned", "rate": "churn_rate"}
+    return gains_table(scores, F.col("churned"), "churn_probability").withColumnsRenamed(names)
 
 
 def run_churn_study(lines: DataFrame, diners: DataFrame, horizon: Period, output_dir: str) -> DataFrame:
@@ -131,7 +133,8 @@ def cross_validate(
     """
     in_folds = history.withColumn("fold", F.pmod("customer_id", F.lit(folds)).cast("int"))
     examples = _examples(materialise(in_folds, "order-history"), F.array(*ORDER_FEATURES))
-    sizes = examples.groupBy("fold").agg(F.count("*").alias("customers"), F.count_if("churned").alias("churned")).collect()
+    headcount = F.count("*").alias("customers"), F.count_if("churned").alias("churned")
+    sizes = examples.groupBy("fold").agg(*headcount).collect()
 
     def outside(fold: int | None) -> _Headcount:
         others = [size for size in sizes if size.fold != fold]

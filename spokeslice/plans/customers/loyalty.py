@@ -8,7 +8,7 @@ from spokeslice.functions.columns import all_present
 from spokeslice.functions.numeric import MONEY, ratio, sum_money
 from spokeslice.functions.wallclock import date_of, month_number, month_start
 from spokeslice.operators.quantiles import nearest_rank, value_ranks
-from spokeslice.sources.extracts import materialise
+from spokeslice.runtime.intermediates import materialise
 
 
 def _attributed(lines: DataFrame) -> DataFrame:
@@ -32,8 +32,8 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
 def value_scores(lines: DataFrame) -> DataFrame:
     """Score each customer 1 to 5 on recency, frequency and spend by the fifths of customers who are strictly worse.
 
-    A customer has a fifth below them exactly when their value exceeds that quintile, so twelve exact thresholds stand in
-    for three global sorts.
+    A customer has a fifth below them exactly when their value exceeds that quintile, so twelve exact thresholds stand
+    in for three global sorts.
     """
     totals = _attributed(lines).groupBy("customer_id").agg(
         F.max(date_of("order_ts")).alias("last_order_date"),
@@ -42,9 +42,9 @@ def value_scores(lines: DataFrame) -> DataFrame:
     )
     customers = materialise(totals, "customer-totals")
     values = {"recency": F.unix_date("last_order_date"), "frequency": F.col("orders"), "spend": F.col("spend")}
-    long_form = customers.unpivot([], [value.cast(MONEY).alias(name) for name, value in values.items()], "trait", "value")
+    traits = [value.cast(MONEY).alias(name) for name, value in values.items()]
     quintiles = (
-        value_ranks(long_form, ["trait"], "value")
+        value_ranks(customers.unpivot([], traits, "trait", "value"), ["trait"], "value")
         .groupBy("trait")
         .agg(F.array(*map(nearest_rank, (20, 40, 60, 80))).alias("cuts"))
         .agg(F.map_from_entries(F.collect_list(F.struct("trait", "cuts"))))

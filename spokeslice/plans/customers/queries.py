@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeslice.functions.wallclock import Period
 from spokeslice.plans.customers import campaigns, churn, churn_models, loyalty, tastes
-from spokeslice.sources.extracts import materialise, write_table
-from spokeslice.sources.folders import work_folder
+from spokeslice.runtime.folders import work_folder
+from spokeslice.runtime.intermediates import materialise
+from spokeslice.sources.extracts import write_table
 from spokeslice.sources.tables import read_table, read_tables
 
 CHURN_HORIZON = Period(date(2024, 1, 1))

@@ -1,8 +1,8 @@
 """What customers like: segments by their mix of categories, and pizzas to suggest next.
 
-The suggestions treat a purchase as two choices: a category, by the customer's own habits, and then an item within it, by
-everybody's. Within a category all customers therefore rank the items alike, so only the head of each ranking has to be
-looked at and customers are never paired with the whole menu.
+The suggestions treat a purchase as two choices: a category, by the customer's own habits, and then an item within it,
+by everybody's. Within a category all customers therefore rank the items alike, so only the head of each ranking has to
+be looked at and customers are never paired with the whole menu.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,8 @@ from spokeslice.functions.wallclock import midnight
 from spokeslice.operators.clustering import cluster_by_shares
 from spokeslice.operators.ranking import top_per_group
 from spokeslice.operators.running import with_running_sum
-from spokeslice.sources.extracts import materialise, write_table
+from spokeslice.runtime.intermediates import materialise
+from spokeslice.sources.extracts import write_table
 
 _CHOICE = ["customer_id", "item_name"]
 

@@ -10,8 +10,9 @@ from spokeslice.functions.text import phrases, tokens
 from spokeslice.operators.classification import fit_save_and_score, is_held_out, quality_figures
 from spokeslice.operators.ranking import top_rows
 from spokeslice.plans.reviews.sentiment import HIGH_STARS, LOW_STARS, STARS, each_review_once
-from spokeslice.sources.extracts import cached, write_table
-from spokeslice.sources.folders import subfolder
+from spokeslice.runtime.folders import subfolder
+from spokeslice.runtime.intermediates import materialise
+from spokeslice.sources.extracts import write_table
 
 # Words and phrases are hashed into this many weights, so the model keeps its size whatever the vocabulary.
 HASHED_FEATURES = 1 << 16
@@ -20,8 +21,8 @@ HASHED_FEATURES = 1 << 16
 def complaint_phrases(reviews: DataFrame, k: int = 50, min_low_reviews: int = 3) -> DataFrame:
     """The ``k`` two-word phrases most typical of bad reviews.
 
-    ``ratio`` is how many times likelier a phrase is in a 1- or 2-star review than in a 4- or 5-star one, with one review
-    added to each count so that rare phrases do not win by chance.
+    ``ratio`` is how many times likelier a phrase is in a 1- or 2-star review than in a 4- or 5-star one, with one
+    review added to each count so that rare phrases do not win by chance.
     """
     rated = each_review_once(reviews.where(F.col("stars").isin(*LOW_STARS, *HIGH_STARS)))
     is_low = F.col("stars").isin(*LOW_STARS)
@@ -67,17 +68,18 @@ def with_text_features(reviews: DataFrame) -> DataFrame:
 
 
 def run_polarity_classifier(reviews: DataFrame, output_dir: str) -> DataFrame:
-    """Learn from four in five of the clearly rated reviews, and write the ``model``, all ``scores`` and their ``quality``."""
-    label = first_that_applies({"positive": F.col("stars").isin(*HIGH_STARS), "negative": F.col("stars").isin(*LOW_STARS)})
+    """Learn from four in five clearly rated reviews, and write the ``model``, all ``scores`` and their ``quality``."""
+    stars = F.col("stars")
+    label = first_that_applies({"positive": stars.isin(*HIGH_STARS), "negative": stars.isin(*LOW_STARS)})
     is_positive, labelled = F.col("label") == "positive", F.col("label").isNotNull()
     featured = with_text_features(each_review_once(reviews)).select(
         "review_id", is_held_out("review_id").alias("held_out"), label.alias("label"), "features"
     )
-    with cached(featured.withColumn("outcome", is_positive)) as examples:
-        training, model_dir = labelled & ~F.col("held_out"), subfolder(output_dir, "model")
-        scored = fit_save_and_score(examples, training, model_dir, regParam=0.3, maxIter=30, tol=1e-5)
-        result = scored.select("review_id", "held_out", "label", F.col("probability").alias("positive_probability"))
-        scores = write_table(result, output_dir, "scores")
+    examples = materialise(featured, "review-features").withColumn("outcome", is_positive)
+    training, model_dir = labelled & ~F.col("held_out"), subfolder(output_dir, "model")
+    scored = fit_save_and_score(examples, training, model_dir, regParam=0.3, maxIter=30, tol=1e-5)
+    result = scored.select("review_id", "held_out", "label", F.col("probability").alias("positive_probability"))
+    scores = write_table(result, output_dir, "scores")
     tested = scores.where(labelled & F.col("held_out"))
     write_table(quality_figures(tested, is_positive, "positive_probability"), output_dir, "quality")
     return scores

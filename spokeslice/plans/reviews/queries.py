@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeslice.plans.reviews import aspects, learning, sentiment, topics
 from spokeslice.plans.sales.queries import reporting_year_lines
-from spokeslice.sources.folders import work_folder
+from spokeslice.runtime.folders import work_folder
 from spokeslice.sources.tables import read_table, read_tables
 
 
@@ -64,7 +64,8 @@ def review_word_list_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_polarity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's probability of being positive, learnt from the rated ones."""
-    return learning.run_polarity_classifier(read_table(spark, data_dir, "diner_reviews"), work_folder(spark, "polarity"))
+    reviews = read_table(spark, data_dir, "diner_reviews")
+    return learning.run_polarity_classifier(reviews, work_folder(spark, "polarity"))
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,9 +55,9 @@ def _per_copy(total: Column) -> Column:
 
 def _score(reviews: DataFrame, terms: DataFrame, keep: Sequence[str], *figures: Column) -> DataFrame:
     """Score each review, along with further aggregates over its opinion words that copies do not affect."""
-    tokenised = reviews.withColumn("words", tokens("body"))
+    tokenised = reviews.withColumn("words", tokens("body")).withColumn("length", F.size("words").cast("bigint"))
     return (
-        _opinion_words(tokenised, terms, length=F.size("words").cast("bigint"))
+        _opinion_words(tokenised, terms)
         .groupBy("review_id", *keep)
         .agg(
             F.max("length").alias("tokens"),
@@ -108,7 +108,7 @@ def content_words(reviews: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def feedback_patterns(reviews: DataFrame, terms: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` words, stop words aside, found in most reviews of each polarity, and the share of those that have them."""
+    """The ``k`` words, stop words aside, found in most reviews of each polarity, with their share of those."""
     scored = content_words(reviews, terms).withColumn("polarity", _polarity())
     # A null token in every review counts the reviews themselves. It ranks first, and is dropped once it has served.
     counts = (

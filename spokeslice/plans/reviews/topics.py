@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeslice.plans.reviews.sentiment import content_words
-from spokeslice.sources.extracts import cached, write_table
+from spokeslice.runtime.intermediates import cached, materialise, spread
+from spokeslice.sources.extracts import write_table
 from spokeslice.sources.tables import literal_table
 
 _THEME_SCHEMA = "topic_id int, leading_words string"
@@ -26,8 +27,9 @@ def _vocabulary(documents: DataFrame, size: int) -> list[str]:
 
 def _fit(counted: DataFrame, k: int, seed: int) -> LDAModel:
     """Learn online, in updates that together amount to one pass over many reviews and to several over few."""
-    share = min(1.0, max(1 / _UPDATES, _FEWEST_REVIEWS_PER_UPDATE / counted.count()))
-    return LDA(k=k, seed=seed, maxIter=_UPDATES, subsamplingRate=share, learningOffset=1.0).fit(counted)
+    with cached(counted.select("features")) as corpus:
+        share = min(1.0, max(1 / _UPDATES, _FEWEST_REVIEWS_PER_UPDATE / corpus.count()))
+        return LDA(k=k, seed=seed, maxIter=_UPDATES, subsamplingRate=share, learningOffset=1.0).fit(corpus)
 
 
 def _leading_words(weights: np.ndarray, vocabulary: list[str], count: int) -> list[str]:
@@ -51,20 +53,21 @@ def run_topics(
 
     Only the stop words of the word list are used. A review without any word of the vocabulary has no theme.
     """
-    spark = reviews.sparkSession
-    with cached(content_words(reviews, terms).drop("score")) as documents:
-        vocabulary, names = _vocabulary(documents, vocabulary_size), []
-        mixtures = documents.withColumn("mixture", F.lit(None).cast("array<double>"))
-        if vocabulary:
-            counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(documents)
-            model = _fit(counted, k, seed)
-            names = _leading_words(model.topicsMatrix().toArray(), vocabulary, leading_words)
-            mixtures = model.transform(counted).withColumn("mixture", vector_to_array("topicDistribution"))
+    documents = materialise(content_words(reviews, terms).drop("score"), "review-words")
+    vocabulary, names = _vocabulary(documents, vocabulary_size), []
+    mixtures = documents.withColumn("mixture", F.lit(None).cast("array<double>"))
+    if vocabulary:
+        counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(spread(documents))
+        model = _fit(counted, k, seed)
+        names = _leading_words(model.topicsMatrix().toArray(), vocabulary, leading_words)
+        mixtures = model.transform(counted).withColumn("mixture", vector_to_array("topicDistribution"))
 
-        themes = write_table(literal_table(spark, list(enumerate(names, 1)), _THEME_SCHEMA), output_dir, "themes")
-        share = F.nullif(F.array_max("mixture"), F.lit(0.0))
-        main = mixtures.select(
-            "review_id", F.array_position("mixture", share).cast("int").alias("topic_id"), share.alias("topic_share")
-        )
-        described = main.join(themes, "topic_id", "left").select("review_id", "topic_id", "topic_share", "leading_words")
-        return write_table(described, output_dir, "review_themes")
+    themes = literal_table(reviews.sparkSession, list(enumerate(names, 1)), _THEME_SCHEMA)
+    share = F.nullif(F.array_max("mixture"), F.lit(0.0))
+    topic = F.array_position("mixture", share).cast("int")
+    described = (
+        mixtures.withColumns({"topic_id": topic, "topic_share": share})
+        .join(write_table(themes, output_dir, "themes"), "topic_id", "left")
+        .select("review_id", "topic_id", "topic_share", "leading_words")
+    )
+    return write_table(described, output_dir, "review_themes")

@@ -5,10 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeslice.concurrency import side_by_side
 from spokeslice.operators.timelines import filter_period
 from spokeslice.plans.sales.cleaning import write_clean_lines
 from spokeslice.plans.sales.kpis import sales_report
+from spokeslice.runtime.concurrency import side_by_side
 from spokeslice.sources.csv_files import read_exact_csv
 from spokeslice.sources.extracts import require_equal_totals, write_table
 from spokeslice.sources.tables import SCHEMAS
@@ -17,8 +17,8 @@ from spokeslice.sources.tables import SCHEMAS
 def run_annual_report(spark: SparkSession, input_dir: str, output_dir: str, start: date) -> DataFrame:
     """Clean the CSV exports in ``input_dir`` and report on the twelve months from ``start``.
 
-    Writes ``clean_lines``, ``quarantine`` and ``report``, replacing those of an earlier run. No report is written unless
-    every input row ended up in one of the first two.
+    Writes ``clean_lines``, ``quarantine`` and ``report``, replacing those of an earlier run. No report is written
+    unless every input row ended up in one of the first two.
     """
     export = read_exact_csv(spark, input_dir, SCHEMAS["pizza_export"])
     rows, (clean, quarantined) = side_by_side(spark, export.count, partial(write_clean_lines, export, output_dir))

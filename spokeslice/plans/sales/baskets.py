@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokeslice.functions.columns import all_present
 from spokeslice.functions.numeric import MONEY, ratio, sum_money
 from spokeslice.operators.skew import summarise_per_key
-from spokeslice.sources.extracts import materialise
+from spokeslice.runtime.intermediates import materialise
 
 
 def baskets(lines: DataFrame) -> DataFrame:
@@ -22,8 +22,8 @@ def baskets(lines: DataFrame) -> DataFrame:
 def items_bought_together(lines: DataFrame) -> DataFrame:
     """Support, confidence and lift for every two items that share a basket. A lift above 1 is more than chance.
 
-    Orders are never joined to themselves. Equal baskets are counted first, then equal endings of baskets, as in a prefix
-    tree; that shuffle also spreads a catering order over many tasks. Only the distinct endings are unrolled.
+    Orders are never joined to themselves. Equal baskets are counted first, then equal endings of baskets, as in a
+    prefix tree; that shuffle also spreads a catering order over many tasks. Only the distinct endings are unrolled.
     """
     distinct = baskets(lines).groupBy("items").agg(F.count("*").alias("orders"))
     entries = distinct.select("items", "orders", F.posexplode("items").alias("position", "item_a"))

@@ -10,13 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeslice.concurrency import side_by_side
 from spokeslice.functions import measures
 from spokeslice.functions.columns import all_present
 from spokeslice.functions.wallclock import date_of
 from spokeslice.operators.ranking import first_per_group
 from spokeslice.plans.sales.kpis import kpi_summary
-from spokeslice.sources.extracts import materialise
+from spokeslice.runtime.concurrency import side_by_side
+from spokeslice.runtime.intermediates import materialise
 from spokeslice.sources.table_store import Table, TableStore
 from spokeslice.sources.tables import LINE_SCHEMA, SCHEMAS
 
@@ -49,6 +49,7 @@ def _countable(stored_lines: DataFrame) -> DataFrame:
 
 
 def _note_homes(store: TableStore, versions: DataFrame) -> tuple[DataFrame, set[str]]:
+    """Record where these lines are kept. Returns their store days, and the partitions of those days."""
     home = store.partition_of(versions, "line_id").alias("line_partition")
     return store.append(LINE_HOMES, _countable(versions).select(*DAILY_KPIS.key, home).distinct())
 
@@ -58,7 +59,7 @@ def _refresh_days(store: TableStore, touched: DataFrame, day_partitions: Collect
     key = list(DAILY_KPIS.key)
     homes = store.read(LINE_HOMES, day_partitions).join(touched, key, "left_semi").select("line_partition").distinct()
     lines = _countable(store.read(LINES, {str(row.line_partition) for row in homes.collect()}))
-    store.replace_keys(DAILY_KPIS, touched, kpi_summary(lines.join(touched, key, "left_semi"), key), day_partitions)
+    store.recompute(DAILY_KPIS, touched, lines, partial(kpi_summary, by=key), day_partitions)
 
 
 def load_lines(store: TableStore, lines: DataFrame, with_daily_kpis: bool = False) -> None:
@@ -74,6 +75,7 @@ def load_lines(store: TableStore, lines: DataFrame, with_daily_kpis: bool = Fals
 
 
 def _merge_versions(store: TableStore, new_versions: DataFrame) -> None:
+    """Rewrite the partitions of the changed lines. A line that moves touches both its old day and its new one."""
     partitions = store.partitions_of(new_versions, "line_id")
     versions = store.read(LINES, partitions).join(new_versions, "line_id", "left_semi").unionByName(new_versions)
     rewrite_lines = partial(store.replace_keys, LINES, new_versions, _newest(versions), partitions)
@@ -106,4 +108,5 @@ def current_lines(store: TableStore) -> DataFrame:
 
 
 def current_daily_kpis(store: TableStore) -> DataFrame:
-    return store.read(DAILY_KPIS).drop("line_partitions")
+    """The five indicators for every store and day that still has a line."""
+    return store.read(DAILY_KPIS)

@@ -31,7 +31,7 @@ def combine_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def active_customers(lines: DataFrame, spans: tuple[int, ...] = (30, 90)) -> DataFrame:
-    """For every day with an order, about how many customers ordered in each of the ``spans`` of days that end with it."""
+    """For every day with an order, about how many customers ordered in each of the ``spans`` of days up to it."""
     daily = (
         lines.where(all_present("customer_id", "order_ts"))
         .groupBy(date_of("order_ts").alias("day"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from spokeslice.functions.numeric import ratio
 from spokeslice.functions.wallclock import date_of, iso_weekday, midnight
 from spokeslice.operators.distinct import count_ids
-from spokeslice.sources.extracts import materialise, write_table
+from spokeslice.runtime.intermediates import materialise
+from spokeslice.sources.extracts import write_table
 
 # Days count for the level until their weight has halved this many times.
 _HALVINGS_REMEMBERED = 12
@@ -53,7 +54,8 @@ def forecast_errors(forecast: DataFrame, daily: DataFrame, start: date) -> DataF
     last_week = daily.where(F.col("order_date").between(start - timedelta(days=7), start - timedelta(days=1))).select(
         "store_id", iso_weekday("order_date").alias("weekday"), F.col("orders").alias("baseline_orders")
     )
-    compared = forecast.withColumn("weekday", iso_weekday("order_date")).join(last_week, ["store_id", "weekday"], "left")
+    by_weekday = forecast.withColumn("weekday", iso_weekday("order_date"))
+    compared = by_weekday.join(last_week, ["store_id", "weekday"], "left")
     guesses = {"model_rmse": F.col("forecast_orders"), "baseline_rmse": F.coalesce("baseline_orders", F.lit(0))}
     return compared.agg(
         F.count("*").alias("store_days"),

@@ -11,7 +11,7 @@ from spokeslice.operators.distinct import count_ids
 from spokeslice.operators.ranking import top_per_group, top_rows
 from spokeslice.operators.running import with_running_sum
 from spokeslice.plans.sales.kpis import kpi_summary
-from spokeslice.sources.extracts import materialise
+from spokeslice.runtime.intermediates import materialise
 
 MEASURES = ("revenue", "units", "orders")
 

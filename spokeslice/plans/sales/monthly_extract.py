@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeslice.concurrency import side_by_side
 from spokeslice.functions.wallclock import Period, month_start
+from spokeslice.runtime.concurrency import side_by_side
+from spokeslice.runtime.folders import Folder, subfolder
 from spokeslice.sources.csv_files import read_exact_csv, write_csv
 from spokeslice.sources.extracts import require_equal_totals
-from spokeslice.sources.folders import Folder, subfolder
 
 
 def _monthly_totals(lines: DataFrame) -> dict[str, tuple]:

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeslice.concurrency import side_by_side
 from spokeslice.functions.numeric import MONEY, ratio, sum_money
 from spokeslice.operators.quantiles import nearest_rank, value_ranks
 from spokeslice.operators.skew import summarise_per_key
+from spokeslice.runtime.concurrency import side_by_side
 from spokeslice.sources.extracts import control_totals, require_equal_totals, write_table
 
 _LINE_CONTENT = (

@@ -7,13 +7,13 @@ from spokeslice.functions.columns import all_present
 from spokeslice.functions.numeric import ratio, sum_money, sum_or_zero
 from spokeslice.functions.wallclock import date_of, month_start
 from spokeslice.operators.ranking import latest_per_key
-from spokeslice.sources.extracts import materialise
+from spokeslice.runtime.intermediates import materialise
 
 ARTICLE = ["item_name", "item_size"]
 
 
 def price_history(menu: DataFrame) -> DataFrame:
-    """Each price with the one before it and the date on which the next takes over. A date's last entry is the valid one."""
+    """Each price with the one before it and the date on which the next takes over. A date's last entry counts."""
     in_turn = Window.partitionBy(*ARTICLE).orderBy("valid_from")
     return latest_per_key(menu, [*ARTICLE, "valid_from"], "price_id").select(
         *ARTICLE,
@@ -67,8 +67,8 @@ def reconcile_with_list_prices(lines: DataFrame, menu: DataFrame) -> DataFrame:
 def price_change_effect(lines: DataFrame, menu: DataFrame, days: int = 28) -> DataFrame:
     """For every change of a price, the article's share of all pizzas sold in the ``days`` before it and from it on.
 
-    Shares, unlike units, do not move with the season or the growth of the chain. ``elasticity`` is the percentage change
-    of the share per percent of price, on the logarithmic scale; it is noisy where the units are few.
+    Shares, unlike units, do not move with the season or the growth of the chain. ``elasticity`` is the change of
+    the share divided by that of the price, both on the logarithmic scale; it is noisy where the units are few.
     """
     bought = lines.where(all_present("order_ts") & (F.col("quantity") > 0))
     per_day = bought.groupBy(*ARTICLE, date_of("order_ts").alias("day")).agg(F.sum("quantity").alias("units"))

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import all_present
-from spokeslice.functions.numeric import MONEY, ratio
+from spokeslice.functions.numeric import ratio, sum_money, sum_or_zero
 from spokeslice.functions.wallclock import date_of, month_number
-from spokeslice.sources.extracts import materialise
+from spokeslice.runtime.intermediates import materialise
+
+_STORE_DAY = ["store_id", "day"]
 
 
 def _trade_by_day(lines: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def _trade_by_day(lines: DataFrame) -> DataFrame:
         .agg(F.min("order_id").alias("batch"), F.count("*").alias("orders"))
         .select("store_id", F.explode("days").alias("day"), "batch", "orders")
     )
-    revenue = dated.groupBy("store_id", "day").agg(F.sum("total_price").alias("revenue"))
+    revenue = dated.groupBy(*_STORE_DAY).agg(F.sum("total_price").alias("revenue"))
     return orders.unionByName(revenue, allowMissingColumns=True)
 
 
@@ -48,14 +50,14 @@ def _join_running(days: DataFrame, promos: DataFrame, how: str) -> DataFrame:
     return days.join(by_month, running, how)
 
 
-def _totals_per_promo(trade: DataFrame, prefix: str) -> DataFrame:
-    """An order that touches several of the days still counts once."""
-    return (
-        trade.groupBy("promo_id", "batch")
-        .agg(F.max("orders").alias("orders"), F.sum("revenue").alias("revenue"))
-        .groupBy("promo_id")
-        .agg(F.sum("orders").alias(f"{prefix}_orders"), F.sum("revenue").alias(f"{prefix}_revenue"))
-    )
+def _trade_before(promos: DataFrame, trade: DataFrame, lookback_days: int) -> DataFrame:
+    """The trade of each promotion's baseline. Every day of it, even one without sales, has one row without a batch."""
+    days_before = F.sequence(F.date_sub("starts_on", lookback_days), F.date_sub("starts_on", 1))
+    lookback = promos.select("promo_id", "store_id", F.explode(days_before).alias("day"))
+    # Whether a day is ordinary is settled once, however many promotions look back on it.
+    ordinary = _join_running(lookback.select(*_STORE_DAY).distinct(), promos, "left_anti")
+    # The planner does not know that there are many days per promotion, and might broadcast them.
+    return lookback.hint("merge").join(ordinary.join(trade, _STORE_DAY, "left"), _STORE_DAY)
 
 
 def promo_lift(promos: DataFrame, lines: DataFrame, lookback_days: int = 28) -> DataFrame:
@@ -66,27 +68,24 @@ def promo_lift(promos: DataFrame, lines: DataFrame, lookback_days: int = 28) ->
     """
     valid = promos.where(F.col("ends_on") >= F.col("starts_on"))
     trade = materialise(_trade_by_day(lines), "trade-by-day")
-    days_before = F.sequence(F.date_sub("starts_on", lookback_days), F.date_sub("starts_on", 1))
-    baseline = _join_running(valid.select("promo_id", "store_id", F.explode(days_before).alias("day")), valid, "anti")
-
-    promoted = _join_running(trade, valid, "inner").withColumnRenamed("running_id", "promo_id")
-    during = _totals_per_promo(promoted, "promo")
-    # The planner does not know that there are many baseline days per promotion, and might broadcast them.
-    before = _totals_per_promo(baseline.hint("merge").join(trade, ["store_id", "day"]), "baseline")
+    during = _join_running(trade, valid, "inner").select(F.col("running_id").alias("promo_id"), *trade.columns)
+    before = _trade_before(valid, trade, lookback_days)
+    # An order that touches several of the days still counts once.
+    batches = (
+        during.withColumn("promoted", F.lit(True))
+        .unionByName(before.withColumn("promoted", F.lit(False)))
+        .groupBy("promo_id", "promoted", "batch")
+        .agg(F.max("orders").alias("orders"), F.sum("revenue").alias("revenue"), F.count("*").alias("days"))
+    )
+    promoted, whole_days = F.col("promoted"), F.col("batch").isNull()
     return (
-        valid.withColumn("promo_days", F.datediff("ends_on", "starts_on") + 1)
-        .join(during, "promo_id", "left")
-        .join(before, "promo_id", "left")
-        .join(baseline.groupBy("promo_id").agg(F.count("*").cast("int").alias("baseline_days")), "promo_id", "left")
-        .fillna(0, ["promo_orders", "baseline_orders", "baseline_days"])
-        .select(
-            "promo_id",
-            "store_id",
-            "promo_days",
-            "promo_orders",
-            F.coalesce("promo_revenue", F.lit(0)).cast(MONEY).alias("promo_revenue"),
-            "baseline_days",
-            "baseline_orders",
-            ratio(ratio("promo_orders", "promo_days"), ratio("baseline_orders", "baseline_days")).alias("lift"),
+        valid.join(batches, "promo_id", "left")
+        .groupBy("promo_id", "store_id", (F.datediff("ends_on", "starts_on") + 1).alias("promo_days"))
+        .agg(
+            sum_or_zero(F.when(promoted, F.col("orders"))).alias("promo_orders"),
+            sum_money(F.when(promoted, F.col("revenue"))).alias("promo_revenue"),
+            sum_or_zero(F.when(~promoted & whole_days, F.col("days"))).cast("int").alias("baseline_days"),
+            sum_or_zero(F.when(~promoted, F.col("orders"))).alias("baseline_orders"),
         )
+        .withColumn("lift", ratio(ratio("promo_orders", "promo_days"), ratio("baseline_orders", "baseline_days")))
     )

@@ -24,12 +24,13 @@ from spokeslice.plans.sales import (
     promotions,
     timing,
 )
+from spokeslice.runtime.folders import work_folder
+from spokeslice.runtime.intermediates import spread
 from spokeslice.sources.csv_files import write_csv
 from spokeslice.sources.extracts import write_table
-from spokeslice.sources.folders import work_folder
 from spokeslice.sources.replay import split_into_deliveries
 from spokeslice.sources.table_store import Layout, TableStore
-from spokeslice.sources.tables import read_table, read_tables, spread
+from spokeslice.sources.tables import read_table, read_tables
 
 REPORTING_YEAR = Period(date(2024, 1, 1))
 FORECAST_START = date(2024, 11, 1)

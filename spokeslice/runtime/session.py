@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # No join in the library carries a broadcast hint. Adaptive execution broadcasts a side once it has measured it
-    # as small, and otherwise splits the partitions of hot keys.
+    # Adaptive execution broadcasts a side of a join once it has measured it as small, and otherwise splits the
+    # partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

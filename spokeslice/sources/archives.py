@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from spokeslice.functions.columns import first_that_applies
 from spokeslice.functions.parsing import parse_record
+from spokeslice.runtime.folders import Folder
 from spokeslice.sources import unzip
-from spokeslice.sources.folders import Folder
 from spokeslice.sources.tables import literal_table
 
 cloudpickle.register_pickle_by_value(unzip)

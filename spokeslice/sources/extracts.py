@@ -1,16 +1,16 @@
 """Writing results for dashboards and later jobs, and checking that nothing went missing on the way."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
-from spokeslice.concurrency import side_by_side
+from spokeslice.functions.columns import as_column
 from spokeslice.operators.running import with_row_index
+from spokeslice.runtime.concurrency import side_by_side
+from spokeslice.runtime.folders import Folder, subfolder
 from spokeslice.sources.csv_files import read_exact_csv, write_csv
-from spokeslice.sources.folders import Folder, subfolder, temporary_folder
 
 _log = logging.getLogger(__name__)
 
@@ -19,23 +19,17 @@ class ControlTotalMismatch(RuntimeError):
     """What a job wrote does not add up to what it read."""
 
 
-def _read_back(df: DataFrame, path: str, fmt: str) -> DataFrame:
-    spark = df.sparkSession
-    stored = read_exact_csv(spark, path, df.schema) if fmt == "csv" else spark.read.schema(df.schema).parquet(path)
-    return stored if stored.columns == df.columns else stored.to(df.schema.toNullable())
-
-
 def write_extract(
     df: DataFrame,
     path: str,
     fmt: str = "parquet",
     partition_by: Sequence[str] = (),
-    index_by: Sequence[str] | None = None,
+    index_by: str | None = None,
 ) -> DataFrame:
     """Write a table as Parquet or CSV and return it as read back.
 
     An earlier extract at ``path`` is replaced; anything else there is an error and stays as it is. With ``index_by``, a
-    unique sort key whose first column is numeric, a gap-free ``row_index`` comes first.
+    unique integer id, a gap-free ``row_index`` in its order comes first.
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"an extract is written as 'parquet' or 'csv', not {fmt!r}")
@@ -43,13 +37,15 @@ def write_extract(
     if foreign := [name for name in Folder(df.sparkSession, path).names() if not name.startswith(own_prefixes)]:
         raise FileExistsError(f"{path} is not an earlier extract: it holds {foreign[0]!r}")
     if index_by:
-        df = with_row_index(df, index_by)
+        df = with_row_index(df, [index_by])
     if fmt == "csv":
         write_csv(df, path, partition_by, mode="overwrite")
+        stored = read_exact_csv(df.sparkSession, path, df.schema)
     else:
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _log.info("wrote %s", path)
-    return _read_back(df, path, fmt)
+    return stored.select(*map(as_column, df.columns)) if partition_by else stored
 
 
 def write_table(df: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -63,26 +59,6 @@ def write_tables(output_dir: str, **tables: DataFrame) -> list[DataFrame]:
     return side_by_side(spark, *[partial(write_table, df, output_dir, name) for name, df in tables.items()])
 
 
-def materialise(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute an intermediate result once, into the shared folder, where it stays until the application ends.
-
-    This cuts the lineage, survives the loss of executors and gives the planner the true size of the result.
-    """
-    path = subfolder(temporary_folder(df.sparkSession, purpose), "rows")
-    df.write.parquet(path)
-    return _read_back(df, path, "parquet")
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a result on the executors while several actions use it. Lost blocks are computed again."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def control_totals(df: DataFrame, **totals: Column) -> dict[str, object]:
     """The named aggregates of a whole table, as plain values."""
     return df.agg(*[total.alias(name) for name, total in totals.items()]).first().asDict()

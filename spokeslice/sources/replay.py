@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import ColumnOrName, as_column
+from spokeslice.runtime.folders import Folder
 from spokeslice.sources.csv_files import EXACT_READ_OPTIONS, write_csv
-from spokeslice.sources.folders import Folder
 
 
 @dataclass(frozen=True)

@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from spokeslice.functions.wallclock import date_of
-from spokeslice.sources.folders import Folder, subfolder
+from spokeslice.runtime.folders import Folder, subfolder
 from spokeslice.sources.tables import literal_table
 
 DAYS_PER_PARTITION_SETTING = "spark.spokeslice.daysPerPartition"
+MAX_BROADCAST_KEYS = 1_000_000
 
 _PARTITION = "partition"
 
 _log = logging.getLogger(__name__)
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -168,10 +171,25 @@ class TableStore:
         untouched = self.read(table, partitions).join(keys, list(table.key), "left_anti")
         self.replace(table, untouched.unionByName(rows), partitions)
 
-    def upsert(
-        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], partitions: Collection[str]
+    def recompute(
+        self, table: Table, changed: DataFrame, source: DataFrame, summarise: Transform, partitions: Collection[str]
     ) -> None:
-        """Add ``rows`` to the ``partitions`` that they fall in; ``combine`` reduces old and new rows to those to keep."""
+        """Work out the rows for the keys of ``changed`` again from ``source``; a key left without a row disappears.
+
+        While the keys are few, they filter the source as it is read. Many keys filter the summary instead, because a
+        shuffled join with the source would give all rows of a hot key to one task.
+        """
+        key = list(table.key)
+        keys = changed.select(*key).distinct()
+        if keys.count() <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+            fresh = summarise(source.join(keys, key, "left_semi"))
+        else:
+            fresh = summarise(source).join(keys, key, "left_semi")
+        self.replace_keys(table, keys, fresh, partitions)
+
+    def upsert(self, table: Table, rows: DataFrame, combine: Transform, partitions: Collection[str]) -> None:
+        """Add ``rows`` to the ``partitions`` they fall in; ``combine`` reduces old and new rows to those to keep."""
         both = self.read(table, partitions).unionByName(rows.to(StructType.fromDDL(table.schema)))
         self.replace(table, combine(both), partitions)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spokeslice.sources.folders import subfolder
+from spokeslice.runtime.folders import subfolder
 
 RAW_HOUR_SCHEMA = (
     "timestamp timestamp_ntz, cnt bigint, t1 double, t2 double, hum double, wind_speed double, "
@@ -70,12 +70,6 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema:
     return spark.createDataFrame(table, declared)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a scan with fewer splits than there are cores out to all of them, ahead of costly work on each row."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() < cores else df
-
-
 def require_schema(df: DataFrame, schema: str) -> DataFrame:
     """Return the columns in declared order; fail if one is missing, unexpected or of another type."""
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}

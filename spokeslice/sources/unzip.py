@@ -114,7 +114,7 @@ def unpack_batches(
 
 
 def save_batches(batches: Iterable[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
-    """Save every row's ``content`` under its ``name``. A task that is lost or run twice leaves no partial file in view."""
+    """Save every row's ``content`` under its ``name``. A lost or repeated task leaves no partial file in view."""
     files, folder = pyarrow.fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
     for batch in batches:
         for name, content in zip(batch["name"].to_pylist(), batch["content"]):

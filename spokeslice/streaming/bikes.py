@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeslice.concurrency import side_by_side
 from spokeslice.functions.columns import all_present, first_that_applies
 from spokeslice.functions.numeric import finite_or_null
 from spokeslice.functions.wallclock import date_of, interval
 from spokeslice.plans.bikes.readings import WET_WEATHER_CODES, counted_readings
 from spokeslice.plans.bikes.trips import is_casual, with_scheme
+from spokeslice.runtime.concurrency import side_by_side
 from spokeslice.sources.replay import Feed
 from spokeslice.sources.table_store import Table, TableStore
 from spokeslice.sources.tables import SCHEMAS
@@ -45,15 +45,10 @@ DEPARTURES = Table(
 )
 
 
-def update_daily_rides(store: TableStore, readings: DataFrame) -> None:
-    """Log the batch and work out its days again. A day whose last count was withdrawn disappears."""
-    key = list(DAILY_RIDES.key)
-    dated = readings.where(all_present("timestamp")).withColumn("ride_date", date_of("timestamp"))
-    logged, partitions = store.append(READING_LOG, dated)
-    touched = logged.select(*key).distinct()
-    fresh = (
-        counted_readings(store.read(READING_LOG, partitions).join(touched, key, "left_semi"))
-        .groupBy(*key)
+def _daily_rides(readings: DataFrame) -> DataFrame:
+    return (
+        counted_readings(readings)
+        .groupBy(*DAILY_RIDES.key)
         .agg(
             F.count("*").alias("readings"),
             F.sum("cnt").alias("rides"),
@@ -62,7 +57,13 @@ def update_daily_rides(store: TableStore, readings: DataFrame) -> None:
             F.count_if(F.col("weather_code").isin(*WET_WEATHER_CODES)).alias("wet_readings"),
         )
     )
-    store.replace_keys(DAILY_RIDES, touched, fresh, partitions)
+
+
+def update_daily_rides(store: TableStore, readings: DataFrame) -> None:
+    """Log the batch and work out its days again. A day whose last count was withdrawn disappears."""
+    dated = readings.where(all_present("timestamp")).withColumn("ride_date", date_of("timestamp"))
+    logged, partitions = store.append(READING_LOG, dated)
+    store.recompute(DAILY_RIDES, logged, store.read(READING_LOG, partitions), _daily_rides, partitions)
 
 
 def run_daily_rides(store: TableStore, readings: Feed, every: str | None = None) -> DataFrame:

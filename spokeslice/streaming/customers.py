@@ -42,7 +42,7 @@ def _merge_spells(spells: DataFrame) -> DataFrame:
 
 
 def update_lapses(store: TableStore, lines: DataFrame) -> None:
-    """Merge the batch's order dates into the spells, then list the lapses afresh: every open one grows with the clock."""
+    """Merge the batch's dates into the spells, then list the lapses afresh: every open one grows with the clock."""
     visits = (
         lines.where(all_present("customer_id", "order_ts"))
         .select("customer_id", date_of("order_ts").alias("first_order_date"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokeslice.functions.numeric import ratio
 from spokeslice.functions.wallclock import as_instant, hour_start, seconds_between
-from spokeslice.sources.extracts import cached
+from spokeslice.runtime.intermediates import cached
 from spokeslice.sources.replay import Feed
 from spokeslice.sources.table_store import Table, TableStore
 from spokeslice.sources.tables import SCHEMAS
@@ -56,5 +56,8 @@ def _store_hours(store: TableStore, updates: DataFrame) -> None:
 
 def run_feed_delays(store: TableStore, trips: Feed, every: str | None = None) -> DataFrame:
     """Keep the delays per hour of receipt current, and return the stored table."""
-    run_stream(hourly_delays(trips.stream(store.spark, SCHEMAS["bike_trips"])), store, _store_hours, every)
+    # Every batch commits a state file per shuffle partition, however small it is, so keep them to one per core.
+    session = store.spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", session.sparkContext.defaultParallelism)
+    run_stream(hourly_delays(trips.stream(session, SCHEMAS["bike_trips"])), store, _store_hours, every)
     return store.read(FEED_DELAYS)

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeslice.functions.wallclock import date_of
-from spokeslice.sources.folders import work_folder
+from spokeslice.runtime.folders import work_folder
 from spokeslice.sources.replay import Feed, replay_as_feed, split_into_deliveries
 from spokeslice.sources.table_store import Layout, TableStore
 from spokeslice.sources.tables import read_table, read_tables
 from spokeslice.streaming import bikes, customers, monitoring, reviews, sales
 
 
-def _backfill(spark: SparkSession, data_dir: str, *names: str) -> list:
+def _backfill(spark: SparkSession, data_dir: str, *names: str) -> tuple:
     """A new store that suits the size of the named tables, followed by a feed that replays each."""
     tables = [(table, table.count()) for table in read_tables(spark, data_dir, *names)]
     store = TableStore(spark, work_folder(spark, "store"), Layout.for_rows(sum(rows for _, rows in tables)))
-    return [store, *[replay_as_feed(table, rows, work_folder(spark, "feed")) for table, rows in tables]]
+    return store, *[replay_as_feed(table, rows, work_folder(spark, "feed")) for table, rows in tables]
 
 
 def stream_pizza_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeslice.concurrency import side_by_side
 from spokeslice.functions.columns import all_present
 from spokeslice.functions.wallclock import date_of, week_start
 from spokeslice.operators.ranking import first_per_group
 from spokeslice.operators.skew import join_summary
 from spokeslice.operators.timelines import asof_join
 from spokeslice.plans.reviews.sentiment import each_review_once, score_sentiment
+from spokeslice.runtime.concurrency import side_by_side
 from spokeslice.sources.replay import Feed
 from spokeslice.sources.table_store import Table, TableStore
 from spokeslice.sources.tables import LINE_SCHEMA, SCHEMAS
@@ -47,31 +47,31 @@ MATCHES = Table(
 _REVIEW_SIDE = ["review_id", "customer_id", "posted_at"]
 
 
+def _store_weeks(scores: DataFrame) -> DataFrame:
+    weeks = scores.groupBy(*STORE_WEEKS.key).agg(
+        F.count("*").alias("reviews"),
+        F.count_if(F.col("score") < 0).alias("negative"),
+        F.avg("score").alias("mean_score"),
+    )
+    negative = F.col("negative")
+    return weeks.withColumn("alert", (negative >= MIN_NEGATIVE_FOR_ALERT) & (2 * negative > F.col("reviews")))
+
+
 def update_alerts(store: TableStore, reviews: DataFrame, terms: DataFrame) -> None:
     """Score the reviews that are new, list the negative ones for customer service, and work out their weeks again."""
-    key = list(STORE_WEEKS.key)
     placed = reviews.where(all_present("store_id", "posted_at")).withColumn("week_start", week_start("posted_at"))
-    unseen, partitions = store.append_unseen(REVIEW_SCORES, score_sentiment(placed, terms, keep=key))
-    complaints = unseen.where(F.col("score") < 0).select("review_id", "score")
-    list_complaints = partial(store.append, NEGATIVE_REVIEWS, each_review_once(placed).join(complaints, "review_id"))
-
-    touched, negative = unseen.select(*key).distinct(), F.col("negative")
-    fresh = (
-        store.read(REVIEW_SCORES, partitions)
-        .join(touched, key, "left_semi")
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("reviews"),
-            F.count_if(F.col("score") < 0).alias("negative"),
-            F.avg("score").alias("mean_score"),
-        )
-        .withColumn("alert", (negative >= MIN_NEGATIVE_FOR_ALERT) & (2 * negative > F.col("reviews")))
+    scores = score_sentiment(placed, terms, keep=STORE_WEEKS.key)
+    unseen, partitions = store.append_unseen(REVIEW_SCORES, scores, store.partitions_of(placed, "week_start"))
+    complaints = each_review_once(placed).join(unseen.where("score < 0").select("review_id", "score"), "review_id")
+    side_by_side(
+        store.spark,
+        partial(store.recompute, STORE_WEEKS, unseen, store.read(REVIEW_SCORES, partitions), _store_weeks, partitions),
+        partial(store.append, NEGATIVE_REVIEWS, complaints),
     )
-    side_by_side(store.spark, partial(store.replace_keys, STORE_WEEKS, touched, fresh, partitions), list_complaints)
 
 
 def run_alerts(store: TableStore, reviews: Feed, terms: DataFrame, every: str | None = None) -> DataFrame:
-    """Keep sentiment per store and week current, flagging weeks in which most reviews are negative; return the table."""
+    """Keep sentiment per store and week current, flagging mostly negative weeks, and return the stored table."""
     step = partial(update_alerts, terms=terms)
     run_stream(reviews.stream(store.spark, SCHEMAS["diner_reviews"]), store, step, every)
     return store.read(STORE_WEEKS)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from spokeslice.sources.folders import subfolder
+from spokeslice.runtime.folders import subfolder
 from spokeslice.sources.table_store import TableStore
 
 Step = Callable[[TableStore, DataFrame], None]

@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeslice.concurrency import side_by_side
 from spokeslice.functions import measures
 from spokeslice.functions.wallclock import hour_start
 from spokeslice.plans.sales.cleaning import accepted_lines, judge_rows, rejected_rows
 from spokeslice.plans.sales.kpis import kpi_summary
-from spokeslice.sources.folders import subfolder
+from spokeslice.runtime.concurrency import side_by_side
+from spokeslice.runtime.folders import subfolder
 from spokeslice.sources.replay import Feed
 from spokeslice.sources.table_store import Table, TableStore
 from spokeslice.sources.tables import LINE_SCHEMA, SCHEMAS
@@ -31,15 +31,13 @@ UNDATED_LINES = Table("undated_lines", LINE_SCHEMA, partition_by="line_id")
 
 
 def _refresh_hours(store: TableStore, lines: DataFrame) -> None:
-    """Log the lines per order and work out their hours again from the log, so an order split over batches counts once."""
-    key = list(HOURLY_KPIS.key)
+    """Log the lines per order and redo their hours from the log, so that an order split over batches counts once."""
     per_order = lines.groupBy("store_id", hour_start("order_ts").alias("hour_start"), "order_id").agg(
         F.sum("total_price").alias("total_price"), F.sum("quantity").alias("quantity")
     )
     logged, partitions = store.append(ORDER_HOURS, per_order)
-    touched = logged.select(*key).distinct()
-    fresh = kpi_summary(store.read(ORDER_HOURS, partitions).join(touched, key, "left_semi"), key)
-    store.replace_keys(HOURLY_KPIS, touched, fresh, partitions)
+    per_hour = partial(kpi_summary, by=HOURLY_KPIS.key)
+    store.recompute(HOURLY_KPIS, logged, store.read(ORDER_HOURS, partitions), per_hour, partitions)
 
 
 def update_hourly_kpis(store: TableStore, lines: DataFrame) -> None:
@@ -56,7 +54,7 @@ def run_hourly_kpis(store: TableStore, lines: Feed, every: str | None = None) ->
 
 
 def run_export_intake(spark: SparkSession, exports: Feed, output_dir: str, every: str | None = None) -> DataFrame:
-    """Route every exported row to ``clean_lines`` or ``quarantine``, and return the stored counts per store and outcome.
+    """Route every row to ``clean_lines`` or ``quarantine``, and return the stored counts per store and outcome.
 
     Rows are only ever appended, so Spark's own file sink gives each output its exactly-once guarantee.
     """

@@ -20,11 +20,14 @@ HOUR_HEADER = "timestamp,cnt,t1,t2,hum,wind_speed,weather_code,is_holiday,is_wee
 # In the time zone of the test session, the clocks skip 01:00 to 02:00 on this day.
 CLOCK_CHANGE = datetime(2024, 3, 31)
 
-ITEMS = ["Alpha", "alpha", " Alpha", "", "Édam, \"aged\"", "back\\slash", "two\r\nlines", "Ｗide", "🍕", "Zed", "Yew", "Oak"]
+ITEMS = [
+    "Alpha", "alpha", " Alpha", "", 'Édam, "aged"', "back\\slash", "two\r\nlines", "Ｗide", "🍕", "Zed", "Yew", "Oak",
+]
 CATEGORIES = ["Hearth", "hearth", "Coast", "", "Garden", None]
 SIZES = ["S", "M", "M ", "L", None]
 CUSTOMERS = [-10, -3, 0, *range(1, 60), 2**62]
 STATIONS = [-1, *range(1, 14), 2**40]
+BAD_TIMES = ["2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-1-1 10:00:00", "0000-01-01 00:00:00", "2024-06-01"]
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 
 
@@ -65,7 +68,8 @@ class _Maker:
         def reading(reading_id: int) -> tuple:
             scheme = self.pick([1, 1, 1, 1, 2, -7])
             hour = CLOCK_CHANGE + timedelta(days=self.random.randrange(-20, 20), hours=self.pick([0, 1, 2, 8, 23]))
-            measures = [self.mostly(self.pick([-4.0, -0.5, -0.0, 0.0, 2.0, 7.3, 100.0, 101.0]), *NOT_FINITE) for _ in range(4)]
+            levels = [-4.0, -0.5, -0.0, 0.0, 2.0, 7.3, 100.0, 101.0]
+            measures = [self.mostly(self.pick(levels), *NOT_FINITE) for _ in range(4)]
             if scheme == -7:
                 measures[:2] = 0.1, None
             return (
@@ -112,7 +116,8 @@ class _Maker:
         ]
 
     def bike_stations(self) -> list:
-        return [(station, self.pick([1, 1, 2, 5]), self.pick(["Quay", " quay", None])) for station in [*STATIONS[:-2], 77]]
+        listed = [*STATIONS[:-2], 77]
+        return [(station, self.pick([1, 1, 2, 5]), self.pick(["Quay", " quay", None])) for station in listed]
 
     def bike_trips(self) -> list:
         def trip(trip_id: int) -> tuple:
@@ -175,13 +180,12 @@ class _Maker:
         def field(usual: str, *odd: str) -> str | None:
             return self.mostly(self.mostly(usual, f"  {usual} "), None, "", " ", usual + "\n", "\t" + usual, *odd)
 
-        bad_times = ["2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-1-1 10:00:00", "0000-01-01 00:00:00", "2024-06-01"]
         return [
             (
                 row_id,
                 self.pick([1, 2]),
                 field(str(self.random.randrange(60)), "007", "-1", "+1", "٣", "9" * 18, "9" * 19),
-                field(f"{self.sales_time() or CLOCK_CHANGE:%Y-%m-%d %H:%M:%S}", "2024-03-31 01:30:00", *bad_times),
+                field(f"{self.sales_time() or CLOCK_CHANGE:%Y-%m-%d %H:%M:%S}", "2024-03-31 01:30:00", *BAD_TIMES),
                 field(self.pick(ITEMS)),
                 field("Coast", "coast"),
                 field("M", "m"),
@@ -194,16 +198,16 @@ class _Maker:
 
     def pizza_menu(self) -> list:
         starts = [date(2022, 1, 1), date(2023, 6, 1), date(2023, 6, 2), date(2024, 3, 31)]
-        listed = [*ITEMS[1:], "Never sold"]
+        listed, prices = [*ITEMS[1:], "Never sold"], [Decimal(9), Decimal(11), Decimal(14)]
         return [
-            (price_id, self.pick(listed), "Coast", self.pick(SIZES[:-1]), self.pick(starts), Decimal(self.pick([9, 11, 14])))
+            (price_id, self.pick(listed), "Coast", self.pick(SIZES[:-1]), self.pick(starts), self.pick(prices))
             for price_id in self.ids(90)
         ]
 
     def pizza_promos(self) -> list:
         def promo(promo_id: int) -> tuple:
             start = date(2023, 10, 1) + timedelta(days=self.random.randrange(200))
-            end = self.mostly(start + timedelta(days=self.pick([0, 9, 45])), None, start - timedelta(1), date(2030, 1, 1))
+            end = self.mostly(start + timedelta(days=self.pick([0, 9, 45])), None, start - timedelta(1), date.max)
             return promo_id, self.pick([1, 2, -3, 50]), start, end, self.mostly(10, None)
 
         return [promo(promo_id) for promo_id in self.ids(24)]
@@ -221,7 +225,8 @@ class _Maker:
         ]
 
     def diner_reviews(self) -> list:
-        words = ["good", "GOOD", "bad", "awful", "the", "crust", "courier", "fee", "café", "café", "so-so", "it's", "生地"]
+        words = ["good", "GOOD", "bad", "awful", "the", "crust", "courier", "fee"]
+        words += ["café", "café", "so-so", "it's", "生地"]
         joints = [" ", " ", " ", " ", ", ", ". ", "!", "?\n", "\r", "4", "👍"]
 
         def review(review_id: int) -> tuple:

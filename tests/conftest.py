@@ -3,7 +3,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from spokeslice.session import build_session
+from spokeslice.runtime.session import build_session
 from spokeslice.sources.tables import SCHEMAS
 from tests.awkward_tables import write_tables
 from tests.support import given_tables

@@ -60,7 +60,8 @@ def test_the_hours_extract_is_replaced_by_a_rerun_and_survives_a_wrong_input(run
 def test_validation_accounts_for_every_reading(run, path, tmp_path):
     run("bike-hours-validation", hours=path("bike_hours"), output_dir=tmp_path)
     valid, quarantined = stored(tmp_path / "valid_readings"), stored(tmp_path / "quarantine")
-    assert len(valid) + len(quarantined) == total(tmp_path / "outcome_counts", "readings") == len(stored(path("bike_hours")))
+    readings = len(stored(path("bike_hours")))
+    assert len(valid) + len(quarantined) == total(tmp_path / "outcome_counts", "readings") == readings
     assert len({(reading["scheme_id"], reading["timestamp"]) for reading in valid}) == len(valid) > 0
 
 
@@ -94,7 +95,8 @@ def test_lines_are_loaded_and_corrected_in_separate_runs(spark, run, data_dir, p
 def test_the_churn_study_takes_its_cutoff_and_horizon(run, path, tmp_path):
     inputs = {"lines": path("pizza_lines"), "diners": path("diners")}
     run("churn-study", **inputs, output_dir=tmp_path, cutoff="2023-06-01", horizon_months=2)
-    months = {(line["customer_id"], f"{line['order_ts']:%Y-%m}") for line in stored(inputs["lines"]) if line["order_ts"]}
+    dated = [line for line in stored(inputs["lines"]) if line["order_ts"]]
+    months = {(line["customer_id"], f"{line['order_ts']:%Y-%m}") for line in dated}
     known = {customer for customer, month in months if month < "2023-06" and customer is not None}
     stayed = {customer for customer, month in months if month in ("2023-06", "2023-07")}
     churned = {score["customer_id"]: score["churned"] for score in stored(tmp_path / "scores")}

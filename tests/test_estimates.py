@@ -115,5 +115,6 @@ def test_frequent_routes_among_far_more_routes_than_the_sketch_has_counters(spar
     destinations = [*range(40_000), *[-1] * 20_000, *[-2] * 610, *[-3] * 300]
     random.Random(5).shuffle(destinations)
     records = [{"trip_id": n, "origin_id": 1, "destination_id": to} for n, to in enumerate(destinations)]
-    result = trip_estimates.frequent_routes(frame(spark, "bike_trips", records), frame(spark, "bike_stations", [(1, 9, "")]))
+    stations = frame(spark, "bike_stations", [(1, 9, "Quay")])
+    result = trip_estimates.frequent_routes(frame(spark, "bike_trips", records), stations)
     assert_frequent_routes(result, {(1, to, 9): (trips,) for to, trips in Counter(destinations).items()})

@@ -1,3 +1,5 @@
+"""The column expressions at their edges. All values and texts are made up for the tests."""
+
 import math
 from datetime import date
 from decimal import Decimal
@@ -65,7 +67,8 @@ def test_tokens_are_runs_of_letters_in_any_script(spark):
 
 
 def test_phrases_stay_within_sentences(spark):
-    assert evaluate(spark, "string", ["Cold, late pizza. Bad\nday!"], text.phrases("x")) == [["cold late", "late pizza"]]
+    found = evaluate(spark, "string", ["Cold, late pizza. Bad\nday!"], text.phrases("x"))
+    assert found == [["cold late", "late pizza"]]
 
 
 def test_an_hour_that_the_clocks_skip_is_an_hour_like_any_other(spark):

@@ -25,7 +25,7 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     chain, leaves = random.Random(1).sample(range(-100, 100), 200), range(1001, 1040)
     edges = [*[(a, b, 1) for a, b in pairwise(chain)], *[(2000, leaf, 1) for leaf in leaves], (3000, 3000, 1)]
     nodes = frame(spark, "node bigint", [(node,) for node in [*chain, *leaves, 2000, 3000]])
-    expected = [*[(node, -100, 200) for node in chain], *[(node, 1001, 40) for node in [*leaves, 2000]], (3000, 3000, 1)]
+    expected = [(node, min(group), len(group)) for group in (chain, [*leaves, 2000], [3000]) for node in group]
     assert_rows(graph.connected_components(nodes, graph.both_ways(frame(spark, EDGES, edges))), expected)
 
 

@@ -100,7 +100,8 @@ def test_odds_ratios_and_fold_scores_are_those_of_the_exact_optimum(request, sou
 def test_demand_is_predicted_far_better_than_by_the_hourly_mean(table, tmp_path):
     hours = local(demand.run_demand_model(table("bike_hours"), str(tmp_path)))
     hourly_mean = hours.rides.mask(hours.held_out).groupby([hours.scheme_id, hours.timestamp.dt.hour]).transform("mean")
-    model, baseline = ((guess - hours.rides)[hours.held_out].abs().mean() for guess in (hours.predicted_rides, hourly_mean))
+    errors = hours.predicted_rides - hours.rides, hourly_mean - hours.rides
+    model, baseline = (error[hours.held_out].abs().mean() for error in errors)
     assert model <= 0.6 * baseline
     assert stored(tmp_path / "errors") == [
         pytest.approx({"readings": hours.held_out.sum(), "model_mae": model, "baseline_mae": baseline})
@@ -130,7 +131,8 @@ def test_the_forecast_beats_repeating_the_last_week(table, tmp_path):
 
     assert list(days.actual_orders) == orders_on(lambda day: timedelta())
     last_week = orders_on(lambda day: timedelta(weeks=(day - FORECAST_START).days // 7 + 1))
-    model, baseline = (math.sqrt(((days.actual_orders - guess) ** 2).mean()) for guess in (days.forecast_orders, last_week))
+    errors = days.actual_orders - days.forecast_orders, days.actual_orders - last_week
+    model, baseline = (math.sqrt((error**2).mean()) for error in errors)
     assert model <= 0.85 * baseline
     assert stored(tmp_path / "errors") == [
         pytest.approx({"store_days": len(days), "model_rmse": model, "baseline_rmse": baseline})
@@ -145,7 +147,8 @@ def test_the_forecast_ignores_later_lines_and_covers_stores_with_one_day_of_hist
     history = (1, datetime(2024, 10, 31, 23, 59)), (2, datetime(2020, 1, 1))
     original = rows(forecast_from(*history).drop("actual_orders"))
     assert len(original) == 2 * 28 and all(0 <= orders < math.inf for *_, orders in original)
-    assert_rows(forecast_from(*history, (1, datetime(2024, 11, 1)), (3, datetime(2024, 11, 2))).drop("actual_orders"), original)
+    later = (1, datetime(2024, 11, 1)), (3, datetime(2024, 11, 2))
+    assert_rows(forecast_from(*history, *later).drop("actual_orders"), original)
 
 
 def test_learnt_sentiment_separates_unseen_reviews(table, tmp_path):
@@ -211,9 +214,10 @@ def assert_sound_clusters(members, amounts, k, min_total, share_left):
 
 def test_taste_segments_are_tight_and_settled(table, tmp_path):
     members = local(tastes.run_taste_segments(table("pizza_lines"), str(tmp_path)))
-    bought = ask("SELECT customer_id, category, quantity FROM pizza_lines WHERE quantity > 0 AND customer_id IS NOT NULL")
+    bought = ask("SELECT customer_id, category, quantity FROM pizza_lines WHERE quantity > 0").dropna()
     assert_sound_clusters(members, bought, k=4, min_total=5, share_left=0.5)
-    assert {row["segment_id"]: row["size"] for row in stored(tmp_path / "segments")} == dict(members.segment_id.value_counts())
+    sizes = {segment["segment_id"]: segment["size"] for segment in stored(tmp_path / "segments")}
+    assert sizes == dict(members.segment_id.value_counts())
 
 
 def test_station_clusters_are_tight_and_settled(table, tmp_path):

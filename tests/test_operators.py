@@ -27,7 +27,8 @@ def chance():
 
 
 def some_time(chance, days=6):
-    return CLOCK_CHANGE + timedelta(hours=chance.randrange(-24 * days, 24 * days), microseconds=chance.choice([0, 0, 1]))
+    hours = chance.randrange(-24 * days, 24 * days)
+    return CLOCK_CHANGE + timedelta(hours=hours, microseconds=chance.choice([0, 0, 1]))
 
 
 def grouped(records):
@@ -55,6 +56,14 @@ def test_the_row_index_has_no_gaps_however_ids_are_spread(spark, chance, partiti
     assert_rows(running.with_row_index(table, ["id"]), enumerate(sorted(ids)))
 
 
+def test_rows_can_be_numbered_per_group_by_any_key_with_a_block(spark, chance):
+    moments = sorted({(chance.choice(GROUPS[:-1]), some_time(chance)) for _ in range(200)})
+    table = frame(spark, "key string, at timestamp_ntz", [*moments, ("hot", None)])
+    numbered = running.with_row_index(table, ["at"], block=F.unix_date(F.col("at").cast("date")), keys=["key"])
+    expected = [(index, key, time) for key, times in grouped(moments).items() for index, time in enumerate(times)]
+    assert_rows(numbered, [*expected, (None, "hot", None)])
+
+
 def test_nearest_values_are_found_across_days_without_any(spark, chance):
     moments = sorted({(chance.choice(GROUPS), some_time(chance)) for _ in range(200)}, key=str)
     records = [(key, time, chance.random() if chance.random() < 0.06 else None) for key, time in moments]
@@ -92,7 +101,8 @@ def test_asof_join_takes_the_latest_offer_in_reach(spark, chance, hours):
 
 def test_load_counts_intervals_that_have_begun_and_not_ended(spark, chance):
     starts = [(chance.choice(GROUPS), some_time(chance, days=2)) for _ in range(200)]
-    records = [(key, start, start + timedelta(hours=chance.choice([1, 2, 60])), chance.choice([1, 4])) for key, start in starts]
+    lengths = [timedelta(hours=hours) for hours in (1, 2, 60)]
+    records = [(key, start, start + chance.choice(lengths), chance.choice([1, 4])) for key, start in starts]
     table = frame(spark, "key string, start timestamp_ntz, end timestamp_ntz, weight int", records)
     expected = [
         (
@@ -107,7 +117,8 @@ def test_load_counts_intervals_that_have_begun_and_not_ended(spark, chance):
 
 
 def test_quantiles_are_exact(spark, chance):
-    records = [(chance.choice(GROUPS), chance.choice([0.0, 5.0, chance.gauss(0, 50), chance.random()])) for _ in range(500)]
+    values = [chance.choice([0.0, 5.0, chance.gauss(0, 50), chance.random()]) for _ in range(500)]
+    records = [(chance.choice(GROUPS), value) for value in values]
     table = frame(spark, "key string, x double", [*records, ("hot", None), ("nothing", None)])
     result = (
         quantiles.value_ranks(table, ["key"], "x")
@@ -177,14 +188,14 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark):
 def test_area_under_the_curve_gives_ties_half_a_point(spark, chance):
     records = [(chance.random() < score, score) for score in chance.choices([0.0, 0.2, 0.2001, 0.5, 0.9, 1.0], k=200)]
     scores = grouped(records)
-    wins = [(positive > negative) + (positive == negative) / 2 for positive in scores[True] for negative in scores[False]]
+    wins = [(yes > no) + (yes == no) / 2 for yes in scores[True] for no in scores[False]]
     figures = quality_figures(frame(spark, "yes boolean, p double", records), F.col("yes"), "p")
     brier = statistics.mean((score - yes) ** 2 for yes, score in records)
     assert rows(figures.select("area_under_roc", "brier_score"))[0] == pytest.approx((statistics.mean(wins), brier))
 
 
 def test_gains_put_the_highest_scores_first_and_keep_ties_together(spark):
-    records = [(True, 0.9), (True, 0.7), (False, 0.7), (True, 0.7), (False, 0.4), (True, 0.2), (False, 0.0), (False, 0.0)]
+    records = [(True, score) for score in (0.9, 0.7, 0.7, 0.2)] + [(False, score) for score in (0.7, 0.4, 0.0, 0.0)]
     gains = gains_table(frame(spark, "yes boolean, p double", records), F.col("yes"), "p", bands=4)
     assert_rows(
         gains,

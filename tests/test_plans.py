@@ -28,7 +28,8 @@ def test_row_by_row_steps_shuffle_nothing(plan_of, name):
 
 
 def test_the_reporting_period_reaches_the_scan(plan_of):
-    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(order_ts.*LessThan\(order_ts", plan_of("reporting_year_lines"))
+    both_ends = r"PushedFilters: \[.*GreaterThanOrEqual\(order_ts.*LessThan\(order_ts"
+    assert re.search(both_ends, plan_of("reporting_year_lines"))
 
 
 def test_the_indicators_read_three_columns(plan_of):

@@ -5,9 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from spokeslice.concurrency import side_by_side
 from spokeslice.plans.sales import monthly_extract
-from spokeslice.sources import csv_files, extracts, folders, replay, tables
+from spokeslice.runtime import folders
+from spokeslice.runtime.concurrency import side_by_side
+from spokeslice.runtime.intermediates import materialise
+from spokeslice.sources import csv_files, extracts, replay, tables
 from tests.support import assert_rows, at, frame, rows
 
 
@@ -19,7 +21,7 @@ def lines(spark, data_dirs):
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
 def test_an_extract_gives_back_every_value_and_replaces_an_earlier_one(lines, tmp_path, fmt):
     extracts.write_extract(lines.withColumn("store_id", lines.store_id + 1000), str(tmp_path), fmt, ["store_id"])
-    extract = extracts.write_extract(lines, str(tmp_path), fmt, ["store_id"], index_by=["line_id"])
+    extract = extracts.write_extract(lines, str(tmp_path), fmt, ["store_id"], index_by="line_id")
     assert extract.dtypes == [("row_index", "bigint"), *lines.dtypes]
     assert_rows(extract, [(index, *line) for index, line in enumerate(sorted(rows(lines)))])
 
@@ -51,7 +53,8 @@ def test_swapped_columns_are_an_error_rather_than_swapped_values(spark, tmp_path
 
 
 def test_an_input_with_another_schema_is_refused_with_every_difference(spark):
-    with pytest.raises(tables.SchemaMismatch, match="a: expected bigint, found int; b: expected double.*; c: expected no"):
+    differences = "a: expected bigint, found int; b: expected double.*; c: expected no such column"
+    with pytest.raises(tables.SchemaMismatch, match=differences):
         tables.require_schema(frame(spark, "a int, c int", []), "a bigint, b double")
 
 
@@ -76,7 +79,7 @@ def test_totals_that_differ_stop_the_job():
 
 def test_intermediate_results_go_to_the_shared_folder_of_the_session(spark, lines):
     shared = Path(spark.conf.get(folders.SHARED_FOLDER_SETTING)).as_uri()
-    files = extracts.materialise(lines, "lines").inputFiles()
+    files = materialise(lines, "lines").inputFiles()
     assert files and all(file.startswith(shared) for file in files)
 
 

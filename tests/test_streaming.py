@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spokeslice.runtime.folders import Folder
 from spokeslice.sources.csv_files import write_csv
-from spokeslice.sources.folders import Folder
 from spokeslice.sources.replay import Feed
 from spokeslice.sources.table_store import Layout, TableStore
 from spokeslice.sources.tables import read_table, read_tables, table_path
@@ -64,10 +64,12 @@ def unreliable_commits(monkeypatch):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_stops_and_arrival_order_do_not_change_the_result(spark, data_dirs, tmp_path, unreliable_commits, job):
     (query, streamed, static), data_dir = JOBS[job], data_dirs["awkward"]
-    inputs = [shuffled_feed(data_dir, name, tmp_path / name) for name in streamed] + read_tables(spark, data_dir, *static)
+    inputs = [shuffled_feed(data_dir, name, tmp_path / name) for name in streamed]
+    inputs += read_tables(spark, data_dir, *static)
 
     def open_store():
-        return TableStore(spark, tmp_path / "store", Layout(days_per_partition=7, ids_per_partition=32, max_partitions=5))
+        wrapping = Layout(days_per_partition=7, ids_per_partition=32, max_partitions=5)
+        return TableStore(spark, tmp_path / "store", wrapping)
 
     for fate in ("dies after", "dies before"):
         with pytest.raises(StreamingQueryException, match=fate):
@@ -77,7 +79,8 @@ def test_stops_and_arrival_order_do_not_change_the_result(spark, data_dirs, tmp_
     assert_same_table(result, expected_result(query, data_dir))
     if job in SIDE_OUTPUTS:
         table, count = SIDE_OUTPUTS[job]
-        assert [(open_store().read(table).count(),)] == duckdb_over(data_dir).register("result", result).sql(count).fetchall()
+        [(expected,)] = duckdb_over(data_dir).register("result", result).sql(count).fetchall()
+        assert open_store().read(table).count() == expected
 
 
 def test_the_feed_monitor_survives_stops_and_copies_that_come_after_its_watermark(spark, tmp_path, unreliable_commits):
@@ -122,7 +125,10 @@ def test_late_lines_split_and_then_cancel_a_reported_lapse(spark, tmp_path):
 
 def test_a_review_meets_its_purchase_across_partitions_whichever_comes_first(spark, tmp_path):
     store = TableStore(spark, tmp_path, Layout(days_per_partition=1))
-    schema = "review_id long, customer_id long, posted_at timestamp_ntz, order_ts timestamp_ntz, line_id long, order_id long"
+    schema = (
+        "review_id bigint, customer_id bigint, posted_at timestamp_ntz, "
+        "order_ts timestamp_ntz, line_id bigint, order_id bigint"
+    )
 
     def matches_after(*arrivals):
         apply_once(store, reviews.update_matches, frame(spark, schema, arrivals), store.last_batch + 1)

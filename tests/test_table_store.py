@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from spokeslice.sources import table_store
 from spokeslice.sources.table_store import Layout, Table, TableStore
 from tests.support import assert_rows, frame
 
@@ -43,6 +44,16 @@ def test_a_key_without_a_new_row_is_removed(spark, store):
     assert_rows(store.read(SALES), [row for row in FIRST_ROWS if row[1] != JULY])
 
 
+@pytest.mark.parametrize("max_broadcast_keys", [0, 2])
+def test_only_changed_keys_are_recomputed_whether_they_are_few_or_many(spark, store, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr(table_store, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    changed = frame(spark, SALES.schema, [(1, JANUARY, 0), (1, JANUARY, 0), (1, JULY, 0)])
+    source = frame(spark, SALES.schema, [(1, JANUARY, 1), (1, JANUARY, 2), (2, JANUARY, 100)])
+    with store.transaction():
+        store.recompute(SALES, changed, source, add_up, store.partitions_of(changed, "day"))
+    assert_rows(store.read(SALES), [(1, JANUARY, 3), (2, JANUARY, 6), (1, None, 8)])
+
+
 def test_a_transaction_that_stops_halfway_changes_nothing(spark, store):
     with pytest.raises(InterruptedError), store.transaction():
         store.replace(SALES, frame(spark, SALES.schema, [(9, JULY, 9)]))

@@ -42,7 +42,10 @@ def lines(spark):
         (4, "2023-07-09 11:00:00", "delta", "veggie", "S", 1, "11.00"),
         (4, "2023-07-09 11:00:00", "delta", "veggie", "S", 1, "11.00"),
     ]
-    records = [(n, order, 1, None, at(time), *rest, Decimal(price)) for n, (order, time, *rest, price) in enumerate(sold)]
+    records = [
+        (line_id, order_id, 1, None, at(time), *article, Decimal(price))
+        for line_id, (order_id, time, *article, price) in enumerate(sold)
+    ]
     return frame(spark, "pizza_lines", records)
 
 
@@ -79,7 +82,11 @@ def test_the_five_indicators(lines):
 
 @pytest.mark.parametrize(
     "measure, best, worst",
-    [("revenue", ("gamma", 60), ("delta", 22)), ("units", ("alpha", 4), ("gamma", 1)), ("orders", ("beta", 2), ("alpha", 1))],
+    [
+        ("revenue", ("gamma", 60), ("delta", 22)),
+        ("units", ("alpha", 4), ("gamma", 1)),
+        ("orders", ("beta", 2), ("alpha", 1)),
+    ],
 )
 def test_each_measure_has_its_own_best_and_worst_seller(lines, measure, best, worst):
     assert rows(items.rank_items(lines, measure)) == [(1, *best)]
