@@ -31,12 +31,18 @@ def run_taste_segments(lines: DataFrame, output_dir: str, k: int = 4, min_units:
     return members.withColumnsRenamed({"total": "units", "cluster_id": "segment_id"})
 
 
-def _purchases(lines: DataFrame) -> DataFrame:
-    """The number of lines per customer and item, with the category that most of them name."""
+def _bought(lines: DataFrame) -> DataFrame:
+    return lines.where(all_present(*_CHOICE) & (F.col("quantity") > 0))
+
+
+def _items(bought: DataFrame, history: DataFrame) -> DataFrame:
+    """Each item's ``lines``, their ``overall_share``, its ``buyers``, and the category that most of its lines name."""
+    category = F.coalesce(F.mode("category", deterministic=True), F.lit(""))
     return (
-        lines.where(all_present(*_CHOICE) & (F.col("quantity") > 0))
-        .groupBy(*_CHOICE)
-        .agg(F.count("*").alias("lines"), F.mode("category", deterministic=True).alias("category"))
+        history.groupBy("item_name")
+        .agg(F.sum("lines").alias("lines"), F.count("*").alias("buyers"))
+        .withColumn("overall_share", ratio("lines", history.agg(F.sum("lines")).scalar()))
+        .join(bought.groupBy("item_name").agg(category.alias("category")), "item_name")
     )
 
 
@@ -45,7 +51,7 @@ def _ranking(items: DataFrame, within: Sequence[str], popularity: str) -> DataFr
     order_by, block = [F.desc(popularity), "item_name"], -magnitude_block(popularity)
     sums = {"position": F.lit(1), "through": popularity}
     ranked = with_running_sum(items, within, order_by, block, sums, {"all": "through"})
-    return ranked.select(*within, "position", "item_name", ratio(popularity, "all").alias("share"))
+    return ranked.select(*within, "position", "item_name", "overall_share", ratio(popularity, "all").alias("share"))
 
 
 def _head_of_ranking(history: DataFrame, ranking: DataFrame, within: Sequence[str], k: int) -> DataFrame:
@@ -56,23 +62,27 @@ def _head_of_ranking(history: DataFrame, ranking: DataFrame, within: Sequence[st
 
 
 def _best_untried(candidates: DataFrame, history: DataFrame, k: int) -> DataFrame:
-    untried = candidates.join(history, _CHOICE, "left_anti").groupBy(*_CHOICE).agg(F.max("score").alias("score"))
+    """The menu bounds a customer's rows, so one shuffle by customer serves both to strike out and to rank."""
+    untried = (
+        candidates.select(*_CHOICE, "score")
+        .unionByName(history.select(*_CHOICE, "lines"), allowMissingColumns=True)
+        .repartition("customer_id")
+        .groupBy(*_CHOICE)
+        .agg(F.max("score").alias("score"), F.count("lines").alias("tried"))
+        .where(F.col("tried") == 0)
+    )
     best = top_per_group(untried, ["customer_id"], [F.desc("score"), "item_name"], k)
     return best.select("customer_id", "place", "item_name")
 
 
 def suggest(history: DataFrame, items: DataFrame, k: int = 3, prior_lines: float = 2.0) -> DataFrame:
     """The ``k`` likeliest untried items per customer. Everyone starts with ``prior_lines`` lines of average taste."""
-    categorised = history.drop("category").join(items.select("item_name", "category"), "item_name")
-    overall = _ranking(items, [], "lines")
-    in_category = _ranking(items, ["category"], "lines").join(
-        overall.select("item_name", F.col("share").alias("overall_share")), "item_name"
-    )
-    familiar = _head_of_ranking(categorised, in_category, ["category"], k).select(
-        *_CHOICE, (F.col("own_lines") * F.col("share") + prior_lines * F.col("overall_share")).alias("score")
-    )
-    popular = _head_of_ranking(history, overall, [], k).select(*_CHOICE, prior_lines * F.col("share"))
-    return _best_untried(familiar.union(popular), history, k)
+    categorised = history.join(items.select("item_name", "category"), "item_name")
+    familiar = _head_of_ranking(categorised, _ranking(items, ["category"], "lines"), ["category"], k)
+    popular = _head_of_ranking(history, _ranking(items, [], "lines"), [], k)
+    prior, own_taste = prior_lines * F.col("overall_share"), F.col("own_lines") * F.col("share")
+    candidates = familiar.select(*_CHOICE, (prior + own_taste).alias("score")).union(popular.select(*_CHOICE, prior))
+    return _best_untried(candidates, history, k)
 
 
 def suggest_most_bought(history: DataFrame, items: DataFrame, k: int = 3) -> DataFrame:
@@ -95,17 +105,15 @@ def hit_rates(discoveries: DataFrame, **suggestions: DataFrame) -> DataFrame:
 def run_recommendations(lines: DataFrame, output_dir: str, as_of: date, k: int = 3) -> DataFrame:
     """Write ``suggestions`` learnt from the lines before ``as_of``, and their ``hit_rates`` on the lines since."""
     earlier = F.col("order_ts") < midnight(as_of)
-    history = materialise(_purchases(lines.where(earlier)), "purchases")
-    per_item = history.groupBy("item_name").agg(
-        F.coalesce(F.mode("category", deterministic=True), F.lit("")).alias("category"),
-        F.sum("lines").alias("lines"),
-        F.count("*").alias("buyers"),
-    )
-    items = materialise(per_item, "items")
+    known = _bought(lines.where(earlier))
+    history = materialise(known.groupBy(*_CHOICE).agg(F.count("*").alias("lines")), "purchases")
+    items = materialise(_items(known, history), "items")
     suggestions = write_table(suggest(history, items, k), output_dir, "suggestions")
 
     discoveries = (
-        _purchases(lines.where(~earlier))
+        _bought(lines.where(~earlier))
+        .select(*_CHOICE)
+        .distinct()
         .join(history, _CHOICE, "left_anti")
         .join(items, "item_name", "left_semi")
         .join(suggestions, "customer_id", "left_semi")
