@@ -61,7 +61,7 @@ def _fit_ridge(examples: DataFrame, penalty: float, customers: int) -> LogisticR
     MLlib standardises by the sample deviation. Scaling the penalty gives the model for the population deviation, so
     folds need no scaled copies of the data.
     """
-    return fit_logistic(examples, regParam=penalty * (customers - 1) / customers, tol=1e-13, maxIter=300)
+    return fit_logistic(examples, regParam=penalty * (customers - 1) / customers, tol=1e-7, maxIter=300)
 
 
 def with_churn_vector(features: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import first_that_applies
 from spokeslice.functions.parsing import parse_matching, parse_time, stripped
+from spokeslice.sources.csv_files import MALFORMED_TEXT
 from spokeslice.sources.extracts import write_tables
 
 ORDER_ID_PATTERN = r"[0-9]{1,18}"
@@ -36,6 +37,8 @@ def judge_rows(export: DataFrame) -> DataFrame:
     """Every raw row with its ``typed`` fields beside the original text, and a ``reject_reason`` if it is unusable."""
     typed = F.struct(*[value.alias(name) for name, value in _typed_fields().items()])
     faults = {reason: F.col("typed")[name].isNull() for name, reason in REJECT_REASONS.items()}
+    if MALFORMED_TEXT in export.columns:
+        faults = {"malformed_record": F.col(MALFORMED_TEXT).isNotNull(), **faults}
     return export.withColumn("typed", typed).withColumn("reject_reason", first_that_applies(faults))
 
 

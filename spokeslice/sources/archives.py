@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(unzip)
 MISSING_MARKS = ("", "NA", "NaN")
 
 _ZIPPED_BYTES_PER_TASK = 16 << 20
+# Spark's CSV parser fails outright on a line with more fields than this.
+_MOST_CSV_FIELDS = 20_480
 
 
 def _as_path(uri: str) -> Column:
@@ -64,7 +66,8 @@ def _parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Split each line, pick its fields by the positions that its header gave, and convert them."""
     cell_names = [f"cell_{position}" for position in range(len(schema))]
     cell_schema = ", ".join(f"{name} string" for name in [*cell_names, "malformed"])
-    split = F.from_csv("line", cell_schema, {"escape": '"', "columnNameOfCorruptRecord": "malformed"})
+    parsable = F.when(F.substring_index("line", ",", _MOST_CSV_FIELDS) == F.col("line"), F.col("line"))
+    split = F.from_csv(parsable, cell_schema, {"escape": '"', "columnNameOfCorruptRecord": "malformed"})
 
     def text_at(position: Column) -> Column:
         cell = F.get("cells", position)
@@ -72,7 +75,10 @@ def _parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
     absent_texts = F.transform("texts", lambda text: text.isNull())
     absent_values = F.array(*[F.col("values")[name].isNull() for name in schema.names])
-    faults = {"wrong_field_count": F.col("split.malformed").isNotNull(), "bad_value": absent_values != absent_texts}
+    faults = {
+        "wrong_field_count": F.col("line").isNotNull() & (F.col("split").isNull() | F.isnotnull("split.malformed")),
+        "bad_value": absent_values != absent_texts,
+    }
     parsed = (
         lines.withColumn("split", split)
         .withColumn("cells", F.array(*[f"split.{name}" for name in cell_names]))

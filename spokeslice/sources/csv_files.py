@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from spokeslice.functions.columns import as_column
 from spokeslice.operators.profiling import per_column
@@ -17,7 +18,9 @@ _READ_OPTIONS = {**_DIALECT, "enforceSchema": "false"}
 
 # Null is written as an empty field and empty text as two quotes. The reader keeps them apart only if its marker for
 # null is something other than empty text; the marker itself never appears in a file.
-EXACT_READ_OPTIONS = {**_READ_OPTIONS, "multiLine": "true", "nullValue": "\0no value\0", "mode": "FAILFAST"}
+_EXACT_READ_OPTIONS = {**_READ_OPTIONS, "multiLine": "true", "nullValue": "\0no value\0", "mode": "FAILFAST"}
+
+MALFORMED_TEXT = "malformed_text"
 
 _WRITE_OPTIONS = {
     **_DIALECT,
@@ -44,7 +47,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 
 def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read back what ``write_csv`` wrote, value for value. A different header or a malformed record is an error."""
-    return spark.read.options(**EXACT_READ_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**_EXACT_READ_OPTIONS).schema(schema).csv(path)
+
+
+def read_delivered_csv(reader: DataFrameReader | DataStreamReader, path: str, schema: str) -> DataFrame:
+    """Read files from outside, value for value, as a batch or a stream. A different header is an error.
+
+    A record with the wrong number of fields, or one of the wrong type, is kept with its text in ``MALFORMED_TEXT``.
+    """
+    options = {**_EXACT_READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED_TEXT}
+    return reader.options(**options).schema(f"{schema}, {MALFORMED_TEXT} string").csv(path)
 
 
 def write_csv(

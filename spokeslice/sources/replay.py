@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import ColumnOrName, as_column
 from spokeslice.runtime.folders import Folder
-from spokeslice.sources.csv_files import EXACT_READ_OPTIONS, write_csv
+from spokeslice.sources.csv_files import read_delivered_csv, write_csv
 
 
 @dataclass(frozen=True)
@@ -20,9 +20,12 @@ class Feed:
     fmt: str = "parquet"
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        dialect = EXACT_READ_OPTIONS if self.fmt == "csv" else {}
-        pace = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return spark.readStream.load(str(self.folder), self.fmt, schema, **dialect, **pace)
+        reader = spark.readStream
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.fmt == "csv":
+            return read_delivered_csv(reader, self.folder, schema)
+        return reader.load(self.folder, self.fmt, schema)
 
 
 def even_share(total: int, parts: int) -> int:

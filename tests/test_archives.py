@@ -138,6 +138,15 @@ def test_a_long_member_keeps_its_order_across_blocks(spark, tmp_path):
     assert_rows(extract.select("row_index", "count"), [(rides, rides) for rides in range(20_000)])
 
 
+def test_no_line_is_bad_enough_to_stop_the_job(spark):
+    # Made-up wreckage: thousands of fields, stray quotes, control characters and an endless number.
+    sound = "2024-01-01 00:00:00,5,1,1,1,1,1,0,0,0"
+    wreckage = ["," * 50_000, '"', f'"{sound}', f'{sound}"x"', "\0\0\0", f"#{sound}", sound.replace("5", "9" * 10**5)]
+    content = zipped({"hours.csv": "\n".join([HOUR_HEADER, *wreckage, sound])})
+    audit = deliveries.audit_archives(frame(spark, "bike_archives", [(1, 1, "hours.zip", None, content)]))
+    assert rows(audit.select("accepted_lines", "rejected_lines")) == [(1, len(wreckage))]
+
+
 def test_a_file_of_no_bytes_is_quarantined_like_any_other_damaged_archive(spark, tmp_path):
     (tmp_path / "scheme_1_archive_2.zip").write_bytes(b"")
     (tmp_path / "scheme_1_archive_3.zip").write_bytes(b"PK")

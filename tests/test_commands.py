@@ -10,8 +10,8 @@ from spokeslice.plans.sales import corrections
 from spokeslice.plans.sales import queries as sales
 from spokeslice.sources.csv_files import write_csv
 from spokeslice.sources.table_store import TableStore
-from spokeslice.sources.tables import SchemaMismatch, read_table, table_path
-from tests.support import assert_same_table, expected_result, stored
+from spokeslice.sources.tables import SCHEMAS, SchemaMismatch, read_table, table_path
+from tests.support import arrow_table, assert_same_table, expected_result, stored
 
 
 @pytest.fixture
@@ -79,12 +79,30 @@ def test_the_annual_report_follows_its_start_date(spark, run, data_dir, path, tm
         run("sales-annual-report", input_dir=tmp_path / "exports", output_dir=tmp_path, start=start)
     assert_same_table(pq.read_table(tmp_path / "report"), expected_result(sales.pizza_annual_report, data_dir))
 
-    raw = {row["export_row_id"]: row for row in stored(path("pizza_export"))}
+    raw = {row["export_row_id"]: {**row, "malformed_text": None} for row in stored(path("pizza_export"))}
     quarantined = stored(tmp_path / "quarantine")
     assert len(quarantined) + len(stored(tmp_path / "clean_lines")) == len(raw)
     assert all(row.pop("reject_reason") and row == raw[row["export_row_id"]] for row in quarantined)
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_torn_records_in_an_export_are_quarantined_with_their_text(run, tmp_path, streamed):
+    # Made-up records: a sound one, then one cut short, one with a field too many and one with a word for its id.
+    sound = "1,1,7,2024-05-05 12:00:00,Oak,Hearth,M,2,25.00,"
+    torn = ["2,1,7,2024-05-05 12:00:00,Oak,Hearth,M,2,2", f"{sound},extra", f"x{sound}"]
+    header = ",".join(arrow_table(SCHEMAS["pizza_export"], []).column_names)
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "till.csv").write_text("\n".join([header, sound, *torn]))
+    if streamed:
+        run("stream-export-intake", exports_dir=tmp_path / "exports", output_dir=tmp_path)
+    else:
+        run("sales-annual-report", input_dir=tmp_path / "exports", output_dir=tmp_path, start="2024-01-01")
+
+    assert [line["export_row_id"] for line in stored(tmp_path / "clean_lines")] == [1]
+    quarantined = [(row["malformed_text"].strip(), row["reject_reason"]) for row in stored(tmp_path / "quarantine")]
+    assert quarantined == [(text, "malformed_record") for text in torn]
+
+
 def test_lines_are_loaded_and_corrected_in_separate_runs(spark, run, data_dir, path, tmp_path):
     run("sales-load", "--daily-kpis", lines=path("pizza_lines"), store_dir=tmp_path)
     run("sales-corrections", changes=path("pizza_corrections"), store_dir=tmp_path)

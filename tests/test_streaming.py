@@ -1,7 +1,9 @@
 """Streams that take their rows in random order, are stopped at the worst moments and are started again."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from time import monotonic, sleep
 
 import pyarrow.parquet as pq
 import pytest
@@ -110,6 +112,30 @@ def test_the_intake_goes_on_where_it_stopped(spark, data_dirs, tmp_path):
     assert_same_table(result.toArrow(), expected_result(queries.stream_pizza_export_intake, data_dirs["awkward"]))
 
 
+def test_a_stream_with_an_interval_takes_files_as_they_land_until_it_is_stopped(spark, tmp_path):
+    landing, reader = tmp_path / "hours", TableStore(spark, tmp_path / "store")
+    landing.mkdir()
+
+    def rides_after(reading_id, rides):
+        reading = {"reading_id": reading_id, "scheme_id": 1, "timestamp": at("2024-01-01"), "cnt": rides}
+        pq.write_table(arrow_table("bike_hours", [reading]), landing / ".landing")
+        (landing / ".landing").rename(landing / f"{reading_id}.parquet")
+        deadline = monotonic() + 120
+        while reader.version < reading_id and not running.done() and monotonic() < deadline:
+            sleep(0.1)
+            reader.refresh()
+        return reader.read(bikes.DAILY_RIDES).select("rides")
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(bikes.run_daily_rides, TableStore(spark, reader.folder), Feed(str(landing)), "1 second")
+        try:
+            assert_rows(rides_after(1, rides=40), [(40,)])
+            assert_rows(rides_after(2, rides=-1), [])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_late_lines_split_and_then_cancel_a_reported_lapse(spark, tmp_path):
     store = TableStore(spark, tmp_path)
 
