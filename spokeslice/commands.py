@@ -18,6 +18,7 @@ from spokeslice.sources.table_store import Layout, TableStore
 from spokeslice.sources.tables import read_checked
 from spokeslice.streaming import bikes as bike_streams
 from spokeslice.streaming import customers as customer_streams
+from spokeslice.streaming import monitoring
 from spokeslice.streaming import reviews as review_streams
 from spokeslice.streaming import sales as sales_streams
 
@@ -43,14 +44,14 @@ def query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None
         write_extract(result, subfolder(output_dir, name), fmt)
 
 
-def bike_archive_extract(spark: SparkSession, input_dir: str, output_dir: str) -> None:
-    """Prepare a folder of delivered ZIP files for the bike dashboard."""
-    deliveries.run_archive_extract(spark, input_dir, output_dir)
+def bike_archive_extract(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet") -> None:
+    """Prepare a folder of delivered ZIP files for the bike dashboard, as parquet or csv."""
+    deliveries.run_archive_extract(spark, input_dir, output_dir, fmt)
 
 
-def bike_hours_extract(spark: SparkSession, hours: str, output_dir: str) -> None:
-    """Prepare the raw hourly table for the bike dashboard."""
-    preparation.run_hours_extract(spark, hours, output_dir)
+def bike_hours_extract(spark: SparkSession, hours: str, output_dir: str, fmt: str = "parquet") -> None:
+    """Prepare the raw hourly table for the bike dashboard, as parquet or csv."""
+    preparation.run_hours_extract(spark, hours, output_dir, fmt)
 
 
 def bike_hours_validation(spark: SparkSession, hours: str, output_dir: str) -> None:
@@ -138,6 +139,11 @@ def stream_departures(
     bike_streams.run_departures(TableStore(spark, store_dir), Feed(trips_dir), listed, every)
 
 
+def stream_feed_delays(spark: SparkSession, trips_dir: str, store_dir: str, every: str | None = None) -> None:
+    """Keep track of how long trip records take to arrive as their files land."""
+    monitoring.run_feed_delays(TableStore(spark, store_dir), Feed(trips_dir, files_per_batch=None), every)
+
+
 def stream_lapses(spark: SparkSession, lines_dir: str, store_dir: str, every: str | None = None) -> None:
     """Keep the table of customers' long silences current as files of order lines land."""
     customer_streams.run_lapses(TableStore(spark, store_dir), Feed(lines_dir), every)

@@ -13,20 +13,25 @@ KPI_SCHEMA = f"revenue {MONEY}, units bigint, orders bigint, avg_order_value dou
 
 
 def total_revenue() -> Column:
+    """The sum of the line totals, exact to the cent."""
     return F.sum("total_price").cast(MONEY).alias("revenue")
 
 
 def total_units() -> Column:
+    """The number of pizzas sold, less those refunded."""
     return F.sum("quantity").alias("units")
 
 
 def total_orders() -> Column:
+    """The number of distinct orders."""
     return F.count_distinct("order_id").alias("orders")
 
 
 def avg_order_value() -> Column:
+    """Revenue per order; null without orders."""
     return ratio(total_revenue(), total_orders()).alias("avg_order_value")
 
 
 def avg_units_per_order() -> Column:
+    """Pizzas per order; null without orders."""
     return ratio(total_units(), total_orders()).alias("avg_units_per_order")

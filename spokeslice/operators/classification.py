@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokeslice.functions.numeric import magnitude_block, ratio, sum_or_zero
 from spokeslice.operators.running import with_running_sum
+from spokeslice.runtime.models import save_model
 
 # Sums taken in another order move the last digits of a fit; rounding keeps reruns identical.
 _PROBABILITY_DECIMALS = 9
@@ -18,11 +19,13 @@ def is_held_out(key: str, one_in: int = 5) -> Column:
 
 
 def fit_logistic(examples: DataFrame, **parameters: object) -> LogisticRegressionModel:
+    """Fit MLlib's logistic regression, which takes the ``parameters``."""
     labelled = examples.select("features", F.col("outcome").cast("double").alias("label"))
     return LogisticRegression(family="binomial", **parameters).fit(labelled)
 
 
 def with_probability(df: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Add the ``probability`` of a true outcome."""
     return model.transform(df).select(*df.columns, vector_to_array("probability")[1].alias("probability"))
 
 
@@ -33,12 +36,13 @@ def fit_save_and_score(examples: DataFrame, training: Column, model_dir: str, **
     """
     if examples.where(training).isEmpty():
         return examples.withColumn("probability", F.lit(0.5))
-    fit_logistic(examples.where(training), **parameters).write().overwrite().save(model_dir)
+    save_model(examples.sparkSession, fit_logistic(examples.where(training), **parameters), model_dir)
     scored = with_probability(examples, LogisticRegressionModel.load(model_dir))
     return scored.withColumn("probability", F.round("probability", _PROBABILITY_DECIMALS))
 
 
 def brier_score(outcome: Column, probability: Column) -> Column:
+    """The mean squared error of the probabilities: 0 is perfect, and always saying one half scores 0.25."""
     return F.avg(F.pow(probability - outcome.cast("double"), 2))
 
 

@@ -26,6 +26,7 @@ def per_column(df: DataFrame, figures: dict[str, Sequence[Column]]) -> DataFrame
 
 
 def table_shape(df: DataFrame) -> DataFrame:
+    """One row with the numbers of rows and columns."""
     return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))
 
 

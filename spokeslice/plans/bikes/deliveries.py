@@ -12,9 +12,10 @@ from spokeslice.operators.skew import join_summary
 from spokeslice.plans.bikes.preparation import prepare_bike_hours
 from spokeslice.plans.bikes.readings import READING_KEY
 from spokeslice.runtime.concurrency import side_by_side
+from spokeslice.runtime.folders import subfolder
 from spokeslice.runtime.intermediates import materialise
 from spokeslice.sources.archives import read_zip_files, scan_archives, write_files
-from spokeslice.sources.extracts import write_tables
+from spokeslice.sources.extracts import write_extract, write_table
 from spokeslice.sources.table_store import Table, TableStore
 from spokeslice.sources.tables import RAW_HOUR_SCHEMA
 
@@ -68,7 +69,7 @@ def _rejects(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("reason", reason).where(all_present("reason")).drop("status", "record", "fault")
 
 
-def run_archive_extract(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_archive_extract(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
     """From a folder of ZIP files to the dashboard's ``extract``, with whatever cannot be used in ``quarantine``.
 
     Every accepted line is kept, also repeats; ``row_index`` numbers those of a member from 0 in file order.
@@ -83,7 +84,11 @@ def run_archive_extract(spark: SparkSession, input_dir: str, output_dir: str) ->
     )
     row_index = (F.col("accepted") - 1).alias("row_index")
     raw = numbered.select("archive_id", "member_name", row_index, "scheme_id", "record.*")
-    extract, _ = write_tables(output_dir, extract=prepare_bike_hours(raw), quarantine=_rejects(scanned))
+    extract, _ = side_by_side(
+        spark,
+        partial(write_extract, prepare_bike_hours(raw), subfolder(output_dir, "extract"), fmt),
+        partial(write_table, _rejects(scanned), output_dir, "quarantine"),
+    )
     return extract
 
 

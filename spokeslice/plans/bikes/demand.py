@@ -16,6 +16,7 @@ from spokeslice.functions.wallclock import date_of, on_weekend
 from spokeslice.plans.bikes.readings import READING_KEY, SEASONS, WEATHER, counted_readings, flag_is_set
 from spokeslice.runtime.folders import subfolder
 from spokeslice.runtime.intermediates import cached, materialise
+from spokeslice.runtime.models import save_model
 from spokeslice.sources.extracts import write_table
 
 # The lowest, typical and highest plausible value of each measure, and the step to which it is rounded. Missing values
@@ -80,7 +81,7 @@ def fit_demand_model(training: DataFrame, model_dir: str) -> None:
     weight = F.least(F.lit(1), _FULL_WEIGHT_RIDES / F.col("expected"))
     totals = inputs.groupBy(*_conditions()).agg(*[F.sum(weight * F.col(n)).alias(n) for n in ("cnt", "expected")])
     with cached(_as_examples(materialise(totals, "rides-by-conditions"))) as examples:
-        regression.fit(examples).write().overwrite().save(subfolder(model_dir, "conditions"))
+        save_model(training.sparkSession, regression.fit(examples), subfolder(model_dir, "conditions"))
 
 
 def predict_demand(readings: DataFrame, model_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def prepare_bike_hours(raw: DataFrame) -> DataFrame:
     )
 
 
-def run_hours_extract(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+def run_hours_extract(spark: SparkSession, input_path: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
     """Check the raw table's schema, prepare it, and write it to ``extract`` with a gap-free index in file order."""
     prepared = prepare_bike_hours(read_checked(spark, input_path, "bike_hours"))
-    return write_extract(prepared, subfolder(output_dir, "extract"), index_by="reading_id")
+    return write_extract(prepared, subfolder(output_dir, "extract"), fmt, index_by="reading_id")

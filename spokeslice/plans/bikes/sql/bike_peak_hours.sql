@@ -11,7 +11,8 @@ WITH current_readings AS (
                CASE season WHEN 0 THEN 'spring' WHEN 1 THEN 'summer' WHEN 2 THEN 'autumn' WHEN 3 THEN 'winter'
                     ELSE 'unknown' END,
                CASE weather_code WHEN 1 THEN 'Clear' WHEN 2 THEN 'Scattered clouds' WHEN 3 THEN 'Broken clouds'
-                    WHEN 4 THEN 'Cloudy' WHEN 7 THEN 'Rain' WHEN 10 THEN 'Rain with thunderstorm' WHEN 26 THEN 'Snowfall'
+                    WHEN 4 THEN 'Cloudy' WHEN 7 THEN 'Rain' WHEN 10 THEN 'Rain with thunderstorm'
+                    WHEN 26 THEN 'Snowfall'
                     ELSE 'unknown' END,
                CASE is_weekend WHEN 1 THEN 'weekend' WHEN 0 THEN 'weekday' ELSE 'unknown' END
            ]) AS member

@@ -4,7 +4,8 @@ WITH current_readings AS (
 ), counted AS (
     SELECT * FROM current_readings WHERE cnt >= 0
 ), grouped AS (
-    SELECT *, hour("timestamp") AS hour_of_day, coalesce(is_holiday = 1 OR is_weekend = 1, false) AS day_off FROM counted
+    SELECT *, hour("timestamp") AS hour_of_day, coalesce(is_holiday = 1 OR is_weekend = 1, false) AS day_off
+    FROM counted
 ), centred AS (
     SELECT *, median(cnt) OVER peers AS usual_rides, count(*) OVER peers AS peer_count
     FROM grouped WINDOW peers AS (PARTITION BY scheme_id, hour_of_day, day_off)

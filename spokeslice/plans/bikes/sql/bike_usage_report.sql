@@ -14,7 +14,8 @@ WITH trips AS (
     FROM usable GROUP BY 1, 2, 3, 4
     QUALIFY row_number() OVER (PARTITION BY scheme_id, day_type ORDER BY count(*) DESC, origin_id, destination_id) = 1
 )
-SELECT peaks.*, origin_id, destination_id, o.station_name AS origin_name, d.station_name AS destination_name, route_trips
+SELECT peaks.*, origin_id, destination_id, o.station_name AS origin_name, d.station_name AS destination_name,
+       route_trips
 FROM peaks
 JOIN routes USING (scheme_id, day_type)
 LEFT JOIN bike_stations o ON o.station_id = origin_id

@@ -7,7 +7,8 @@ WITH trips AS (
     FROM trips GROUP BY 1, 2, 3
     QUALIFY row_number() OVER (PARTITION BY rider_id ORDER BY count(*) DESC, origin_id, destination_id) = 1
 ), route_hours AS (
-    SELECT rider_id, origin_id, destination_id, hour(started_at)::INT AS hour_of_day, count(*) AS n FROM trips GROUP BY ALL
+    SELECT rider_id, origin_id, destination_id, hour(started_at)::INT AS hour_of_day, count(*) AS n FROM trips
+    GROUP BY ALL
 )
 SELECT main_routes.*, first(hour_of_day ORDER BY n DESC, hour_of_day) AS usual_hour
 FROM main_routes JOIN route_hours USING (rider_id, origin_id, destination_id)

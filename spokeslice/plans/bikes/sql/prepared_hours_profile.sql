@@ -19,7 +19,8 @@ WITH prepared AS (
     UNION ALL
     SELECT 'temp_real_C', 4, 'double', count("temp_real_C") FILTER (NOT isnan(temp_real_C)) FROM prepared
     UNION ALL
-    SELECT 'temp_feels_like_C', 5, 'double', count("temp_feels_like_C") FILTER (NOT isnan(temp_feels_like_C)) FROM prepared
+    SELECT 'temp_feels_like_C', 5, 'double', count("temp_feels_like_C") FILTER (NOT isnan(temp_feels_like_C))
+    FROM prepared
     UNION ALL
     SELECT 'humidity_percent', 6, 'double', count("humidity_percent") FILTER (NOT isnan(humidity_percent)) FROM prepared
     UNION ALL

@@ -29,6 +29,7 @@ def has_duration() -> Column:
 
 
 def is_casual() -> Column:
+    """Only members have a rider id."""
     return F.col("rider_id").isNull()
 
 

@@ -26,6 +26,7 @@ from spokeslice.plans.customers.churn import ORDER_FEATURES, churn_features
 from spokeslice.runtime.concurrency import side_by_side
 from spokeslice.runtime.folders import subfolder
 from spokeslice.runtime.intermediates import materialise
+from spokeslice.runtime.models import save_model
 from spokeslice.sources.extracts import write_table
 from spokeslice.sources.tables import literal_table
 
@@ -155,5 +156,6 @@ def cross_validate(
     scores = write_table(per_fold, output_dir, "scores")
 
     best = scores.groupBy("penalty").agg(F.avg("brier_score").alias("mean")).orderBy("mean", "penalty").first().penalty
-    _fit_ridge(examples, float(best), outside(None).customers).write().overwrite().save(subfolder(output_dir, "model"))
+    refit = _fit_ridge(examples, float(best), outside(None).customers)
+    save_model(history.sparkSession, refit, subfolder(output_dir, "model"))
     return scores

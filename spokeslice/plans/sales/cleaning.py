@@ -48,10 +48,12 @@ def clean_sales(export: DataFrame) -> DataFrame:
 
 
 def accepted_lines(judged: DataFrame) -> DataFrame:
+    """The sound rows, typed."""
     return judged.where(F.col("reject_reason").isNull()).select("export_row_id", "store_id", "typed.*")
 
 
 def rejected_rows(judged: DataFrame) -> DataFrame:
+    """The unusable rows as they were exported, so that they can be mended and offered again."""
     return judged.where(F.col("reject_reason").isNotNull()).drop("typed")
 
 

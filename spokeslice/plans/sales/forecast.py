@@ -20,6 +20,7 @@ _HALVINGS_REMEMBERED = 12
 
 
 def daily_orders(lines: DataFrame, before: date) -> DataFrame:
+    """Distinct ``orders`` per store and day. Days without any have no row."""
     dated = lines.where(F.col("order_ts") < midnight(before)).withColumn("order_date", date_of("order_ts"))
     return count_ids(dated, ["store_id", "order_date"], "order_id", "orders")
 

@@ -5,7 +5,8 @@ WITH amounts AS (
 ), placed AS (
     SELECT measure, unnest(['best', 'worst']) AS side, item_name,
            unnest([1 + (SELECT count(*) FROM amounts b WHERE b.measure = a.measure AND b.amount > a.amount),
-                   1 + (SELECT count(*) FROM amounts b WHERE b.measure = a.measure AND b.amount < a.amount)])::INT AS place,
+                   1 + (SELECT count(*) FROM amounts b WHERE b.measure = a.measure AND b.amount < a.amount)])::INT
+                       AS place,
            amount
     FROM amounts a WHERE amount IS NOT NULL
 )

@@ -1,5 +1,6 @@
 WITH stripped AS (
-    SELECT export_row_id, store_id, nullif(trim(COLUMNS(* EXCLUDE (export_row_id, store_id)), ' '), '') FROM pizza_export
+    SELECT export_row_id, store_id, nullif(trim(COLUMNS(* EXCLUDE (export_row_id, store_id)), ' '), '')
+    FROM pizza_export
 ), tills AS (
     SELECT 'till' AS source, export_row_id AS line_id, store_id, try_cast(order_id AS BIGINT) AS order_id,
            try_strptime(order_ts, '%Y-%m-%d %H:%M:%S') AS order_ts, item_name, category, item_size,
@@ -19,7 +20,8 @@ WITH stripped AS (
 ), sizes AS (
     SELECT lower(trim(item_size, ' ')) AS folded, arg_max(item_size, price_id) AS spelling FROM pizza_menu GROUP BY ALL
 )
-SELECT lines.* REPLACE (coalesce(items.spelling, item_name) AS item_name, coalesce(listed_category, category) AS category,
+SELECT lines.* REPLACE (coalesce(items.spelling, item_name) AS item_name,
+                        coalesce(listed_category, category) AS category,
                         coalesce(sizes.spelling, item_size) AS item_size),
        items.spelling IS NOT NULL AS on_menu
 FROM lines

@@ -9,7 +9,8 @@ WITH sold AS (
            sum(revenue) OVER () AS total
     FROM items WINDOW by_revenue AS (ORDER BY revenue DESC, item_name)
 )
-SELECT item_name, on_menu, revenue, place, CASE WHEN total > 0 THEN so_far::DOUBLE / total::DOUBLE END AS cumulative_share,
+SELECT item_name, on_menu, revenue, place,
+       CASE WHEN total > 0 THEN so_far::DOUBLE / total::DOUBLE END AS cumulative_share,
        CASE WHEN has_lines IS NULL THEN 'unsold' WHEN (so_far - revenue) * 5 < total * 4 THEN 'A'
             WHEN (so_far - revenue) * 20 < total * 19 THEN 'B' ELSE 'C'
        END AS tier

@@ -3,7 +3,8 @@ WITH monthly AS (
            count(DISTINCT order_id) AS orders
     FROM pizza_lines WHERE order_ts IS NOT NULL GROUP BY ALL
 )
-SELECT m.*, m.revenue::DOUBLE / a.revenue::DOUBLE AS vs_last_month, m.revenue::DOUBLE / b.revenue::DOUBLE AS vs_last_year,
+SELECT m.*, m.revenue::DOUBLE / a.revenue::DOUBLE AS vs_last_month,
+       m.revenue::DOUBLE / b.revenue::DOUBLE AS vs_last_year,
        sum(m.revenue) OVER (PARTITION BY m.store_id, year(m.month_start) ORDER BY m.month_start) AS year_to_date,
        rank() OVER (PARTITION BY m.store_id, year(m.month_start) ORDER BY m.orders DESC)::INT AS place_in_year
 FROM monthly m

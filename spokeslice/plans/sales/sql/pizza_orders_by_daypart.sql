@@ -1,5 +1,6 @@
 WITH weekdays (weekday, weekday_name) AS (
-    VALUES (1, 'Monday'), (2, 'Tuesday'), (3, 'Wednesday'), (4, 'Thursday'), (5, 'Friday'), (6, 'Saturday'), (7, 'Sunday')
+    VALUES (1, 'Monday'), (2, 'Tuesday'), (3, 'Wednesday'), (4, 'Thursday'), (5, 'Friday'), (6, 'Saturday'),
+    (7, 'Sunday')
 ), slots AS (
     SELECT *, unnest(['night', 'morning', 'afternoon', 'evening']) AS daypart,
            unnest([0, 6, 12, 17]) AS first_hour, unnest([5, 11, 16, 23]) AS last_hour

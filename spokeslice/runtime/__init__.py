@@ -1 +1 @@
-"""How jobs use the cluster: the session, the shared folder, intermediate results and simultaneous actions."""
+"""How jobs use the cluster: the session, folders, intermediate results, saved models and simultaneous actions."""

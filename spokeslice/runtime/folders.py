@@ -1,5 +1,6 @@
 """Paths and small control files on whatever file system Spark is configured for."""
 
+import re
 import tempfile
 import uuid
 from bisect import bisect_left
@@ -9,6 +10,9 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The markers, checksums and staging folders that a Spark write leaves beside its files.
+_BOOKKEEPING = r"_SUCCESS|_temporary|__magic.*|\..*\.crc|\.spark-staging-.*"
+
 
 def subfolder(folder: str, *names: str) -> str:
     """Join with slashes, which unlike ``os.path`` suits URIs on every platform."""
@@ -43,6 +47,11 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(self._path, name)
 
+    def _all_names(self) -> list[str]:
+        if not self._files.exists(self._path):
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
     @property
     def uri(self) -> str:
         return self._files.makeQualified(self._path).toUri().toString()
@@ -52,10 +61,12 @@ class Folder:
 
     def names(self) -> list[str]:
         """The entries that Spark would read, so none that starts with a dot or an underscore."""
-        if not self._files.exists(self._path):
-            return []
-        names = [status.getPath().getName() for status in self._files.listStatus(self._path)]
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return [name for name in self._all_names() if not name.startswith((".", "_"))]
+
+    def require_only(self, pattern: str) -> None:
+        """Before a folder is replaced, fail if it holds more than an earlier output with names like ``pattern``."""
+        if foreign := [name for name in self._all_names() if not re.fullmatch(f"{pattern}|{_BOOKKEEPING}", name)]:
+            raise FileExistsError(f"{self.uri} is not an earlier output: it holds {foreign[0]!r}")
 
     def size(self) -> int:
         """The bytes of all files in the folder and below it."""

@@ -1,6 +1,7 @@
 """Writing results for dashboards and later jobs, and checking that nothing went missing on the way."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -33,9 +34,7 @@ def write_extract(
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"an extract is written as 'parquet' or 'csv', not {fmt!r}")
-    own_prefixes = ("part-", *[f"{name}=" for name in partition_by])
-    if foreign := [name for name in Folder(df.sparkSession, path).names() if not name.startswith(own_prefixes)]:
-        raise FileExistsError(f"{path} is not an earlier extract: it holds {foreign[0]!r}")
+    Folder(df.sparkSession, path).require_only(f"{re.escape(partition_by[0])}=.*" if partition_by else "part-.*")
     if index_by:
         df = with_row_index(df, [index_by])
     if fmt == "csv":

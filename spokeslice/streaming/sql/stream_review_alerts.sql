@@ -10,6 +10,7 @@ WITH reviews_once AS (
           FROM reviews_once LEFT JOIN words USING (review_id) GROUP BY ALL)
 )
 SELECT store_id, date_trunc('week', posted_at)::DATE AS week_start, count(*) AS reviews,
-       count(*) FILTER (score < 0) AS negative, avg(score) AS mean_score, negative >= 2 AND negative > reviews / 2 AS alert
+       count(*) FILTER (score < 0) AS negative, avg(score) AS mean_score,
+       negative >= 2 AND negative > reviews / 2 AS alert
 FROM scored
 GROUP BY 1, 2

@@ -110,6 +110,11 @@ def test_every_line_of_the_files_reaches_the_extract_or_the_quarantine(spark, da
     assert len(stored(output / "quarantine")) == quarantined_count(archives)
 
 
+def test_the_plain_scan_gives_every_sound_record(spark, data_dir, archives):
+    records = [record for archive in archives for member in members_of(archive) for record in member.records]
+    assert_rows(queries.hours_from_archives(spark, data_dir), records)
+
+
 def test_the_line_received_last_is_the_current_one(spark, data_dir, archives):
     assert_rows(queries.bike_archives_incremental_load(spark, data_dir), current_hours(archives))
 

@@ -1,5 +1,7 @@
 """Whole jobs through the command line: what they leave in their output folders, also when run twice."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,6 +13,7 @@ from spokeslice.plans.sales import queries as sales
 from spokeslice.sources.csv_files import write_csv
 from spokeslice.sources.table_store import TableStore
 from spokeslice.sources.tables import SCHEMAS, SchemaMismatch, read_table, table_path
+from tests.awkward_tables import HOUR_HEADER, zipped
 from tests.support import arrow_table, assert_same_table, expected_result, stored
 
 
@@ -57,6 +60,43 @@ def test_the_hours_extract_is_replaced_by_a_rerun_and_survives_a_wrong_input(run
     assert_same_table(pq.read_table(tmp_path / "extract"), expected_result(bikes.bike_hours_to_extract, data_dir))
 
 
+def test_one_archive_of_any_name_becomes_a_csv_file_for_a_spreadsheet(run, tmp_path):
+    hours = f"{HOUR_HEADER}\n2024-03-31 01:00:00,120,3.0,1.5,57.0,6.0,26.0,0.0,1.0,0.0\n"
+    (tmp_path / "download.zip").write_bytes(zipped({"hours.csv": hours}))
+    run("bike-archive-extract", input_dir=tmp_path / "download.zip", output_dir=tmp_path, fmt="csv")
+    (written,) = (tmp_path / "extract").glob("*.csv")
+    assert written.read_text().splitlines() == [
+        "archive_id,member_name,row_index,scheme_id,time,count,temp_real_C,temp_feels_like_C,"
+        "humidity_percent,wind_speed_kph,weather,is_holiday,is_weekend,season",
+        ",hours.csv,0,,2024-03-31 01:00:00.000000,120,3.0,1.5,0.57,6.0,Snowfall,0.0,1.0,spring",
+    ]
+
+
+@pytest.mark.parametrize(
+    "command, tables, options, written",
+    [
+        ("bike-archive-load", {"archives": "bike_archives"}, {}, "hours"),
+        ("sales-monthly-extract", {"lines": "pizza_lines"}, {"start": "2024-03-01"}, "month_start=2024-03-01"),
+        ("sales-forecast", {"lines": "pizza_lines"}, {"start": "2024-11-01", "days": 7}, "forecast"),
+        ("buyer-sample", {"lines": "pizza_lines", "diners": "diners"}, {"seed": 4}, "invitations"),
+        ("stream-hourly-kpis", {"lines_dir": "pizza_lines"}, {}, "hourly_kpis"),
+        ("stream-daily-rides", {"hours_dir": "bike_hours"}, {}, "daily_rides"),
+        ("stream-departures", {"trips_dir": "bike_trips", "stations": "bike_stations"}, {}, "departures"),
+        ("stream-feed-delays", {"trips_dir": "bike_trips"}, {}, "feed_delays"),
+        ("stream-lapses", {"lines_dir": "pizza_lines"}, {}, "lapses"),
+        ("stream-review-alerts", {"reviews_dir": "diner_reviews", "terms": "review_terms"}, {}, "store_weeks"),
+        ("stream-order-match", {"reviews_dir": "diner_reviews", "lines_dir": "pizza_lines"}, {}, "matches"),
+    ],
+)
+def test_the_other_commands_reach_their_jobs(run, path, tmp_path, command, tables, options, written):
+    for name in tables.values():
+        (tmp_path / name).mkdir()
+        shutil.copy(path(name), tmp_path / name)
+    target = "output_dir" if options else "store_dir"
+    run(command, **{option: tmp_path / name for option, name in {**tables, target: "out"}.items()}, **options)
+    assert any((tmp_path / "out" / written).rglob("part-*"))
+
+
 def test_validation_accounts_for_every_reading(run, path, tmp_path):
     run("bike-hours-validation", hours=path("bike_hours"), output_dir=tmp_path)
     valid, quarantined = stored(tmp_path / "valid_readings"), stored(tmp_path / "quarantine")

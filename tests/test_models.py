@@ -69,6 +69,18 @@ def test_churn_scores_rank_as_well_as_recency_does(table, tmp_path):
     assert stored(tmp_path / "quality")[0]["area_under_roc"] == pytest.approx(area)
 
 
+def test_churn_scores_recover_a_planted_rule_despite_missing_accounts_and_prices(spark, tmp_path):
+    def visit(customer, days_before_cutoff):
+        time = datetime(2024, 1, 1) - timedelta(days=days_before_cutoff)
+        return {"order_id": customer, "customer_id": customer, "order_ts": time}
+
+    lines = [visit(customer, customer) for customer in range(1, 201)] + [visit(customer, -9) for customer in range(100)]
+    diners = [{"customer_id": customer, "distance_km": math.nan} for customer in range(0, 200, 3)]
+    tables = frame(spark, "pizza_lines", lines), frame(spark, "diners", diners)
+    churn_models.run_churn_study(*tables, CHURN_HORIZON, str(tmp_path))
+    assert stored(tmp_path / "quality")[0]["area_under_roc"] == 1
+
+
 def test_churn_scores_ignore_what_held_out_customers_did_later(awkward, tmp_path):
     def scores(lines):
         return churn_models.run_churn_study(lines, awkward("diners"), CHURN_HORIZON, str(tmp_path)).drop("churned")
@@ -116,8 +128,9 @@ def test_demand_predictions_ignore_held_out_counts(awkward, tmp_path):
     assert_rows(demand.run_demand_model(changed, str(tmp_path)).drop("rides"), original)
 
 
-def test_wild_counts_do_not_derail_the_demand_model(awkward, tmp_path):
-    hours = awkward("bike_hours").withColumn("cnt", F.expr(f"if(reading_id % 97 = 0, {2**53}, cnt)"))
+@pytest.mark.parametrize("counts", [f"if(reading_id % 97 = 0, {2**53}, cnt)", "0L", "7L"])
+def test_wild_or_constant_counts_do_not_derail_the_demand_model(awkward, tmp_path, counts):
+    hours = awkward("bike_hours").withColumn("cnt", F.expr(counts))
     assert all(0 <= predicted < math.inf for *_, predicted in rows(demand.run_demand_model(hours, str(tmp_path))))
 
 
@@ -196,6 +209,16 @@ def test_themes_rediscover_the_aspects_that_the_word_list_knows(table, tmp_path)
     assert set(overlap.idxmax(axis=1)) == set(overlap.columns)
 
 
+def test_planted_themes_are_told_apart_and_reviews_without_words_have_none(spark, tmp_path):
+    # Made-up reviews: random words about one of two subjects, then some with nothing to go on.
+    subjects, chance = [["crust", "dough", "sauce", "生地"], ["courier", "late", "bicycle", "door"]], random.Random(2)
+    bodies = [f"The {' '.join(chance.sample(subjects[n % 2], 3))}!" for n in range(60)] + [None, "", "the", "👍 once"]
+    reviews = frame(spark, "diner_reviews", [{"review_id": n, "body": body} for n, body in enumerate(bodies)] * 2)
+    stop_words = frame(spark, "review_terms", [("the", None, None, True)])
+    themes = sorted(rows(topics.run_topics(reviews, stop_words, str(tmp_path), k=2, leading_words=4)))
+    assert [words and set(words.split(", ")) for *_, words in themes] == [*map(set, subjects)] * 30 + [None] * 4
+
+
 def assert_sound_clusters(members, amounts, k, min_total, share_left):
     """``members`` has key, total, cluster and distance; ``amounts`` has key, part and amount."""
     members = members.set_axis(["key", "total", "cluster", "distance"], axis=1).set_index("key").sort_index()
@@ -220,13 +243,15 @@ def test_taste_segments_are_tight_and_settled(table, tmp_path):
     assert sizes == dict(members.segment_id.value_counts())
 
 
-def test_station_clusters_are_tight_and_settled(table, tmp_path):
-    members = local(stations.run_usage_clusters(table("bike_trips"), str(tmp_path)))
-    departures = ask(
+@pytest.mark.parametrize("tables, share_left", [("larger", 0.6), ("awkward", 1.0)])
+def test_station_clusters_are_tight_and_settled(spark, data_dirs, tables, share_left, tmp_path):
+    data_dir = data_dirs.get(tables) or given_tables("sf0.01")
+    members = local(stations.run_usage_clusters(read_table(spark, data_dir, "bike_trips"), str(tmp_path)))
+    departures = duckdb_over(data_dir).sql(
         "SELECT origin_id, hour(started_at), 1 FROM (SELECT DISTINCT * FROM bike_trips) "
         "WHERE isodow(started_at) <= 5 AND origin_id IS NOT NULL"
     )
-    assert_sound_clusters(members, departures, k=3, min_total=20, share_left=0.6)
+    assert_sound_clusters(members, departures.df(), k=3, min_total=20, share_left=share_left)
 
 
 @pytest.mark.parametrize("tastes_found", [1, 2, 4])

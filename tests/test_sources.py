@@ -4,11 +4,13 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.feature import HashingTF
 
 from spokeslice.plans.sales import monthly_extract
 from spokeslice.runtime import folders
 from spokeslice.runtime.concurrency import side_by_side
 from spokeslice.runtime.intermediates import materialise
+from spokeslice.runtime.models import save_model
 from spokeslice.sources import csv_files, extracts, replay, tables
 from tests.support import assert_rows, at, frame, rows
 
@@ -26,11 +28,14 @@ def test_an_extract_gives_back_every_value_and_replaces_an_earlier_one(lines, tm
     assert_rows(extract, [(index, *line) for index, line in enumerate(sorted(rows(lines)))])
 
 
-def test_an_extract_never_replaces_other_files(lines, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError, match="notes.txt"):
+@pytest.mark.parametrize("name", ["notes.txt", ".hidden", "_drafts"])
+def test_neither_an_extract_nor_a_model_replaces_other_files(spark, lines, tmp_path, name):
+    (tmp_path / name).write_text("keep me")
+    with pytest.raises(FileExistsError, match=name):
         extracts.write_extract(lines, str(tmp_path))
-    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+    with pytest.raises(FileExistsError, match=name):
+        save_model(spark, HashingTF(), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == [name]
 
 
 def test_types_are_inferred_from_all_files_together(spark, tmp_path):
