@@ -40,7 +40,7 @@ def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
     without_bytes = listed.select(_as_path("uri"), F.lit(b"").alias("content")).join(files, "path", "left_anti")
     # Spark also gives a task only a few dozen files however small they are, and each task has to start Python.
     tasks = max(spark.sparkContext.defaultParallelism, Folder(spark, folder).size() // _ZIPPED_BYTES_PER_TASK)
-    return files.union(without_bytes).coalesce(tasks)
+    return files.unionByName(without_bytes).coalesce(tasks)
 
 
 def write_files(df: DataFrame, folder: str, name: Column) -> None:

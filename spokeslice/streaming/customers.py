@@ -58,5 +58,6 @@ def update_lapses(store: TableStore, lines: DataFrame) -> None:
 
 def run_lapses(store: TableStore, lines: Feed, every: str | None = None) -> DataFrame:
     """Keep the table of lapses current, and return it. The clock is the latest order date of any customer."""
-    run_stream(lines.stream(store.spark, LINE_SCHEMA), store, update_lapses, every)
+    # Spark reads every column that reaches a batch, whether or not the batch then uses it.
+    run_stream(lines.stream(store.spark, LINE_SCHEMA).select("customer_id", "order_ts"), store, update_lapses, every)
     return store.read(LAPSES)
