@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(unzip)
 MISSING_MARKS = ("", "NA", "NaN")
 
 _ZIPPED_BYTES_PER_TASK = 16 << 20
+# However small they are, Spark reads no more files than this in one task.
+_FILES_PER_SCAN_TASK = 32
 # Spark's CSV parser fails outright on a line with more fields than this.
 _MOST_CSV_FIELDS = 20_480
 
@@ -35,12 +37,13 @@ def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
     """``path`` and ``content`` of every ZIP file in a folder and its subfolders."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
     files = reader.load(folder).select(_as_path("_metadata.file_path"), "content")
+    uris = [(uri,) for uri in files.inputFiles()]
     # Spark lists a file of no bytes but gives it no row, which would hide a failed upload.
-    listed = literal_table(spark, [(uri,) for uri in files.inputFiles()], "uri string")
-    without_bytes = listed.select(_as_path("uri"), F.lit(b"").alias("content")).join(files, "path", "left_anti")
-    # Spark also gives a task only a few dozen files however small they are, and each task has to start Python.
+    listed = literal_table(spark, uris, "uri string").select(_as_path("uri"), F.lit(b"").alias("content"))
+    complete = files.unionByName(listed.join(files, "path", "left_anti"))
+    # Every task has to start Python, so many small files are dealt out evenly to fewer tasks than read them.
     tasks = max(spark.sparkContext.defaultParallelism, Folder(spark, folder).size() // _ZIPPED_BYTES_PER_TASK)
-    return files.unionByName(without_bytes).coalesce(tasks)
+    return complete.repartition(tasks) if len(uris) > tasks * _FILES_PER_SCAN_TASK else complete
 
 
 def write_files(df: DataFrame, folder: str, name: Column) -> None:

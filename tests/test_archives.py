@@ -8,11 +8,12 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokeslice.plans.bikes import deliveries, queries
 from spokeslice.plans.bikes.readings import SEASONS, WEATHER
 from spokeslice.sources import unzip
-from spokeslice.sources.archives import read_zipped_csv
+from spokeslice.sources.archives import read_zip_files, read_zipped_csv
 from spokeslice.sources.table_store import TableStore
 from spokeslice.sources.tables import read_table, table_path
 from tests.awkward_tables import HOUR_HEADER, zipped
@@ -160,6 +161,15 @@ def test_a_file_of_no_bytes_is_quarantined_like_any_other_damaged_archive(spark,
     assert quarantined == {(2, "unreadable"), (3, "unreadable")}
 
 
+def test_the_largest_of_many_small_files_do_not_end_up_in_one_task(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(40 * cores):
+        (tmp_path / f"{number}.zip").write_bytes(b"x" * (1000 if number < 4 * cores else 1))
+    per_task = read_zip_files(spark, str(tmp_path)).groupBy(F.spark_partition_id()).agg(F.sum(F.length("content")))
+    sizes = [size for _, size in rows(per_task)]
+    assert len(sizes) == cores and sum(sizes) == 4036 * cores and max(sizes) < 2 * 4036
+
+
 def test_any_schema_can_be_read_from_chosen_members(spark, tmp_path):
     (tmp_path / "a.zip").write_bytes(zipped({"x_1.csv": 'n,name\n1,"a, ""b"""\n', "y.csv": "n,name\n2,c\n"}))
     assert rows(read_zipped_csv(spark, str(tmp_path), "name string, n int", "x_*.csv")) == [('a, "b"', 1)]
