@@ -32,13 +32,14 @@ def hourly_delays(trips: DataFrame, landing_time: str = "24 hours") -> DataFrame
     so it is recognised while the first is remembered, and falls behind the watermark after that.
     """
     delay = ratio(seconds_between("ended_at", "received_at"), F.lit(60))
+    # A watermark starts at 1970, so earlier times would count as late even in the first batch.
+    event_time = F.greatest(as_instant("received_at"), F.timestamp_seconds(F.lit(1)))
     return (
-        trips.select("trip_id", "received_at", as_instant("received_at").alias("event_time"), delay.alias("delay"))
+        trips.select("trip_id", "received_at", event_time.alias("event_time"), delay.alias("delay"))
         .withWatermark("event_time", landing_time)
         .dropDuplicates(["trip_id", "event_time"])
-        .groupBy(F.window("event_time", "1 hour"))
+        .groupBy(F.window("event_time", "1 hour"), hour_start("received_at").alias("hour_start"))
         .agg(
-            F.min(hour_start("received_at")).alias("hour_start"),
             F.count("*").alias("trips"),
             F.count_if(F.col("delay") > SLOW_AFTER_MINUTES).alias("slow_trips"),
             F.avg("delay").alias("mean_delay_minutes"),

@@ -96,10 +96,11 @@ def test_the_feed_monitor_survives_stops_and_copies_that_come_after_its_watermar
 
     first, second, much_later = (1, "2024-03-31 01:00"), (2, "2024-03-31 01:30"), (3, "2024-06-01 00:10")
     with pytest.raises(StreamingQueryException, match="dies after"):
-        delays_after("a", first, first)
+        delays_after("a", first, first, (0, "1969-12-31 00:05"))
     with pytest.raises(StreamingQueryException, match="dies before"):
         delays_after("b", first, second, much_later)
     expected = [(at("2024-03-31 01:00"), 2, 1, 75.0, 90.0), (at("2024-06-01"), 1, 0, 10.0, 10.0)]
+    expected.append((at("1969-12-31"), 1, 0, 5.0, 5.0))
     assert_rows(delays_after("c"), expected)
     assert_rows(delays_after("d", second, much_later), expected)
 
