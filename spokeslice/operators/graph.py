@@ -7,7 +7,7 @@ shared folder: plans stay short, and a lost executor sets the job back by one st
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeslice.functions.numeric import sum_or_zero
@@ -47,22 +47,24 @@ def _final_groups(nodes: DataFrame, merges: Sequence[DataFrame]) -> DataFrame:
     return join_summary(labelled, groups, ["label"]).drop("label")
 
 
+def _standing(node: str, degree: Column, seed: int) -> Column:
+    return F.struct(F.floor(F.log2(degree)).alias("order"), F.xxhash64(node, F.lit(seed)), F.col(node).alias("node"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``group_id``, the lowest node it can reach, and ``group_size`` for every ``node``. Edges must run both ways.
 
-    Randomised contraction: every node follows whichever of itself and its neighbours has the lowest hash. Each pass
-    shrinks the graph by a constant factor, so even one long chain takes a logarithmic number of passes.
+    Randomised contraction: every node follows whichever of itself and its neighbours has the highest order of degree,
+    and then the highest hash. A star collapses at once, and even one long chain takes a logarithmic number of passes.
     """
     between_nodes = F.col("source") != F.col("target")
     edges, merges = materialise(edges.where(between_nodes), "edges"), []
     while not edges.isEmpty():
-        own, neighbour = (
-            F.struct(F.xxhash64(end, F.lit(len(merges))).alias("hash"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        )
-        leaders = edges.groupBy("source").agg(F.least(own, F.min(neighbour))["node"]).toDF("node", "leader")
-        merges.append(leaders)
-        edges = materialise(_contract(edges, leaders).where(between_nodes), "edges")
+        degrees = edges.groupBy("target").agg(F.count("*").alias("degree"))
+        own, neighbour = _standing("source", F.count("*"), len(merges)), _standing("target", F.col("degree"), len(merges))
+        leaders = join_summary(edges, degrees, ["target"]).groupBy("source").agg(F.greatest(own, F.max(neighbour))["node"])
+        merges.append(materialise(leaders.toDF("node", "leader"), "merges"))
+        edges = materialise(_contract(edges, merges[-1]).where(between_nodes), "edges")
     return _final_groups(nodes, merges)
 
 
