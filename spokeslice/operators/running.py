@@ -8,15 +8,15 @@ the rows themselves then see only one block each.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeslice.functions.columns import ColumnOrName, all_present, as_column
+from spokeslice.functions.columns import ColumnOrName, as_column
 from spokeslice.functions.wallclock import date_of
+from spokeslice.runtime.intermediates import materialise
 
-# A 64-bit id is numbered in three steps, so that no window sees more than 2**16 rows or 2**24 summaries.
-_ROW_BITS = 16
-_BLOCK_BITS = 24
+# ``monotonically_increasing_id`` counts the rows of a partition in this many bits, below the partition's number.
+_ROW_BITS = 33
 
 
 def with_running_sum(
@@ -81,22 +81,15 @@ def with_nearest_values(df: DataFrame, keys: Sequence[str], time: str, names: Se
     return both.withColumns(nearest).where(F.col(time).isNotNull()).drop("_block")
 
 
-def with_row_index(
-    df: DataFrame,
-    order_by: Sequence[str],
-    block: Column | None = None,
-    keys: Sequence[str] = (),
-    name: str = "row_index",
-) -> DataFrame:
-    """Number the rows of each group, or of the whole table, exactly 0 to n-1 by a unique sort key.
+def with_row_index(df: DataFrame, order_by: Sequence[ColumnOrName], name: str = "row_index") -> DataFrame:
+    """Number the rows of a table exactly 0 to n-1 by a unique sort key.
 
-    The sort key is normally an integer id. For any other, pass a ``block``: an integer that never falls as the key
-    rises. Rows whose block or group is null get no number.
+    Spark cuts the order into ranges from a sample of the data, so they are even however the keys are spread. The sorted
+    rows are stored, which fixes the ranges, and each range is told where it starts by a table with one row per range.
     """
-    blocked = df.withColumn("_range", F.shiftright(order_by[0], _ROW_BITS) if block is None else block)
-    place = [*keys, "_range"]
-    sizes = blocked.where(all_present(*place)).groupBy(*place).agg(F.count("*").alias("_size"))
-    ends = with_running_sum(sizes, keys, ["_range"], F.shiftright("_range", _BLOCK_BITS), {"_end": "_size"})
-    index = F.col("_end") - F.col("_size") + F.row_number().over(Window.partitionBy(*place).orderBy(*order_by)) - 1
-    # The window shuffles the rows by block in any case, and a hash join shares that shuffle.
-    return blocked.join(ends.hint("shuffle_hash"), place, "left").select(index.alias(name), *map(as_column, df.columns))
+    sorted_rows = df.orderBy(*order_by).withColumn("_position", F.monotonically_increasing_id())
+    placed = materialise(sorted_rows, "sorted").withColumn("_range", F.shiftright("_position", _ROW_BITS))
+    earlier = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    starts = placed.groupBy("_range").count().select("_range", earlier.alias("_start"))
+    index = F.col("_start") + F.col("_position") % (1 << _ROW_BITS)
+    return placed.join(F.broadcast(starts), "_range").select(index.alias(name), *map(as_column, df.columns))

@@ -56,12 +56,21 @@ def test_the_row_index_has_no_gaps_however_ids_are_spread(spark, chance, partiti
     assert_rows(running.with_row_index(table, ["id"]), enumerate(sorted(ids)))
 
 
-def test_rows_can_be_numbered_per_group_by_any_key_with_a_block(spark, chance):
-    moments = sorted({(chance.choice(GROUPS[:-1]), some_time(chance)) for _ in range(200)})
-    table = frame(spark, "key string, at timestamp_ntz", [*moments, ("hot", None)])
-    numbered = running.with_row_index(table, ["at"], block=F.unix_date(F.col("at").cast("date")), keys=["key"])
-    expected = [(index, key, time) for key, times in grouped(moments).items() for index, time in enumerate(times)]
-    assert_rows(numbered, [*expected, (None, "hot", None)])
+def test_ids_a_million_apart_are_numbered_from_one_summary_row_per_range(spark, monkeypatch):
+    session, summaries, broadcast = spark.newSession(), [], F.broadcast
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(F, "broadcast", lambda df: summaries.append(df.count()) or broadcast(df))
+    numbered = running.with_row_index(session.range(0, 5000 * 10**6, 10**6).repartition(3), ["id"])
+    assert_rows(numbered, [(n, n * 10**6) for n in range(5000)])
+    assert summaries == [8]
+
+
+def test_rows_can_be_numbered_by_any_sort_key(spark, chance):
+    moments = sorted({(chance.choice(GROUPS[:-1]), some_time(chance)) for _ in range(200)}, reverse=True)
+    numbered = running.with_row_index(
+        frame(spark, "key string, at timestamp_ntz", moments[::-1]), [F.desc("key"), F.desc("at")]
+    )
+    assert_rows(numbered, [(index, *moment) for index, moment in enumerate(moments)])
 
 
 def test_nearest_values_are_found_across_days_without_any(spark, chance):
