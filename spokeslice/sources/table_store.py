@@ -25,6 +25,7 @@ DAYS_PER_PARTITION_SETTING = "spark.spokeslice.daysPerPartition"
 MAX_BROADCAST_KEYS = 1_000_000
 
 _PARTITION = "partition"
+_SALTS = 256
 
 _log = logging.getLogger(__name__)
 
@@ -176,17 +177,19 @@ class TableStore:
     ) -> None:
         """Work out the rows for the keys of ``changed`` again from ``source``; a key left without a row disappears.
 
-        While the keys are few, they filter the source as it is read. Many keys filter the summary instead, because a
-        shuffled join with the source would give all rows of a hot key to one task.
+        Only the rows of those keys are summarised. While the keys are few, they filter the source as it is read. Many
+        keys need a shuffle, which is salted so that the rows of a hot key do not meet in one task.
         """
         key = list(table.key)
         keys = changed.select(*key).distinct()
         if keys.count() <= MAX_BROADCAST_KEYS:
             keys = F.broadcast(keys)
-            fresh = summarise(source.join(keys, key, "left_semi"))
+            touched = source.join(keys, key, "left_semi")
         else:
-            fresh = summarise(source).join(keys, key, "left_semi")
-        self.replace_keys(table, keys, fresh, partitions)
+            salted = source.withColumn("_salt", F.pmod(F.xxhash64(*source.columns), F.lit(_SALTS)))
+            wanted = salted.select(*key, "_salt").distinct().join(keys, key)
+            touched = salted.join(wanted, [*key, "_salt"], "left_semi").drop("_salt")
+        self.replace_keys(table, keys, summarise(touched), partitions)
 
     def upsert(self, table: Table, rows: DataFrame, combine: Transform, partitions: Collection[str]) -> None:
         """Add ``rows`` to the ``partitions`` they fall in; ``combine`` reduces old and new rows to those to keep."""

@@ -49,8 +49,13 @@ def test_only_changed_keys_are_recomputed_whether_they_are_few_or_many(spark, st
     monkeypatch.setattr(table_store, "MAX_BROADCAST_KEYS", max_broadcast_keys)
     changed = frame(spark, SALES.schema, [(1, JANUARY, 0), (1, JANUARY, 0), (1, JULY, 0)])
     source = frame(spark, SALES.schema, [(1, JANUARY, 1), (1, JANUARY, 2), (2, JANUARY, 100)])
+
+    def add_up_touched(sales):
+        assert_rows(sales, [(1, JANUARY, 1), (1, JANUARY, 2)])
+        return add_up(sales)
+
     with store.transaction():
-        store.recompute(SALES, changed, source, add_up, store.partitions_of(changed, "day"))
+        store.recompute(SALES, changed, source, add_up_touched, store.partitions_of(changed, "day"))
     assert_rows(store.read(SALES), [(1, JANUARY, 3), (2, JANUARY, 6), (1, None, 8)])
 
 
