@@ -4,7 +4,8 @@ No step gathers a node's neighbours, so hubs cost no more than their edges. Inte
 shared folder: plans stay short, and a lost executor sets the job back by one step at most.
 """
 
-from collections.abc import Sequence
+from functools import partial
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from spokeslice.functions.numeric import sum_or_zero
 from spokeslice.operators.ranking import first_per_group
 from spokeslice.operators.skew import join_summary
+from spokeslice.runtime.concurrency import side_by_side
 from spokeslice.runtime.intermediates import materialise
 
 _STEPS_PER_CYCLE = 6
@@ -38,11 +40,18 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return merged.groupBy(*edges.drop("weight").columns).agg(F.sum("weight").alias("weight"))
 
 
-def _final_groups(nodes: DataFrame, merges: Sequence[DataFrame]) -> DataFrame:
-    """Follow each node through all merges, and name the group that it ends in after its lowest node."""
-    labelled = nodes.select("node", F.col("node").alias("label"))
-    for leaders in merges:
-        labelled = _relabel(labelled, "label", leaders)
+def _own_labels(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", F.col("node").alias("label"))
+
+
+def _after_merges(labelled: DataFrame, contracted: DataFrame, leaders: DataFrame) -> list[DataFrame]:
+    """Store the nodes' new labels beside the contracted edges, so that no plan grows with the number of passes."""
+    tables = {"labels": _relabel(labelled, "label", leaders), "edges": contracted}
+    return side_by_side(leaders.sparkSession, *[partial(materialise, df, purpose) for purpose, df in tables.items()])
+
+
+def _final_groups(labelled: DataFrame) -> DataFrame:
+    """Name the group that each node has ended in after its lowest node."""
     groups = labelled.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return join_summary(labelled, groups, ["label"]).drop("label")
 
@@ -58,14 +67,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     and then the highest hash. A star collapses at once, and even one long chain takes a logarithmic number of passes.
     """
     between_nodes = F.col("source") != F.col("target")
-    edges, merges = materialise(edges.where(between_nodes), "edges"), []
+    labelled, edges, seeds = _own_labels(nodes), materialise(edges.where(between_nodes), "edges"), count()
     while not edges.isEmpty():
-        degrees = edges.groupBy("target").agg(F.count("*").alias("degree"))
-        own, neighbour = _standing("source", F.count("*"), len(merges)), _standing("target", F.col("degree"), len(merges))
-        leaders = join_summary(edges, degrees, ["target"]).groupBy("source").agg(F.greatest(own, F.max(neighbour))["node"])
-        merges.append(materialise(leaders.toDF("node", "leader"), "merges"))
-        edges = materialise(_contract(edges, merges[-1]).where(between_nodes), "edges")
-    return _final_groups(nodes, merges)
+        seed, degrees = next(seeds), edges.groupBy("target").agg(F.count("*").alias("degree"))
+        best = F.greatest(_standing("source", F.count("*"), seed), F.max(_standing("target", F.col("degree"), seed)))
+        leaders = join_summary(edges, degrees, ["target"]).groupBy("source").agg(best["node"])
+        leaders = materialise(leaders.toDF("node", "leader"), "merges")
+        labelled, edges = _after_merges(labelled, _contract(edges, leaders).where(between_nodes), leaders)
+    return _final_groups(labelled)
 
 
 def _favourite_neighbours(edges: DataFrame) -> DataFrame:
@@ -81,24 +90,44 @@ def _favourite_neighbours(edges: DataFrame) -> DataFrame:
         edges.where(F.col("source") != F.col("target"))
         .join(strengths, "source")
         .join(strengths.toDF("target", "target_strength", "target_leaky"), "target")
-        .where((affinity > 1) | F.col("leaky") | F.col("target_leaky"))
+        .withColumn("willing", (affinity > 1) | F.col("leaky"))
+        .where(F.col("willing") | F.col("target_leaky"))
     )
     # Both ends break ties alike, so the best edge of all is always chosen from both sides.
     low, high = F.least("source", "target"), F.greatest("source", "target")
     return first_per_group(candidates, ["source"], [F.desc(affinity), F.xxhash64(low, high), low, high])
 
 
-def _merges_among(favourites: DataFrame) -> DataFrame:
-    """Mutual favourites merge. Others who favour one of them join if that pays even when all such followers do."""
+def _merges_among(favourites: DataFrame, seed: int) -> DataFrame:
+    """Randomised star contraction, which merges a constant share of the willing communities in every pass.
+
+    Mutual favourites form one centre together, and each other community is a centre on the toss of a coin. A centre
+    takes its closest follower, and any other for whom joining pays even when all of them do.
+    """
+
+    def tossed_heads(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed)) >= 0
+
     chosen_back = favourites.select(F.col("target").alias("source"), F.col("source").alias("target"))
-    partners = favourites.join(chosen_back, ["source", "target"]).select(
-        "target", F.col("source").alias("partner"), F.least("source", "target").alias("leader")
+    partners = favourites.join(chosen_back, ["source", "target"]).select("target", F.col("source").alias("partner"))
+    centres = favourites.join(partners, "target", "left").select(
+        F.col("source").alias("target"), (F.col("partner").isNull() & tossed_heads("source")).alias("stays")
+    )
+    applicants = (
+        favourites.join(partners, "target", "left")
+        .join(centres, "target")
+        .where(F.col("partner").isNotNull() | (F.col("willing") & F.col("stays") & ~tossed_heads("source")))
+        .withColumn("leader", F.least("target", "partner"))
+    )
+    closeness = F.struct(F.col("weight") / F.col("strength"), "source")
+    lone_centre = F.max(F.when(F.col("partner").isNull(), F.col("target_strength")))
+    stars = applicants.groupBy("leader").agg(
+        (F.sum("strength") + F.zeroifnull(lone_centre)).alias("merged_strength"),
+        F.max(closeness)["source"].alias("closest"),
     )
-    applicants = favourites.join(partners, "target")
-    sizes = applicants.groupBy("leader").agg(F.sum("strength").alias("merged_strength"))
     expected = F.col("strength") * (F.col("merged_strength") - F.col("strength")) / F.col("network_weight")
-    admitted = (F.col("source") == F.col("partner")) | (F.col("weight") > expected)
-    return applicants.join(sizes, "leader").where(admitted).select(F.col("source").alias("node"), "leader")
+    admitted = (F.col("source") == F.coalesce("partner", "closest")) | (F.col("weight") > expected)
+    return applicants.join(stars, "leader").where(admitted).select(F.col("source").alias("node"), "leader")
 
 
 def communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -109,11 +138,12 @@ def communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     placed = edges.join(nodes.select(F.col("node").alias("source"), "network"), "source")
     totals = placed.groupBy("network").agg(F.sum("weight").alias("network_weight"))
-    edges, merges = materialise(join_summary(placed, totals, ["network"]).drop("network"), "edges"), []
+    edges = materialise(join_summary(placed, totals, ["network"]).drop("network"), "edges")
+    labelled, seeds = _own_labels(nodes), count()
     while not (favourites := materialise(_favourite_neighbours(edges), "favourites")).isEmpty():
-        merges.append(materialise(_merges_among(favourites), "merges"))
-        edges = materialise(_contract(edges, merges[-1]), "edges")
-    return _final_groups(nodes, merges)
+        leaders = materialise(_merges_among(favourites, next(seeds)), "merges")
+        labelled, edges = _after_merges(labelled, _contract(edges, leaders), leaders)
+    return _final_groups(labelled)
 
 
 def _transitions(edges: DataFrame, damping: float) -> DataFrame:

@@ -61,3 +61,13 @@ def test_neighbourhoods_are_recovered_from_the_trips_within_them(spark):
         network, share = (1, inside / (inside + 2)) if connected else (31, 1.0)
         expected += [(station, 1, network, district[0], len(district), share) for station in district]
     assert_rows(result, expected)
+
+
+def test_a_corridor_with_rising_traffic_takes_a_logarithmic_number_of_passes(spark, monkeypatch):
+    passes, merges_among = [], graph._merges_among
+    monkeypatch.setattr(graph, "_merges_among", lambda *arguments: passes.append(1) or merges_among(*arguments))
+    nodes = frame(spark, "node bigint, network bigint", [(node, 0) for node in range(1000)])
+    edges = graph.both_ways(frame(spark, EDGES, [(node, node + 1, node + 1) for node in range(999)]))
+    groups = [group for _, group, _ in sorted(rows(graph.communities(nodes, edges)))]
+    assert len(passes) <= 20
+    assert groups == sorted(groups) and 10 <= len(set(groups)) <= 60
