@@ -12,6 +12,13 @@ from spokeslice.functions.columns import ColumnOrName, as_column
 TIME_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 NUMBER_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+# Quoted to its end, with inner quotes doubled; or not starting with a quote; or empty.
+CSV_FIELD_PATTERN = r'''(?>"(?:[^"]++|"")*+"|[^",\r\n][^,\r\n]*+|)'''
+
+
+def csv_record_pattern(fields: int) -> str:
+    """A well-quoted CSV record with so many fields. It never backtracks, so matching takes linear time."""
+    return f"{CSV_FIELD_PATTERN}(?:,{CSV_FIELD_PATTERN}){{{fields - 1}}}"
 
 
 def stripped(text: ColumnOrName) -> Column:
@@ -39,10 +46,12 @@ def _pattern_of(data_type: T.DataType) -> str:
 
 
 def parse_record(texts: ColumnOrName, schema: T.StructType) -> Column:
-    """Convert an array of one-line fields to a struct; null unless each is missing or has the strict form of its type.
+    """Convert an array of fields to a struct; null unless each is missing or has the strict form of its type.
 
     A field of the right form can still be impossible, like the 30th of February, and is then null in the struct.
     """
-    form = r"\n".join(f"(?:{_pattern_of(field.dataType)})?" for field in schema)
+    typed = {number: field.dataType for number, field in enumerate(schema) if field.dataType != T.StringType()}
+    form = r"\n".join(f"(?:{_pattern_of(data_type)})?" for data_type in typed.values())
+    checked = texts if len(typed) == len(schema) else F.filter(texts, lambda _, number: number.isin(*typed))
     values = [F.get(texts, number).try_cast(field.dataType).alias(field.name) for number, field in enumerate(schema)]
-    return F.when(F.array_join(texts, "\n", "").rlike(rf"\A{form}\z"), F.struct(*values))
+    return F.when(F.array_join(checked, "\n", "").rlike(rf"\A{form}\z"), F.struct(*values))

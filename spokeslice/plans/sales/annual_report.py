@@ -1,16 +1,14 @@
 """The yearly sales report, from raw till exports to the table behind the dashboard."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeslice.operators.timelines import filter_period
 from spokeslice.plans.sales.cleaning import write_clean_lines
 from spokeslice.plans.sales.kpis import sales_report
-from spokeslice.runtime.concurrency import side_by_side
 from spokeslice.sources.csv_files import read_delivered_csv
-from spokeslice.sources.extracts import require_equal_totals, write_table
+from spokeslice.sources.extracts import write_table
 from spokeslice.sources.tables import SCHEMAS
 
 
@@ -20,7 +18,5 @@ def run_annual_report(spark: SparkSession, input_dir: str, output_dir: str, star
     Writes ``clean_lines``, ``quarantine`` and ``report``, replacing those of an earlier run. No report is written
     unless every input row ended up in one of the first two.
     """
-    export = read_delivered_csv(spark.read, input_dir, SCHEMAS["pizza_export"])
-    rows, (clean, quarantined) = side_by_side(spark, export.count, partial(write_clean_lines, export, output_dir))
-    require_equal_totals("till exports", {"rows": rows}, {"rows": clean.count() + quarantined.count()})
+    clean, _ = write_clean_lines(read_delivered_csv(spark.read, input_dir, SCHEMAS["pizza_export"]), output_dir)
     return write_table(sales_report(filter_period(clean, "order_ts", start)), output_dir, "report")

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import first_that_applies
 from spokeslice.functions.parsing import parse_matching, parse_time, stripped
+from spokeslice.runtime.concurrency import side_by_side
+from spokeslice.runtime.intermediates import materialise
 from spokeslice.sources.csv_files import MALFORMED_TEXT
-from spokeslice.sources.extracts import write_tables
+from spokeslice.sources.extracts import require_equal_totals, write_tables
 
 ORDER_ID_PATTERN = r"[0-9]{1,18}"
 QUANTITY_PATTERN = r"[0-9]{1,9}"
@@ -58,9 +60,12 @@ def rejected_rows(judged: DataFrame) -> DataFrame:
 
 
 def write_clean_lines(export: DataFrame, output_dir: str) -> list[DataFrame]:
-    """Write ``clean_lines`` and ``quarantine``, and return both as read back.
+    """Read and judge the export once, write ``clean_lines`` and ``quarantine``, and return both as read back.
 
-    Each is a plain scan of the export. Checking a row twice costs no more than caching it would.
+    Fails unless the two together have as many rows as the export.
     """
-    judged = judge_rows(export)
-    return write_tables(output_dir, clean_lines=accepted_lines(judged), quarantine=rejected_rows(judged))
+    judged = materialise(judge_rows(export), "judged-rows")
+    outputs = write_tables(output_dir, clean_lines=accepted_lines(judged), quarantine=rejected_rows(judged))
+    rows, *written = side_by_side(export.sparkSession, judged.count, *[output.count for output in outputs])
+    require_equal_totals("till exports", {"rows": rows}, {"rows": sum(written)})
+    return outputs
