@@ -2,26 +2,26 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import all_present
 from spokeslice.operators.ranking import first_per_group
-from spokeslice.operators.running import with_running_sum
 from spokeslice.operators.skew import join_summary
 from spokeslice.plans.bikes.preparation import prepare_bike_hours
 from spokeslice.plans.bikes.readings import READING_KEY
 from spokeslice.runtime.concurrency import side_by_side
 from spokeslice.runtime.folders import subfolder
 from spokeslice.runtime.intermediates import materialise
-from spokeslice.sources.archives import read_zip_files, scan_archives, write_files
+from spokeslice.sources.archives import rejects_of, scan_archives, scan_zip_files, stored_scan
 from spokeslice.sources.extracts import write_extract, write_table
+from spokeslice.sources.files import write_files
 from spokeslice.sources.table_store import Table, TableStore
 from spokeslice.sources.tables import RAW_HOUR_SCHEMA
 
 FILE_NAME_FORMAT = "scheme_%d_archive_%d.zip"
-_FILE_NAME_PATTERN = r"(?i)/scheme_(-?[0-9]+)_archive_(-?[0-9]+)\.zip$"
-_LINES_PER_INDEX_BLOCK = 1 << 20
+_FILE_NAME_PATTERN = r"(?i)^scheme_(-?[0-9]+)_archive_(-?[0-9]+)\.zip$"
+_LINES_PER_INDEX_BLOCK = 1 << 12
 
 LOADED_ARCHIVES = Table(
     "loaded_archives",
@@ -48,25 +48,38 @@ def save_as_files(archives: DataFrame, folder: str) -> None:
     write_files(archives, folder, F.format_string(FILE_NAME_FORMAT, "scheme_id", "archive_id"))
 
 
-def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ZIP files of a folder with the ids in their names; null ids for a file that is named otherwise."""
-    ids = {
-        name: F.regexp_extract("path", _FILE_NAME_PATTERN, group).try_cast("bigint")
-        for group, name in enumerate(["scheme_id", "archive_id"], start=1)
-    }
-    return read_zip_files(spark, folder).withColumns(ids)
-
+def _with_ids(scanned: DataFrame) -> DataFrame:
+    """Add the ids in each file's name, which are null for a file that is named otherwise."""
+    name = F.substring_index("path", "/", -1)
+    ids = enumerate(["scheme_id", "archive_id"], start=1)
+    return scanned.withColumns(
+        {key: F.regexp_extract(name, _FILE_NAME_PATTERN, n).try_cast("bigint") for n, key in ids}
+    )
 
-def _scan_once(archives: DataFrame) -> DataFrame:
-    """Unpack and parse a single time for all later steps, keeping the text only of the lines that are bad."""
-    scanned = scan_archives(archives, RAW_HOUR_SCHEMA)
-    return materialise(scanned.withColumn("line", F.when(all_present("fault"), F.col("line"))), "scanned-archives")
 
+def numbered_records(scanned: DataFrame) -> DataFrame:
+    """The accepted lines with ``row_index``: their place in their member, less the rejected lines before them.
 
-def _rejects(scanned: DataFrame) -> DataFrame:
-    """Unreadable archives, CSV members with a foreign header, and bad lines. Notes and empty archives are no fault."""
-    reason = F.when(F.col("status").isin("unreadable", "wrong_header"), F.col("status")).otherwise(F.col("fault"))
-    return scanned.withColumn("reason", reason).where(all_present("reason")).drop("status", "record", "fault")
+    Only the places of rejects are shuffled, in blocks of lines. They are stored so that Spark knows their size, and
+    sends them to the accepted lines while they are few.
+    """
+    member, place, rejected = ["path", "member_name"], F.col("place"), all_present("fault")
+    lines = scanned.withColumn("block", F.floor(place / _LINES_PER_INDEX_BLOCK))
+    earlier_blocks = Window.partitionBy(*member).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    rejects = (
+        lines.where(rejected | ((place > 0) & (place % _LINES_PER_INDEX_BLOCK == 0)))
+        .groupBy(*member, "block")
+        .agg(F.collect_list(F.when(rejected, place)).alias("places"))
+        .withColumn("brought_forward", F.sum(F.size("places")).over(earlier_blocks))
+        .where((F.size("places") > 0) | (F.col("brought_forward") > 0))
+    )
+    in_block = F.array_size(F.filter("places", lambda other: other < place))
+    return (
+        lines.where(all_present("record"))
+        .join(materialise(rejects, "rejected-places"), [*member, "block"], "left")
+        .withColumn("row_index", place - F.zeroifnull("brought_forward") - F.zeroifnull(in_block))
+        .select(*member, "row_index", "record")
+    )
 
 
 def run_archive_extract(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -74,20 +87,12 @@ def run_archive_extract(spark: SparkSession, input_dir: str, output_dir: str, fm
 
     Every accepted line is kept, also repeats; ``row_index`` numbers those of a member from 0 in file order.
     """
-    scanned = _scan_once(read_delivered_files(spark, input_dir))
-    numbered = with_running_sum(
-        scanned.where(all_present("record")),
-        keys=["path", "member_name"],
-        order_by=["line_number"],
-        block=F.floor(F.col("line_number") / _LINES_PER_INDEX_BLOCK),
-        sums={"accepted": F.lit(1)},
-    )
-    row_index = (F.col("accepted") - 1).alias("row_index")
-    raw = numbered.select("archive_id", "member_name", row_index, "scheme_id", "record.*")
+    scanned = stored_scan(scan_zip_files(spark, input_dir, RAW_HOUR_SCHEMA))
+    raw = _with_ids(numbered_records(scanned)).select("archive_id", "member_name", "row_index", "scheme_id", "record.*")
     extract, _ = side_by_side(
         spark,
         partial(write_extract, prepare_bike_hours(raw), subfolder(output_dir, "extract"), fmt),
-        partial(write_table, _rejects(scanned), output_dir, "quarantine"),
+        partial(write_table, _with_ids(rejects_of(scanned)), output_dir, "quarantine"),
     )
     return extract
 
@@ -133,11 +138,11 @@ def load_delivery(store: TableStore, archives: DataFrame) -> None:
         if store.has(LOADED_ARCHIVES):
             loaded = store.read(LOADED_ARCHIVES, store.partitions_of(archives, "archive_id"))
             archives = archives.join(loaded, "archive_id", "left_anti")
-        scanned = _scan_once(archives.drop("file_name"))
+        scanned = stored_scan(scan_archives(archives.drop("file_name"), RAW_HOUR_SCHEMA))
         side_by_side(
             store.spark,
             partial(_upsert_hours, store, scanned),
-            partial(store.append, REJECTS, _rejects(scanned)),
+            partial(store.append, REJECTS, rejects_of(scanned)),
             partial(store.append, LOADED_ARCHIVES, archives),
         )
 

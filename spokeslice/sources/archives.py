@@ -1,68 +1,39 @@
 """CSV files inside ZIP archives, read on the executors without being unpacked to disk.
 
-An archive cannot be split, so the work spreads over the number of archives, and each must stay under 2 GiB.
+An archive cannot be split, so the work spreads over the number of archives, and each must fit into a task's memory.
 """
 
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StringType, StructType
 
-from spokeslice.functions.columns import first_that_applies
-from spokeslice.functions.parsing import parse_record
+from spokeslice.functions.columns import all_present, first_that_applies
+from spokeslice.functions.parsing import csv_record_pattern, parse_record
 from spokeslice.runtime.folders import Folder
+from spokeslice.runtime.intermediates import materialise
 from spokeslice.sources import unzip
-from spokeslice.sources.tables import literal_table
+from spokeslice.sources.extracts import write_extract
+from spokeslice.sources.files import deal_out, file_system, paths_in
 
 cloudpickle.register_pickle_by_value(unzip)
 
 MISSING_MARKS = ("", "NA", "NaN")
 
-_ZIPPED_BYTES_PER_TASK = 16 << 20
-# However small they are, Spark reads no more files than this in one task.
-_FILES_PER_SCAN_TASK = 32
 # Spark's CSV parser fails outright on a line with more fields than this.
 _MOST_CSV_FIELDS = 20_480
 
 
-def _as_path(uri: str) -> Column:
-    """Spark spells a location without a host with one slash or with three."""
-    return F.regexp_replace(uri, ":///", ":/").alias("path")
+class RejectedInput(ValueError):
+    """Part of an input cannot be read, and there is no quarantine to put it in."""
 
 
-def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` and ``content`` of every ZIP file in a folder and its subfolders."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
-    files = reader.load(folder).select(_as_path("_metadata.file_path"), "content")
-    uris = [(uri,) for uri in files.inputFiles()]
-    # Spark lists a file of no bytes but gives it no row, which would hide a failed upload.
-    listed = literal_table(spark, uris, "uri string").select(_as_path("uri"), F.lit(b"").alias("content"))
-    complete = files.unionByName(listed.join(files, "path", "left_anti"))
-    # Every task has to start Python, so many small files are dealt out evenly to fewer tasks than read them.
-    tasks = max(spark.sparkContext.defaultParallelism, Folder(spark, folder).size() // _ZIPPED_BYTES_PER_TASK)
-    return complete.repartition(tasks) if len(uris) > tasks * _FILES_PER_SCAN_TASK else complete
-
-
-def write_files(df: DataFrame, folder: str, name: Column) -> None:
-    """Have the executors save each row's ``content`` as a file of its own."""
-    target = Folder(df.sparkSession, folder)
-    target.create()
-    save = partial(unzip.save_batches, folder_uri=target.uri)
-    df.select(name.alias("name"), "content").mapInArrow(save, "name string").write.format("noop").mode("append").save()
-
-
-def _unpack_lines(archives: DataFrame, columns: list[str], member_glob: str) -> DataFrame:
-    """One row per non-empty line, or one row without a line where there is none."""
-    unpack = partial(unzip.unpack_batches, columns=columns, member_glob=member_glob)
-    block_schema = StructType([*archives.drop("content").schema, *from_arrow_schema(unzip.UNPACKED_FIELDS)])
-    numbered = F.transform(
-        "lines", lambda line, i: F.struct((F.col("first_line") + i).alias("line_number"), line.alias("line"))
-    )
-    non_empty = F.filter(numbered, lambda row: row["line"] != "")
-    return archives.mapInArrow(unpack, block_schema).select("*", F.inline_outer(non_empty)).drop("first_line", "lines")
+def _has_text(schema: StructType) -> bool:
+    return any(isinstance(field.dataType, StringType) for field in schema)
 
 
 def _parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -82,6 +53,8 @@ def _parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         "wrong_field_count": F.col("line").isNotNull() & (F.col("split").isNull() | F.isnotnull("split.malformed")),
         "bad_value": absent_values != absent_texts,
     }
+    if _has_text(schema):
+        faults["bad_quoting"] = ~F.col("line").rlike(rf"\A{csv_record_pattern(len(schema))}\z")
     parsed = (
         lines.withColumn("split", split)
         .withColumn("cells", F.array(*[f"split.{name}" for name in cell_names]))
@@ -94,19 +67,67 @@ def _parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return parsed.select(*lines.drop("positions").columns, F.inline(F.array(F.struct("record", "fault"))))
 
 
+def _scan(
+    source: DataFrame,
+    labels: StructType,
+    archives_in: Callable[[Iterable[pa.RecordBatch]], Iterator[dict]],
+    schema: str,
+    member_glob: str,
+) -> DataFrame:
+    declared = StructType.fromDDL(schema)
+    block_schema = StructType([*labels, *from_arrow_schema(unzip.UNPACKED_FIELDS)])
+    settings = to_arrow_schema(block_schema), declared.names, member_glob, _has_text(declared)
+    blocks = source.mapInArrow(lambda batches: unzip.unpack(archives_in(batches), *settings), block_schema)
+    return _parse_lines(blocks.select("*", F.inline_outer("lines")).drop("lines"), declared)
+
+
 def scan_archives(archives: DataFrame, schema: str, member_glob: str = "*.csv") -> DataFrame:
     """Account for everything in the ZIP files of the ``content`` column; the other columns are carried along.
 
     ``status`` is 'unreadable' or 'empty' for a whole archive, and for a member 'not_csv', 'wrong_header' or 'data'.
     A data member is UTF-8 text headed by exactly the schema's columns, in any order. It gives one row per non-empty
-    line, with ``line_number`` and ``line``, and either the typed ``record`` or a ``fault``. Anything without a line
-    gives a row in which those four are null. Records cannot span lines.
+    ``line``, with its ``place`` among those from 0, its ``line_number``, and either the typed ``record`` or a
+    ``fault``. Anything without a line gives a row in which these are null. If the schema has a text column, a
+    well-quoted record may span lines and counts as one.
     """
-    declared = StructType.fromDDL(schema)
-    return _parse_lines(_unpack_lines(archives, declared.names, member_glob), declared)
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        return (row for batch in batches for row in batch.to_pylist())
+
+    return _scan(archives, archives.drop("content").schema, rows, schema, member_glob)
+
+
+def scan_zip_files(spark: SparkSession, folder: str, schema: str, member_glob: str = "*.csv") -> DataFrame:
+    """``scan_archives`` for the ZIP files in a folder and below it, each with its ``path``. Only paths are shuffled."""
+    uri = Folder(spark, folder).uri
+
+    def opened(dealt: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        files, _ = file_system(uri)
+        for path in paths_in(files, dealt, "*.zip"):
+            with files.open_input_file(path) as file:
+                yield {"path": path, "content": file.read()}
+
+    return _scan(deal_out(spark, uri), StructType.fromDDL("path string"), opened, schema, member_glob)
+
+
+def stored_scan(scanned: DataFrame) -> DataFrame:
+    """Unpack and parse a single time for all later steps, keeping the text only of the lines that are bad."""
+    return materialise(scanned.withColumn("line", F.when(all_present("fault"), F.col("line"))), "scanned-archives")
+
+
+def rejects_of(scanned: DataFrame) -> DataFrame:
+    """Unreadable archives, CSV members with a foreign header, and bad lines. Notes and empty archives are no fault."""
+    reason = F.when(F.col("status").isin("unreadable", "wrong_header"), F.col("status")).otherwise(F.col("fault"))
+    return scanned.withColumn("reason", reason).where(all_present("reason")).drop("status", "place", "record", "fault")
 
 
-def read_zipped_csv(spark: SparkSession, path: str, schema: str, member_glob: str = "*.csv") -> DataFrame:
-    """The sound records in a folder of ZIP files. ``scan_archives`` also shows what this leaves out."""
-    scanned = scan_archives(read_zip_files(spark, path), schema, member_glob)
-    return scanned.where(F.col("record").isNotNull()).select("record.*")
+def read_zipped_csv(
+    spark: SparkSession, path: str, schema: str, member_glob: str = "*.csv", quarantine: str | None = None
+) -> DataFrame:
+    """The sound records in a folder of ZIP files. The rest is written to ``quarantine``, or without one is an error."""
+    scanned = stored_scan(scan_zip_files(spark, path, schema, member_glob))
+    if quarantine:
+        write_extract(rejects_of(scanned), quarantine)
+    elif reject := rejects_of(scanned).drop("line").first():
+        raise RejectedInput(f"give a quarantine folder to read past {reject.asDict()}")
+    return scanned.where(all_present("record")).select("record.*")

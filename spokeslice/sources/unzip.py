@@ -1,4 +1,4 @@
-"""The two steps that run in Python on the executors: unpacking ZIP bytes into lines, and saving bytes as files.
+"""The step that runs in Python on the executors: unpacking ZIP bytes into lines.
 
 Everything that interprets a line is left to Spark. The module travels with the tasks, so it imports nothing from the
 rest of the package.
@@ -8,16 +8,17 @@ import codecs
 import csv
 import io
 import lzma
+import re
 import struct
-import uuid
 import zipfile
 import zlib
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Sequence
 from fnmatch import fnmatchcase
 from itertools import islice
+from typing import IO
 
 import pyarrow as pa
-import pyarrow.fs
 
 UNPACKED_FIELDS = pa.schema(
     [
@@ -25,20 +26,25 @@ UNPACKED_FIELDS = pa.schema(
         ("status", pa.string()),
         ("size_bytes", pa.int64()),
         ("positions", pa.list_(pa.int32())),
-        ("first_line", pa.int64()),
-        ("lines", pa.list_(pa.string())),
+        ("lines", pa.list_(pa.struct({"place": pa.int64(), "line_number": pa.int64(), "line": pa.string()}))),
     ]
 )
 
 _BYTES_PER_BLOCK = 1 << 18
 _BLOCKS_PER_BATCH = 128
+_KEPT_BYTES_PER_ARCHIVE = 1 << 26
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
 
+_OPEN_FIELD = r'"[^"]*(?:""[^"]*)*'
+_FIELD = rf'(?:{_OPEN_FIELD}"|[^",][^,]*|)'
+_ENDS_IN_QUOTES = re.compile(rf"(?:{_FIELD},)*{_OPEN_FIELD}")
+_WELL_QUOTED = re.compile(rf"(?:{_FIELD},)*{_FIELD}[\r\n]*")
 
-def _verify(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> bool:
+
+def _verify(stream: IO[bytes]) -> bool:
     """Read a member to its end, which tests its checksum, and tell whether it is UTF-8 text."""
     decoder = codecs.getincrementaldecoder("utf-8")()
-    with archive.open(member) as stream:
+    with stream:
         try:
             while chunk := stream.read(_BYTES_PER_BLOCK):
                 decoder.decode(chunk)
@@ -59,67 +65,83 @@ def _positions(header: str, columns: Sequence[str]) -> list[int] | None:
     return [names.index(name) for name in columns] if sorted(names) == sorted(columns) else None
 
 
-def _csv_blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo, columns: Sequence[str]) -> Iterator[dict]:
-    with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig") as text:
+def _joined(lines: Iterator[tuple[int, str]]) -> Iterator[tuple[int, str]]:
+    """Join the lines that a quoted field spans. A line whose quote is never properly closed stays on its own."""
+    unread: deque[tuple[int, str]] = deque()
+
+    def take() -> tuple[int, str] | None:
+        return unread.popleft() if unread else next(lines, None)
+
+    while first := take():
+        (number, line), following, last = first, [], first[1]
+        while '"' in last and _ENDS_IN_QUOTES.fullmatch(last) and (more := take()):
+            following.append(more)
+            last = f'"{more[1]}'
+        if following and not _WELL_QUOTED.fullmatch(last):
+            unread.extendleft(reversed(following))
+            following = []
+        yield number, line + "".join(text for _, text in following)
+
+
+def _csv_blocks(stream: IO[bytes], columns: Sequence[str], multi_line: bool, place: int) -> Iterator[dict]:
+    with io.TextIOWrapper(stream, encoding="utf-8-sig", newline="") as text:
         positions = _positions(text.readline(), columns)
         if positions is None:
             yield {"status": "wrong_header"}
             return
-        first_line = 2
-        while (lines := text.readlines(_BYTES_PER_BLOCK)) or first_line == 2:
-            bare = [line.removesuffix("\n") for line in lines]
-            yield {"status": "data", "positions": positions, "first_line": first_line, "lines": bare}
-            first_line += max(len(lines), 1)
+        numbered, block, size = enumerate(text, 2), [], 0
+        for number, line in _joined(numbered) if multi_line else numbered:
+            if bare := line.rstrip("\r\n"):
+                if size >= _BYTES_PER_BLOCK:
+                    yield {"status": "data", "positions": positions, "lines": block}
+                    block, size = [], 0
+                block.append((place, number, bare))
+                place, size = place + 1, size + len(line)
+        yield {"status": "data", "positions": positions, "lines": block}
+
+
+def _archive_blocks(content: bytes, columns: Sequence[str], member_glob: str, multi_line: bool) -> Iterator[dict]:
+    """Nothing of an archive is passed on until all of it is known to be sound.
+
+    Members are kept from that test as far as memory allows. Only the rest are decompressed a second time.
+    """
+    kept, room = {}, _KEPT_BYTES_PER_ARCHIVE
 
+    def opened(member: zipfile.ZipInfo) -> IO[bytes]:
+        return io.BytesIO(kept[member]) if member in kept else archive.open(member)
 
-def _archive_blocks(content: bytes, columns: Sequence[str], member_glob: str) -> Iterator[dict]:
-    """Nothing of an archive is passed on until all of it is known to be sound; no member is held in memory whole."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        members = [(member, _verify(archive, member)) for member in archive.infolist() if not member.is_dir()]
+        archive, members = zipfile.ZipFile(io.BytesIO(content)), []
+        for member in (member for member in archive.infolist() if not member.is_dir()):
+            if member.file_size <= room:
+                kept[member], room = archive.read(member), room - member.file_size
+            members.append((member, _verify(opened(member))))
     except _DAMAGE:
         yield {"status": "unreadable"}
         return
     if not members:
         yield {"status": "empty"}
+    lines_by_name = Counter()
     for member, is_text in members:
         if not fnmatchcase(member.filename.lower(), member_glob.lower()):
             blocks = [{"status": "not_csv"}]
         elif is_text:
-            blocks = _csv_blocks(archive, member, columns)
+            blocks = _csv_blocks(opened(member), columns, multi_line, lines_by_name[member.filename])
         else:
             blocks = [{"status": "wrong_header"}]
         for block in blocks:
+            lines_by_name[member.filename] += len(block.get("lines", ()))
             yield {"member_name": member.filename, "size_bytes": member.file_size, **block}
 
 
-def unpack_batches(
-    batches: Iterable[pa.RecordBatch], columns: Sequence[str], member_glob: str
+def unpack(
+    archives: Iterable[dict], schema: pa.Schema, columns: Sequence[str], member_glob: str, multi_line: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Replace the ``content`` column by ``UNPACKED_FIELDS``, repeating the other columns for every block of lines."""
-    for batch in batches:
-        labels = batch.drop_columns("content")
-        blocks = (
-            (row, block)
-            for row, content in enumerate(batch["content"])
-            for block in _archive_blocks(content.as_py(), columns, member_glob)
-        )
-        while chunk := list(islice(blocks, _BLOCKS_PER_BATCH)):
-            rows, fields = zip(*chunk)
-            unpacked = pa.RecordBatch.from_pylist(list(fields), UNPACKED_FIELDS)
-            yield pa.RecordBatch.from_arrays(
-                [column.take(list(rows)) for column in labels.columns] + unpacked.columns,
-                names=labels.schema.names + unpacked.schema.names,
-            )
-
-
-def save_batches(batches: Iterable[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
-    """Save every row's ``content`` under its ``name``. A lost or repeated task leaves no partial file in view."""
-    files, folder = pyarrow.fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
-    for batch in batches:
-        for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            with files.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.as_buffer())
-            files.move(draft, f"{folder}/{name}")
-        yield batch.select(["name"])
+    """Replace each archive's ``content`` by ``UNPACKED_FIELDS``, repeating the rest for every block of lines."""
+    blocks = (
+        {**archive, **block}
+        for archive in archives
+        for block in _archive_blocks(archive.pop("content"), columns, member_glob, multi_line)
+    )
+    while chunk := list(islice(blocks, _BLOCKS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, schema)

@@ -8,16 +8,15 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from spokeslice.plans.bikes import deliveries, queries
 from spokeslice.plans.bikes.readings import SEASONS, WEATHER
 from spokeslice.sources import unzip
-from spokeslice.sources.archives import read_zip_files, read_zipped_csv
+from spokeslice.sources.archives import RejectedInput, read_zipped_csv, scan_zip_files, stored_scan
 from spokeslice.sources.table_store import TableStore
-from spokeslice.sources.tables import read_table, table_path
+from spokeslice.sources.tables import RAW_HOUR_SCHEMA, read_table, table_path
 from tests.awkward_tables import HOUR_HEADER, zipped
-from tests.support import assert_rows, frame, rows, stored
+from tests.support import assert_rows, final_plan, frame, rows, stored
 
 COLUMNS = HOUR_HEADER.split(",")
 
@@ -137,7 +136,9 @@ def test_deliveries_may_overlap_come_in_any_order_and_be_cut_short(spark, data_d
 
 def test_a_long_member_keeps_its_order_across_blocks(spark, tmp_path):
     lines = [f"2024-01-01 00:00:00,{rides},1,1,1,1,1,0,0,0" for rides in range(20_000)]
-    text = "\n".join([HOUR_HEADER, "bad line", "", *lines])
+    text = "\n".join(
+        [HOUR_HEADER, "bad line", "", *lines[:4094], "bad", "bad", *lines[4094:15_000], "bad", *lines[15_000:]]
+    )
     assert len(text) > 2 * unzip._BYTES_PER_BLOCK
     (tmp_path / "scheme_1_archive_2.ZIP").write_bytes(zipped({"year.csv": text}))
     extract = deliveries.run_archive_extract(spark, str(tmp_path), str(tmp_path / "out"))
@@ -161,13 +162,36 @@ def test_a_file_of_no_bytes_is_quarantined_like_any_other_damaged_archive(spark,
     assert quarantined == {(2, "unreadable"), (3, "unreadable")}
 
 
-def test_the_largest_of_many_small_files_do_not_end_up_in_one_task(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    for number in range(40 * cores):
-        (tmp_path / f"{number}.zip").write_bytes(b"x" * (1000 if number < 4 * cores else 1))
-    per_task = read_zip_files(spark, str(tmp_path)).groupBy(F.spark_partition_id()).agg(F.sum(F.length("content")))
-    sizes = [size for _, size in rows(per_task)]
-    assert len(sizes) == cores and sum(sizes) == 4036 * cores and max(sizes) < 2 * 4036
+def test_only_paths_and_the_places_of_rejects_are_shuffled(spark, tmp_path):
+    (tmp_path / "june").mkdir()
+    for name in ("a.zip", "june/b.zip", ".landing.zip", "notes.txt"):
+        (tmp_path / name).write_bytes(zipped({"hours.csv": f"{HOUR_HEADER}\nbad\n,5,,,,,,,,"}))
+    scanned = scan_zip_files(spark, str(tmp_path), RAW_HOUR_SCHEMA)
+    _, before_shuffle = final_plan(scanned).split("\nExchange")
+    assert not re.search("content|lines|LocalTableScan", before_shuffle)
+    numbered = deliveries.numbered_records(stored_scan(scanned))
+    assert not re.search("\nExchange|Sort", final_plan(numbered))
+    assert_rows(numbered.select("path", "row_index"), [(f"{tmp_path}/a.zip", 0), (f"{tmp_path}/june/b.zip", 0)])
+
+
+def test_members_too_large_to_keep_are_read_again(monkeypatch):
+    content = zipped({"a.csv": "n\n1\n", "b.csv": "n\n2\n\n3"})
+    monkeypatch.setattr(unzip, "_KEPT_BYTES_PER_ARCHIVE", 5)
+    blocks = unzip._archive_blocks(content, ["n"], "*.csv", multi_line=False)
+    assert [block["lines"] for block in blocks] == [[(0, 2, "1")], [(0, 2, "2"), (1, 4, "3")]]
+
+
+def test_quoted_line_breaks_stay_whole_and_nothing_vanishes_silently(spark, tmp_path):
+    # Made-up records, of which the third and the last end inside a quote.
+    text = 'n,name\n1,"first\r\n\nsecond"\n2,12" wide\n3,"torn\n4,fine\n5,"a\n""b"""\n6,"cut'
+    (tmp_path / "a.zip").write_bytes(zipped({"notes.csv": text}))
+    with pytest.raises(RejectedInput, match="bad_quoting"):
+        read_zipped_csv(spark, str(tmp_path), "n int, name string")
+    records = read_zipped_csv(spark, str(tmp_path), "n int, name string", quarantine=str(tmp_path / "rejects"))
+    assert_rows(records, [(1, "first\r\n\nsecond"), (2, '12" wide'), (4, "fine"), (5, 'a\n"b"')])
+    assert [
+        (row["line_number"], row["line"]) for row in stored(tmp_path / "rejects")
+    ] == [(6, '3,"torn'), (10, '6,"cut')]
 
 
 def test_any_schema_can_be_read_from_chosen_members(spark, tmp_path):
