@@ -3,14 +3,17 @@
 import argparse
 import inspect
 import logging
+import tempfile
 from collections.abc import Sequence
 from datetime import date
+from types import ModuleType
 
 from spokeslice import commands
 from spokeslice.catalogue import public_functions
+from spokeslice.runtime.folders import set_local_default
 from spokeslice.runtime.session import build_session
 
-_READERS = {int: int, date: date.fromisoformat}
+_READERS = {int: int, float: float, date: date.fromisoformat}
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -24,10 +27,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=read, default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="spokeslice", description=commands.__doc__)
+def build_parser(jobs: ModuleType) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=jobs.__package__, description=jobs.__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for name, command in public_functions(commands).items():
+    for name, command in public_functions(jobs).items():
         description = inspect.getdoc(command)
         subparser = subparsers.add_parser(
             name.replace("_", "-"), help=description.splitlines()[0], description=description
@@ -38,8 +41,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: ModuleType = commands) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("spokeslice").setLevel(logging.INFO)
+    set_local_default(tempfile.mkdtemp(prefix="spokeslice-"))
     options.pop("command")(build_session(), **options)

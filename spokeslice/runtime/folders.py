@@ -1,7 +1,6 @@
 """Paths and small control files on whatever file system Spark is configured for."""
 
 import re
-import tempfile
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable
@@ -13,22 +12,27 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The markers, checksums and staging folders that a Spark write leaves beside its files.
 _BOOKKEEPING = r"_SUCCESS|_temporary|__magic.*|\..*\.crc|\.spark-staging-.*"
 
+_local_default: str | None = None
+
 
 def subfolder(folder: str, *names: str) -> str:
     """Join with slashes, which unlike ``os.path`` suits URIs on every platform."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def set_local_default(folder: str) -> None:
+    """For launchers: name the folder for sessions that run on one machine and have no shared folder of their own."""
+    global _local_default
+    _local_default = folder
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach and that outlives them. Only a local session may leave it unset."""
+    """The folder that every executor can reach and that outlives them."""
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that the whole cluster shares")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spokeslice-"))
-    return context.getCheckpointDir()
+    default = _local_default if context.master.startswith("local") else None
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir() or default:
+        return folder
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that the whole cluster shares")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -56,6 +60,9 @@ class Folder:
     def uri(self) -> str:
         return self._files.makeQualified(self._path).toUri().toString()
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -68,10 +75,6 @@ class Folder:
         if foreign := [name for name in self._all_names() if not re.fullmatch(f"{pattern}|{_BOOKKEEPING}", name)]:
             raise FileExistsError(f"{self.uri} is not an earlier output: it holds {foreign[0]!r}")
 
-    def size(self) -> int:
-        """The bytes of all files in the folder and below it."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def last_numbered(self, name_of: Callable[[int], str]) -> int:
         """The highest of the files numbered from 1 without gaps, or 0. Probing spares listing years of them."""
 

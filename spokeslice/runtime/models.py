@@ -8,5 +8,5 @@ from spokeslice.runtime.folders import Folder
 
 def save_model(spark: SparkSession, model: MLWritable, path: str) -> None:
     """Save a model in place of an earlier one. Anything else at ``path`` is an error and stays as it is."""
-    Folder(spark, path).require_only("data|metadata")
+    Folder(spark, path).require_only("data|metadata|stages")
     model.write().overwrite().save(path)

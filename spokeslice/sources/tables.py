@@ -1,13 +1,19 @@
 """The input tables and their declared schemas. Each is the Parquet file or folder ``<data_dir>/<name>.parquet``."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spokeslice.runtime.folders import subfolder
+from spokeslice.runtime.folders import Folder, subfolder
+from spokeslice.sources.files import deal_out, file_system, paths_in
+
+CHECK_TABLES_SETTING = "spark.spokeslice.checkTables"
 
 RAW_HOUR_SCHEMA = (
     "timestamp timestamp_ntz, cnt bigint, t1 double, t2 double, hum double, wind_speed double, "
@@ -22,6 +28,7 @@ SCHEMAS = {
     "bike_hours": f"reading_id bigint, scheme_id bigint, {RAW_HOUR_SCHEMA}",
     "bike_archives": "archive_id bigint, scheme_id bigint, file_name string, received_at timestamp_ntz, content binary",
     "bike_stations": "station_id bigint, scheme_id bigint, station_name string",
+    "bike_docks": "station_id bigint, docks int",
     "bike_trips": (
         "trip_id bigint, rider_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
         "origin_id bigint, destination_id bigint, received_at timestamp_ntz"
@@ -55,7 +62,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table by its declared schema, which spares the job that would infer one."""
+    """Read a table by its declared schema, trusting its files unless ``CHECK_TABLES_SETTING`` is 'true'."""
+    if spark.conf.get(CHECK_TABLES_SETTING, "false") == "true":
+        return read_checked(spark, table_path(data_dir, name), name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -70,20 +79,48 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema:
     return spark.createDataFrame(table, declared)
 
 
-def require_schema(df: DataFrame, schema: str) -> DataFrame:
-    """Return the columns in declared order; fail if one is missing, unexpected or of another type."""
+def _require_columns(found: dict[str, str], schema: str, where: str = "") -> list[str]:
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-    found = dict(df.dtypes)
     problems = [
         f"{name}: expected {declared.get(name, 'no such column')}, found {found.get(name, 'no such column')}"
         for name in {**declared, **found}
         if declared.get(name) != found.get(name)
     ]
     if problems:
-        raise SchemaMismatch("; ".join(problems))
-    return df.select(*declared)
+        raise SchemaMismatch("; ".join(problems) + where)
+    return list(declared)
+
+
+def require_schema(df: DataFrame, schema: str) -> DataFrame:
+    """Return the columns in declared order; fail if one is missing, unexpected or of another type."""
+    return df.select(*_require_columns(dict(df.dtypes), schema))
+
+
+def _differing_footers(spark: SparkSession, path: str) -> list[tuple[str, dict[str, str]]]:
+    """A file and its columns for up to two different schemas, of which at most one can be the right one."""
+    uri = Folder(spark, path).uri
+
+    def describe(dealt: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, _ = file_system(uri)
+        for file in paths_in(files, dealt):
+            with pq.ParquetFile(file, filesystem=files) as parquet:
+                fields = from_arrow_schema(parquet.schema_arrow, prefer_timestamp_ntz=True)
+            columns = json.dumps({field.name: field.dataType.simpleString() for field in fields}, sort_keys=True)
+            yield pa.record_batch({"columns": [columns], "file": [file]})
+
+    footers = deal_out(spark, uri).mapInArrow(describe, "columns string, file string")
+    return [(file, json.loads(columns)) for columns, file in footers.groupBy("columns").agg(F.min("file")).head(2)]
 
 
 def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read Parquet from any path, after checking that it has the schema of the table ``name``."""
-    return require_schema(spark.read.parquet(path), SCHEMAS[name])
+    """Read Parquet from any path, after checking that every file has the schema of the table ``name``.
+
+    Spark takes a folder's schema from one file and reads a column that another lacks as null. So the executors read
+    the footers of them all.
+    """
+    table = require_schema(spark.read.parquet(path), SCHEMAS[name])
+    if Folder(spark, path).is_folder():
+        for file, columns in _differing_footers(spark, path):
+            from_folders = {column: kind for column, kind in table.dtypes if f"/{column}=" in file}
+            _require_columns({**from_folders, **columns}, SCHEMAS[name], f" in {file}")
+    return table

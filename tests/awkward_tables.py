@@ -119,6 +119,9 @@ class _Maker:
         listed = [*STATIONS[:-2], 77]
         return [(station, self.pick([1, 1, 2, 5]), self.pick(["Quay", " quay", None])) for station in listed]
 
+    def bike_docks(self) -> list:
+        return list(zip([*STATIONS[1:], 99], [3, None, 0, -1, 2, 40, 4] * 3))
+
     def bike_trips(self) -> list:
         def trip(trip_id: int) -> tuple:
             start = CLOCK_CHANGE + timedelta(days=self.random.randrange(-5, 5), hours=self.pick([0, 1, 5, 8, 11, 23]))

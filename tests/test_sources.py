@@ -88,8 +88,10 @@ def test_intermediate_results_go_to_the_shared_folder_of_the_session(spark, line
     assert files and all(file.startswith(shared) for file in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master, local_default", [("yarn", "/scratch"), ("local[2]", None)])
+def test_a_session_without_a_shared_folder_is_refused(monkeypatch, master, local_default):
+    monkeypatch.setattr(folders, "_local_default", local_default)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=folders.SHARED_FOLDER_SETTING):
         folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
