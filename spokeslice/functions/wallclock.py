@@ -78,11 +78,6 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
-def as_instant(time: ColumnOrName) -> Column:
-    """The time as if it were UTC. Watermarks take only instants, and this keeps every hour an hour long."""
-    return F.timestamp_seconds(seconds_between(midnight(date(1970, 1, 1)), time))
-
-
 def iso_weekday(time: ColumnOrName) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(date_of(time)) + 1

@@ -8,19 +8,25 @@ from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import ColumnOrName, as_column
 from spokeslice.runtime.folders import Folder
-from spokeslice.sources.csv_files import read_delivered_csv, write_csv
+from spokeslice.sources.csv_files import RECORDS_PER_DELIVERED_FILE, read_delivered_csv, write_csv
+
+# Spark skips files that are a week older than the newest it has seen, and a late file may well keep its old date.
+_ANY_FILE_AGE = "1000000d"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which files keep landing, and how many of them a stream takes at a time; ``None`` for all."""
+    """A folder in which files keep landing, and how many of them a stream takes at a time; ``None`` for all.
+
+    A file is read however old it is. In return, the stream's checkpoint remembers the name of every file for good.
+    """
 
     folder: str
     files_per_batch: int | None = 1000
     fmt: str = "parquet"
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        reader = spark.readStream
+        reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if self.fmt == "csv":
@@ -37,7 +43,7 @@ def replay_as_feed(df: DataFrame, rows: int, folder: str, batches: int = 3, fmt:
     """Land a table of so many ``rows`` as files, without a shuffle, for a stream to take in at least ``batches``."""
     limit = even_share(rows, batches)
     if fmt == "csv":
-        write_csv(df, folder, maxRecordsPerFile=limit)
+        write_csv(df, folder, maxRecordsPerFile=min(limit, RECORDS_PER_DELIVERED_FILE))
     else:
         df.write.format(fmt).option("maxRecordsPerFile", limit).save(folder)
     files = len(Folder(df.sparkSession, folder).names())

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-The business figures may not drop a record for arriving late or forget a key that could be delivered again, so no
+They may not drop a record for arriving late or forget a key that could be delivered again, so no
 watermark could ever release their state. They keep their history in tables cut by date instead, and a batch reads only
-the dates that it touches. ``monitoring``, whose time does run in order, uses watermarks and Spark's state store.
+the dates that it touches.
 """

@@ -4,11 +4,14 @@ The state is not every order date but each customer's spells: stretches in which
 late line can only extend a spell, join two or add one, so nothing inside a spell ever needs to be known again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import all_present
 from spokeslice.functions.wallclock import date_of
+from spokeslice.runtime.concurrency import side_by_side
 from spokeslice.sources.replay import Feed
 from spokeslice.sources.table_store import Table, TableStore
 from spokeslice.sources.tables import LINE_SCHEMA
@@ -22,9 +25,9 @@ SPELLS = Table(
     partition_by="customer_id",
     key=("customer_id",),
 )
-LAPSES = Table(
-    "lapses", "customer_id bigint, last_order_date date, returned_on date, silent_days int", partition_by="customer_id"
-)
+# The lapses that have ended, and each customer's present silence, which becomes one as the clock moves on.
+LAPSES = Table("lapses", "customer_id bigint, last_order_date date, returned_on date", partition_by="customer_id")
+CLOCK = Table("clock", "latest_order_date date", partition_by="latest_order_date")
 
 
 def _merge_spells(spells: DataFrame) -> DataFrame:
@@ -41,23 +44,34 @@ def _merge_spells(spells: DataFrame) -> DataFrame:
     )
 
 
+def _merge_visits(store: TableStore, dates: DataFrame) -> None:
+    visits = dates.distinct().withColumns({"first_order_date": F.col("last_order_date"), "returned_on": F.lit(None)})
+    partitions = store.partitions_of(dates, "customer_id")
+    store.upsert(SPELLS, visits, _merge_spells, partitions)
+    store.replace(LAPSES, store.read(SPELLS, partitions), partitions)
+
+
+def _advance_clock(store: TableStore, dates: DataFrame) -> None:
+    known = store.read(CLOCK).union(dates.select("last_order_date"))
+    store.replace(CLOCK, known.agg(F.max("latest_order_date").alias("latest_order_date")))
+
+
 def update_lapses(store: TableStore, lines: DataFrame) -> None:
-    """Merge the batch's dates into the spells, then list the lapses afresh: every open one grows with the clock."""
-    visits = (
-        lines.where(all_present("customer_id", "order_ts"))
-        .select("customer_id", date_of("order_ts").alias("first_order_date"))
-        .distinct()
-        .withColumns({"last_order_date": F.col("first_order_date"), "returned_on": F.lit(None)})
-    )
-    store.upsert(SPELLS, visits, _merge_spells, store.partitions_of(lines, "customer_id"))
-    spells = store.read(SPELLS)
-    silent_until = F.coalesce("returned_on", spells.agg(F.max("last_order_date")).scalar())
-    silences = spells.withColumn("silent_days", F.datediff(silent_until, "last_order_date"))
-    store.replace(LAPSES, silences.where(F.col("silent_days") > LAPSE_AFTER_DAYS))
+    """Rewrite the partitions of the batch's customers and the clock, which is all that other customers depend on."""
+    used = lines.where(all_present("customer_id", "order_ts"))
+    dates = used.select("customer_id", date_of("order_ts").alias("last_order_date"))
+    side_by_side(store.spark, partial(_merge_visits, store, dates), partial(_advance_clock, store, dates))
+
+
+def current_lapses(store: TableStore) -> DataFrame:
+    """The stored lapses with their ``silent_days``, which for an open one are counted up to the clock."""
+    silent_until = F.coalesce("returned_on", store.read(CLOCK).scalar())
+    silences = store.read(LAPSES).withColumn("silent_days", F.datediff(silent_until, "last_order_date"))
+    return silences.where(F.col("silent_days") > LAPSE_AFTER_DAYS)
 
 
 def run_lapses(store: TableStore, lines: Feed, every: str | None = None) -> DataFrame:
     """Keep the table of lapses current, and return it. The clock is the latest order date of any customer."""
     # Spark reads every column that reaches a batch, whether or not the batch then uses it.
     run_stream(lines.stream(store.spark, LINE_SCHEMA).select("customer_id", "order_ts"), store, update_lapses, every)
-    return store.read(LAPSES)
+    return current_lapses(store)

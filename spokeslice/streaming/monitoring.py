@@ -1,15 +1,10 @@
-"""Watching the trip feed itself: how long records take to reach the operator.
-
-Unlike the time of a ride, the time at which its record first arrived can hardly be out of order. A watermark on it
-therefore costs no trip, and Spark's own state, which it releases as the watermark passes, is all the history needed.
-"""
+"""Watching the trip feed itself: how long records take to reach the operator."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeslice.functions.numeric import ratio
-from spokeslice.functions.wallclock import as_instant, hour_start, seconds_between
-from spokeslice.runtime.intermediates import cached
+from spokeslice.functions.wallclock import hour_start, seconds_between
 from spokeslice.sources.replay import Feed
 from spokeslice.sources.table_store import Table, TableStore
 from spokeslice.sources.tables import SCHEMAS
@@ -17,6 +12,9 @@ from spokeslice.streaming.runner import run_stream
 
 SLOW_AFTER_MINUTES = 60
 
+RECEIPTS = Table(
+    "receipts", "trip_id bigint, hour_start timestamp_ntz, delay double", partition_by="hour_start", key=("trip_id",)
+)
 FEED_DELAYS = Table(
     "feed_delays",
     "hour_start timestamp_ntz, trips bigint, slow_trips bigint, mean_delay_minutes double, max_delay_minutes double",
@@ -25,40 +23,25 @@ FEED_DELAYS = Table(
 )
 
 
-def hourly_delays(trips: DataFrame, landing_time: str = "24 hours") -> DataFrame:
-    """Per hour of receipt, the distinct trips and the minutes from their end to their receipt.
-
-    A record must land in the feed within ``landing_time`` of its receipt. A copy keeps the time of the first receipt,
-    so it is recognised while the first is remembered, and falls behind the watermark after that.
-    """
-    delay = ratio(seconds_between("ended_at", "received_at"), F.lit(60))
-    # A watermark starts at 1970, so earlier times would count as late even in the first batch.
-    event_time = F.greatest(as_instant("received_at"), F.timestamp_seconds(F.lit(1)))
-    return (
-        trips.select("trip_id", "received_at", event_time.alias("event_time"), delay.alias("delay"))
-        .withWatermark("event_time", landing_time)
-        .dropDuplicates(["trip_id", "event_time"])
-        .groupBy(F.window("event_time", "1 hour"), hour_start("received_at").alias("hour_start"))
-        .agg(
-            F.count("*").alias("trips"),
-            F.count_if(F.col("delay") > SLOW_AFTER_MINUTES).alias("slow_trips"),
-            F.avg("delay").alias("mean_delay_minutes"),
-            F.max("delay").alias("max_delay_minutes"),
-        )
-        .drop("window")
+def _hourly_delays(receipts: DataFrame) -> DataFrame:
+    return receipts.groupBy("hour_start").agg(
+        F.count("*").alias("trips"),
+        F.count_if(F.col("delay") > SLOW_AFTER_MINUTES).alias("slow_trips"),
+        F.avg("delay").alias("mean_delay_minutes"),
+        F.max("delay").alias("max_delay_minutes"),
     )
 
 
-def _store_hours(store: TableStore, updates: DataFrame) -> None:
-    with cached(updates) as hours:
-        if partitions := store.partitions_of(hours, "hour_start"):
-            store.replace_keys(FEED_DELAYS, hours, hours, partitions)
+def update_feed_delays(store: TableStore, trips: DataFrame) -> None:
+    """Log the minutes from end to receipt of each trip not seen before, and work out its hour of receipt again."""
+    delay = ratio(seconds_between("ended_at", "received_at"), F.lit(60))
+    receipts = trips.select("trip_id", hour_start("received_at").alias("hour_start"), delay.alias("delay"))
+    unseen, partitions = store.append_unseen(RECEIPTS, receipts)
+    store.recompute(FEED_DELAYS, unseen, store.read(RECEIPTS, partitions), _hourly_delays, partitions)
 
 
 def run_feed_delays(store: TableStore, trips: Feed, every: str | None = None) -> DataFrame:
-    """Keep the delays per hour of receipt current, and return the stored table."""
-    # Every batch commits a state file per shuffle partition, however small it is, so keep them to one per core.
-    session = store.spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", session.sparkContext.defaultParallelism)
-    run_stream(hourly_delays(trips.stream(session, SCHEMAS["bike_trips"])), store, _store_hours, every)
+    """Keep the delays per hour of receipt current, in whatever order records land, and return the stored table."""
+    stream = trips.stream(store.spark, SCHEMAS["bike_trips"]).select("trip_id", "ended_at", "received_at")
+    run_stream(stream, store, update_feed_delays, every)
     return store.read(FEED_DELAYS)

@@ -1,21 +1,19 @@
 """The streaming jobs bound to a folder of tables: each replays its input as a feed and returns its stored result."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spokeslice.functions.wallclock import date_of
 from spokeslice.runtime.folders import work_folder
-from spokeslice.sources.replay import Feed, replay_as_feed, split_into_deliveries
+from spokeslice.sources.replay import replay_as_feed
 from spokeslice.sources.table_store import Layout, TableStore
 from spokeslice.sources.tables import read_table, read_tables
 from spokeslice.streaming import bikes, customers, monitoring, reviews, sales
 
 
-def _backfill(spark: SparkSession, data_dir: str, *names: str) -> tuple:
+def _backfill(spark: SparkSession, data_dir: str, *names: str, fmt: str = "parquet") -> tuple:
     """A new store that suits the size of the named tables, followed by a feed that replays each."""
     tables = [(table, table.count()) for table in read_tables(spark, data_dir, *names)]
     store = TableStore(spark, work_folder(spark, "store"), Layout.for_rows(sum(rows for _, rows in tables)))
-    return store, *[replay_as_feed(table, rows, work_folder(spark, "feed")) for table, rows in tables]
+    return store, *[replay_as_feed(table, rows, work_folder(spark, "feed"), fmt=fmt) for table, rows in tables]
 
 
 def stream_pizza_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +23,7 @@ def stream_pizza_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pizza_export_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected rows per store after the till exports have streamed in as CSV files."""
-    export = read_table(spark, data_dir, "pizza_export")
-    exports = replay_as_feed(export, export.count(), work_folder(spark, "feed"), fmt="csv")
-    return sales.run_export_intake(spark, exports, work_folder(spark, "export-intake"))
+    return sales.run_export_intake(*_backfill(spark, data_dir, "pizza_export", fmt="csv"))
 
 
 def stream_bike_daily_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +54,5 @@ def stream_review_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trip_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long trip records took to arrive, per hour, from a stream that takes them in order of receipt."""
-    trips, feed = read_table(spark, data_dir, "bike_trips"), Feed(work_folder(spark, "feed"), files_per_batch=None)
-    store = TableStore(spark, work_folder(spark, "store"))
-    for delivery in split_into_deliveries(trips, F.unix_date(date_of("received_at"))):
-        delivery.write.mode("append").parquet(feed.folder)
-        monitoring.run_feed_delays(store, feed)
-    return store.read(monitoring.FEED_DELAYS)
+    """How long trip records took to arrive, per hour of receipt, kept current as they stream in."""
+    return monitoring.run_feed_delays(*_backfill(spark, data_dir, "bike_trips"))

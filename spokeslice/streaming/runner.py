@@ -11,7 +11,7 @@ from spokeslice.sources.table_store import TableStore
 Step = Callable[[TableStore, DataFrame], None]
 
 
-def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
+def _triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     """Run at an interval such as '5 minutes' until stopped or, without one, until all waiting files are done."""
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
@@ -21,19 +21,16 @@ def apply_once(store: TableStore, step: Step, batch: DataFrame, batch_id: int) -
     store.refresh()
     if batch_id < store.last_batch:
         raise RuntimeError(f"{store.folder} is at batch {store.last_batch}, but its checkpoint offers batch {batch_id}")
-    if batch_id == store.last_batch:
-        # Spark only moves the state of a stream on if the batch is computed.
-        batch.write.format("noop").mode("append").save()
-        return
-    with store.transaction(batch_id):
-        step(store, batch)
+    if batch_id > store.last_batch:
+        with store.transaction(batch_id):
+            step(store, batch)
 
 
 def run_stream(stream: DataFrame, store: TableStore, step: Step, every: str | None = None) -> None:
-    """Feed the stream's new and changed rows to ``step``, going on from where the last run into this store stopped."""
+    """Feed the stream's new rows to ``step``, going on from where the last run into this store stopped."""
     writer = (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode("append")
         .option("checkpointLocation", subfolder(store.folder, "checkpoint"))
         .foreachBatch(lambda batch, batch_id: apply_once(store, step, batch, batch_id))
     )
-    triggered(writer, every).start().awaitTermination()
+    _triggered(writer, every).start().awaitTermination()

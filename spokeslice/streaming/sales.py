@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeslice.functions import measures
@@ -10,11 +10,12 @@ from spokeslice.functions.wallclock import hour_start
 from spokeslice.plans.sales.cleaning import accepted_lines, judge_rows, rejected_rows
 from spokeslice.plans.sales.kpis import kpi_summary
 from spokeslice.runtime.concurrency import side_by_side
-from spokeslice.runtime.folders import subfolder
+from spokeslice.runtime.intermediates import cached
+from spokeslice.sources.csv_files import MALFORMED_TEXT
 from spokeslice.sources.replay import Feed
 from spokeslice.sources.table_store import Table, TableStore
 from spokeslice.sources.tables import LINE_SCHEMA, SCHEMAS
-from spokeslice.streaming.runner import run_stream, triggered
+from spokeslice.streaming.runner import run_stream
 
 ORDER_HOURS = Table(
     "order_hours",
@@ -28,6 +29,17 @@ HOURLY_KPIS = Table(
     key=("store_id", "hour_start"),
 )
 UNDATED_LINES = Table("undated_lines", LINE_SCHEMA, partition_by="line_id")
+CLEAN_LINES = Table(
+    "clean_lines",
+    "export_row_id bigint, store_id bigint, order_id bigint, order_ts timestamp_ntz, item_name string, "
+    "category string, item_size string, quantity bigint, total_price decimal(18,2)",
+    partition_by="export_row_id",
+)
+QUARANTINE = Table(
+    "quarantine",
+    f"{SCHEMAS['pizza_export']}, {MALFORMED_TEXT} string, reject_reason string",
+    partition_by="export_row_id",
+)
 
 
 def _refresh_hours(store: TableStore, lines: DataFrame) -> None:
@@ -53,29 +65,17 @@ def run_hourly_kpis(store: TableStore, lines: Feed, every: str | None = None) ->
     return store.read(HOURLY_KPIS)
 
 
-def run_export_intake(spark: SparkSession, exports: Feed, output_dir: str, every: str | None = None) -> DataFrame:
-    """Route every row to ``clean_lines`` or ``quarantine``, and return the stored counts per store and outcome.
+def route_exports(store: TableStore, export: DataFrame) -> None:
+    """Parse and judge a batch once, and append each row to the clean lines or to the quarantine."""
+    with cached(judge_rows(export)) as judged:
+        outputs = {CLEAN_LINES: accepted_lines(judged), QUARANTINE: rejected_rows(judged)}
+        side_by_side(store.spark, *[partial(store.append, table, rows) for table, rows in outputs.items()])
 
-    Rows are only ever appended, so Spark's own file sink gives each output its exactly-once guarantee.
-    """
-    judged = judge_rows(exports.stream(spark, SCHEMAS["pizza_export"]))
-    outputs = {"clean_lines": accepted_lines(judged), "quarantine": rejected_rows(judged)}
-    queries = []
-    try:
-        for name, rows in outputs.items():
-            writer = rows.writeStream.option("checkpointLocation", subfolder(output_dir, "checkpoints", name))
-            queries.append(triggered(writer, every).start(subfolder(output_dir, name), format="parquet"))
-        # Waiting in turns lets the failure of either query surface while the other is still running.
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
 
-    clean, quarantined = (
-        spark.read.schema(rows.schema).parquet(subfolder(output_dir, name)) for name, rows in outputs.items()
-    )
-    stored = clean.select("store_id", F.lit("accepted").alias("outcome"), "total_price").unionByName(
-        quarantined.select("store_id", F.col("reject_reason").alias("outcome")), allowMissingColumns=True
-    )
+def run_export_intake(store: TableStore, exports: Feed, every: str | None = None) -> DataFrame:
+    """Route till exports as they land, and return the stored counts per store and outcome."""
+    run_stream(exports.stream(store.spark, SCHEMAS["pizza_export"]), store, route_exports, every)
+    accepted = store.read(CLEAN_LINES).select("store_id", F.lit("accepted").alias("outcome"), "total_price")
+    rejected = store.read(QUARANTINE).select("store_id", F.col("reject_reason").alias("outcome"))
+    stored = accepted.unionByName(rejected, allowMissingColumns=True)
     return stored.groupBy("store_id", "outcome").agg(F.count("*").alias("row_count"), measures.total_revenue())

@@ -1,9 +1,10 @@
 """Streams that take their rows in random order, are stopped at the worst moments and are started again."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from time import monotonic, sleep
+from time import monotonic, sleep, time
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,6 +24,7 @@ JOBS = {
     sales.run_hourly_kpis: (queries.stream_pizza_hourly_kpis, ["pizza_lines"], []),
     bikes.run_daily_rides: (queries.stream_bike_daily_rides, ["bike_hours"], []),
     bikes.run_departures: (queries.stream_scheme_departures, ["bike_trips"], ["bike_stations"]),
+    monitoring.run_feed_delays: (queries.stream_trip_feed_delays, ["bike_trips"], []),
     customers.run_lapses: (queries.stream_customer_lapses, ["pizza_lines"], []),
     reviews.run_alerts: (queries.stream_review_alerts, ["diner_reviews"], ["review_terms"]),
     reviews.run_order_match: (queries.stream_review_order_match, ["diner_reviews", "pizza_lines"], []),
@@ -85,12 +87,12 @@ def test_stops_and_arrival_order_do_not_change_the_result(spark, data_dirs, tmp_
         assert open_store().read(table).count() == expected
 
 
-def test_the_feed_monitor_survives_stops_and_copies_that_come_after_its_watermark(spark, tmp_path, unreliable_commits):
+def test_the_feed_monitor_survives_stops_late_copies_and_a_date_far_ahead(spark, tmp_path, unreliable_commits):
     feed = Feed(str(tmp_path / "trips"))
     (tmp_path / "trips").mkdir()
 
     def delays_after(name, *receipts):
-        trips = [{"trip_id": n, "ended_at": at(time[:10]), "received_at": at(time)} for n, time in receipts]
+        trips = [{"trip_id": n, "ended_at": at(when[:10]), "received_at": at(when)} for n, when in receipts]
         pq.write_table(arrow_table("bike_trips", trips), tmp_path / "trips" / name)
         return monitoring.run_feed_delays(TableStore(spark, tmp_path / "store"), feed)
 
@@ -102,17 +104,39 @@ def test_the_feed_monitor_survives_stops_and_copies_that_come_after_its_watermar
     expected = [(at("2024-03-31 01:00"), 2, 1, 75.0, 90.0), (at("2024-06-01"), 1, 0, 10.0, 10.0)]
     expected.append((at("1969-12-31"), 1, 0, 5.0, 5.0))
     assert_rows(delays_after("c"), expected)
-    assert_rows(delays_after("d", second, much_later), expected)
+    expected.append((at("2042-01-01"), 1, 0, 1.0, 1.0))
+    assert_rows(delays_after("d", second, much_later, (4, "2042-01-01 00:01")), expected)
+    assert_rows(delays_after("e", (5, "2024-06-02 00:02")), [*expected, (at("2024-06-02"), 1, 0, 2.0, 2.0)])
 
 
-def test_the_intake_goes_on_where_it_stopped(spark, data_dirs, tmp_path):
+def test_the_intake_goes_on_after_a_stop_between_its_two_outputs(spark, data_dirs, tmp_path, monkeypatch):
     export, feed = read_table(spark, data_dirs["awkward"], "pizza_export"), Feed(str(tmp_path / "in"), fmt="csv")
+    append = TableStore.append
+
+    def only_clean_lines(store, table, rows):
+        if table is sales.QUARANTINE:
+            raise InterruptedError("halfway")
+        return append(store, table, rows)
+
     for store_id in (1, 2):
         write_csv(export.where(export.store_id == store_id), feed.folder, mode="append")
-        result = sales.run_export_intake(spark, feed, str(tmp_path / "out"))
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="halfway"):
+            patch.setattr(TableStore, "append", only_clean_lines)
+            sales.run_export_intake(TableStore(spark, tmp_path / "out"), feed)
+        result = sales.run_export_intake(TableStore(spark, tmp_path / "out"), feed)
     assert_same_table(result.toArrow(), expected_result(queries.stream_pizza_export_intake, data_dirs["awkward"]))
 
 
+def test_a_file_that_lands_with_a_month_old_date_is_still_read(spark, tmp_path):
+    (tmp_path / "hours").mkdir()
+    for scheme, days_old in ((1, 0), (2, 30)):
+        reading, file = {"reading_id": scheme, "scheme_id": scheme, "cnt": 5}, tmp_path / "hours" / str(scheme)
+        pq.write_table(arrow_table("bike_hours", [{**reading, "timestamp": at("2024-01-01")}]), file)
+        os.utime(file, (time(), time() - days_old * 86_400))
+        result = bikes.run_daily_rides(TableStore(spark, tmp_path / "store"), Feed(str(file.parent)))
+    assert_rows(result.select("scheme_id", "rides"), [(1, 5), (2, 5)])
+
+
 def test_a_stream_with_an_interval_takes_files_as_they_land_until_it_is_stopped(spark, tmp_path):
     landing, reader = tmp_path / "hours", TableStore(spark, tmp_path / "store")
     landing.mkdir()
@@ -143,13 +167,28 @@ def test_late_lines_split_and_then_cancel_a_reported_lapse(spark, tmp_path):
     def lapses_after(*days):
         lines = frame(spark, "pizza_lines", [{"customer_id": 1, "order_ts": at(day)} for day in days])
         apply_once(store, customers.update_lapses, lines, store.last_batch + 1)
-        return store.read(customers.LAPSES).select("last_order_date", "silent_days")
+        return customers.current_lapses(store).select("last_order_date", "silent_days")
 
     assert_rows(lapses_after("2024-01-01", "2024-10-01"), [(date(2024, 1, 1), 274)])
     assert_rows(lapses_after("2024-05-01"), [(date(2024, 1, 1), 121), (date(2024, 5, 1), 153)])
     assert_rows(lapses_after("2024-03-31", "2024-07-30"), [])
 
 
+def test_a_line_leaves_the_folders_of_other_customers_alone_though_their_lapses_grow(spark, tmp_path):
+    store = TableStore(spark, tmp_path, Layout(ids_per_partition=1))
+
+    def folders_after(*orders):
+        lines = frame(
+            spark, "pizza_lines", [{"customer_id": customer, "order_ts": at(day)} for customer, day in orders]
+        )
+        apply_once(store, customers.update_lapses, lines, store.last_batch + 1)
+        return {*store.folders(customers.LAPSES), *store.folders(customers.SPELLS)}
+
+    before = folders_after((1, "2024-01-01"), (2, "2024-06-01"))
+    assert before < folders_after((3, "2024-08-31"))
+    assert_rows(customers.current_lapses(store), [(1, date(2024, 1, 1), None, 243), (2, date(2024, 6, 1), None, 91)])
+
+
 def test_a_review_meets_its_purchase_across_partitions_whichever_comes_first(spark, tmp_path):
     store = TableStore(spark, tmp_path, Layout(days_per_partition=1))
     schema = (
