@@ -3,25 +3,15 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import ColumnOrName
+from spokeslice.functions.vectors import sparse_vector
+from spokeslice.operators.running import with_row_index
 from spokeslice.runtime.concurrency import side_by_side
 from spokeslice.runtime.intermediates import cached, materialise
 
-MAX_PARTS = 10_000
-
-
-def _distinct_parts(totals: DataFrame) -> list:
-    """The dimensions of the profiles. Every task needs them all, so their number is checked."""
-    rows = totals.select(F.explode(F.map_keys("amounts"))).distinct().limit(MAX_PARTS + 1).collect()
-    if len(rows) > MAX_PARTS:
-        raise ValueError(f"profiles with more than {MAX_PARTS} parts cannot be clustered as dense vectors")
-    return sorted(row[0] for row in rows)
-
 
 def _best_model(points: DataFrame, k: int, restarts: int, seed: int) -> KMeansModel:
     """Run k-means to a standstill from several starts at once; prefer filled clusters, then the tightest."""
@@ -35,6 +25,25 @@ def _best_model(points: DataFrame, k: int, restarts: int, seed: int) -> KMeansMo
     return min(side_by_side(points.sparkSession, *[partial(fit, start) for start in range(restarts)]), key=badness)
 
 
+def _describe(assigned: DataFrame, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The members with their distances, the clusters, and the mean share of each part that a cluster has."""
+    entries = assigned.select(key, "total", "prediction", F.inline("shares"))
+    clusters = assigned.groupBy("prediction").agg(F.min(key).alias("cluster_id"), F.count("*").alias("size"))
+    sums = entries.groupBy("prediction", "index").agg(F.sum("share").alias("sum")).join(clusters, "prediction")
+    means = materialise(sums.select("prediction", "index", (F.col("sum") / F.col("size")).alias("mean")), "means")
+    # A part that a member lacks adds its squared mean. In decimals, all parts less the member's own is exact.
+    covered = F.sum(F.pow("mean", 2).cast("decimal(31,30)"))
+    distance = F.sqrt(F.col("squares") + (F.col("all") - F.col("own")).cast("double"))
+    members = (
+        entries.join(means, ["prediction", "index"])
+        .groupBy(key, "total", "prediction")
+        .agg(F.sum(F.pow(F.col("share") - F.col("mean"), 2)).alias("squares"), covered.alias("own"))
+        .join(means.groupBy("prediction").agg(covered.alias("all")).join(clusters, "prediction"), "prediction")
+        .select(key, "total", "cluster_id", distance.alias("distance"))
+    )
+    return members, clusters, means
+
+
 def cluster_by_shares(
     df: DataFrame,
     key: str,
@@ -49,43 +58,30 @@ def cluster_by_shares(
 
     Returns the members, with ``total``, ``cluster_id`` and the Euclidean ``distance`` to their cluster's mean, and the
     clusters, with ``size`` and ``mean_profile``. A cluster is named after its lowest key. There are fewer than ``k``
-    only if there are fewer distinct profiles.
+    only if there are fewer distinct profiles. Profiles are sparse, so there may be any number of parts.
     """
-    per_part = F.map_from_entries(F.collect_list(F.struct(part, "amount")))
-    totals = materialise(
-        df.groupBy(key, part)
-        .agg(F.sum(amount).alias("amount"))
+    amounts = materialise(df.groupBy(key, part).agg(F.sum(amount).alias("amount")), "amounts")
+    parts = with_row_index(amounts.select(part).distinct(), [part], "index")
+    shares = F.transform("amounts", lambda own: own.withField("share", own["share"] / F.col("total")))
+    per_part = F.sort_array(F.collect_list(F.struct("index", F.col("amount").alias("share"))))
+    profiles = materialise(
+        amounts.join(parts, part)
         .groupBy(key)
         .agg(F.sum("amount").alias("total"), per_part.alias("amounts"))
-        .where(F.col("total") >= min_total),
+        .where(F.col("total") >= min_total)
+        .select(key, "total", shares.alias("shares")),
         "profiles",
     )
-    parts = F.lit(_distinct_parts(totals)).cast(f"array<{df.schema[part].dataType.simpleString()}>")
-    shares = F.transform(parts, lambda name: F.coalesce(F.col("amounts")[name], F.lit(0)) / F.col("total"))
-    profiles = totals.select(key, "total", shares.alias("shares"))
-    features = array_to_vector("shares")
+    features = sparse_vector(parts.count(), F.col("shares.index"), F.col("shares.share"))
 
     distinct = profiles.groupBy("shares").agg(F.count("*").alias("copies")).withColumn("features", features)
     with cached(materialise(distinct, "distinct-profiles")) as points:
         k = min(k, points.count())
-        vectors = profiles.withColumn("features", features)
         assigned = (
-            _best_model(points, k, restarts, seed).transform(vectors)
+            _best_model(points, k, restarts, seed).transform(profiles.withColumn("features", features))
             if k > 1
-            else vectors.withColumn("prediction", F.lit(0))
+            else profiles.withColumn("prediction", F.lit(0))
         )
-
-    clusters = materialise(
-        assigned.groupBy("prediction").agg(
-            F.min(key).alias("cluster_id"),
-            F.count("*").alias("size"),
-            vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"),
-        ),
-        "clusters",
-    )
-    squares = F.zip_with("shares", "mean", lambda share, mean: (share - mean) * (share - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return (
-        assigned.join(clusters, "prediction").select(key, "total", "cluster_id", distance.alias("distance")),
-        clusters.select("cluster_id", "size", F.map_from_arrays(parts, "mean").alias("mean_profile")),
-    )
+    members, clusters, means = _describe(materialise(assigned.drop("features"), "assigned"), key)
+    profile = F.map_from_entries(F.sort_array(F.collect_list(F.struct(part, "mean")))).alias("mean_profile")
+    return members, means.join(parts, "index").join(clusters, "prediction").groupBy("cluster_id", "size").agg(profile)

@@ -1,12 +1,15 @@
 """The recurring themes of the reviews, found by latent Dirichlet allocation."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeslice.functions.vectors import sparse_vector
+from spokeslice.operators.ranking import top_per_group
+from spokeslice.operators.running import with_row_index
 from spokeslice.plans.reviews.sentiment import content_words
 from spokeslice.runtime.intermediates import cached, materialise, spread
 from spokeslice.sources.extracts import write_table
@@ -15,29 +18,37 @@ from spokeslice.sources.tables import literal_table
 _THEME_SCHEMA = "topic_id int, leading_words string"
 # Between 0, which ranks a theme's words by how exclusive they are to it, and 1, which ranks them by frequency.
 _FREQUENCY_WEIGHT = 0.4
-_UPDATES = 30
-_FEWEST_REVIEWS_PER_UPDATE = 2000
 
 
-def _vocabulary(documents: DataFrame, size: int) -> list[str]:
-    """The words in most reviews. A word that only one review uses cannot belong to a recurring theme."""
-    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") > 1)
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+def _as_vectors(documents: DataFrame, words: DataFrame, slots: int) -> DataFrame:
+    occurrences = documents.select("review_id", F.explode_outer("words").alias("word")).join(words, "word", "left")
+    filled = occurrences.groupBy("review_id").agg(F.sort_array(F.collect_set("slot")).alias("slots"))
+    features = sparse_vector(slots, F.col("slots"), F.array_repeat(F.lit(1.0), F.size("slots")))
+    return spread(materialise(filled.select("review_id", features.alias("features")), "review-vectors"))
 
 
-def _fit(counted: DataFrame, k: int, seed: int) -> LDAModel:
-    """Learn online, in updates that together amount to one pass over many reviews and to several over few."""
-    with cached(counted.select("features")) as corpus:
-        share = min(1.0, max(1 / _UPDATES, _FEWEST_REVIEWS_PER_UPDATE / corpus.count()))
-        return LDA(k=k, seed=seed, maxIter=_UPDATES, subsamplingRate=share, learningOffset=1.0).fit(corpus)
+def _fit(vectors: DataFrame, k: int, passes: int, seed: int) -> LDAModel:
+    with cached(vectors.select("features")) as corpus:
+        return LDA(k=k, seed=seed, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0).fit(corpus)
 
 
-def _leading_words(weights: np.ndarray, vocabulary: list[str], count: int) -> list[str]:
-    """Rank by relevance (Sievert and Shirley, 2014), which keeps words that all themes share off the lists."""
-    in_theme = weights / weights.sum(axis=0)
-    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
+def _leading_words(model: LDAModel, words: DataFrame, count: int) -> list[str]:
+    """Rank by relevance (Sievert and Shirley, 2014), which keeps words that all themes share off the lists.
+
+    The model knows only slots. Words that share one divide its weight in proportion to their reviews.
+    """
+    weights = model.topicsMatrix().toArray()
+    in_theme, overall = weights / weights.sum(axis=0), weights.sum(axis=1, keepdims=True) / weights.sum()
     relevance = np.log(in_theme) - (1 - _FREQUENCY_WEIGHT) * np.log(overall)
-    return [", ".join(vocabulary[word] for word in np.argsort(-theme, kind="stable")[:count]) for theme in relevance.T]
+    slots = pa.table({"slot": np.arange(len(weights)), "relevances": list(relevance)})
+    rated = (
+        words.join(words.groupBy("slot").agg(F.sum("count").alias("in_slot")), "slot")
+        .join(words.sparkSession.createDataFrame(slots), "slot")
+        .select("word", "count", "in_slot", F.posexplode("relevances").alias("theme", "own"))
+    )
+    best_first = [F.desc(F.col("own") + _FREQUENCY_WEIGHT * F.log(F.col("count") / F.col("in_slot"))), "word"]
+    leading = sorted(top_per_group(rated, ["theme"], best_first, count).select("theme", "place", "word").collect())
+    return [", ".join(row.word for row in leading if row.theme == theme) for theme in range(weights.shape[1])]
 
 
 def run_topics(
@@ -46,21 +57,26 @@ def run_topics(
     output_dir: str,
     k: int = 8,
     leading_words: int = 8,
-    vocabulary_size: int = 20_000,
+    passes: int = 30,
+    max_slots: int = 1 << 18,
     seed: int = 0,
 ) -> DataFrame:
     """Write the ``themes`` with their leading words, and ``review_themes``: each review's main theme and its share.
 
-    Only the stop words of the word list are used. A review without any word of the vocabulary has no theme.
+    Only the stop words of the word list are used. Every word found in more than one review has a feature; beyond
+    ``max_slots`` words, rarer ones share those of others. Each of the ``passes`` draws on all reviews, however many
+    there are. A review without a recurring word has no theme.
     """
     documents = materialise(content_words(reviews, terms).drop("score"), "review-words")
-    vocabulary, names = _vocabulary(documents, vocabulary_size), []
-    mixtures = documents.withColumn("mixture", F.lit(None).cast("array<double>"))
-    if vocabulary:
-        counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(spread(documents))
-        model = _fit(counted, k, seed)
-        names = _leading_words(model.topicsMatrix().toArray(), vocabulary, leading_words)
-        mixtures = model.transform(counted).withColumn("mixture", vector_to_array("topicDistribution"))
+    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    recurring = with_row_index(counts.where(F.col("count") > 1), [F.desc("count"), "word"])
+    words = recurring.withColumn("slot", F.col("row_index") % max_slots)
+    mixtures, names = documents.withColumn("mixture", F.lit(None).cast("array<double>")), []
+    if slots := min(max_slots, recurring.count()):
+        vectors = _as_vectors(documents, words, slots)
+        model = _fit(vectors, k, passes, seed)
+        names = _leading_words(model, words, leading_words)
+        mixtures = model.transform(vectors).withColumn("mixture", vector_to_array("topicDistribution"))
 
     themes = literal_table(reviews.sparkSession, list(enumerate(names, 1)), _THEME_SCHEMA)
     share = F.nullif(F.array_max("mixture"), F.lit(0.0))

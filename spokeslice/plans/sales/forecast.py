@@ -6,7 +6,7 @@ its own pattern, and its level is an exponentially weighted mean, so it follows
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeslice.functions.numeric import ratio
@@ -15,9 +15,6 @@ from spokeslice.operators.distinct import count_ids
 from spokeslice.runtime.intermediates import materialise
 from spokeslice.sources.extracts import write_table
 
-# Days count for the level until their weight has halved this many times.
-_HALVINGS_REMEMBERED = 12
-
 
 def daily_orders(lines: DataFrame, before: date) -> DataFrame:
     """Distinct ``orders`` per store and day. Days without any have no row."""
@@ -25,6 +22,16 @@ def daily_orders(lines: DataFrame, before: date) -> DataFrame:
     return count_ids(dated, ["store_id", "order_date"], "order_id", "orders")
 
 
+def _weighted_pattern(start: date, decay: float) -> Column:
+    """The weekday ``pattern`` summed over all ``days_open``, with or without orders: a geometric sum per weekday."""
+    total = F.lit(0.0)
+    for age in range(1, 8):
+        weeks = F.floor((F.col("days_open") - age) / 7) + 1
+        factor = F.element_at("pattern", (start - timedelta(days=age)).isoweekday())
+        total += factor * decay**age * (1 - F.pow(decay**7, weeks)) / (1 - decay**7)
+    return total
+
+
 def forecast_orders(daily: DataFrame, start: date, days: int = 28, half_life_days: float = 28.0) -> DataFrame:
     """``forecast_orders`` for ``days`` days from ``start``, for every store, from its daily orders before ``start``."""
     history = daily.where(F.col("order_date") < start).withColumn("weekday", iso_weekday("order_date"))
@@ -33,16 +40,12 @@ def forecast_orders(daily: DataFrame, start: date, days: int = 28, half_life_day
     pattern = history.agg(F.array(*weekday_orders)).scalar()
     factor = F.element_at(F.col("pattern"), iso_weekday("order_date"))
 
-    oldest = start - timedelta(days=round(half_life_days * _HALVINGS_REMEMBERED))
-    remembered = F.sequence(F.greatest(F.min("order_date"), F.lit(oldest)), F.lit(start - timedelta(days=1)))
-    weight = F.pow(0.5, F.datediff(F.lit(start), "order_date") / half_life_days)
+    decay, age = 0.5 ** (1 / half_life_days), F.datediff(F.lit(start), "order_date")
     levels = (
         history.groupBy("store_id")
-        .agg(F.explode(remembered).alias("order_date"))
-        .join(history, ["store_id", "order_date"], "left")
+        .agg(F.sum(F.pow(decay, age) * F.col("orders")).alias("weighted_orders"), F.max(age).alias("days_open"))
         .withColumn("pattern", pattern)
-        .groupBy("store_id", "pattern")
-        .agg(ratio(F.sum(weight * F.coalesce("orders", F.lit(0))), F.sum(weight * factor)).alias("level"))
+        .withColumn("level", ratio("weighted_orders", _weighted_pattern(start, decay)))
     )
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))
     return levels.withColumn("order_date", F.explode(horizon)).select(
