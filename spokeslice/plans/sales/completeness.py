@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import all_present
 from spokeslice.functions.numeric import sum_money, sum_or_zero
-from spokeslice.functions.wallclock import date_of, iso_weekday, month_start
+from spokeslice.functions.wallclock import date_of, iso_weekday, month_number, month_start
 from spokeslice.plans.sales.cleaning import accepted_lines, judge_rows
+from spokeslice.runtime.intermediates import materialise
 
 
 def _folded(name: str) -> Column:
@@ -44,30 +45,57 @@ def combined_lines(lines: DataFrame, export: DataFrame, menu: DataFrame) -> Data
     return spelled_as_on_menu(both, menu)
 
 
+def _valued_days(recorded: DataFrame) -> DataFrame:
+    """The recorded days and the days of the gaps after them, with what is ``assumed`` for the latter."""
+    revenue, peers = F.col("revenue").cast("double"), [iso_weekday("day"), F.col("month_start")]
+    usual = F.coalesce(*[F.avg(revenue).over(Window.partitionBy("store_id", *peers[:kept])) for kept in (2, 1, 0)])
+    last_day = F.when(F.col("idle"), F.col("recorded_on")).otherwise(F.col("next_on") - 1)
+    return (
+        recorded.withColumn("day", F.explode(F.sequence("recorded_on", last_day)))
+        .withColumn("revenue", F.when(F.col("day") == F.col("recorded_on"), F.col("revenue")))
+        .withColumn("month_start", month_start("day"))
+        .select("store_id", "month_start", "revenue", F.when(revenue.isNull(), usual).alias("assumed"))
+    )
+
+
+def _idle_months(recorded: DataFrame) -> DataFrame:
+    first, month = F.col("recorded_on") + 1, F.col("month_start")
+    steps = F.sequence(F.lit(0), month_number(F.col("next_on") - 1) - month_number(first))
+    days = F.datediff(F.least("next_on", F.add_months(month, 1)), F.greatest(first, month))
+    return (
+        recorded.where("idle")
+        .withColumn("step", F.explode(steps))
+        .withColumn("month_start", F.add_months(month_start(first), "step"))
+        .select("store_id", month, days.alias("idle_days"))
+    )
+
+
 def unrecorded_revenue(lines: DataFrame) -> DataFrame:
     """Per store and month, the days without a record between its first and last, and what they would have earned.
 
-    Such a day is valued at the store's mean for that weekday in that month, failing that on that weekday, failing that
-    on any day. A store may really have been shut, so this is the most that gaps should be blamed for.
+    A stretch that takes in a whole calendar month is no gap in the records: the store was not trading, or a stray date
+    opened it. Its days are counted apart, as ``idle_days``, and nothing is assumed for them. Each of the other
+    ``missing_days`` is valued at the store's mean for that weekday in that month, failing that on that weekday, failing
+    that on any day.
     """
-    store, revenue = Window.partitionBy("store_id"), F.col("revenue").cast("double")
-    until = F.coalesce(F.lead("recorded_on").over(store.orderBy("recorded_on")) - 1, "recorded_on")
-    peers = [iso_weekday("day"), F.col("month_start")]
-    usual = F.coalesce(*[F.avg(revenue).over(Window.partitionBy("store_id", *peers[:kept])) for kept in (2, 1, 0)])
-    return (
+    next_on = F.lead("recorded_on").over(Window.partitionBy("store_id").orderBy("recorded_on"))
+    recorded = (
         lines.where(all_present("order_ts"))
         .groupBy("store_id", date_of("order_ts").alias("recorded_on"))
         .agg(sum_money("total_price").alias("revenue"))
-        .withColumn("until", until)
-        .withColumn("day", F.explode(F.sequence("recorded_on", "until")))
-        .withColumn("revenue", F.when(F.col("day") == F.col("recorded_on"), F.col("revenue")))
-        .withColumn("month_start", month_start("day"))
-        .withColumn("assumed", F.when(revenue.isNull(), usual))
+        .withColumn("next_on", F.coalesce(next_on, F.col("recorded_on") + 1))
+        .withColumn("idle", month_number("next_on") - month_number("recorded_on") > 1)
+    )
+    recorded = materialise(recorded, "recorded-days")
+    return (
+        _valued_days(recorded)
+        .unionByName(_idle_months(recorded), allowMissingColumns=True)
         .groupBy("store_id", "month_start")
         .agg(
             F.count("revenue").alias("recorded_days"),
             sum_money("revenue").alias("recorded_revenue"),
             F.count("assumed").alias("missing_days"),
             sum_or_zero("assumed").alias("assumed_revenue"),
+            sum_or_zero("idle_days").alias("idle_days"),
         )
     )

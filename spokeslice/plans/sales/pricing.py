@@ -17,6 +17,7 @@ def price_history(menu: DataFrame) -> DataFrame:
     in_turn = Window.partitionBy(*ARTICLE).orderBy("valid_from")
     return latest_per_key(menu, [*ARTICLE, "valid_from"], "price_id").select(
         *ARTICLE,
+        "category",
         "valid_from",
         F.lead("valid_from").over(in_turn).alias("valid_until"),
         "unit_price",
@@ -68,16 +69,20 @@ def price_change_effect(lines: DataFrame, menu: DataFrame, days: int = 28) -> Da
     """For every change of a price, the article's share of all pizzas sold in the ``days`` before it and from it on.
 
     Shares, unlike units, do not move with the season or the growth of the chain. ``elasticity`` is the change of
-    the share divided by that of the price, both on the logarithmic scale; it is noisy where the units are few.
+    the share divided by that of the price, both on the logarithmic scale; it is noisy where the units are few. Neither
+    side reaches past a neighbouring change, so ``days_before`` and ``days_after`` may be fewer.
     """
     bought = lines.where(all_present("order_ts") & (F.col("quantity") > 0))
     per_day = bought.groupBy(*ARTICLE, date_of("order_ts").alias("day")).agg(F.sum("quantity").alias("units"))
     sold = materialise(per_day, "article-days")
+    in_turn = Window.partitionBy(*ARTICLE).orderBy("valid_from")
+    spans = [F.abs(F.datediff(neighbour("valid_from").over(in_turn), "valid_from")) for neighbour in (F.lag, F.lead)]
     changes = (
         price_history(menu)
-        .where(F.col("unit_price") != F.col("previous_price"))
-        .select(*ARTICLE, "valid_from", "previous_price", "unit_price")
-        .toDF(*ARTICLE, "changed_on", "old_price", "new_price")
+        .where(~F.col("unit_price").eqNullSafe(F.col("previous_price")))
+        .select(*ARTICLE, "valid_from", "previous_price", "unit_price", *[F.least(span, F.lit(days)) for span in spans])
+        .toDF(*ARTICLE, "changed_on", "old_price", "new_price", "days_before", "days_after")
+        .where(all_present("old_price"))
     )
     figures = []
     for side, on_side in (("before", F.col("offset") < 0), ("after", F.col("offset") >= 0)):
@@ -85,7 +90,7 @@ def price_change_effect(lines: DataFrame, menu: DataFrame, days: int = 28) -> Da
         figures += [units.alias(f"units_{side}"), ratio(units, all_units).alias(f"share_{side}")]
     elasticity = ratio(F.log(ratio("share_after", "share_before")), F.log(ratio("new_price", "old_price")))
     return (
-        changes.withColumn("offset", F.explode(F.sequence(F.lit(-days), F.lit(days - 1))))
+        changes.withColumn("offset", F.explode(F.sequence(-F.col("days_before"), F.col("days_after") - 1)))
         .withColumn("day", F.date_add("changed_on", "offset"))
         .join(sold, [*ARTICLE, "day"], "left")
         .join(sold.groupBy("day").agg(F.sum("units").alias("all_units")), "day", "left")

@@ -1,5 +1,6 @@
 """When orders come in: by weekday, part of the day and month, and at the kitchens' busiest moments."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from spokeslice.functions.wallclock import (
 from spokeslice.operators.distinct import count_ids, count_ids_by_sets
 from spokeslice.operators.ranking import top_rows
 from spokeslice.operators.timelines import load_at_starts
+from spokeslice.runtime.intermediates import materialise
+from spokeslice.sources.tables import literal_table
 
 DAYPARTS = ("night", "morning", "afternoon", "evening")
 DAYPART_STARTS = (6, 12, 17)
@@ -44,21 +47,45 @@ def orders_by_month(lines: DataFrame) -> DataFrame:
     return counts.select("month", month_name("month").alias("month_name"), "orders")
 
 
+def _month_effects(cells: DataFrame) -> dict[int, float]:
+    """Fit log orders per day as a level per store and year plus an effect per month, by least squares over the days.
+
+    The levels cancel in the differences between two months of the same store and year, which leaves twelve equations.
+    """
+    rates = cells.select("store_id", "year", "month", "days", F.log(F.col("orders") / F.col("days")).alias("rate"))
+    others = rates.toDF("store_id", "year", "other", "other_days", "other_rate")
+    weight = F.col("days") * F.col("other_days") / F.col("year_days")
+    sums = (
+        rates.withColumn("year_days", F.sum("days").over(Window.partitionBy("store_id", "year")))
+        .join(others, ["store_id", "year"])
+        .groupBy("month", "other")
+        .agg(F.sum(weight), F.sum(weight * (F.col("rate") - F.col("other_rate"))))
+        .collect()
+    )
+    ties, differences = np.zeros((13, 13)), np.zeros(13)
+    for month, other, tie, difference in sums:
+        ties[month, other] = tie
+        differences[month] += difference
+    traded = np.flatnonzero(ties.diagonal()).tolist()
+    effects = np.exp(np.linalg.lstsq(np.diag(ties.sum(axis=1)) - ties, differences, rcond=1e-12)[0])
+    return {month: float(effects[month] / effects[traded].mean()) for month in traded}
+
+
 def seasonal_index(lines: DataFrame) -> DataFrame:
-    """How busy each month of the year is, 1 being ordinary, for timing seasonal campaigns.
+    """How busy a trading day of each month is, 1 being the mean of the months, for timing seasonal campaigns.
 
-    Plain monthly totals also reflect the length of the month, gaps in the records and the opening of stores. Here every
-    day on which a store traded is measured against that store's mean day of the same year.
+    Plain monthly totals also reflect the length of the month, gaps in the records and the opening of stores. Here the
+    level of each store and the effect of each month are estimated together, so a store informs only about how the
+    months in which it traded compare with each other.
     """
     days = count_ids(_dated(lines).withColumn("day", date_of("order_ts")), ["store_id", "day"], "order_id", "orders")
+    cells = days.groupBy("store_id", F.year("day").alias("year"), F.month("day").alias("month"))
+    cells = materialise(cells.agg(F.count("*").alias("days"), F.sum("orders").alias("orders")), "store-months")
+    effects = literal_table(lines.sparkSession, list(_month_effects(cells).items()), "month int, seasonal_index double")
     months = (
-        days.withColumn("ordinary", F.avg("orders").over(Window.partitionBy("store_id", F.year("day"))))
-        .groupBy(F.month("day").alias("month"), month_name(F.month("day")).alias("month_name"))
-        .agg(
-            F.count("*").alias("store_days"),
-            F.sum("orders").alias("orders"),
-            ratio(F.sum("orders"), F.sum("ordinary")).alias("seasonal_index"),
-        )
+        cells.groupBy("month", month_name("month").alias("month_name"))
+        .agg(F.sum("days").alias("store_days"), F.sum("orders").alias("orders"))
+        .join(effects, "month")
     )
     return top_rows(months, [F.desc(F.round("seasonal_index", 9)), "month"], 12)
 
