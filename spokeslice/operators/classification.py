@@ -10,7 +10,7 @@ from spokeslice.operators.running import with_running_sum
 from spokeslice.runtime.models import save_model
 
 # Sums taken in another order move the last digits of a fit; rounding keeps reruns identical.
-_PROBABILITY_DECIMALS = 9
+PROBABILITY_DECIMALS = 9
 
 
 def is_held_out(key: str, one_in: int = 5) -> Column:
@@ -38,7 +38,7 @@ def fit_save_and_score(examples: DataFrame, training: Column, model_dir: str, **
         return examples.withColumn("probability", F.lit(0.5))
     save_model(examples.sparkSession, fit_logistic(examples.where(training), **parameters), model_dir)
     scored = with_probability(examples, LogisticRegressionModel.load(model_dir))
-    return scored.withColumn("probability", F.round("probability", _PROBABILITY_DECIMALS))
+    return scored.withColumn("probability", F.round("probability", PROBABILITY_DECIMALS))
 
 
 def brier_score(outcome: Column, probability: Column) -> Column:

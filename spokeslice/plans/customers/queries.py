@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeslice.functions.wallclock import Period
-from spokeslice.plans.customers import campaigns, churn, churn_models, loyalty, tastes
+from spokeslice.plans.customers import campaigns, churn, churn_models, churn_scoring, loyalty, tastes
 from spokeslice.runtime.folders import work_folder
 from spokeslice.runtime.intermediates import materialise
 from spokeslice.sources.extracts import write_table
 from spokeslice.sources.tables import read_table, read_tables
 
 CHURN_HORIZON = Period(date(2024, 1, 1))
+SAVED_MODEL_HORIZON = Period(date(2024, 1, 1), months=6)
 CAMPAIGN_DATE = date(2025, 1, 1)
 RECOMMENDATION_DATE = date(2024, 7, 1)
 
@@ -56,6 +57,15 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_models.run_churn_study(*_lines_and_diners(spark, data_dir), CHURN_HORIZON, work_folder(spark, "churn"))
 
 
+def churn_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customers ranked, half a year after its cutoff, by a churn model that was saved and loaded again."""
+    tables, model_dir = _lines_and_diners(spark, data_dir), work_folder(spark, "saved-churn-model")
+    churn_scoring.train_churn_model(*tables, SAVED_MODEL_HORIZON, model_dir)
+    output_dir = work_folder(spark, "churn-scoring")
+    scores = churn_scoring.score_with_saved_model(*tables, model_dir, SAVED_MODEL_HORIZON.end, output_dir)
+    return scores.drop("model_id")
+
+
 def churn_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each part of the order history changes the odds of leaving, the others held equal."""
     return churn_models.odds_ratios(churn.order_history(_lines(spark, data_dir), CHURN_HORIZON))
@@ -99,6 +109,11 @@ def customer_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return tastes.run_taste_segments(_lines(spark, data_dir), work_folder(spark, "taste-segments"))
 
 
+def pizza_trial_and_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers try each pizza, and how many of those who come back order it again."""
+    return tastes.trial_and_repeat(_lines(spark, data_dir))
+
+
 def pizza_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three pizzas for each customer that they have not tried."""
     return tastes.run_recommendations(_lines(spark, data_dir), work_folder(spark, "suggestions"), RECOMMENDATION_DATE)

@@ -1,4 +1,4 @@
-"""What customers like: segments by their mix of categories, and pizzas to suggest next.
+"""What customers like: segments by their mix of categories, what they order again, and what to suggest next.
 
 The suggestions treat a purchase as two choices: a category, by the customer's own habits, and then an item within it,
 by everybody's. Within a category all customers therefore rank the items alike, so only the head of each ranking has to
@@ -8,12 +8,12 @@ be looked at and customers are never paired with the whole menu.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import all_present
 from spokeslice.functions.numeric import magnitude_block, ratio
-from spokeslice.functions.wallclock import midnight
+from spokeslice.functions.wallclock import date_of, midnight
 from spokeslice.operators.clustering import cluster_by_shares
 from spokeslice.operators.ranking import top_per_group
 from spokeslice.operators.running import with_running_sum
@@ -31,6 +31,36 @@ def run_taste_segments(lines: DataFrame, output_dir: str, k: int = 4, min_units:
     return members.withColumnsRenamed({"total": "units", "cluster_id": "segment_id"})
 
 
+def trial_and_repeat(lines: DataFrame, follow_up_days: int = 90) -> DataFrame:
+    """Per pizza, how many customers try it and how many order it again, to tell one to promote from one to revise.
+
+    A trial is a customer's first date with the item. It is ``observed`` once the ``follow_up_days`` after it lie within
+    the data, ``returned`` if the customer bought anything on one of them, and ``repeated`` if they bought the item.
+    ``repeat_rate`` is taken over those who returned, so customers who left for other reasons do not count against it.
+    """
+    used = lines.where(all_present(*_CHOICE, "order_ts") & (F.col("quantity") > 0))
+    purchases = materialise(used.select(*_CHOICE, date_of("order_ts").alias("day")).distinct(), "purchase-days")
+    of_item, of_customer = (Window.partitionBy(*keys).orderBy("day") for keys in (_CHOICE, ["customer_id"]))
+    visits = purchases.select("customer_id", "day").distinct().withColumn("next_visit", F.lead("day").over(of_customer))
+    trials = purchases.withColumns({"next_time": F.lead("day").over(of_item), "time": F.row_number().over(of_item)})
+    until, observed = F.col("day") + follow_up_days, F.col("is_observed")
+    return (
+        trials.where(F.col("time") == 1)
+        .join(visits, ["customer_id", "day"])
+        .withColumn("is_observed", until <= purchases.agg(F.max("day")).scalar())
+        .groupBy("item_name")
+        .agg(
+            F.count("*").alias("buyers"),
+            F.count_if(observed).alias("observed"),
+            F.count_if(observed & (F.col("next_visit") <= until)).alias("returned"),
+            F.count_if(observed & (F.col("next_time") <= until)).alias("repeated"),
+        )
+        .withColumn("reach", ratio("buyers", purchases.agg(F.count_distinct("customer_id")).scalar()))
+        .select("item_name", "buyers", "reach", "observed", "returned", "repeated")
+        .withColumn("repeat_rate", ratio("repeated", "returned"))
+    )
+
+
 def _bought(lines: DataFrame) -> DataFrame:
     return lines.where(all_present(*_CHOICE) & (F.col("quantity") > 0))
 

@@ -3,6 +3,8 @@
 import math
 import random
 from datetime import date, datetime, timedelta
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -11,8 +13,8 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from spokeslice.plans.bikes import demand, stations
-from spokeslice.plans.customers import campaigns, churn, churn_models, tastes
-from spokeslice.plans.customers.queries import CHURN_HORIZON, RECOMMENDATION_DATE
+from spokeslice.plans.customers import campaigns, churn, churn_models, churn_scoring, tastes
+from spokeslice.plans.customers.queries import CHURN_HORIZON, RECOMMENDATION_DATE, SAVED_MODEL_HORIZON
 from spokeslice.plans.reviews import learning, sentiment, topics
 from spokeslice.plans.sales import forecast
 from spokeslice.plans.sales.queries import FORECAST_START
@@ -164,6 +166,45 @@ def test_the_forecast_ignores_later_lines_and_covers_stores_with_one_day_of_hist
     assert_rows(forecast_from(*history, *later).drop("actual_orders"), original)
 
 
+def test_the_forecast_weighs_every_day_of_history(spark):
+    start, sold = date(2024, 11, 1), {900: 10**9, 10: 3, 1: 5}
+    daily = frame(
+        spark, "store_id bigint, order_date date, orders bigint", [
+            (1, start - timedelta(age), n) for age, n in sold.items()
+        ]
+    )
+    pattern = [1 + sum(orders for age, orders in sold.items() if age % 7 == weekday) for weekday in range(7)]
+    weights = {age: 0.5 ** (age / 28) for age in range(1, 901)}
+    level = sum(
+        weights[age] * orders for age, orders in sold.items()
+    ) / sum(w * pattern[age % 7] for age, w in weights.items())
+    expected = [(1, start + timedelta(ahead), level * pattern[-ahead % 7]) for ahead in range(7)]
+    assert_rows(forecast.forecast_orders(daily, start, days=7), expected, tolerance=1e-6)
+
+
+def test_a_saved_churn_model_ranks_later_customers_without_seeing_their_future(table, tmp_path):
+    lines, diners, model_dir, as_of = table("pizza_lines"), table("diners"), str(
+        tmp_path / "model"
+    ), SAVED_MODEL_HORIZON.end
+    churn_scoring.train_churn_model(lines, diners, SAVED_MODEL_HORIZON, model_dir)
+    scores = local(churn_scoring.score_with_saved_model(lines, diners, model_dir, as_of, str(tmp_path)))
+    truth = ask(
+        "SELECT customer_id, min(order_ts) >= '2024-01-01' AS is_new, max(order_ts) < '2024-07-01' AS churned, "
+        "DATE '2024-07-01' - max(order_ts::DATE) FILTER (order_ts < '2024-07-01') AS recency_days FROM pizza_lines "
+        "WHERE customer_id IS NOT NULL AND order_ts < '2025-01-01' GROUP BY ALL HAVING min(order_ts) < '2024-07-01'"
+    )
+    known = scores.merge(truth).sort_values(["churn_probability", "customer_id"], ascending=[False, True])
+    assert list(known.place) == list(range(1, len(truth) + 1)) and len(scores) == len(truth)
+    by_recency = area_under_roc(known.churned, known.recency_days)
+    assert area_under_roc(known.churned, known.churn_probability) >= by_recency - 0.04
+
+    newcomer = int(scores[scores.is_new].customer_id.min())
+    fewer = lines.where(f"order_ts < '{as_of}' AND customer_id <> {newcomer}")
+    again = churn_scoring.score_with_saved_model(fewer, diners, model_dir, as_of, str(tmp_path))
+    others = scores[scores.customer_id != newcomer]
+    assert_rows(again.select("customer_id", "churn_probability"), zip(others.customer_id, others.churn_probability))
+
+
 def test_learnt_sentiment_separates_unseen_reviews(table, tmp_path):
     scores = local(learning.run_polarity_classifier(table("diner_reviews"), str(tmp_path)))
     unseen = scores[scores.held_out & scores.label.notna()]
@@ -219,6 +260,15 @@ def test_planted_themes_are_told_apart_and_reviews_without_words_have_none(spark
     assert [words and set(words.split(", ")) for *_, words in themes] == [*map(set, subjects)] * 30 + [None] * 4
 
 
+def test_every_recurring_word_counts_however_many_there_are(spark, tmp_path):
+    # Made-up reviews in pairs, each pair with 100 words of its own.
+    words = map("".join, product(ascii_lowercase, repeat=4))
+    bodies = [" ".join(islice(words, 100)) for _ in range(250)] * 2
+    reviews = frame(spark, "diner_reviews", [{"review_id": n, "body": body} for n, body in enumerate(bodies)])
+    themes = topics.run_topics(reviews, frame(spark, "review_terms", []), str(tmp_path), k=2, passes=2, max_slots=4096)
+    assert themes.dropna().count() == 500
+
+
 def assert_sound_clusters(members, amounts, k, min_total, share_left):
     """``members`` has key, total, cluster and distance; ``amounts`` has key, part and amount."""
     members = members.set_axis(["key", "total", "cluster", "distance"], axis=1).set_index("key").sort_index()
@@ -254,6 +304,13 @@ def test_station_clusters_are_tight_and_settled(spark, data_dirs, tables, share_
     assert_sound_clusters(members, departures.df(), k=3, min_total=20, share_left=share_left)
 
 
+def test_segments_are_found_among_any_number_of_categories(spark, tmp_path):
+    bought = [(n, f"main {n % 4}", 900) for n in range(40)] + [(n % 40, f"stray {n}", 1) for n in range(12_000)]
+    lines = frame(spark, "pizza_lines", [dict(zip(["customer_id", "category", "quantity"], row)) for row in bought])
+    members = local(tastes.run_taste_segments(lines, str(tmp_path)))
+    assert_sound_clusters(members, pd.DataFrame(bought), k=4, min_total=5, share_left=0.01)
+
+
 @pytest.mark.parametrize("tastes_found", [1, 2, 4])
 def test_there_are_no_more_segments_than_distinct_tastes(spark, tmp_path, tastes_found):
     lines = [{"customer_id": n, "category": str(n % tastes_found), "quantity": 5 + n} for n in range(20)]
