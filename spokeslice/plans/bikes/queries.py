@@ -45,8 +45,9 @@ def _archives_as_files(spark: SparkSession, data_dir: str) -> str:
 
 
 def hours_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw hours read straight out of the delivered ZIP files."""
-    return read_zipped_csv(spark, _archives_as_files(spark, data_dir), RAW_HOUR_SCHEMA)
+    """The raw hours read straight out of the delivered ZIP files; what cannot be read is quarantined."""
+    quarantine = work_folder(spark, "archive-quarantine")
+    return read_zipped_csv(spark, _archives_as_files(spark, data_dir), RAW_HOUR_SCHEMA, quarantine=quarantine)
 
 
 def bike_archives_to_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,6 +247,11 @@ def station_stock_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.station_stock_needs(_trips(spark, data_dir))
 
 
+def station_dock_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many days each station has too few docks for the swing of its stock, and how many it lacks."""
+    return trips.dock_shortfalls(*read_tables(spark, data_dir, "bike_trips", "bike_docks"))
+
+
 def bikes_in_use_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most bikes out at once, per scheme and day."""
     return trips.bikes_in_use_peak(*_trips_and_stations(spark, data_dir))

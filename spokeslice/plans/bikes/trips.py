@@ -8,6 +8,7 @@ from spokeslice.functions.numeric import ratio
 from spokeslice.functions.wallclock import date_of, on_weekend, seconds_between
 from spokeslice.operators.quantiles import median, value_ranks
 from spokeslice.operators.ranking import top_per_group, without_copies
+from spokeslice.operators.running import with_running_sum
 from spokeslice.operators.timelines import load_at_starts
 from spokeslice.runtime.intermediates import materialise
 
@@ -71,26 +72,50 @@ def station_hourly_flow(trips: DataFrame) -> DataFrame:
     )
 
 
+def _daily_needs(trips: DataFrame) -> DataFrame:
+    """Per station and day of use, the ``bikes`` and the free ``docks`` that it had to start with."""
+    moments = _movements(trips).groupBy("station_id", date_of("at").alias("day"), "at")
+    changes = moments.agg(F.sum(F.when(F.col("arrives"), 1).otherwise(-1)).alias("change"))
+    needs = {"bikes": -F.min("gained"), "docks": F.max("gained")}
+    return (
+        with_running_sum(changes, ["station_id", "day"], ["at"], F.hour("at"), {"gained": "change"})
+        .groupBy("station_id", "day")
+        .agg(*[F.greatest(need, F.lit(0)).alias(name) for name, need in needs.items()])
+    )
+
+
+def _enough_on(share_of_days: float, need: str) -> Column:
+    return F.expr(f"percentile_disc({float(share_of_days)}) WITHIN GROUP (ORDER BY {need})").cast("bigint")
+
+
 def station_stock_needs(trips: DataFrame, share_of_days: float = 0.9) -> DataFrame:
     """The bikes and the free docks that a station must start a day with so that nobody finds it empty or full.
 
     The ``usual`` numbers suffice on ``share_of_days`` of the days on which it is used, and the ``most`` on all of them.
     """
-    gained = F.sum("change").over(Window.partitionBy("station_id", "day").orderBy("at"))
-    needs = {"bikes": -F.min("gained"), "docks": F.max("gained")}
-    figures = []
-    for name in needs:
-        usual = F.expr(f"percentile_disc({float(share_of_days)}) WITHIN GROUP (ORDER BY {name})")
-        figures += [usual.cast("bigint").alias(f"usual_{name}"), F.max(name).alias(f"most_{name}")]
+    figures = [F.count("*").alias("active_days")]
+    for name in ("bikes", "docks"):
+        figures += [_enough_on(share_of_days, name).alias(f"usual_{name}"), F.max(name).alias(f"most_{name}")]
+    return _daily_needs(trips).groupBy("station_id").agg(*figures)
+
+
+def dock_shortfalls(trips: DataFrame, docks: DataFrame, share_of_days: float = 0.9) -> DataFrame:
+    """Which stations are too small: on a day whose stock swings by more than the docks, no morning delivery is enough.
+
+    ``usual_swing`` is not exceeded on ``share_of_days`` of the days of use, and ``docks_to_add`` would meet it. Where
+    the docks were never counted or are recorded as negative, they and what depends on them are null.
+    """
     return (
-        _movements(trips)
-        .groupBy("station_id", date_of("at").alias("day"), "at")
-        .agg(F.sum(F.when(F.col("arrives"), 1).otherwise(-1)).alias("change"))
-        .withColumn("gained", gained)
-        .groupBy("station_id", "day")
-        .agg(*[F.greatest(need, F.lit(0)).alias(name) for name, need in needs.items()])
-        .groupBy("station_id")
-        .agg(F.count("*").alias("active_days"), *figures)
+        _daily_needs(trips)
+        .select("station_id", (F.col("bikes") + F.col("docks")).alias("swing"))
+        .join(docks.where(F.col("docks") >= 0), "station_id", "left")
+        .groupBy("station_id", "docks")
+        .agg(
+            F.count("*").alias("active_days"),
+            F.sum((F.col("swing") > F.col("docks")).cast("int")).alias("days_too_small"),
+            _enough_on(share_of_days, "swing").alias("usual_swing"),
+        )
+        .withColumn("docks_to_add", F.greatest("usual_swing", "docks") - F.col("docks"))
     )
 
 
