@@ -8,14 +8,15 @@ from pyspark.sql import SparkSession
 from spokeslice.catalogue import all_queries
 from spokeslice.functions.wallclock import Period
 from spokeslice.plans.bikes import deliveries, preparation, readings, usage_report
-from spokeslice.plans.customers import campaigns, churn_models
+from spokeslice.plans.customers import campaigns, churn_models, churn_scoring
 from spokeslice.plans.reviews import sentiment
-from spokeslice.plans.sales import annual_report, corrections, forecast, monthly_extract
+from spokeslice.plans.sales import annual_report, corrections, findings, forecast, monthly_extract, star_schema
 from spokeslice.runtime.folders import subfolder
+from spokeslice.runtime.session import overridden
 from spokeslice.sources.extracts import write_extract, write_table
 from spokeslice.sources.replay import Feed
 from spokeslice.sources.table_store import Layout, TableStore
-from spokeslice.sources.tables import read_checked
+from spokeslice.sources.tables import CHECK_TABLES_SETTING, read_checked
 from spokeslice.streaming import bikes as bike_streams
 from spokeslice.streaming import customers as customer_streams
 from spokeslice.streaming import monitoring
@@ -30,14 +31,15 @@ def queries(spark: SparkSession) -> None:
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None, fmt: str = "parquet") -> None:
-    """Run one analysis over a folder of tables.
+    """Run one analysis over a folder of tables, after checking the schema of those that it reads.
 
     Shows the first rows or, given an output folder, writes all of them to a subfolder named after the analysis.
     """
     known = all_queries()
     if name not in known:
         raise SystemExit(f"there is no analysis {name!r}; the queries command lists them")
-    result = known[name](spark, data_dir)
+    with overridden(spark, CHECK_TABLES_SETTING, "true"):
+        result = known[name](spark, data_dir)
     if output_dir is None:
         result.show(truncate=False)
     else:
@@ -75,6 +77,18 @@ def sales_annual_report(spark: SparkSession, input_dir: str, output_dir: str, st
     annual_report.run_annual_report(spark, input_dir, output_dir, start)
 
 
+def sales_yearly_review(spark: SparkSession, lines: str, menu: str, output_dir: str, start: date) -> None:
+    """Write the findings, menu tiers and record gaps of the twelve months from the start date."""
+    tables = read_checked(spark, lines, "pizza_lines"), read_checked(spark, menu, "pizza_menu")
+    findings.run_yearly_review(*tables, start, output_dir)
+
+
+def sales_star_schema(spark: SparkSession, lines: str, menu: str, output_dir: str) -> None:
+    """Build the facts, the calendar and the articles that the sales dashboard loads."""
+    tables = read_checked(spark, lines, "pizza_lines"), read_checked(spark, menu, "pizza_menu")
+    star_schema.run_star_schema(*tables, output_dir)
+
+
 def sales_monthly_extract(spark: SparkSession, lines: str, output_dir: str, start: date, months: int = 12) -> None:
     """Export order lines as one CSV folder per month, leaving other months as they are."""
     monthly_extract.export_months(read_checked(spark, lines, "pizza_lines"), output_dir, start, months)
@@ -104,6 +118,20 @@ def churn_study(
     churn_models.run_churn_study(*tables, Period(cutoff, horizon_months), output_dir)
 
 
+def churn_train(
+    spark: SparkSession, lines: str, diners: str, model_dir: str, cutoff: date, horizon_months: int = 6
+) -> None:
+    """Fit a churn model on what was known at the cutoff, and save it for later scoring."""
+    tables = read_checked(spark, lines, "pizza_lines"), read_checked(spark, diners, "diners")
+    churn_scoring.train_churn_model(*tables, Period(cutoff, horizon_months), model_dir)
+
+
+def churn_score(spark: SparkSession, lines: str, diners: str, model_dir: str, as_of: date, output_dir: str) -> None:
+    """Rank the customers of any date with a saved churn model, without refitting it."""
+    tables = read_checked(spark, lines, "pizza_lines"), read_checked(spark, diners, "diners")
+    churn_scoring.score_with_saved_model(*tables, model_dir, as_of, output_dir)
+
+
 def buyer_sample(spark: SparkSession, lines: str, diners: str, output_dir: str, seed: int, per_item: int = 30) -> None:
     """Draw buyers of every pizza to be asked for their opinion."""
     tables = read_checked(spark, lines, "pizza_lines"), read_checked(spark, diners, "diners")
@@ -121,9 +149,9 @@ def stream_hourly_kpis(spark: SparkSession, lines_dir: str, store_dir: str, ever
     sales_streams.run_hourly_kpis(TableStore(spark, store_dir), Feed(lines_dir), every)
 
 
-def stream_export_intake(spark: SparkSession, exports_dir: str, output_dir: str, every: str | None = None) -> None:
+def stream_export_intake(spark: SparkSession, exports_dir: str, store_dir: str, every: str | None = None) -> None:
     """Route CSV till exports to the clean table or to quarantine as they land."""
-    sales_streams.run_export_intake(spark, Feed(exports_dir, fmt="csv"), output_dir, every)
+    sales_streams.run_export_intake(TableStore(spark, store_dir), Feed(exports_dir, fmt="csv"), every)
 
 
 def stream_daily_rides(spark: SparkSession, hours_dir: str, store_dir: str, every: str | None = None) -> None:
@@ -141,7 +169,7 @@ def stream_departures(
 
 def stream_feed_delays(spark: SparkSession, trips_dir: str, store_dir: str, every: str | None = None) -> None:
     """Keep track of how long trip records take to arrive as their files land."""
-    monitoring.run_feed_delays(TableStore(spark, store_dir), Feed(trips_dir, files_per_batch=None), every)
+    monitoring.run_feed_delays(TableStore(spark, store_dir), Feed(trips_dir), every)
 
 
 def stream_lapses(spark: SparkSession, lines_dir: str, store_dir: str, every: str | None = None) -> None:

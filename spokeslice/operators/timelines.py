@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,7 +88,9 @@ def gaps_between(df: DataFrame, keys: Sequence[str], slot: ColumnOrName, step: C
     return gaps.where(F.col("first") <= F.col("last"))
 
 
-def coverage_gaps(df: DataFrame, time: str, start: date, end: date, by: Sequence[str] = ()) -> DataFrame:
+def coverage_gaps(
+    df: DataFrame, time: str, start: date | Column, end: date | Column, by: Sequence[str] = ()
+) -> DataFrame:
     """The runs of days from ``start`` up to ``end``, excluded, on which there is no record.
 
     Reports every group of ``by``, including those whose records all lie outside the period, and with null in ``by``
@@ -100,7 +102,7 @@ def coverage_gaps(df: DataFrame, time: str, start: date, end: date, by: Sequence
     covered = overall.withColumn("overall", F.lit(True))
     if by:
         covered = days.withColumn("overall", F.lit(False)).unionByName(covered, allowMissingColumns=True)
-    day_and_fences = F.array("day", F.lit(start - timedelta(days=1)), F.lit(end))
+    day_and_fences = F.array("day", F.lit(start) - 1, F.lit(end))
     fenced = covered.select(*by, "overall", F.explode(day_and_fences).alias("day"))
     return gaps_between(fenced, [*by, "overall"], "day", F.lit(1)).select(
         *by,

@@ -1,11 +1,24 @@
-"""The headline findings of the sales report."""
+"""The headline findings of the sales report, and the yearly review that follows them from one year to the next."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeslice.functions.numeric import MONEY
-from spokeslice.operators.ranking import top_per_group
+from spokeslice.functions.wallclock import midnight
+from spokeslice.operators.ranking import first_per_group, top_per_group
+from spokeslice.operators.timelines import coverage_gaps
+from spokeslice.plans.sales.items import menu_pareto
 from spokeslice.plans.sales.kpis import sales_report
+from spokeslice.runtime.folders import subfolder
+from spokeslice.runtime.intermediates import materialise
+from spokeslice.sources.extracts import write_tables
+
+REVIEW_SCHEMA = (
+    f"period_start date, dimension string, measure string, side string, member string, amount {MONEY}, "
+    f"previous_amount {MONEY}, previous_place int, previous_member string"
+)
 
 # Dimension, measure, side, and how many places are reported.
 FINDINGS = (
@@ -22,9 +35,11 @@ FINDINGS = (
     ("size", "revenue", "most", 1),
 )
 
+_FINDING = ["dimension", "measure", "side"]
 
-def key_findings(lines: DataFrame) -> DataFrame:
-    """The winners of all ``FINDINGS`` from one scan. Null members do not compete, and ties go to the first name."""
+
+def _contenders(lines: DataFrame) -> DataFrame:
+    """Every member's ``amount`` in every one of the ``FINDINGS``, from one scan. Null members do not compete."""
     entries = [
         F.when(
             F.col("dimension") == dimension,
@@ -37,15 +52,59 @@ def key_findings(lines: DataFrame) -> DataFrame:
         )
         for dimension, measure, side, places in FINDINGS
     ]
-    contenders = (
+    return (
         sales_report(lines, list(dict.fromkeys(finding[0] for finding in FINDINGS)))
         .select("dimension", "member", F.inline(F.array(*entries)))
         .where(F.col("member").isNotNull() & F.col("amount").isNotNull())
     )
-    best_first = F.when(F.col("side") == "most", -F.col("amount")).otherwise(F.col("amount"))
-    most_places = max(finding[3] for finding in FINDINGS)
+
+
+def _standing(amount: str = "amount", member: str = "member") -> Column:
+    """Lower for the better placed on the finding's side. Ties go to the first name."""
+    signed = F.when(F.col("side") == "most", -F.col(amount)).otherwise(F.col(amount))
+    return F.struct(signed.alias("amount"), F.col(member).alias("member"))
+
+
+def key_findings(lines: DataFrame) -> DataFrame:
+    """The winners of all ``FINDINGS``."""
     return (
-        top_per_group(contenders, ["dimension", "measure", "side"], [best_first, "member"], most_places)
+        top_per_group(_contenders(lines), _FINDING, [_standing()], max(finding[3] for finding in FINDINGS))
         .where(F.col("place") <= F.col("places"))
-        .select("dimension", "measure", "side", "place", "member", "amount")
+        .select(*_FINDING, "place", "member", "amount")
+    )
+
+
+def findings_against(lines: DataFrame, earlier_lines: DataFrame) -> DataFrame:
+    """Each finding's winner, with its amount and place in the earlier lines and the member that won there."""
+    earlier = materialise(_contenders(earlier_lines).select(*_FINDING, "member", "amount"), "earlier-contenders")
+    rival, formerly = _standing("rival_amount", "rival"), _standing("previous_amount")
+    return (
+        first_per_group(_contenders(lines), _FINDING, [_standing()])
+        .join(earlier.withColumnRenamed("amount", "previous_amount"), [*_FINDING, "member"], "left")
+        .join(earlier.toDF(*_FINDING, "rival", "rival_amount"), _FINDING, "left")
+        .groupBy(*_FINDING, "member", "amount", "previous_amount")
+        .agg(
+            F.when(F.isnotnull("previous_amount"), F.count_if(rival <= formerly)).cast("int").alias("previous_place"),
+            F.min_by("rival", rival).alias("previous_member"),
+        )
+    )
+
+
+def run_yearly_review(lines: DataFrame, menu: DataFrame, start: date, output_dir: str) -> DataFrame:
+    """Review the twelve months from ``start`` against the twelve before them, and return the stored findings.
+
+    Writes ``findings``, ``menu_tiers`` and ``coverage_gaps`` to a subfolder named after the start, so that the reviews
+    of all periods stay side by side and a rerun replaces only its own.
+    """
+    year_before, first_day, end = (F.add_months(F.lit(start), months) for months in (-12, 0, 12))
+    earlier, current = (
+        lines.where((F.col("order_ts") >= midnight(since)) & (F.col("order_ts") < midnight(until)))
+        for since, until in ((year_before, first_day), (first_day, end))
+    )
+    findings, _, _ = write_tables(
+        subfolder(output_dir, start.isoformat()),
+        findings=findings_against(current, earlier).select(first_day.alias("period_start"), "*"),
+        menu_tiers=menu_pareto(current, menu),
+        coverage_gaps=coverage_gaps(lines, "order_ts", first_day, end, by=["store_id"]),
     )
+    return findings

@@ -1,15 +1,18 @@
 """The sales analyses bound to a folder of tables. Those that write do so in a fresh work folder."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokeslice.functions import measures
-from spokeslice.functions.wallclock import Period
+from spokeslice.functions.wallclock import Period, date_of
 from spokeslice.operators import profiling, timelines
 from spokeslice.plans.sales import (
     annual_report,
     baskets,
+    bridge,
     cleaning,
     completeness,
     corrections,
@@ -22,17 +25,20 @@ from spokeslice.plans.sales import (
     orders,
     pricing,
     promotions,
+    sensitivity,
+    star_schema,
     timing,
 )
 from spokeslice.runtime.folders import work_folder
 from spokeslice.runtime.intermediates import spread
-from spokeslice.sources.csv_files import write_csv
+from spokeslice.sources.csv_files import RECORDS_PER_DELIVERED_FILE, write_csv
 from spokeslice.sources.extracts import write_table
 from spokeslice.sources.replay import split_into_deliveries
 from spokeslice.sources.table_store import Layout, TableStore
-from spokeslice.sources.tables import read_table, read_tables
+from spokeslice.sources.tables import literal_table, read_table, read_tables
 
 REPORTING_YEAR = Period(date(2024, 1, 1))
+PREVIOUS_YEAR = Period(date(2023, 1, 1))
 FORECAST_START = date(2024, 11, 1)
 
 
@@ -118,10 +124,35 @@ def pizza_key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(headlines, work_folder(spark, "key-findings"), "findings")
 
 
+def pizza_yearly_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings of every calendar year with sales, and how each winner or loser stood the year before."""
+    lines, menu = read_tables(spark, data_dir, "pizza_lines", "pizza_menu")
+    years = lines.agg(F.collect_set(F.trunc(date_of("order_ts"), "year"))).first()[0]
+    folder = work_folder(spark, "yearly-reviews")
+    reviews = [findings.run_yearly_review(lines, menu, start, folder) for start in sorted(years)]
+    return reduce(DataFrame.union, reviews, literal_table(spark, [], findings.REVIEW_SCHEMA))
+
+
+def pizza_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's change in revenue since the previous year, split into volume, mix, price and range."""
+    return bridge.revenue_bridge(_lines(spark, data_dir), PREVIOUS_YEAR, REPORTING_YEAR)
+
+
+def pizza_assumption_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting year's indicators and best and worst pizza under five ways of cleaning the lines."""
+    return sensitivity.assumption_sensitivity(reporting_year_lines(spark, data_dir))
+
+
+def pizza_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's stored line facts, joined with their calendar and article dimensions."""
+    tables = read_tables(spark, data_dir, "pizza_lines", "pizza_menu")
+    return star_schema.run_star_schema(*tables, work_folder(spark, "star-schema"))
+
+
 def pizza_annual_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole yearly report, starting from the till exports as CSV files."""
     exports = work_folder(spark, "till-exports")
-    write_csv(read_table(spark, data_dir, "pizza_export"), exports)
+    write_csv(read_table(spark, data_dir, "pizza_export"), exports, maxRecordsPerFile=RECORDS_PER_DELIVERED_FILE)
     return annual_report.run_annual_report(spark, exports, work_folder(spark, "annual-report"), REPORTING_YEAR.start)
 
 

@@ -2,6 +2,7 @@
 
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -125,22 +126,104 @@ def test_the_annual_report_follows_its_start_date(spark, run, data_dir, path, tm
     assert all(row.pop("reject_reason") and row == raw[row["export_row_id"]] for row in quarantined)
 
 
-@pytest.mark.parametrize("streamed", [False, True])
-def test_torn_records_in_an_export_are_quarantined_with_their_text(run, tmp_path, streamed):
+@pytest.fixture(params=["batch", "stream"])
+def take_export(request, run, tmp_path):
+    """Offer one file to a job that cleans exports, and give back its clean lines and its quarantine."""
+
+    def take(*lines, header=",".join(arrow_table(SCHEMAS["pizza_export"], []).column_names)):
+        (tmp_path / "exports").mkdir()
+        (tmp_path / "exports" / "till.csv").write_text("\n".join([header, *lines]))
+        if request.param == "stream":
+            run("stream-export-intake", exports_dir=tmp_path / "exports", store_dir=tmp_path)
+        else:
+            run("sales-annual-report", input_dir=tmp_path / "exports", output_dir=tmp_path, start="2024-01-01")
+        quarantined = [(row["malformed_text"], row["reject_reason"]) for row in stored(tmp_path / "quarantine")]
+        return stored(tmp_path / "clean_lines"), sorted(quarantined)
+
+    return take
+
+
+def test_torn_records_in_an_export_are_quarantined_with_their_text(take_export):
     # Made-up records: a sound one, then one cut short, one with a field too many and one with a word for its id.
     sound = "1,1,7,2024-05-05 12:00:00,Oak,Hearth,M,2,25.00,"
     torn = ["2,1,7,2024-05-05 12:00:00,Oak,Hearth,M,2,2", f"{sound},extra", f"x{sound}"]
-    header = ",".join(arrow_table(SCHEMAS["pizza_export"], []).column_names)
-    (tmp_path / "exports").mkdir()
-    (tmp_path / "exports" / "till.csv").write_text("\n".join([header, sound, *torn]))
-    if streamed:
-        run("stream-export-intake", exports_dir=tmp_path / "exports", output_dir=tmp_path)
-    else:
-        run("sales-annual-report", input_dir=tmp_path / "exports", output_dir=tmp_path, start="2024-01-01")
-
-    assert [line["export_row_id"] for line in stored(tmp_path / "clean_lines")] == [1]
-    quarantined = [(row["malformed_text"].strip(), row["reject_reason"]) for row in stored(tmp_path / "quarantine")]
-    assert quarantined == [(text, "malformed_record") for text in torn]
+    clean, quarantined = take_export(sound, *torn)
+    assert [line["export_row_id"] for line in clean] == [1]
+    assert quarantined == [(text, "malformed_record") for text in sorted(torn)]
+
+
+def test_an_unclosed_quote_costs_only_its_own_line(take_export):
+    # Made-up notes: two never close their quote, and the others are sound however odd they look.
+    notes = {3: '"ring twice', 40: '"two\r\n\nlines, ""quoted"""\r', 50: '12" base', 60: '""' * 50_000, 90: '"again'}
+    lines = [f"{n},1,{n},2024-05-05 12:00:00,Oak,Hearth,M,1,10.00,{notes.get(n, '')}" for n in range(1, 101)]
+    clean, quarantined = take_export(*lines)
+    assert sorted(line["export_row_id"] for line in clean) == [n for n in range(1, 101) if n not in (3, 90)]
+    assert quarantined == [(lines[2], "malformed_record"), (lines[89], "malformed_record")]
+
+
+def test_an_export_with_another_header_stops_the_job(take_export):
+    with pytest.raises(Exception, match="header does not conform.*till.csv"):
+        take_export("1,2", header="store_id,export_row_id")
+
+
+def test_every_file_of_a_table_is_checked_before_anything_is_replaced(run, path, tmp_path):
+    hours, folder = pq.read_table(path("bike_hours")), tmp_path / "bike_hours.parquet"
+    folder.mkdir()
+    pq.write_table(hours[:100], folder / "a.parquet")
+    run("bike-hours-extract", hours=folder, output_dir=tmp_path)
+    pq.write_table(hours[100:].rename_columns({"cnt": "rides"}), folder / "b.parquet")
+    with pytest.raises(SchemaMismatch, match="cnt: expected bigint.*b.parquet"):
+        run("bike-hours-extract", hours=folder, output_dir=tmp_path)
+    assert len(stored(tmp_path / "extract")) == 100
+    pq.write_table(hours[100:].drop_columns("hum"), folder / "b.parquet")
+    with pytest.raises(SchemaMismatch, match="hum: expected double"):
+        run("query", name="bike_code_counts", data_dir=tmp_path)
+
+
+def test_the_yearly_review_keeps_every_period_and_a_rerun_replaces_only_its_own(run, path, tmp_path):
+    inputs = {"lines": path("pizza_lines"), "menu": path("pizza_menu"), "output_dir": tmp_path}
+    run("sales-yearly-review", **inputs, start="2023-07-15")
+    files = set((tmp_path / "2023-07-15").rglob("part-*"))
+    for _ in range(2):
+        run("sales-yearly-review", **inputs, start="2024-01-01")
+    assert set((tmp_path / "2023-07-15").rglob("part-*")) == files
+    assert [str(row["period_start"]) for row in stored(tmp_path / "2023-07-15" / "findings")] == ["2023-07-15"] * 11
+    data_dir = path("pizza_lines").rpartition("/")[0]
+    for name, query in (("menu_tiers", sales.pizza_menu_pareto), ("coverage_gaps", sales.pizza_coverage_gaps)):
+        assert_same_table(pq.read_table(tmp_path / "2024-01-01" / name), expected_result(query, data_dir))
+
+
+def test_the_star_schema_has_a_whole_calendar_and_every_price(run, path, tmp_path):
+    for _ in range(2):
+        run("sales-star-schema", lines=path("pizza_lines"), menu=path("pizza_menu"), output_dir=tmp_path)
+    lines, days = stored(path("pizza_lines")), [day["order_date"] for day in stored(tmp_path / "calendar")]
+    sold_on = [line["order_ts"].date() for line in lines if line["order_ts"]]
+    assert days.count(None) == 1 and len(set(days)) == len(days) == (max(sold_on) - min(sold_on)).days + 2
+    listed, members = (
+        {(row["item_name"], row["item_size"], row["valid_from"]) for row in stored(table) if row["valid_from"]}
+        for table in (path("pizza_menu"), tmp_path / "articles")
+    )
+    assert members == listed and len(stored(tmp_path / "facts")) == len(lines)
+
+
+def test_a_saved_churn_model_scores_any_date_and_must_fit_the_features(run, path, tmp_path):
+    inputs = {"lines": path("pizza_lines"), "diners": path("diners"), "model_dir": tmp_path / "model"}
+    with pytest.raises(FileNotFoundError, match="no saved churn model"):
+        run("churn-score", **inputs, as_of="2024-07-01", output_dir=tmp_path)
+    run("churn-train", **inputs, cutoff="2024-01-01")
+    for as_of in ("2024-07-01", "2024-09-01", "2024-09-01"):
+        run("churn-score", **inputs, as_of=as_of, output_dir=tmp_path)
+    (about,), scores = stored(tmp_path / "model" / "about"), stored(tmp_path / "scores")
+    assert len({(score["scored_on"], score["customer_id"]) for score in scores}) == len(scores)
+    assert {(s["scored_on"], s["model_id"]) for s in scores} == {
+        (day, about["model_id"]) for day in ("2024-07-01", "2024-09-01")
+    }
+
+    other = tmp_path / "other"
+    shutil.copytree(tmp_path / "model" / "pipeline", other / "pipeline")
+    pq.write_table(pa.Table.from_pylist([{**about, "features": "struct<age:int>"}]), other / "about")
+    with pytest.raises(SchemaMismatch, match="expects struct<age:int>"):
+        run("churn-score", **{**inputs, "model_dir": other}, as_of="2024-07-01", output_dir=tmp_path)
 
 
 def test_lines_are_loaded_and_corrected_in_separate_runs(spark, run, data_dir, path, tmp_path):
