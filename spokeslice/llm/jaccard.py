@@ -31,7 +31,7 @@ _MEMBERS_PER_TILE = 256
 
 
 def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
-    """The sorted 64-bit hashes of a text's distinct shingles, with A to Z lower-cased. A shorter text is one shingle."""
+    """The sorted 64-bit hashes of a text's distinct shingles, with A to Z lower-cased. A shorter text has one."""
     words = text.lower().split()
     return sorted_set(window_hashes(words, min(shingle_words, len(words))))
 
@@ -103,9 +103,10 @@ def _pairs_across_components(postings: DataFrame, components: DataFrame) -> Data
         F.struct("node", "size", "reach", "component").alias("other"),
     )
     partners = F.when(inside, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    larger = members.select("*", F.pmod(F.xxhash64("node"), "tiles").alias("tile"), F.explode(partners).alias("other_inside"))
-    joined = larger.join(smaller, ["signature", "other_inside", "tile"])
-    return _pairs(joined.where((F.col("component") != F.col("other.component")) & (F.col("other.size") <= F.col("size"))))
+    tile = F.pmod(F.xxhash64("node"), "tiles")
+    larger = members.withColumn("tile", tile).withColumn("other_inside", F.explode(partners))
+    joined = larger.join(smaller, ["signature", "other_inside", "tile"]).where(F.col("other.size") <= F.col("size"))
+    return _pairs(joined.where(F.col("component") != F.col("other.component")))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
@@ -114,7 +115,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFr
     numerator, denominator = threshold.as_integer_ratio()
     common = F.size(F.array_intersect("source_set.tokens", "target_set.tokens")).cast("bigint")
     both = F.col("source_set.size").cast("bigint") + F.col("target_set.size")
-    return pairs.where((numerator + denominator) * common >= numerator * both).select("source", "target")
+    similar = pairs.where((numerator + denominator) * common >= numerator * both)
+    return similar.select("source", "target", (common / (both - common)).alias("similarity"))
 
 
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -122,28 +124,36 @@ def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return stored(groups.select("node", F.col("group_id").alias("component")), "components")
 
 
-def _grouped_keys(docs: DataFrame, threshold: float, shingle_words: int, class_limits: Sequence[int]) -> DataFrame:
-    """For every row its ``key``, the ``size`` of its set, and the key of the ``first`` document of its group."""
+def _indexed(
+    docs: DataFrame, threshold: Fraction, shingle_words: int, class_limits: Sequence[int]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored sets of all rows, the nodes that stand for the distinct linkable ones, and their postings."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle has at least one word")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
-    sets = stored(_describe_sets(docs, exact, shingle_words), "shingle-sets")
-    linkable = sets.where(F.col("digest").isNotNull())
-    distinct = linkable.drop("key").dropDuplicates(["digest"])
+    sets = stored(_describe_sets(docs, threshold, shingle_words), "shingle-sets")
+    distinct = sets.where(F.col("digest").isNotNull()).drop("key").dropDuplicates(["digest"])
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
-    postings = stored(_postings(nodes, exact, sorted(class_limits)), "signatures")
+    return sets, nodes, stored(_postings(nodes, threshold, sorted(class_limits)), "signatures")
 
-    components = _components(nodes, _verified(_pairs_with_pivots(postings), nodes, exact))
-    bridges = stored(_verified(_pairs_across_components(postings, components), nodes, exact), "bridges")
-    if not bridges.isEmpty():
-        components = _components(nodes, bridges.union(components))
 
-    members = linkable.select("key", "size", "digest").join(nodes.select("node", "digest").join(components, "node"), "digest")
+def _with_first_of_group(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """For every row its ``key``, its ``size`` and the ``first`` key of its group, given a ``component`` per digest."""
+    members = sets.drop("tokens").join(groups, "digest")
     firsts = members.groupBy("component").agg(F.min("key").alias("first"))
     alone = sets.where(F.col("digest").isNull()).select("key", "size", F.col("key").alias("first"))
     return join_summary(members, firsts, ["component"]).select(*alone.columns).union(alone)
 
 
+def _grouped_keys(docs: DataFrame, threshold: float, shingle_words: int, class_limits: Sequence[int]) -> DataFrame:
+    exact = Fraction(threshold).limit_denominator()
+    sets, nodes, postings = _indexed(docs, exact, shingle_words, class_limits)
+    components = _components(nodes, _verified(_pairs_with_pivots(postings), nodes, exact))
+    bridges = stored(_verified(_pairs_across_components(postings, components), nodes, exact), "bridges")
+    if not bridges.isEmpty():
+        components = _components(nodes, bridges.drop("similarity").union(components))
+    return _with_first_of_group(sets, nodes.select("node", "digest").join(components, "node"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, class_limits: Sequence[int] = (32, 1024)
 ) -> DataFrame:
@@ -170,3 +180,27 @@ def drop_near_duplicates(
     later = stored(keys.where(F.col("key") != F.col("first")).select("key").distinct(), "near-duplicates")
     once = first_per_group(keyed_rows(docs), ["key"], [metadata_hash()])
     return once.join(later, "key", "left_anti").select("row.*")
+
+
+def similarity_join(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, class_limits: Sequence[int] = (32, 1024)
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different shingle sets, for when the ``near_duplicate_groups`` are not enough.
+
+    Returns the links as ``doc_id``, a greater ``other_id`` and their ``similarity``, and the membership: for every row
+    its ``doc_id`` and the ``representative_id`` under which its set appears in the links. Odd rows are treated as for
+    the groups. A family of n different near copies has up to n * (n - 1) / 2 links, and all of them are returned.
+    """
+    exact = Fraction(threshold).limit_denominator()
+    sets, nodes, postings = _indexed(docs, exact, shingle_words, class_limits)
+    apart = nodes.select("node", "digest", F.col("node").alias("component"))
+    links = _verified(_pairs_across_components(postings, apart.drop("digest")), nodes, exact)
+    names = sets.groupBy("digest").agg(F.min("key.doc_id").alias("name")).join(apart, "digest").select("node", "name")
+    for end in ("source", "target"):
+        links = links.join(names.toDF(end, f"{end}_id"), end)
+    ends = F.array_sort(F.array("source_id", "target_id"))
+    membership = _with_first_of_group(sets, apart).select("key.doc_id", "first.doc_id")
+    return (
+        links.select(ends[0].alias("doc_id"), ends[1].alias("other_id"), "similarity"),
+        membership.toDF("doc_id", "representative_id"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokeslice.llm.documents import text_bytes, unwrap
 from spokeslice.llm.ppm import MAX_ORDER, Level, code_lengths, context_tree, gram_steps
-from spokeslice.llm.tasks import stored
+from spokeslice.llm.tasks import once, stored
 
 UNDETERMINED = "und"
 _VERDICT = "lang_pred string, score double, bits_per_byte double"
@@ -102,9 +102,8 @@ def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "bits_per_byte"])
 
     verdict = F.arrow_udf(identify, _VERDICT)(F.when(_has_letter(), text_bytes()))
-    # Behind a generator, a later filter on the verdict cannot make Spark score the text a second time.
-    rows = docs.select(F.struct("*").alias("row"), F.inline(F.array(verdict)))
-    return unwrap(rows, {name: name for name in rows.columns[1:]})
+    rows = docs.select(F.struct("*").alias("row"), once(verdict).alias("verdict"))
+    return unwrap(rows, {name: f"verdict.{name}" for name in rows.schema["verdict"].dataType.names})
 
 
 def keep_identified(

@@ -14,7 +14,7 @@ from xxhash import xxh3_64_intdigest
 
 from spokeslice.llm.documents import keyed_rows, keyed_texts, text_bytes, unwrap
 from spokeslice.llm.hashing import window_hashes
-from spokeslice.llm.tasks import column_function, flat_map, stored
+from spokeslice.llm.tasks import column_function, flat_map, once, stored
 from spokeslice.operators.skew import join_summary
 
 
@@ -91,9 +91,9 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     shortened = column_function(_cut, "binary")(F.when(F.col("spans").isNotNull(), text_bytes("row.text")), "spans")
     lines = F.coalesce("spans.lines", F.array())
     return unwrap(
-        rows,
+        rows.withColumn("shortened", once(shortened.cast("string"))),
         {
-            "text": F.coalesce(shortened.cast("string"), "row.text"),
+            "text": F.coalesce("shortened", "row.text"),
             "removed_chunks": F.size(lines).cast("bigint"),
             "removed_lines": F.aggregate(lines, F.lit(0).cast("bigint"), lambda total, more: total + more),
         },

@@ -18,13 +18,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeslice.functions.numeric import sum_or_zero
 from spokeslice.llm.documents import keyed_rows, metadata_hash, text_bytes, unwrap
 from spokeslice.llm.tasks import column_function, flat_map, stored
-from spokeslice.operators.running import with_running_sum
+from spokeslice.operators.running import with_row_index, with_running_sum
 from spokeslice.operators.skew import join_summary
 
 # NumPy draws from urns of up to 10**9 items, so the blocks of a larger mix are made longer.
@@ -52,12 +52,12 @@ def _identified_rows(docs: DataFrame) -> DataFrame:
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for every ``source``: ``cycle``, repeated over the sources in order of code points, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", F.lit(list(map(float, cycle)))[place % len(cycle)])
+    sources = with_row_index(docs.select("source").distinct(), [F.asc_nulls_last("source")])
+    return sources.select("source", F.lit(list(map(float, cycle)))[F.col("row_index") % len(cycle)].alias("weight"))
 
 
 def _with_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
-    """Raise the words per unit of weight until the targets add up, holding each source at its cap once it gets there."""
+    """Raise the words per unit of weight until the targets add up, holding every source to its cap."""
     cap, weight = max_epochs * F.col("source_size").cast("double"), F.col("weight")
     level = 0.0
     while True:
@@ -75,7 +75,8 @@ def _laid_out(sized: DataFrame, seed: int) -> DataFrame:
     # Ranges of the order hold about as many documents as there are ranges.
     range_bits = max(1, sized.count().bit_length() // 2)
     lots = sized.withColumn("lot", F.xxhash64(F.lit(seed), "identity"))
-    ends = with_running_sum(lots, ["origin"], ["lot", "identity"], F.shiftright("lot", 64 - range_bits), {"end": "size"})
+    ranges = F.shiftright("lot", 64 - range_bits)
+    ends = with_running_sum(lots, ["origin"], ["lot", "identity"], ranges, {"end": "size"})
     return ends.select(*sized.columns, (F.col("end") - F.shiftright(F.col("size") + 1, 1)).alias("middle"))
 
 
@@ -112,7 +113,9 @@ def _leaves(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     return nodes
 
 
-def _drawn_blocks(shard: int, urn: int, first: int, tickets: int, quota: int, blocks: int, seed: int) -> Iterator[tuple]:
+def _drawn_blocks(
+    shard: int, urn: int, first: int, tickets: int, quota: int, blocks: int, seed: int
+) -> Iterator[tuple]:
     """Tickets run through the epochs in turn. Within one, an affine permutation of its own leads to the blocks."""
     for epoch in range(first // blocks, (first + tickets - 1) // blocks + 1):
         start = epoch * blocks

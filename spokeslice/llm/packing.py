@@ -161,6 +161,8 @@ def pack_documents(
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """One row per piece: where it lies in its document and in its sequence, and its own ``token_ids``."""
+    """One row per piece: where it lies in its document and in its sequence, and its own ``token_ids`` with a CRC-32."""
     own_ids = F.substring("token_ids", F.col("offset") * ID_BYTES + 1, F.col("length") * ID_BYTES)
-    return sequences.select("sequence_id", F.inline("pieces"), "token_ids").withColumn("token_ids", own_ids)
+    in_document = ["doc_id", "start", "length", F.crc32(own_ids).alias("ids_crc32"), "doc_tokens"]
+    pieces = sequences.select("sequence_id", "token_ids", F.inline("pieces"))
+    return pieces.select(*in_document, "sequence_id", "offset", own_ids.alias("token_ids"))

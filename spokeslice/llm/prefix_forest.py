@@ -6,6 +6,7 @@ The forest is that of Bawa et al., "LSH Forest" (WWW 2005). How far a query asce
 
 import math
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from spokeslice.llm.vectors import finite_vectors, search_shards
 
 _BITS = 32
+_SHARD_ROWS = 1 << 15
 
 
 def _positions(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -86,13 +88,17 @@ class PrefixForest:
         return np.arange(size)
 
 
+def _usable(table: DataFrame) -> DataFrame:
+    return finite_vectors(table).where(F.exists("embedding", lambda x: x != 0))
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int,
     recall: float = 0.9,
     trees: int = 128,
-    shard_rows: int = 1 << 15,
+    shard_rows: int = _SHARD_ROWS,
     seed: int = 0,
 ) -> DataFrame:
     """The ``k`` largest inner products found for each query; each true one is found with at least ``recall`` chance.
@@ -106,6 +112,22 @@ def nearest_neighbours(
     """
     if not 0 < recall < 1 or trees < 1:
         raise ValueError("the recall must lie between 0 and 1, and a forest needs a tree")
-    vectors, queries = (finite_vectors(t).where(F.exists("embedding", lambda x: x != 0)) for t in (vectors, queries))
     index = partial(PrefixForest, trees=trees, recall=recall, seed=seed)
-    return search_shards(vectors, queries, index, k, "double", shard_rows)
+    return search_shards(_usable(vectors), _usable(queries), index, k, "double", shard_rows)
+
+
+class _EveryRow(NamedTuple):
+    """No index at all: every vector of the shard is scored."""
+
+    vectors: np.ndarray
+
+    def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
+        scores = self.vectors @ query
+        return np.flatnonzero(scores >= np.sort(scores)[-k:][0] - 1e-12 * np.abs(scores).max())
+
+
+def measured_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int) -> float | None:
+    """The share of the true ``k`` nearest that ``found`` holds, by brute force; ``None`` if there are none to find."""
+    truth = search_shards(_usable(vectors), _usable(queries), _EveryRow, k, "double", _SHARD_ROWS)
+    compared = truth.join(found.withColumn("hit", F.lit(1)), ["query_id", "vec_id"], "left")
+    return compared.agg(F.avg(F.zeroifnull("hit"))).first()[0]

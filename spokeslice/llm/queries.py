@@ -41,8 +41,7 @@ def _is_held_out() -> Column:
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2,048 tokens, with a checksum of its ids."""
     sequences = packing.pack_documents(_texts(spark, sf_dir), tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return packing.pieces_of(sequences).select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return packing.pieces_of(sequences).drop("token_ids")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

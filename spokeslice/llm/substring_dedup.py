@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from spokeslice.llm.documents import keyed_rows, keyed_texts, text_bytes, unwrap
 from spokeslice.llm.hashing import sorted_set, window_hashes
 from spokeslice.llm.repeats import is_repeated, with_repeated_hashes
-from spokeslice.llm.tasks import column_function, flat_map, stored
+from spokeslice.llm.tasks import column_function, flat_map, once, stored
 from spokeslice.operators.skew import join_summary
 
 Span = tuple[int, int]
@@ -155,7 +155,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block_windows: i
     rows = keyed_rows(docs).join(stored(spans, "duplicate-spans"), "key", "left")
     cut = column_function(_cut, f"n_words bigint, n_removed bigint, removed_spans {_SPANS}, text binary")
     return unwrap(
-        rows.withColumn("cut", cut(text_bytes("row.text"), "spans")),
+        rows.withColumn("cut", once(cut(text_bytes("row.text"), "spans"))),
         {
             "text": F.coalesce(F.col("cut.text").cast("string"), "row.text"),
             **{name: f"cut.{name}" for name in ("n_words", "n_removed", "removed_spans")},

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from spokeslice.runtime.intermediates import materialise
+from spokeslice.runtime.session import overridden
 
 Item = TypeVar("Item")
 
@@ -20,13 +21,13 @@ _ROWS_PER_STEP = 1024
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a result to the shared folder and release its shuffle files, which may be as large as the corpus."""
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with overridden(df.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialise(df, purpose)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def once(value: Column) -> Column:
+    """Put a costly expression behind a generator, where a later filter on it cannot make Spark compute it again."""
+    return F.explode(F.array(value))
 
 
 def portions(items: Iterable[Item], weight: Callable[[Item], int], limit: int) -> Iterator[list[Item]]:

@@ -31,7 +31,7 @@ def whole_tokens(model: SentencePieceProcessor) -> list[bytes]:
     if " " not in strings or model.normalize(_PROBE).replace(_SPACE_SIGN, " ") != f" {_PROBE}":
         raise ValueError("the model must put one space before a text and otherwise leave it unchanged")
     # The model supplies the first space itself. A lone space has nothing to merge with.
-    proven = [string for token, string in enumerate(strings) if string[0] == " " and model.encode(string[1:]) == [token]]
+    proven = [word for token, word in enumerate(strings) if word[0] == " " and model.encode(word[1:]) == [token]]
     return [string.encode() for string in (" ", *proven)]
 
 

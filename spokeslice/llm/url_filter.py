@@ -23,7 +23,11 @@ from spokeslice.operators.skew import join_summary
 ACTIONS = ["remove", "allow", "block"]
 
 # An optional scheme and user, the host (a name or a bracketed IPv6 address), an optional port, and the path.
-_URL = r"^\s*+(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?+(\[[^\]/]*\]|[^\s:/?#]++)(?::\d*)?(?=[/?#]|\s*$)([^?#]*)"
+_URL = (
+    r"^\s*+(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?+"
+    r"(\[[^\]/]*\]|[^\s:/?#]++)(?::\d*)?"
+    r"(?=[/?#]|\s*$)([^?#]*)"
+)
 _IP_ADDRESS = r"^(\[.*\]|\d+\.\d+\.\d+\.\d+)$"
 
 
@@ -98,6 +102,7 @@ def _intervals_by_day(intervals: DataFrame, asked: DataFrame) -> DataFrame:
 def _lookups(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """Every pattern that would cover a capture, down to the depth of the deepest that was ever listed."""
     labels, segments = intervals.agg(F.max("depth.labels"), F.max("depth.segments")).first()
+    domain = F.slice("labels", -F.col("n_labels"), F.col("n_labels"))
     return (
         captures.withColumns(_address("url"))
         .where(all_present("url", "fetched_at") & (F.size("labels") > 0))
@@ -105,7 +110,7 @@ def _lookups(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         .withColumn("n_segments", F.explode(F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(segments or 0)))))
         .select(
             *captures.columns,
-            _pattern(F.slice("labels", -F.col("n_labels"), F.col("n_labels")), F.slice("segments", 1, F.col("n_segments"))),
+            _pattern(domain, F.slice("segments", 1, F.col("n_segments"))),
             F.to_date("fetched_at").alias("day"),
         )
     )
@@ -140,4 +145,5 @@ def with_url_verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
         otherwise="unlisted",
     )
     rows = join_summary(captures.select(*moment, F.struct("*").alias("row")), rulings, moment, "left")
-    return unwrap(rows, {"verdict": verdict, **{name: f"ruling.{name}" for name in ("pattern", "category", "valid_from")}})
+    grounds = {name: f"ruling.{name}" for name in ("pattern", "category", "valid_from")}
+    return unwrap(rows, {"verdict": verdict, **grounds})

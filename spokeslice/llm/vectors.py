@@ -70,8 +70,8 @@ def search_shards(
         if shard.num_rows and block.num_rows:
             shard = shard.sort_by("vec_id")
             ids, matrix = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], dtype)
-            index = build_index(matrix)
-            for query_id, query in zip(block["vec_id"].to_pylist(), _matrix(block["embedding"], dtype, matrix.shape[1])):
+            index, questions = build_index(matrix), _matrix(block["embedding"], dtype, matrix.shape[1])
+            for query_id, query in zip(block["vec_id"].to_pylist(), questions):
                 rows = index.candidates(query, k + 1)
                 rows = rows[ids[rows] != query_id]
                 scores = (matrix[rows] * query).cumsum(axis=1)[:, -1]

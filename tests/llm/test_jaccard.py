@@ -1,14 +1,15 @@
 import math
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from spokeslice.llm import jaccard
-from spokeslice.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from spokeslice.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similarity_join
 from spokeslice.llm.signatures import prefix_signatures
-from tests.llm.support import CLASHING_NAMES, documents, groups_by_all_pairs, prose, with_clashing_columns
+from tests.llm.support import CLASHING_NAMES, documents, groups_by_all_pairs, prose, shingles, with_clashing_columns
 from tests.support import assert_rows
 
 
@@ -41,7 +42,9 @@ def test_one_frequent_token_is_no_signature_but_one_rare_token_is():
     generator = random.Random(2)
     pair = [[0, *(generator.getrandbits(62) for _ in range(5000))] for _ in range(2)]
     for frequency, shared in ((2, True), (50, False), (5000, False)):
-        first, second = (dict(prefix_signatures(5001, own, [frequency] * 5001, Fraction(3, 4), (32, 1024))) for own in pair)
+        first, second = (
+            dict(prefix_signatures(5001, own, [frequency] * 5001, Fraction(3, 4), (32, 1024))) for own in pair
+        )
         assert bool(first.keys() & second.keys()) == shared and len(first) < 8 * 5001
 
 
@@ -63,7 +66,9 @@ def test_the_groups_are_those_of_comparing_all_pairs(spark, percent, width, clas
 
 def test_a_large_family_is_joined_with_a_few_comparisons_per_member(spark, monkeypatch):
     generator, compared, verified = random.Random(3), [], jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    monkeypatch.setattr(
+        jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest)
+    )
     original, boilerplate = prose(generator, 150), prose(generator, 84)
     family = [original] * 500 + [edited(generator, original, 2) for _ in range(1500)]
     unrelated = [boilerplate + prose(generator, 20, vocabulary=10**9) for _ in range(1000)]
@@ -72,6 +77,19 @@ def test_a_large_family_is_joined_with_a_few_comparisons_per_member(spark, monke
     assert sum(compared) < 5 * 1500
 
 
+def test_the_join_returns_every_link_between_different_sets(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_MEMBERS_PER_TILE", 8)
+    generator = random.Random(4)
+    originals = [prose(generator, length) for length in (10, 36, 68, 200)]
+    texts = [" ".join(edited(generator, generator.choice(originals), generator.randrange(5))) for _ in range(300)]
+    sets = [shingles(text) for text in texts]
+    pairs = combinations(sorted({sets.index(own) for own in sets}), 2)
+    similarities = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    links, membership = similarity_join(documents(spark, enumerate(texts)), class_limits=(3, 30))
+    assert_rows(links, [link for link in similarities if link[2] >= 0.75])
+    assert_rows(membership, [(doc_id, sets.index(own)) for doc_id, own in enumerate(sets)])
+
+
 ODD_ROWS = [
     *[(1, None, 0, 1), (2, None, 0, 2), (3, "", 0, 3), (4, " \t", 0, 4), (5, " \t", 0, 5)],
     *[(6, "Two words", 1, 6), (7, "two\n WORDS", 1, 6), (7, "two\n WORDS", 1, 6), (None, "two words", 1, 6)],

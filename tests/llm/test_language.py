@@ -73,7 +73,9 @@ def test_unseen_texts_are_identified_whatever_their_case(spark, model):
     generator, truth = random.Random(2), ["one", "two"] * 50
     docs = documents(spark, [(n, sentence(generator, lang, 2).upper()) for n, lang in enumerate(truth)])
     assert model.languages == ["one", "two"]
-    assert_rows(with_languages(docs, model).where("score between 0.99 and 1").select("doc_id", "lang_pred"), enumerate(truth))
+    assert_rows(
+        with_languages(docs, model).where("score between 0.99 and 1").select("doc_id", "lang_pred"), enumerate(truth)
+    )
 
 
 def test_the_whole_text_decides(spark, model):
@@ -98,7 +100,9 @@ def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
 
 
 def test_foreign_scripts_and_texts_without_letters_are_rejected_in_one_scoring(spark, model):
-    kept = keep_identified(documents(spark, [(1, "katimo sukati"), (2, "совсем другой язык"), (3, "42"), (4, None)]), model)
+    kept = keep_identified(
+        documents(spark, [(1, "katimo sukati"), (2, "совсем другой язык"), (3, "42"), (4, None)]), model
+    )
     assert final_plan(kept).count("ArrowEvalPython") == 1
     assert_rows(kept.select("doc_id"), [(1,)])
 

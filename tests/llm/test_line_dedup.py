@@ -20,13 +20,16 @@ def one_after_another(texts: list[str], min_lines: int) -> list[tuple]:
         for chunk in chunks(text.split("\n"), min_lines):
             (removed if chunk in seen and sum(bool(line.strip()) for line in chunk) > 1 else kept).append(chunk)
             seen.add(chunk)
-        results.append((doc_id, "\n".join(line for chunk in kept for line in chunk), len(removed), sum(map(len, removed))))
+        results.append(
+            (doc_id, "\n".join(line for chunk in kept for line in chunk), len(removed), sum(map(len, removed)))
+        )
     return results
 
 
 def corpus() -> list[str]:
     generator = random.Random(1)
-    passages = [[f"é{line}\r" for line in prose(generator, length)] for length in (3, 12, 40)] + [["", " "] * 6, ["x"] * 9]
+    passages = [[f"é{line}\r" for line in prose(generator, length)] for length in (3, 12, 40)]
+    passages += [["", " "] * 6, ["x"] * 9]
     parts = [[*prose(generator, generator.randrange(6)), *generator.choice(passages)] for _ in range(200)]
     texts = ["\n".join(first + second) for first, second in zip(parts[::2], parts[1::2])]
     return [*texts, *texts[:5], "\n".join(prose(generator, 50_000, vocabulary=30))]
@@ -45,7 +48,9 @@ def test_a_shift_changes_only_the_chunks_next_to_it(min_lines):
 @pytest.mark.parametrize("min_lines", [2, 3])
 def test_the_result_is_that_of_reading_the_documents_in_order(spark, min_lines):
     texts = corpus()
-    assert_rows(remove_repeated_chunks(documents(spark, enumerate(texts)), min_lines), one_after_another(texts, min_lines))
+    assert_rows(
+        remove_repeated_chunks(documents(spark, enumerate(texts)), min_lines), one_after_another(texts, min_lines)
+    )
 
 
 def test_equal_fingerprints_alone_remove_nothing(spark, monkeypatch):

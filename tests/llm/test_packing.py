@@ -2,7 +2,6 @@ import random
 import struct
 from collections import Counter, defaultdict
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -73,7 +72,8 @@ def test_sequences_hold_every_id_once_with_little_padding(spark):
         assert (4 * part.start, 4 * part.length) == (len(by_document[part.doc_id]), len(part.token_ids))
         by_document[part.doc_id] += part.token_ids
     for part in sorted(pieces, key=lambda part: part.offset):
-        assert (4 * part.offset, 4 * part.doc_tokens) == (len(by_sequence[part.sequence_id]), len(by_document[part.doc_id]))
+        assert 4 * part.offset == len(by_sequence[part.sequence_id])
+        assert 4 * part.doc_tokens == len(by_document[part.doc_id])
         by_sequence[part.sequence_id] += part.token_ids
 
     assert by_document == {doc_id: library_ids(text, 1) for doc_id, text in enumerate(texts)}

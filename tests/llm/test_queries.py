@@ -84,7 +84,9 @@ def test_held_out_languages_are_right_and_their_labels_are_never_read(spark, fol
     assert np.mean([row[2] == docs[row[0]]["lang"] for row in result if row[1]]) >= 0.98
 
     lang = F.when(F.col("doc_id").isin(held_out), "wrong").otherwise(F.col("lang"))
-    spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", lang).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", lang).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     assert_rows(queries.document_languages(spark, str(tmp_path)), result)
 
 
@@ -103,9 +105,13 @@ def test_nine_in_ten_true_neighbours_are_found(spark, folder):
 def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark):
     folder = given_tables("sf0.001")
     sample = spark.read.parquet(f"{folder}/documents.parquet")
-    english = " ".join(word for (text,) in rows(sample.where("lang = 'en'").select("text")) for word in words(text)[::-1])
+    english = " ".join(
+        word for (text,) in rows(sample.where("lang = 'en'").select("text")) for word in words(text)[::-1]
+    )
     odd = [(-1, None, None, None, None), (-2, "", "en", "src0", 0), (-3, "12 34", "en", "src0", 5)]
-    odd += [(-5, english, None, None, None)] * 2 + [(-4, f"{english} the", "en", None, 0), (None, english[:900], "en", "x", 0)]
+    odd += [(-5, english, None, None, None)] * 2 + [
+        (-4, f"{english} the", "en", None, 0), (None, english[:900], "en", "x", 0)
+    ]
     table = with_clashing_columns(sample.union(frame(spark, sample.schema.toDDL(), odd)))
     table = table.withColumns(dict.fromkeys(["score", "lang_pred", "removed_chunks", "shard"], F.lit("mine")))
     columns, results = table.dtypes, [table.collect()]

@@ -4,15 +4,15 @@ import numpy as np
 import pytest
 
 from spokeslice.llm.impact_search import ImpactIndex, exact_top_k
-from spokeslice.llm.prefix_forest import PrefixForest, nearest_neighbours
+from spokeslice.llm.prefix_forest import PrefixForest, measured_recall, nearest_neighbours
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows, frame, rows
 
 SCHEMA = "vec_id bigint, embedding array<float>"
 ODD_ROWS = [
-    *[(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.5, 0.25]), (2, [0.5, 0.25]), (2, [0.5, 0.25]), (3, [-1.0]), (4, [0.0, 0.0])],
+    *[(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.5, 0.25]), (2, [0.5, 0.25]), (2, [0.5, 0.25]), (3, [-1.0])],
     *[(5, []), (6, [2.0, 0.0, 9.0]), (7, None), (8, [1.0, None]), (9, [math.nan, 1.0]), (10, [math.inf, 1.0])],
-    (None, [5.0, 5.0]),
+    *[(4, [0.0, 0.0]), (None, [5.0, 5.0])],
 ]
 
 
@@ -68,12 +68,15 @@ def test_the_forest_reaches_its_recall_with_exact_scores(spark, spread_of_norms)
     matrix *= generator.lognormal(0, spread_of_norms, (6000, 1)) / np.linalg.norm(matrix, axis=1, keepdims=True)
     matrix = matrix.astype(np.float32).astype(float)
     vectors = table(spark, matrix)
-    found = sorted(rows(nearest_neighbours(vectors, vectors.where("vec_id % 40 = 0"), k=20, shard_rows=3000)))
+    queries = vectors.where("vec_id % 40 = 0")
+    result = nearest_neighbours(vectors, queries, k=20, shard_rows=3000)
+    found = sorted(rows(result))
     truth = by_all_products(matrix, range(0, 6000, 40), 20)
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
     assert [row[3] for row in found] == pytest.approx([matrix[row[0]] @ matrix[row[2]] for row in found], abs=1e-12)
-    assert len({row[::2] for row in found} & {row[::2] for row in truth}) >= 0.9 * len(truth)
+    recall = len({row[::2] for row in found} & {row[::2] for row in truth}) / len(truth)
+    assert recall >= 0.9 and measured_recall(result, vectors, queries, k=20) == pytest.approx(recall)
 
 
 def test_close_neighbours_end_the_ascent_deep_in_the_trees(monkeypatch):
@@ -82,7 +85,9 @@ def test_close_neighbours_end_the_ascent_deep_in_the_trees(monkeypatch):
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     forest = PrefixForest(matrix, trees=32, recall=0.99, seed=0)
     chance = forest._chance_of_finding
-    monkeypatch.setattr(forest, "_chance_of_finding", lambda cosine, depth: depths.append(depth) or chance(cosine, depth))
+    monkeypatch.setattr(
+        forest, "_chance_of_finding", lambda cosine, depth: depths.append(depth) or chance(cosine, depth)
+    )
     assert set(forest.candidates(matrix[0], 10)) == set(np.argsort(-matrix @ matrix[0])[:10])
     assert min(depths) > 20
 

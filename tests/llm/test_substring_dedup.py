@@ -49,7 +49,8 @@ def test_the_result_is_that_of_remembering_every_earlier_window(spark, window, b
     result, known = remove_repeated_passages(documents(spark, enumerate(texts)), window, block_windows), set()
     for row, sequence in zip(result.orderBy("doc_id").collect(), corpus, strict=True):
         removed = covered(sequence, known, window)
-        assert (row.n_words, row.n_removed, positions(row.removed_spans)) == (len(sequence), len(removed), sorted(removed))
+        assert (row.n_words, row.n_removed) == (len(sequence), len(removed))
+        assert positions(row.removed_spans) == sorted(removed)
         assert words(row.text) == [word for position, word in enumerate(sequence) if position not in removed]
         known.update(windows(sequence, window))
 

@@ -31,7 +31,9 @@ def test_proven_words_are_counted_without_merging():
 
 def test_odd_rows_are_each_counted_and_an_old_count_is_replaced(spark):
     long_text = " ".join(prose(random.Random(1), 100_000))
-    records = [(1, None), (2, ""), (3, " "), (4, long_text), (5, "x" * 50_000), (6, "twice"), (6, "twice"), (None, "a b")]
+    records = [
+        (1, None), (2, ""), (3, " "), (4, long_text), (5, "x" * 50_000), (6, "twice"), (6, "twice"), (None, "a b")
+    ]
     counted = with_token_counts(documents(spark, records).withColumn("n_tokens", F.lit("old")), PATH)
     assert_rows(counted, [(doc_id, text, len(MODEL.encode(text or ""))) for doc_id, text in records])
 

@@ -40,7 +40,11 @@ def test_verdicts_equal_those_of_replaying_the_list_for_every_capture(spark):
     generator = random.Random(1)
     hosts, paths = ["example", "a.example", "x.a.example", "xa.example", "y.x.a.example"], ["", "/p", "/p/q", "/pq"]
     entries = [
-        (generator.choice(hosts[:4]) + generator.choice(paths), generator.choice(ACTIONS), hour(start), expiry, f"c{start}")
+        (
+            generator.choice(
+                hosts[:4]
+            ) + generator.choice(paths), generator.choice(ACTIONS), hour(start), expiry, f"c{start}"
+        )
         for start in generator.sample(range(0, 1200, 6), 120)
         for expiry in [generator.choice([None, hour(start + 6), hour(start + 96)])]
     ]
@@ -68,11 +72,14 @@ def test_verdicts_equal_those_of_replaying_the_list_for_every_capture(spark):
 
 def test_odd_addresses_and_clashing_columns(spark):
     patterns = ["bad.example", "ok.example/a b+c", "192.0.2.1", "2.2", "[2001:db8::1]"]
-    entries = with_clashing_columns(frame(spark, ENTRIES, [(pattern, "block", hour(0), None, None) for pattern in patterns]))
+    entries = with_clashing_columns(
+        frame(spark, ENTRIES, [(pattern, "block", hour(0), None, None) for pattern in patterns])
+    )
     verdicts = {
         "blocked": [
             *[" HTTPS://user:word@WWW.Bad.Example.:8080?x=1 ", "bad.example", "bad.example", "//bad.example#top"],
-            *["http://ok.example//./a%20b+c/d", "http://bad.example/100%", "http://192.0.2.1/", "ftp://[2001:DB8::1]:21/"],
+            *["http://ok.example//./a%20b+c/d", "http://bad.example/100%"],
+            *["http://192.0.2.1/", "ftp://[2001:DB8::1]:21/"],
             f"http://{'sub.' * 20_000}bad.example{'/deep' * 20_000}",
         ],
         "unlisted": ["http://bad.example@ok.example/", "http://ok.example/?next=//bad.example", "http://192.0.2.2/"],
