@@ -72,7 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads the Parquet that the one before wrote to the shared folder."""
+    """Apply the stages to the folder's documents. Each rereads the Parquet that the one before it wrote."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
