@@ -6,6 +6,9 @@ number of schemes. Nor does it grow with the readings: hours under the same cond
 a Poisson fit, so it iterates over one row per combination of conditions.
 """
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -25,25 +28,34 @@ MEASURE_RANGES = {"t1": (-30, 12, 45, 1), "hum": (0, 70, 100, 10), "wind_speed":
 
 _SLOT = ["scheme_id", "day_off", "hour_of_day"]
 _FEWEST_USUAL_RIDES = 0.01
-# Busier hours weigh no more than one with this many rides, so that a wild count cannot derail the fit.
-_FULL_WEIGHT_RIDES = 1000
 
 
-def _rounded(measure: str) -> Column:
-    lowest, typical, highest, step = MEASURE_RANGES[measure]
+class Limits(NamedTuple):
+    """How far wild values may pull the model. Every reading is still used; predict with the limits of the fit.
+
+    A weather measure outside its ``measure_ranges`` counts as the nearer end. An hour weighs no more than one that
+    usually has ``full_weight_rides``.
+    """
+
+    measure_ranges: Mapping[str, tuple[int, int, int, int]] = MEASURE_RANGES
+    full_weight_rides: int = 1000
+
+
+def _rounded(measure: str, lowest: int, typical: int, highest: int, step: int) -> Column:
     value = F.coalesce(finite_or_null(measure), F.lit(typical))
     return F.rint(F.least(F.greatest(value, F.lit(lowest)), F.lit(highest)) / step) * step
 
 
-def _conditions() -> dict[str, Column]:
+def _conditions(limits: Limits) -> dict[str, Column]:
     """The weather and season of a reading, reduced to a limited number of combinations."""
     labels = {"weather_code": WEATHER, "season": SEASONS}
     codes = {name: F.when(F.col(name).isin(*known), F.col(name)) for name, known in labels.items()}
-    return {**{measure: _rounded(measure) for measure in MEASURE_RANGES}, **codes}
+    return {**{name: _rounded(name, *bounds) for name, bounds in limits.measure_ranges.items()}, **codes}
 
 
-def _features() -> Column:
-    scaled = {name: (F.col(name) - typical) / (high - low) for name, (low, typical, high, _) in MEASURE_RANGES.items()}
+def _features(limits: Limits) -> Column:
+    ranges = limits.measure_ranges.items()
+    scaled = {name: (F.col(name) - typical) / (high - low) for name, (low, typical, high, _) in ranges}
     weather = [F.col("weather_code").eqNullSafe(code) for code in WEATHER]
     seasons = [F.col("season").eqNullSafe(code) for code in SEASONS]
     values = [*scaled.values(), F.pow(scaled["t1"], 2), *weather, *seasons]
@@ -55,7 +67,7 @@ def _in_slots(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"day_off": day_off, "hour_of_day": F.hour("timestamp")})
 
 
-def _model_inputs(readings: DataFrame, usual: DataFrame) -> DataFrame:
+def _model_inputs(readings: DataFrame, usual: DataFrame, limits: Limits) -> DataFrame:
     """A slot that training never saw gets its scheme's mean, and an unseen scheme the mean of all."""
     per_scheme = usual.groupBy("scheme_id").agg(F.avg("usual_rides").alias("scheme_rides"))
     expected = F.coalesce("usual_rides", "scheme_rides", usual.agg(F.avg("usual_rides")).scalar())
@@ -63,33 +75,33 @@ def _model_inputs(readings: DataFrame, usual: DataFrame) -> DataFrame:
         _in_slots(readings)
         .join(usual, _SLOT, "left")
         .join(per_scheme, "scheme_id", "left")
-        .withColumns({"expected": F.greatest(expected, F.lit(_FEWEST_USUAL_RIDES)), **_conditions()})
+        .withColumns({"expected": F.greatest(expected, F.lit(_FEWEST_USUAL_RIDES)), **_conditions(limits)})
     )
 
 
-def _as_examples(inputs: DataFrame) -> DataFrame:
-    return inputs.withColumns({"offset": F.log("expected"), "features": _features()})
+def _as_examples(inputs: DataFrame, limits: Limits) -> DataFrame:
+    return inputs.withColumns({"offset": F.log("expected"), "features": _features(limits)})
 
 
-def fit_demand_model(training: DataFrame, model_dir: str) -> None:
+def fit_demand_model(training: DataFrame, model_dir: str, limits: Limits = Limits()) -> None:
     """Fit on counted readings, and save the table ``usual_rides`` and the regression ``conditions``."""
     usual = _in_slots(training).groupBy(*_SLOT).agg(F.avg("cnt").alias("usual_rides"))
-    inputs = _model_inputs(training, write_table(usual, model_dir, "usual_rides"))
+    inputs = _model_inputs(training, write_table(usual, model_dir, "usual_rides"), limits)
     regression = GeneralizedLinearRegression(
         family="poisson", labelCol="cnt", offsetCol="offset", regParam=1e-6, tol=1e-4, maxIter=10
     )
-    weight = F.least(F.lit(1), _FULL_WEIGHT_RIDES / F.col("expected"))
-    totals = inputs.groupBy(*_conditions()).agg(*[F.sum(weight * F.col(n)).alias(n) for n in ("cnt", "expected")])
-    with cached(_as_examples(materialise(totals, "rides-by-conditions"))) as examples:
+    weight = F.least(F.lit(1), limits.full_weight_rides / F.col("expected"))
+    totals = inputs.groupBy(*_conditions(limits)).agg(*[F.sum(weight * F.col(n)).alias(n) for n in ("cnt", "expected")])
+    with cached(_as_examples(materialise(totals, "rides-by-conditions"), limits)) as examples:
         save_model(training.sparkSession, regression.fit(examples), subfolder(model_dir, "conditions"))
 
 
-def predict_demand(readings: DataFrame, model_dir: str) -> DataFrame:
+def predict_demand(readings: DataFrame, model_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Add ``predicted_rides`` from a saved model to any rows with a scheme, a time, the flags and the weather."""
     usual = readings.sparkSession.read.parquet(subfolder(model_dir, "usual_rides"))
     regression = GeneralizedLinearRegressionModel.load(subfolder(model_dir, "conditions"))
-    inputs = _model_inputs(readings.withColumn("given", F.struct("*")), usual)
-    predicted = regression.transform(_as_examples(inputs))
+    inputs = _model_inputs(readings.withColumn("given", F.struct("*")), usual, limits)
+    predicted = regression.transform(_as_examples(inputs, limits))
     return predicted.select("given.*", F.round("prediction", 3).alias("predicted_rides"))
 
 
@@ -109,7 +121,7 @@ def demand_errors(predictions: DataFrame) -> DataFrame:
     )
 
 
-def run_demand_model(hours: DataFrame, output_dir: str) -> DataFrame:
+def run_demand_model(hours: DataFrame, output_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Hold out every fifth day of the month, fit on the rest, and write ``model``, ``predictions`` and ``errors``."""
     held_out = F.dayofmonth(date_of("timestamp")) % 5 == 0
     readings = materialise(counted_readings(hours).withColumn("held_out", held_out), "readings")
@@ -117,8 +129,8 @@ def run_demand_model(hours: DataFrame, output_dir: str) -> DataFrame:
     if training.isEmpty():
         predicted = readings.withColumn("predicted_rides", F.lit(0.0))
     else:
-        fit_demand_model(training, model_dir)
-        predicted = predict_demand(readings, model_dir)
+        fit_demand_model(training, model_dir, limits)
+        predicted = predict_demand(readings, model_dir, limits)
     result = predicted.select(*READING_KEY, "held_out", F.col("cnt").alias("rides"), "predicted_rides")
     predictions = write_table(result, output_dir, "predictions")
     write_table(demand_errors(predictions), output_dir, "errors")

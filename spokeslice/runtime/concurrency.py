@@ -9,12 +9,15 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Enough to keep a cluster busy, and few enough for actions that each cache their own rows.
+_AT_ONCE = 5
+
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run the actions at once, in the caller's job group, and return their results in order.
+    """Run several actions at a time, in the caller's job group, and return their results in order.
 
     If any fails, its error is raised once all of them have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
