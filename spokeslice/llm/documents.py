@@ -9,11 +9,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<no_id: boolean, doc_id: bigint, text_hash: bigint>"
+
 
 def document_key() -> Column:
     """A join key that is never null and that sorts documents by id, those without one last."""
     doc_id = F.col("doc_id").cast("bigint")
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct(doc_id.isNull(), doc_id, F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def text_bytes(column: str = "text") -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from spokeslice.llm.documents import keyed_rows, keyed_texts, metadata_hash
+from spokeslice.llm.documents import KEY_TYPE, keyed_rows, keyed_texts, metadata_hash
 from spokeslice.llm.hashing import sorted_set, window_hashes
 from spokeslice.llm.repeats import is_repeated, with_repeated_hashes
 from spokeslice.llm.signatures import prefix_signatures
@@ -47,7 +47,7 @@ def _describe_sets(docs: DataFrame, threshold: Fraction, shingle_words: int) ->
 
     texts = keyed_texts(docs)
     marked = with_repeated_hashes(texts, partial(shingle_set, shingle_words=shingle_words))
-    return flat_map(marked, describe, f"key {dict(texts.dtypes)['key']}, size int, digest binary, tokens array<bigint>")
+    return flat_map(marked, describe, f"key {KEY_TYPE}, size int, digest binary, tokens array<bigint>")
 
 
 def _postings(nodes: DataFrame, threshold: Fraction, class_limits: Sequence[int]) -> DataFrame:

@@ -4,19 +4,23 @@ Where a chunk ends depends only on the few lines around that place. A passage is
 it stands, except near its two ends, and its inner chunks can be matched by fingerprint.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from spokeslice.llm.documents import keyed_rows, keyed_texts, text_bytes, unwrap
+from spokeslice.llm.documents import KEY_TYPE, keyed_rows, keyed_texts, text_bytes, unwrap
 from spokeslice.llm.hashing import window_hashes
 from spokeslice.llm.tasks import column_function, flat_map, once, stored
 from spokeslice.operators.skew import join_summary
 
+_SPAN = "struct<start: int, bytes: int, lines: int>"
+_CANDIDATE = f"key {KEY_TYPE}, span {_SPAN}, content binary"
+
 
 def chunk_bounds(lines: Sequence[bytes], min_lines: int) -> list[int]:
     """The lines at which chunks begin, and the end of the last chunk.
@@ -47,6 +51,15 @@ def _chunks(key: dict, text: bytes, min_lines: int) -> Iterator[tuple]:
         start += len(content) + 1
 
 
+def _with_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch["row"].field("text").cast(pa.large_binary()).to_pylist()
+        owners, spans = batch["spans"].value_parent_indices(), batch["spans"].flatten()
+        places = zip(owners.to_pylist(), spans.field("start").to_pylist(), spans.field("bytes").to_pylist())
+        contents = pa.array([texts[owner][start : start + size] for owner, start, size in places], pa.binary())
+        yield pa.record_batch({"key": batch["key"].take(owners), "span": spans, "content": contents})
+
+
 def _cut(text: bytes | None, spans: list[dict] | None) -> bytes | None:
     if spans is None:
         return None
@@ -74,20 +87,21 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     """
     if min_lines < 2:
         raise ValueError("a chunk has at least two lines")
-    texts = keyed_texts(docs)
-    schema = f"fingerprint bigint, key {dict(texts.dtypes)['key']}, span struct<start: int, bytes: int, lines: int>"
-    chunks = stored(flat_map(texts, partial(_chunks, min_lines=min_lines), schema), "line-chunks")
+    schema = f"fingerprint bigint, key {KEY_TYPE}, span {_SPAN}"
+    chunks = stored(flat_map(keyed_texts(docs), partial(_chunks, min_lines=min_lines), schema), "line-chunks")
     recurring = chunks.groupBy("fingerprint").count().where(F.col("count") > 1)
     nominated = _spans_per_document(join_summary(chunks, recurring, ["fingerprint"]))
 
-    content = F.substring("text", F.col("span.start") + 1, F.col("span.bytes")).alias("content")
-    with_text = join_summary(texts, nominated, ["key"]).withColumn("span", F.explode("spans"))
-    candidates = stored(with_text.select("key", "span", content), "recurring-chunks")
+    # Handing on the whole row keeps Spark from pruning it. The join that cuts the texts then has the very same input
+    # as this one, and a single shuffle of the corpus serves both.
+    rows = keyed_rows(docs)
+    touched = join_summary(rows, nominated, ["key"]).select("key", "spans", "row")
+    candidates = touched.mapInArrow(_with_contents, _CANDIDATE).hint("rebalance")
     place = F.struct("key", "span")
     originals = candidates.groupBy("content").agg(F.min(place).alias("original"))
     later = join_summary(candidates, originals, ["content"]).where(place != F.col("original"))
 
-    rows = keyed_rows(docs).join(stored(_spans_per_document(later), "removed-chunks"), "key", "left")
+    rows = join_summary(rows, _spans_per_document(later), ["key"], "left")
     shortened = column_function(_cut, "binary")(F.when(F.col("spans").isNotNull(), text_bytes("row.text")), "spans")
     lines = F.coalesce("spans.lines", F.array())
     return unwrap(

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeslice.llm.documents import keyed_rows, keyed_texts, text_bytes, unwrap
+from spokeslice.llm.documents import KEY_TYPE, keyed_rows, keyed_texts, text_bytes, unwrap
 from spokeslice.llm.hashing import sorted_set, window_hashes
 from spokeslice.llm.repeats import is_repeated, with_repeated_hashes
 from spokeslice.llm.tasks import column_function, flat_map, once, stored
@@ -108,7 +108,7 @@ def _parsed_blocks(blocks: DataFrame, window: int) -> DataFrame:
 def _spans_per_document(texts: DataFrame, window: int, block_windows: int) -> DataFrame:
     marked = with_repeated_hashes(texts, lambda text: sorted_set(_anchors(text.split(), window)))
     cut = partial(_suspect_blocks, window=window, block_windows=block_windows)
-    schema = f"key {dict(texts.dtypes)['key']}, offset int, words binary"
+    schema = f"key {KEY_TYPE}, offset int, words binary"
     passages = stored(flat_map(marked.where(F.col("repeats").isNotNull()), cut, schema), "suspect-passages")
     owned = passages.groupBy("words").agg(F.min("key.doc_id").alias("owner"))
     blocks = stored(owned.withColumn("block", F.monotonically_increasing_id()), "reference-blocks")

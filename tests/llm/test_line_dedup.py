@@ -6,7 +6,7 @@ import pytest
 from spokeslice.llm import line_dedup
 from spokeslice.llm.line_dedup import chunk_bounds, remove_repeated_chunks
 from tests.llm.support import CLASHING_NAMES, documents, prose, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 
 def chunks(lines: list[str], min_lines: int = 2) -> list[tuple[str, ...]]:
@@ -68,6 +68,15 @@ def test_a_shared_passage_goes_at_any_offset_while_own_and_lone_lines_stay(spark
         assert row.removed_lines >= 34 if row.doc_id else row.removed_lines == 0
 
 
+def test_the_corpus_is_shuffled_once(spark, tmp_path):
+    with_clashing_columns(documents(spark, enumerate(corpus()[:20]))).write.parquet(str(tmp_path / "corpus"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    plan = final_plan(remove_repeated_chunks(session.read.parquet(str(tmp_path / "corpus"))))
+    assert plan.count(str(tmp_path / "corpus")) == 1
+
+
 def test_odd_rows_and_clashing_columns(spark):
     unchanged = [(1, None), (2, ""), (3, "\n\n"), (4, "\n\n"), (5, "a\nb"), (5, "a\nb"), (5, "c\nd"), (None, "e\nf")]
     emptied = [(6, "a\nb"), (6, "a\nb"), (None, "c\nd")]
