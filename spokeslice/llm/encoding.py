@@ -1,20 +1,20 @@
 """Token ids from a ``tokenizers`` file, computed once per distinct word where the tokenizer allows it."""
 
 import os
-import re
 import struct
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 1 << 20
-LONGEST_REMEMBERED_WORD = 64
 
+_REMEMBERED_BYTES = 32 << 20
 # The letters of Latin-1. Unicode normalisation never joins them to each other.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
+_MARKS = ".,;:!?"
 _PROBE = f" {_LETTERS}  The {'. '.join(_LETTERS)}\tit's, (1984)\n\nNaïve!? end;\r\x0b\x0cstop: ".encode()
 
 
@@ -27,51 +27,61 @@ def _as_bytes(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _WordIds(dict):
-    """The ids of each word, worked out when it is first looked up.
+class _Memory:
+    """Applies a function of bytes to arrays of strings, once per distinct string. It starts afresh when it is full."""
+
+    def __init__(self, function: Callable[[bytes], bytes]) -> None:
+        self._function = function
+        self._known = self._results = pa.array([], pa.binary())
+
+    def __call__(self, strings: pa.Array) -> pa.Array:
+        if self._known.nbytes + self._results.nbytes > _REMEMBERED_BYTES:
+            self._known = self._results = pa.array([], pa.binary())
+        # A dictionary lists values as they first appear, so the known ones keep their places.
+        before = len(self._known)
+        encoded = pa.concat_arrays([self._known, strings.view(pa.binary())]).dictionary_encode()
+        new = encoded.dictionary[before:].to_numpy(zero_copy_only=False)
+        self._known = encoded.dictionary
+        self._results = pa.concat_arrays([self._results, pa.array(list(map(self._function, new)), pa.binary())])
+        return self._results.take(encoded.indices[before:])
+
+
+def _spelling(tokenizer: Tokenizer, letter: str) -> str:
+    """What is left of a letter when it reaches the model."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    letter = letter if normalizer is None else normalizer.normalize_str(letter)
+    return letter if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(letter))
 
-    Most of a tokenizer's time goes into normalising and splitting. For a word of plain letters both come down to
-    respelling it letter by letter, so such a word goes straight to the model.
-    """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
-        self._spelling = {ord(letter): self._respell(letter) for letter in _LETTERS}
-
-    def _respell(self, letter: str) -> str:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        letter = letter if normalizer is None else normalizer.normalize_str(letter)
-        return letter if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(letter))
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(text)
-        if not plain:
-            ids = _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        elif marks := len(plain[2]):
-            ids = self[word[:-marks]] + self[word[-marks:]]
-        else:
-            ids = _as_bytes([token.id for token in self._merge(text.translate(self._spelling))])
-        if len(self) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
-
-
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its ids, as little-endian 32-bit numbers and without added special tokens.
-
-    A tokenizer that drops white space gives a text the ids of its words in turn, and these can be remembered. One that
-    fails a probe of this is handed whole texts.
+def text_encoder(definition: str) -> Callable[[Sequence[bytes]], list[bytes]]:
+    """A function from UTF-8 texts to their ids, as little-endian 32-bit numbers and without added special tokens.
+
+    A tokenizer that drops white space and case gives a text the ids of its words in turn, and these can be remembered.
+    Most of its time goes into normalising and splitting, which for a run of plain letters come down to respelling each,
+    so such a run goes straight to the model. A tokenizer that fails a probe of all this is handed whole texts.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    ids_of = _WordIds(tokenizer).__getitem__
-
-    def word_by_word(text: bytes) -> bytes:
-        return b"".join(map(ids_of, text.split()))
+    merge, spelling = tokenizer.model.tokenize, {ord(letter): _spelling(tokenizer, letter) for letter in _LETTERS}
 
-    def whole(text: bytes) -> bytes:
+    def by_library(text: bytes) -> bytes:
         return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
-    return word_by_word if word_by_word(_PROBE) == whole(_PROBE) else whole
+    ids_of_letters = _Memory(lambda run: _as_bytes([token.id for token in merge(run.decode().translate(spelling))]))
+    ids_of_rest = _Memory(by_library)
+
+    def word_by_word(texts: Sequence[bytes]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        encoded = split.values.dictionary_encode()
+        is_plain = pc.match_substring_regex(encoded.dictionary, f"^[{_LETTERS}]+[{_MARKS}]*$")
+        plain = pc.if_else(is_plain, encoded.dictionary, "")
+        letters = ids_of_letters(pc.ascii_lower(pc.ascii_rtrim(plain, _MARKS)))
+        rest = ids_of_rest(pc.if_else(is_plain, pc.utf8_ltrim(plain, _LETTERS), encoded.dictionary))
+        ids = pc.binary_join_element_wise(letters, rest, b"").take(encoded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def whole(texts: Sequence[bytes]) -> list[bytes]:
+        return list(map(by_library, texts))
+
+    return word_by_word if word_by_word([_PROBE]) == whole([_PROBE]) else whole

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spokeslice.llm.documents import text_bytes
 from spokeslice.llm.encoding import ID_BYTES, text_encoder
-from spokeslice.llm.tasks import arrow_type, batches_of, rows_of, stored
+from spokeslice.llm.tasks import arrow_type, batches_of, portions, rows_of, stored
 
 _SEQUENCE = (
     "sequence_id bigint, leftover boolean, n_tokens bigint, token_ids binary, "
@@ -28,6 +28,7 @@ _SEQUENCE = (
 # A sequence id is a partition number above a counter. Merged leftovers count in the upper half of that range.
 _COUNTER_BITS = 32
 _PARTITIONS_PER_MERGE = 16
+_BYTES_PER_PORTION = 4 << 20
 
 
 class Piece(NamedTuple):
@@ -125,12 +126,17 @@ def pack_documents(
         raise ValueError("the capacity and the number of open windows must be positive, and the padding at least 0")
     definition, row_type = Path(tokenizer_path).read_text(encoding="utf-8"), arrow_type(_SEQUENCE)
 
+    def tokenised(documents: Iterable[tuple]) -> Iterator[Piece]:
+        encode, end = text_encoder(definition), end_id.to_bytes(ID_BYTES, "little")
+        for portion in portions(documents, lambda document: len(document[1]) + ID_BYTES, _BYTES_PER_PORTION):
+            doc_ids, texts = zip(*portion)
+            for doc_id, ids in zip(doc_ids, encode(texts)):
+                yield Piece(doc_id, 0, len(ids) // ID_BYTES + 1, ids + end)
+
     def pack(documents: Iterable[tuple]) -> Iterator[tuple]:
-        encode, packer = text_encoder(definition), Packer(capacity, open_windows, max_padding)
+        packer = Packer(capacity, open_windows, max_padding)
         sequence_ids = count(TaskContext.get().partitionId() << _COUNTER_BITS)
-        for doc_id, text in documents:
-            ids = encode(text) + end_id.to_bytes(ID_BYTES, "little")
-            document = Piece(doc_id, 0, len(ids) // ID_BYTES, ids)
+        for document in tokenised(documents):
             for start in range(0, document.length, capacity):
                 for window in packer.place(document.part(start, start + capacity)):
                     yield window.as_row(next(sequence_ids), leftover=False)

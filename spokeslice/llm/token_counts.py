@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from spokeslice.llm.documents import text_bytes
-from spokeslice.llm.encoding import LONGEST_REMEMBERED_WORD, REMEMBERED_WORDS
 from spokeslice.llm.tasks import column_function
 
 # SentencePiece writes a space as this sign, and reads the sign in a text as a space.
 _SPACE_SIGN = "▁"
 _PRE_TOKEN = re.compile(rb" +[^ ]*")
+_REMEMBERED_WORDS = 1 << 19
+_LONGEST_REMEMBERED_WORD = 64
 _PROBE = " A  ﬁ\tＡ\né "
 
 
@@ -44,7 +45,7 @@ class TokenCounter(dict):
 
     def __missing__(self, pre_token: bytes) -> int:
         tokens = len(self._model.encode(pre_token[1:]))
-        if len(self) < REMEMBERED_WORDS and len(pre_token) <= LONGEST_REMEMBERED_WORD:
+        if len(self) < _REMEMBERED_WORDS and len(pre_token) <= _LONGEST_REMEMBERED_WORD:
             self[pre_token] = tokens
         return tokens
 

@@ -33,12 +33,12 @@ def lengths(windows) -> list[list[int]]:
 @given(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text())
 def test_encoding_word_by_word_gives_the_ids_of_the_library(text):
     assert ENCODE.__name__ == "word_by_word"
-    assert ENCODE(text.encode()) == library_ids(text)
+    assert ENCODE([text.encode(), b"", text.encode()]) == [library_ids(text), b"", library_ids(text)]
 
 
 def test_a_tokenizer_that_keeps_white_space_is_given_whole_texts():
     tokenizer, text = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json"))), "Two  spaces,\nthen a line."
-    assert text_encoder(tokenizer.to_str())(text.encode()) == library_ids(text, tokenizer=tokenizer)
+    assert text_encoder(tokenizer.to_str())([text.encode()]) == [library_ids(text, tokenizer=tokenizer)]
 
 
 def test_a_piece_takes_the_tightest_window_and_the_fullest_leaves_when_none_fits():
