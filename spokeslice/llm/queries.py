@@ -16,7 +16,7 @@ from spokeslice.llm import (
 )
 from spokeslice.llm.documents import text_bytes
 from spokeslice.llm.encoding import tokenizer_file
-from spokeslice.runtime.intermediates import spread
+from spokeslice.llm.tasks import as_job_input
 from spokeslice.sources.tables import table_path
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -27,7 +27,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def _read(spark: SparkSession, sf_dir: str, table: str, *columns: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(sf_dir, table)).select(*columns))
+    return as_job_input(spark.read.parquet(table_path(sf_dir, table)).select(*columns))
 
 
 def _texts(spark: SparkSession, sf_dir: str, *more: str) -> DataFrame:

@@ -10,15 +10,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from spokeslice.runtime.intermediates import materialise
+from spokeslice.runtime.intermediates import materialise, spread
 from spokeslice.runtime.session import overridden
 
 Item = TypeVar("Item")
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_STEP = 1024
 
 
+def as_job_input(scan: DataFrame) -> DataFrame:
+    """Ready a scan for costly work in Python: spread over all cores, and handed over in small Arrow batches.
+
+    By default a batch of texts takes 64 MB, several times over on its way. A size that the session sets is respected.
+    """
+    if scan.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        scan.sparkSession.conf.set(_BATCH_BYTES, "4m")
+    return spread(scan)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a result to the shared folder and release its shuffle files, which may be as large as the corpus."""
     with overridden(df.sparkSession, _SHUFFLE_CLEANUP, "true"):
