@@ -4,6 +4,8 @@ Every stage takes the session, all the documents that the stage before it kept,
 return the columns that they were given. A table without rows passes through every stage and gives no sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +13,15 @@ from spokeslice.llm import jaccard, language, line_dedup, mixing, packing
 from spokeslice.llm.documents import unwrap
 from spokeslice.llm.encoding import tokenizer_file
 from spokeslice.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, SOURCE_WEIGHTS
-from spokeslice.llm.tasks import stored
-from spokeslice.runtime.intermediates import spread
+from spokeslice.llm.tasks import as_job_input, stored
+from spokeslice.runtime.session import build_session
+from spokeslice.sources.extracts import write_table
 from spokeslice.sources.tables import table_path
 
 
 def _exposing(docs: DataFrame, *needed: str) -> DataFrame:
     """Show an operator the text and other ``needed`` columns. The rest lie in ``row``, where it cannot replace them."""
-    return spread(docs).select("text", *needed, F.struct("*").withField("text", F.lit("")).alias("row"))
+    return as_job_input(docs).select("text", *needed, F.struct("*").withField("text", F.lit("")).alias("row"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +47,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates. Texts without words have no group."""
-    return jaccard.drop_near_duplicates(spread(docs))
+    return jaccard.drop_near_duplicates(as_job_input(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +62,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, repeats included, and return each piece with its place in a sequence and its token ids."""
-    return packing.pieces_of(packing.pack_documents(spread(docs), tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT))
+    sequences = packing.pack_documents(as_job_input(docs), tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    return packing.pieces_of(sequences)
 
 
 STAGES = [
@@ -77,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="the folder in which the table of pieces is written")
+    options = parser.parse_args()
+    write_table(run(build_session(), options.data_dir), options.output_dir, "pieces")
