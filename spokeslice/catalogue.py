@@ -33,5 +33,7 @@ def all_queries() -> dict[str, Query]:
 
 def plain_sql(query: Query) -> str | None:
     """The DuckDB statement kept beside a query; ``None`` where SQL cannot state the result, as for a model."""
-    statement = resources.files(inspect.getmodule(query).__package__) / "sql" / f"{query.__name__}.sql"
+    if not (package := inspect.getmodule(query).__package__):
+        return None
+    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
