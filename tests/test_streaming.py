@@ -41,12 +41,13 @@ SIDE_OUTPUTS = {
 }
 
 
-def shuffled_feed(data_dir, name, folder):
+def land_half(data_dir, name, folder, half):
+    """Half of a table's rows, in random order. The second half lands in a file that is dated a month ago."""
     records = stored(table_path(data_dir, name))
     random.Random(3).shuffle(records)
-    folder.mkdir()
-    for number in range(2):
-        pq.write_table(arrow_table(name, records[number::2]), folder / f"{number}.parquet")
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(name, records[half::2]), folder / f"{half}.parquet")
+    os.utime(folder / f"{half}.parquet", (time(), time() - half * 30 * 86_400))
     return Feed(str(folder), files_per_batch=1)
 
 
@@ -66,18 +67,21 @@ def unreliable_commits(monkeypatch):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_stops_and_arrival_order_do_not_change_the_result(spark, data_dirs, tmp_path, unreliable_commits, job):
+def test_stops_and_late_old_files_do_not_change_the_result(spark, data_dirs, tmp_path, unreliable_commits, job):
     (query, streamed, static), data_dir = JOBS[job], data_dirs["awkward"]
-    inputs = [shuffled_feed(data_dir, name, tmp_path / name) for name in streamed]
+    inputs = [land_half(data_dir, name, tmp_path / name, 0) for name in streamed]
     inputs += read_tables(spark, data_dir, *static)
 
     def open_store():
         wrapping = Layout(days_per_partition=7, ids_per_partition=32, max_partitions=5)
         return TableStore(spark, tmp_path / "store", wrapping)
 
-    for fate in ("dies after", "dies before"):
-        with pytest.raises(StreamingQueryException, match=fate):
-            job(open_store(), *inputs)
+    with pytest.raises(StreamingQueryException, match="dies after"):
+        job(open_store(), *inputs)
+    for name in streamed:
+        land_half(data_dir, name, tmp_path / name, 1)
+    with pytest.raises(StreamingQueryException, match="dies before"):
+        job(open_store(), *inputs)
     result = job(open_store(), *inputs).toArrow()
 
     assert_same_table(result, expected_result(query, data_dir))
@@ -127,16 +131,6 @@ def test_the_intake_goes_on_after_a_stop_between_its_two_outputs(spark, data_dir
     assert_same_table(result.toArrow(), expected_result(queries.stream_pizza_export_intake, data_dirs["awkward"]))
 
 
-def test_a_file_that_lands_with_a_month_old_date_is_still_read(spark, tmp_path):
-    (tmp_path / "hours").mkdir()
-    for scheme, days_old in ((1, 0), (2, 30)):
-        reading, file = {"reading_id": scheme, "scheme_id": scheme, "cnt": 5}, tmp_path / "hours" / str(scheme)
-        pq.write_table(arrow_table("bike_hours", [{**reading, "timestamp": at("2024-01-01")}]), file)
-        os.utime(file, (time(), time() - days_old * 86_400))
-        result = bikes.run_daily_rides(TableStore(spark, tmp_path / "store"), Feed(str(file.parent)))
-    assert_rows(result.select("scheme_id", "rides"), [(1, 5), (2, 5)])
-
-
 def test_a_stream_with_an_interval_takes_files_as_they_land_until_it_is_stopped(spark, tmp_path):
     landing, reader = tmp_path / "hours", TableStore(spark, tmp_path / "store")
     landing.mkdir()
