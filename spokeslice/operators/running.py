@@ -8,7 +8,7 @@ the rows themselves then see only one block each.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import ColumnOrName, as_column
@@ -56,13 +56,15 @@ def with_running_sum(
     )
 
 
-def with_nearest_values(df: DataFrame, keys: Sequence[str], time: str, names: Sequence[str]) -> DataFrame:
+def with_nearest_values(
+    df: DataFrame, keys: Sequence[str], time: str, names: Sequence[str], block: Column | None = None
+) -> DataFrame:
     """Find each column's nearest non-null values on both sides along a group's timeline, however far away they are.
 
     Adds ``previous_<name>`` and ``next_<name>``, structs of ``time`` and ``value``; a row with a value is its own
-    nearest. Times must not be null, nor repeat within a group.
+    nearest. Times must not be null, nor repeat within a group. A ``block`` is a day unless stated.
     """
-    rows = df.withColumn("_block", date_of(time))
+    rows = df.withColumn("_block", date_of(time) if block is None else block)
     summaries, inherited, nearest = [], {}, {}
     for side, towards, pick in (("previous", F.asc_nulls_first, F.max_by), ("next", F.desc_nulls_first, F.min_by)):
         other_blocks = Window.partitionBy(*keys).orderBy(towards("_block")).rowsBetween(Window.unboundedPreceding, -1)
