@@ -1,6 +1,6 @@
 """Corpus jobs as a scheduler runs them. Inputs are Parquet, and each result is a named table in the output folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spokeslice.llm import (
     impact_search,
@@ -14,13 +14,18 @@ from spokeslice.llm import (
     token_counts,
     url_filter,
 )
+from spokeslice.llm.tasks import as_job_input
 from spokeslice.sources.extracts import write_table
 
 
+def _documents(spark: SparkSession, path: str) -> DataFrame:
+    return as_job_input(spark.read.parquet(path))
+
+
 def identify_languages(spark: SparkSession, documents: str, labelled: str, output_dir: str) -> None:
     """Learn the languages of the labelled documents, and predict those of the others."""
     model = language.fit_languages(spark.read.parquet(labelled))
-    write_table(language.with_languages(spark.read.parquet(documents), model), output_dir, "languages")
+    write_table(language.with_languages(_documents(spark, documents), model), output_dir, "languages")
 
 
 def filter_urls(spark: SparkSession, captures: str, entries: str, output_dir: str) -> None:
@@ -31,29 +36,29 @@ def filter_urls(spark: SparkSession, captures: str, entries: str, output_dir: st
 
 def dedup_lines(spark: SparkSession, documents: str, output_dir: str, min_lines: int = 2) -> None:
     """Cut out the chunks of lines that occur earlier in the corpus."""
-    cut = line_dedup.remove_repeated_chunks(spark.read.parquet(documents), min_lines)
+    cut = line_dedup.remove_repeated_chunks(_documents(spark, documents), min_lines)
     write_table(cut, output_dir, "unique_lines")
 
 
 def dedup_passages(spark: SparkSession, documents: str, output_dir: str, window: int = 13) -> None:
     """Cut out the runs of words that an earlier document holds."""
-    cut = substring_dedup.remove_repeated_passages(spark.read.parquet(documents), window)
+    cut = substring_dedup.remove_repeated_passages(_documents(spark, documents), window)
     write_table(cut, output_dir, "unique_passages")
 
 
 def dedup_documents(spark: SparkSession, documents: str, output_dir: str, threshold: float = 0.75) -> None:
     """Keep one document of each group of near duplicates."""
-    write_table(jaccard.drop_near_duplicates(spark.read.parquet(documents), threshold), output_dir, "unique_documents")
+    write_table(jaccard.drop_near_duplicates(_documents(spark, documents), threshold), output_dir, "unique_documents")
 
 
 def count_tokens(spark: SparkSession, documents: str, model: str, output_dir: str) -> None:
     """Count each document's tokens under a SentencePiece model."""
-    write_table(token_counts.with_token_counts(spark.read.parquet(documents), model), output_dir, "token_counts")
+    write_table(token_counts.with_token_counts(_documents(spark, documents), model), output_dir, "token_counts")
 
 
 def mix(spark: SparkSession, documents: str, weights: str, output_dir: str, share: float = 1.0, seed: int = 0) -> None:
     """Draw shuffled shards from the sources by a table of their weights."""
-    docs = spark.read.parquet(documents)
+    docs = _documents(spark, documents)
     plan = mixing.plan_mix(docs, spark.read.parquet(weights), share, seed=seed)
     write_table(mixing.mixed_documents(docs, plan), output_dir, "mix")
 
@@ -62,7 +67,7 @@ def pack(
     spark: SparkSession, documents: str, tokenizer: str, end_id: int, output_dir: str, capacity: int = 2048
 ) -> None:
     """Tokenise the documents and pack them into training sequences."""
-    sequences = packing.pack_documents(spark.read.parquet(documents), tokenizer, end_id, capacity)
+    sequences = packing.pack_documents(_documents(spark, documents), tokenizer, end_id, capacity)
     write_table(sequences, output_dir, "sequences")
 
 

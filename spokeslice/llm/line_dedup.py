@@ -25,13 +25,14 @@ _CANDIDATE = f"key {KEY_TYPE}, span {_SPAN}, content binary"
 def chunk_bounds(lines: Sequence[bytes], min_lines: int) -> list[int]:
     """The lines at which chunks begin, and the end of the last chunk.
 
-    Each gap between lines has the rolling hash of the line before it and the line after it. A gap is a boundary if its
-    hash is lower than those of all gaps less than ``min_lines`` away. So no chunk is shorter than that, unless the
-    whole text is, and the average one is about twice as long.
+    Blank lines do not count, and go with the line before them. Each gap between the others has the rolling hash of the
+    lines on its two sides, and is a boundary if that is lower than those of all gaps less than ``min_lines`` away. So
+    no chunk is shorter than that, unless the whole text is, and the average one is about twice as long.
     """
-    gaps, reach = window_hashes(lines, 2).tolist(), min_lines - 1
+    filled = [number for number, line in enumerate(lines) if line.strip()]
+    gaps, reach = window_hashes([lines[number] for number in filled], 2).tolist(), min_lines - 1
     cuts = [
-        gap + 1
+        filled[gap + 1]
         for gap in range(reach, len(gaps) - reach)
         if gaps[gap] < min(gaps[gap - reach : gap] + gaps[gap + 1 : gap + reach + 1])
     ]

@@ -99,12 +99,11 @@ def _leaves(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
     def descend(node: pa.Table) -> pa.Table:
         (first_shard, *_), (width, *_), urns, *ranges = (column.to_numpy() for column in node.sort_by("urn").columns)
-        below = [
+        below = (
             pa.table([np.full_like(urns, start), np.full_like(urns, size), urns, firsts, tickets], node.column_names)
             for start, size, firsts, tickets in split_quotas(first_shard, width, *ranges, seed, _LEVELS_PER_SHUFFLE)
-        ]
-        nodes = pa.concat_tables(below)
-        return nodes.filter(nodes["tickets"].to_numpy() > 0)
+        )
+        return pa.concat_tables(child.filter(child["tickets"].to_numpy() > 0) for child in below)
 
     nodes = quotas.select(F.lit(0), F.lit(shards), "urn", F.lit(0).cast("bigint"), "quota")
     nodes = nodes.toDF("first_shard", "shards", "urn", "first_ticket", "tickets")

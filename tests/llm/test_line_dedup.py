@@ -68,6 +68,13 @@ def test_a_shared_passage_goes_at_any_offset_while_own_and_lone_lines_stay(spark
         assert row.removed_lines >= 34 if row.doc_id else row.removed_lines == 0
 
 
+def test_a_copy_is_left_empty_also_where_blank_lines_part_its_paragraphs(spark):
+    text = "".join(f"paragraph {number}\n\n \n" for number in range(30))
+    assert_rows(
+        remove_repeated_chunks(documents(spark, [(2, text), (1, text)]))["doc_id", "text"], [(1, text), (2, "")]
+    )
+
+
 def test_the_corpus_is_shuffled_once(spark, tmp_path):
     with_clashing_columns(documents(spark, enumerate(corpus()[:20]))).write.parquet(str(tmp_path / "corpus"))
     session = spark.newSession()
