@@ -7,16 +7,18 @@ A list is a log of entries with these columns:
 - ``effective_at`` and ``expires_at``, of which the second may be null;
 - ``category``: why the pattern is listed.
 
-Time is handled in days, so that neither a much-visited host nor a much-edited pattern is ever sorted in one task, and
-a capture is compared only with the intervals that touch its day instead of with a pattern's whole history.
+Captures and intervals are merged into one timeline per pattern instead of being paired, and that is sorted an hour at
+a time. The work is therefore linear and spread out, also for a much-visited host with a much-edited entry.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import all_present, first_that_applies
+from spokeslice.functions.wallclock import hour_start
 from spokeslice.llm.documents import unwrap
 from spokeslice.llm.tasks import stored
+from spokeslice.operators.running import with_nearest_values
 from spokeslice.operators.skew import join_summary
 
 # From the weakest to the strongest, which settles entries for one pattern at the same moment.
@@ -84,19 +86,18 @@ def _lasts_beyond(time: Column) -> Column:
     return F.coalesce(time < F.col("valid_until"), F.lit(True))
 
 
-def _intervals_by_day(intervals: DataFrame, asked: DataFrame) -> DataFrame:
-    """The as-of join: for each ``pattern`` and ``day``, the last interval begun before it and those begun on it."""
+def _in_force(intervals: DataFrame, moments: DataFrame) -> DataFrame:
+    """The as-of join: for each ``pattern`` and ``fetched_at``, the last interval begun by then, unless it has ended."""
     interval = F.struct("valid_from", "valid_until", "depth", "action", "category").alias("interval")
-    begun = intervals.select("pattern", F.to_date("valid_from").alias("day"), interval)
     timeline = (
-        begun.unionByName(asked, allowMissingColumns=True)
-        .groupBy("pattern", "day")
-        .agg(F.max("interval").alias("interval"), F.bool_or(F.col("interval").isNull()).alias("asked"))
+        intervals.select("pattern", F.col("valid_from").alias("fetched_at"), interval)
+        .unionByName(moments, allowMissingColumns=True)
+        .groupBy(*moments.columns)
+        .agg(F.max("interval").alias("interval"))
     )
-    earlier_days = Window.partitionBy("pattern").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = timeline.withColumn("interval", F.last("interval", ignorenulls=True).over(earlier_days))
-    carried = carried.where(F.col("asked") & F.col("interval").isNotNull()).drop("asked")
-    return begun.union(carried).select("pattern", "day", "interval.*")
+    carried = with_nearest_values(timeline, ["pattern"], "fetched_at", ["interval"], hour_start("fetched_at"))
+    latest = carried.where(all_present("previous_interval")).select(*moments.columns, "previous_interval.value.*")
+    return latest.where(_lasts_beyond(F.col("fetched_at")))
 
 
 def _lookups(captures: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -108,11 +109,7 @@ def _lookups(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         .where(all_present("url", "fetched_at") & (F.size("labels") > 0))
         .withColumn("n_labels", F.explode(F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(labels or 1)))))
         .withColumn("n_segments", F.explode(F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(segments or 0)))))
-        .select(
-            *captures.columns,
-            _pattern(domain, F.slice("segments", 1, F.col("n_segments"))),
-            F.to_date("fetched_at").alias("day"),
-        )
+        .select(*captures.columns, _pattern(domain, F.slice("segments", 1, F.col("n_segments"))))
     )
 
 
@@ -128,10 +125,10 @@ def with_url_verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """
     moment = ["url", "fetched_at"]
     intervals = stored(validity_intervals(entries), "validity-intervals")
-    lookups = _lookups(captures.select(*moment).distinct(), intervals)
+    covering, listed = _lookups(captures.select(*moment), intervals), intervals.select("pattern").distinct()
+    lookups = stored(join_summary(covering, listed, ["pattern"]).distinct(), "listed-captures")
     rulings = (
-        lookups.join(_intervals_by_day(intervals, lookups.select("pattern", "day")), ["pattern", "day"])
-        .where((F.col("valid_from") <= F.col("fetched_at")) & _lasts_beyond(F.col("fetched_at")))
+        lookups.join(_in_force(intervals, lookups.select("pattern", "fetched_at")), ["pattern", "fetched_at"])
         .groupBy(*moment)
         .agg(F.max(F.struct("depth", "action", "pattern", "category", "valid_from")).alias("ruling"))
     )
