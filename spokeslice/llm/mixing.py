@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeslice.functions.numeric import sum_or_zero
-from spokeslice.llm.documents import keyed_rows, metadata_hash, text_bytes, unwrap
+from spokeslice.llm.documents import KEY_TYPE, keyed_rows, metadata_hash, text_bytes, unwrap
 from spokeslice.llm.tasks import column_function, flat_map, stored
 from spokeslice.operators.running import with_row_index, with_running_sum
 from spokeslice.operators.skew import join_summary
@@ -47,7 +47,9 @@ def _origin(source: str = "source") -> Column:
 
 
 def _identified_rows(docs: DataFrame) -> DataFrame:
-    return keyed_rows(docs).select(F.struct("key", metadata_hash().alias("metadata")).alias("identity"), "row")
+    # In the very type that it has once stored, the identity needs no cast in a join, and so no further shuffle.
+    identity = F.struct("key", metadata_hash()).cast(f"struct<key: {KEY_TYPE}, metadata: bigint>")
+    return keyed_rows(docs).select(identity.alias("identity"), "row")
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

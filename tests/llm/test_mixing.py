@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from spokeslice.llm import mixing
 from spokeslice.llm.mixing import cycled_weights, mixed_documents, plan_mix, split_quotas, words_taken
 from tests.llm.support import with_clashing_columns, words
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, final_plan, frame, rows
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -70,6 +71,15 @@ def test_the_mix_meets_its_targets_in_fair_shards_however_the_rows_are_spread(sp
     assert mixed_documents(docs.repartition(7), plan_mix(docs.repartition(5), **settings)).collect() == mixed
 
 
+def test_texts_are_shuffled_once_to_meet_their_draws_and_once_into_shards(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = frame(session, SCHEMA, [(n, "a b", "web") for n in range(20)])
+    plan = final_plan(mixed_documents(docs, plan_mix(docs, cycled_weights(docs, (1,)), shard_words=20)))
+    # One for the draws and one for the texts.
+    assert len(re.findall(r"\nExchange hashpartitioning\((cast\()?identity", plan)) == 2
+
+
 def test_odd_rows_and_clashing_columns(spark):
     records = [(1, None, "empty"), (2, " ", "copies"), *[(3, "a b", "copies")] * 10, (None, "c d", None)]
     records += [(4, "w " * 99_978, "unweighted")]
