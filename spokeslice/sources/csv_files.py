@@ -1,6 +1,7 @@
 """CSV files as spreadsheets write and expect them: UTF-8, a header, and quotes doubled inside quoted fields."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from spokeslice.functions.columns import as_column
 from spokeslice.functions.parsing import csv_record_pattern
 from spokeslice.operators.profiling import per_column
+from spokeslice.sources.records import records_of_files
 
 _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
 
@@ -23,8 +25,10 @@ _EXACT_FIELDS = {"escape": '"', "nullValue": "\0no value\0"}
 _EXACT_READ_OPTIONS = {**_READ_OPTIONS, **_EXACT_FIELDS, "multiLine": "true", "mode": "FAILFAST"}
 
 MALFORMED_TEXT = "malformed_text"
-# A table that is replayed as deliveries is cut into files of at most this many records.
-RECORDS_PER_DELIVERED_FILE = 20_000
+# One task reads a whole delivered file, so a table that is replayed as deliveries is cut into files of this size.
+RECORDS_PER_DELIVERED_FILE = 100_000
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _WRITE_OPTIONS = {
     **_DIALECT,
@@ -57,26 +61,19 @@ def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType | str) -
 def read_delivered_csv(reader: DataFrameReader | DataStreamReader, path: str, schema: str) -> DataFrame:
     """Read files from outside, value for value, as a batch or a stream. A different header is an error.
 
-    Spark's own reader lets one unclosed quote swallow the rest of a file. Here a file is cut into records first: lines
-    are joined only where they make a well-quoted record with the declared number of fields. Any other line that is not
-    empty, like a record with a field of the wrong type, is a row of its own with its text in ``MALFORMED_TEXT``.
-
-    A file is held in memory while it is cut, so this is for many files of up to a few hundred megabytes each.
+    Spark's own reader lets one unclosed quote swallow the rest of a file. Here each file is streamed through a task
+    that cuts it into ``whole_records``, and Spark parses those. One that is badly quoted, has the wrong number of
+    fields or a field of the wrong type is kept, with its text in ``MALFORMED_TEXT``.
     """
     names, record = T.StructType.fromDDL(schema).names, F.col("record")
     sound = csv_record_pattern(len(names))
-    header = ",".join(rf'"?\Q{name}\E"?' for name in names)
-    complaint = F.concat(F.lit(f"the header does not conform to {','.join(names)} in "), "_metadata.file_path")
-    is_headed = F.col("value").rlike(rf"(?i)\A\x{{FEFF}}?[\r\n]*+(\z|{header}(?![^\r\n]))")
-    content = F.when(is_headed, F.col("value")).otherwise(F.raise_error(complaint))
-    cut = F.regexp_extract_all(content, F.lit(rf"(?=[^\r\n])(?:{sound}(?![^\r\n])|[^\r\n]++)"), 0)
     options = {**_EXACT_FIELDS, "columnNameOfCorruptRecord": MALFORMED_TEXT}
     fields = F.from_csv(F.when(record.rlike(rf"\A{sound}\z"), record), f"{schema}, {MALFORMED_TEXT} string", options)
     malformed = F.when(F.col("fields").isNull() | F.col(f"fields.{MALFORMED_TEXT}").isNotNull(), record)
     return (
-        reader.text(path, wholetext=True)
-        .select(F.posexplode(cut).alias("position", "record"))
-        .where(F.col("position") > 0)
+        reader.load(path, "binaryFile", _FILE_SCHEMA)
+        .select("_metadata.file_path")
+        .mapInArrow(partial(records_of_files, names=names), "record string")
         # Behind a generator, the record is parsed once however many later expressions use its fields.
         .select(record, F.explode(F.array(fields)).alias("fields"))
         .select(*[F.col("fields")[name].alias(name) for name in names], malformed.alias(MALFORMED_TEXT))

@@ -7,6 +7,8 @@ import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from fnmatch import fnmatchcase
+from string import punctuation
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
@@ -19,8 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def file_system(uri: str) -> tuple[FileSystem, str]:
-    """The file system of a location as Spark spells it, and the path within it."""
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    """The file system of a location as Spark spells it, with accents unescaped, and the path within it."""
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=punctuation))
 
 
 def _entries(files: FileSystem, folder: str) -> list[FileInfo]:

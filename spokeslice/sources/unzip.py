@@ -1,18 +1,15 @@
 """The step that runs in Python on the executors: unpacking ZIP bytes into lines.
 
-Everything that interprets a line is left to Spark. The module travels with the tasks, so it imports nothing from the
-rest of the package.
+Everything that interprets a line is left to Spark. The module travels with the tasks.
 """
 
 import codecs
-import csv
 import io
 import lzma
-import re
 import struct
 import zipfile
 import zlib
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from fnmatch import fnmatchcase
 from itertools import islice
@@ -20,6 +17,8 @@ from typing import IO
 
 import pyarrow as pa
 
+from spokeslice.sources.records import header_names, whole_records
+
 UNPACKED_FIELDS = pa.schema(
     [
         ("member_name", pa.string()),
@@ -35,11 +34,6 @@ _BLOCKS_PER_BATCH = 128
 _KEPT_BYTES_PER_ARCHIVE = 1 << 26
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
 
-_OPEN_FIELD = r'"[^"]*(?:""[^"]*)*'
-_FIELD = rf'(?:{_OPEN_FIELD}"|[^",][^,]*|)'
-_ENDS_IN_QUOTES = re.compile(rf"(?:{_FIELD},)*{_OPEN_FIELD}")
-_WELL_QUOTED = re.compile(rf"(?:{_FIELD},)*{_FIELD}[\r\n]*")
-
 
 def _verify(stream: IO[bytes]) -> bool:
     """Read a member to its end, which tests its checksum, and tell whether it is UTF-8 text."""
@@ -58,31 +52,10 @@ def _verify(stream: IO[bytes]) -> bool:
 
 def _positions(header: str, columns: Sequence[str]) -> list[int] | None:
     """Where each expected column stands in a header that has exactly those columns."""
-    try:
-        names = next(csv.reader([header]), [])
-    except csv.Error:
-        return None
+    names = header_names(header)
     return [names.index(name) for name in columns] if sorted(names) == sorted(columns) else None
 
 
-def _joined(lines: Iterator[tuple[int, str]]) -> Iterator[tuple[int, str]]:
-    """Join the lines that a quoted field spans. A line whose quote is never properly closed stays on its own."""
-    unread: deque[tuple[int, str]] = deque()
-
-    def take() -> tuple[int, str] | None:
-        return unread.popleft() if unread else next(lines, None)
-
-    while first := take():
-        (number, line), following, last = first, [], first[1]
-        while '"' in last and _ENDS_IN_QUOTES.fullmatch(last) and (more := take()):
-            following.append(more)
-            last = f'"{more[1]}'
-        if following and not _WELL_QUOTED.fullmatch(last):
-            unread.extendleft(reversed(following))
-            following = []
-        yield number, line + "".join(text for _, text in following)
-
-
 def _csv_blocks(stream: IO[bytes], columns: Sequence[str], multi_line: bool, place: int) -> Iterator[dict]:
     with io.TextIOWrapper(stream, encoding="utf-8-sig", newline="") as text:
         positions = _positions(text.readline(), columns)
@@ -90,7 +63,7 @@ def _csv_blocks(stream: IO[bytes], columns: Sequence[str], multi_line: bool, pla
             yield {"status": "wrong_header"}
             return
         numbered, block, size = enumerate(text, 2), [], 0
-        for number, line in _joined(numbered) if multi_line else numbered:
+        for number, line in whole_records(numbered) if multi_line else numbered:
             if bare := line.rstrip("\r\n"):
                 if size >= _BYTES_PER_BLOCK:
                     yield {"status": "data", "positions": positions, "lines": block}

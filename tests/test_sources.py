@@ -1,4 +1,5 @@
 from datetime import date
+from itertools import chain, islice, repeat
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from spokeslice.runtime import folders
 from spokeslice.runtime.concurrency import side_by_side
 from spokeslice.runtime.intermediates import materialise
 from spokeslice.runtime.models import save_model
-from spokeslice.sources import csv_files, extracts, replay, tables
+from spokeslice.sources import csv_files, extracts, records, replay, tables
 from tests.support import assert_rows, at, frame, rows
 
 
@@ -51,6 +52,21 @@ def test_types_are_inferred_from_all_files_together(spark, tmp_path):
     ]
 
 
+def test_a_torn_quote_is_given_up_without_reading_the_rest_of_the_file(monkeypatch):
+    monkeypatch.setattr(records, "LONGEST_QUOTED_TEXT", 100)
+    endless = enumerate(chain(['1,"torn\n'], repeat("2,sound\n")))
+    assert list(islice(records.whole_records(endless), 2)) == [(0, '1,"torn\n'), (1, "2,sound\n")]
+
+
+def test_delivered_files_may_be_empty_or_marked_and_lie_anywhere(spark, tmp_path):
+    folder = tmp_path / "in box 100%"
+    folder.mkdir()
+    (folder / "empty.csv").write_bytes(b"")
+    (folder / "é.csv").write_bytes('\ufeff"n",Note\r\n1,"a\r\nb"\r\n\r\n2,""\r\n3,'.encode())
+    delivered = csv_files.read_delivered_csv(spark.read, str(folder), "n int, note string")
+    assert_rows(delivered, [(1, "a\r\nb", None), (2, "", None), (3, None, None)])
+
+
 def test_swapped_columns_are_an_error_rather_than_swapped_values(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="header does not conform"):
