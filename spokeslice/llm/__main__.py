@@ -1,4 +1,5 @@
 from spokeslice.cli import main
 from spokeslice.llm import commands
 
-main(jobs=commands)
+if __name__ == "__main__":
+    main(jobs=commands)

@@ -161,7 +161,7 @@ def near_duplicate_groups(
 
     Two documents link if the Jaccard similarity of their ``shingle_set`` is at least ``threshold``. Shingles in more
     sets than the first of ``class_limits`` are indexed in pairs, in more than the second in triples, and so on; the
-    limits do not affect the result.
+    limits do not affect the result. Below a threshold of one half, triples get costly and a single limit does better.
 
     A null, empty or blank text has no shingles and links with nothing. Repeated rows each get their row. A document
     without an id links like any other but names no group, so alone it has a null ``component_id``. Other columns are
