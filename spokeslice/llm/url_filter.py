@@ -33,6 +33,17 @@ _URL = (
 _IP_ADDRESS = r"^(\[.*\]|\d+\.\d+\.\d+\.\d+)$"
 
 
+def _resolved(segments: Column) -> Column:
+    """Take each '..' as a step back, so that a detour through an allowed path cannot reach a blocked one."""
+
+    def step(path: Column, segment: Column) -> Column:
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(path, segment))
+
+    walked = F.aggregate(segments, F.array().cast("array<string>"), step)
+    return F.when(F.array_contains(segments, ".."), walked).otherwise(segments)
+
+
 def _address(url: str) -> dict[str, Column]:
     """The lower-cased ``labels`` of the host, none if there is no host, and the decoded ``segments`` of the path."""
     host = F.lower(F.regexp_extract(url, _URL, 1))
@@ -40,7 +51,7 @@ def _address(url: str) -> dict[str, Column]:
     decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
     return {
         "labels": F.when(host.rlike(_IP_ADDRESS), F.array(host)).otherwise(F.array_remove(F.split(host, r"\."), "")),
-        "segments": F.array_remove(F.array_remove(F.split(decoded, "/"), ""), "."),
+        "segments": _resolved(F.array_remove(F.array_remove(F.split(decoded, "/"), ""), ".")),
     }
 
 

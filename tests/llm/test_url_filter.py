@@ -78,7 +78,7 @@ def test_odd_addresses_and_clashing_columns(spark):
     verdicts = {
         "blocked": [
             *[" HTTPS://user:word@WWW.Bad.Example.:8080?x=1 ", "bad.example", "bad.example", "//bad.example#top"],
-            *["http://ok.example//./a%20b+c/d", "http://bad.example/100%"],
+            *["http://ok.example//./a%20b+c/d", "http://bad.example/100%", "ok.example/../x/%2e./a b+c"],
             *["http://192.0.2.1/", "ftp://[2001:DB8::1]:21/"],
             f"http://{'sub.' * 20_000}bad.example{'/deep' * 20_000}",
         ],
