@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from spokeslice.llm.vectors import finite_vectors, search_shards
 
 _BITS = 32
+# Below the directory, most nodes hold one vector or none, so the ascent takes this many levels in a step.
+_DEEP_STRIDE = 4
 _SHARD_ROWS = 1 << 15
 
 
@@ -28,15 +30,18 @@ class PrefixForest:
     """Each tree is a sorted array of the vectors' strings of hyperplane bits, so a node is a range of that array.
 
     One more component lifts all vectors to the same length, after which a larger inner product is a smaller angle. The
-    trees lie one after another in a single array, with the number of the tree above the bits of each string.
+    trees lie one after another in a single array, with the number of the tree above the bits of each string. A
+    directory tells where each short prefix begins, so only the nodes below it take a binary search.
     """
 
     def __init__(self, vectors: np.ndarray, trees: int, recall: float, seed: int) -> None:
-        self._vectors, self._recall = vectors, recall
+        self._recall = recall
         self._planes = np.random.default_rng(seed).standard_normal((trees, vectors.shape[1] + 1, _BITS), np.float32)
         norms = np.linalg.norm(vectors, axis=1)
-        self._radius = norms.max()
-        lifted = (np.column_stack([vectors, np.sqrt(self._radius**2 - norms**2)]) / self._radius).astype(np.float32)
+        radius = norms.max()
+        lifted = (np.column_stack([vectors, np.sqrt(radius**2 - norms**2)]) / radius).astype(np.float32)
+        self._vectors = np.ascontiguousarray(lifted[:, :-1])
+        self._gathered = np.empty_like(self._vectors)
         self._roots = np.arange(trees, dtype=np.int64) << _BITS
         keys, rows = np.empty((trees, len(vectors)), np.int64), np.empty((trees, len(vectors)), np.int32)
         for tree, planes in enumerate(self._planes):
@@ -44,6 +49,9 @@ class PrefixForest:
             rows[tree] = np.argsort(strings)
             keys[tree] = self._roots[tree] + strings[rows[tree]]
         self._keys, self._rows = keys.ravel(), rows.ravel()
+        self._listed_depth = max(0, len(vectors).bit_length() - 3)
+        prefixes = np.arange((trees << self._listed_depth) + 1)
+        self._directory = self._keys.searchsorted(prefixes << (_BITS - self._listed_depth))
 
     @staticmethod
     def _strings(projections: np.ndarray) -> np.ndarray:
@@ -54,6 +62,17 @@ class PrefixForest:
         neighbours = self._keys.take([places - 1, places], mode="clip")
         return _BITS - int((neighbours ^ keys).min()).bit_length()
 
+    def _nodes(self, keys: np.ndarray, depth: int) -> np.ndarray:
+        """Where in each tree the strings that share ``depth`` bits with its key begin, and where they end."""
+        first = keys >> (_BITS - depth) << (_BITS - depth)
+        bounds = np.column_stack([first, first + (1 << (_BITS - depth))])
+        if depth > self._listed_depth:
+            return self._keys.searchsorted(bounds).T
+        return self._directory.take(bounds >> (_BITS - self._listed_depth)).T
+
+    def _ascent(self, longest: int) -> list[int]:
+        return [*range(longest, self._listed_depth, -_DEEP_STRIDE), *range(min(longest, self._listed_depth), 0, -1)]
+
     def _chance_of_finding(self, cosine: float, depth: int) -> float:
         same_bit = 1 - math.acos(min(1.0, max(-1.0, cosine))) / math.pi
         return 1 - (1 - same_bit**depth) ** len(self._roots)
@@ -62,25 +81,26 @@ class PrefixForest:
         """Descend to the longest prefix that any tree shares with the query, then ascend in all trees in step.
 
         The ascent ends once a vector as near as the k-th found so far would have been met with probability ``recall``.
-        Any nearer one is likelier still. Returns the best ``k`` rows that were met, and any that tie with them.
+        Any nearer one is likelier still. Returns the best ``k`` rows that were met, and any that single precision
+        cannot tell from them.
         """
         size, norm = len(self._vectors), np.linalg.norm(query)
         if size <= k or norm == 0:
             return np.arange(size)
-        keys = self._roots + self._strings((query / norm).astype(np.float32) @ self._planes[:, :-1])
+        direction, rounding = (query / norm).astype(np.float32), (len(query) + 3) * np.finfo(np.float32).eps
+        keys = self._roots + self._strings(direction @ self._planes[:, :-1])
         starts = stops = self._keys.searchsorted(keys)
-        met, rows, cosines = np.zeros(size, bool), np.empty(0, np.intp), np.empty(0)
-        for depth in range(self._longest_prefix(keys, starts), 0, -1):
-            rest = (1 << (_BITS - depth)) - 1
-            lows, highs = self._keys.searchsorted(keys & ~rest), self._keys.searchsorted(keys | rest, "right")
+        met, rows, cosines = np.zeros(size, bool), np.empty(0, np.intp), np.empty(0, np.float32)
+        for depth in self._ascent(self._longest_prefix(keys, starts)):
+            lows, highs = self._nodes(keys, depth)
             before = met.copy()
-            met[self._rows.take(_positions(np.concatenate([lows, stops]), np.concatenate([starts, highs])))] = True
+            met.put(self._rows.take(_positions(np.concatenate([lows, stops]), np.concatenate([starts, highs]))), True)
             new, starts, stops = np.flatnonzero(met != before), lows, highs
-            rows = np.concatenate([rows, new])
-            cosines = np.concatenate([cosines, self._vectors.take(new, axis=0) @ query / (norm * self._radius)])
+            gathered = self._vectors.take(new, axis=0, out=self._gathered[: len(new)], mode="clip")
+            rows, cosines = np.concatenate([rows, new]), np.concatenate([cosines, gathered @ direction])
             if len(rows) >= k:
-                kth = np.partition(cosines, -k)[-k]
-                best = cosines >= kth - 1e-12
+                kth = np.partition(cosines, -k)[-k] - rounding
+                best = np.flatnonzero(cosines >= kth)
                 rows, cosines = rows[best], cosines[best]
                 if self._chance_of_finding(kth, depth) >= self._recall:
                     return rows
@@ -105,7 +125,7 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The result is that of ``search_shards``,
     with exact scores in double precision. Nothing is fitted and every vector is indexed. More ``trees`` reach the same
-    recall with fewer candidates, at 12 bytes per tree and vector of a shard.
+    recall with fewer candidates, at 14 bytes per tree and vector of a shard.
 
     A row takes no part if its id or vector is null, the vector is zero, or a component is null or not finite. A shorter
     vector counts as filled up with zeros. With fewer than ``k`` candidates a query gets them all.

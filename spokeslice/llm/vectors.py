@@ -10,7 +10,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spokeslice.llm.tasks import arrow_type, batches_of, stored
@@ -43,7 +43,14 @@ def _matrix(vectors: pa.ChunkedArray, dtype: type, width: int | None = None) ->
 
 def _dealt(vectors: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
     every = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
-    return vectors.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(own), every.alias(other))
+    return vectors.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias(own), every.alias(other))
+
+
+def _per_cell(dealt: DataFrame, shards: int, blocks: int) -> GroupedData:
+    """A group for each shard and block. These are small but costly, so Spark must neither hash nor merge them."""
+    tasks = min(shards * blocks, int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    cell = (F.col("shard") * blocks + F.col("block")).cast("int").alias("cell")
+    return dealt.select("vec_id", "embedding", cell).repartitionById(tasks, "cell").groupBy("cell")
 
 
 def search_shards(
@@ -86,8 +93,8 @@ def search_shards(
     shards = max(1, math.ceil(vectors.count() / shard_rows))
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(queries.count() / shard_rows), math.ceil(cores / shards))
-    indexed = _dealt(vectors, "shard", shards, "block", blocks).groupBy("shard", "block")
-    asked = _dealt(queries, "block", blocks, "shard", shards).groupBy("shard", "block")
+    indexed = _per_cell(_dealt(vectors, "shard", shards, "block", blocks), shards, blocks)
+    asked = _per_cell(_dealt(queries, "block", blocks, "shard", shards), shards, blocks)
     matches = indexed.cogroup(asked).applyInArrow(search, schema)
     ranked = top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k, place="rank")
     return ranked.select("query_id", "rank", "vec_id", "score")

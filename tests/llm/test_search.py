@@ -92,6 +92,22 @@ def test_close_neighbours_end_the_ascent_deep_in_the_trees(monkeypatch):
     assert min(depths) > 20
 
 
+@pytest.mark.parametrize("size", [1, 7, 700])
+def test_a_node_holds_exactly_the_strings_with_its_prefix(size):
+    forest = PrefixForest(np.random.default_rng(size).standard_normal((size, 8)), trees=3, recall=0.9, seed=0)
+    keys = forest._keys[size - 1 :: size]
+    for depth in range(1, 33):
+        for key, start, stop in zip(keys, *forest._nodes(keys, depth)):
+            assert np.flatnonzero((forest._keys ^ key) >> (32 - depth) == 0).tolist() == list(range(start, stop))
+
+
+def test_neighbours_closer_than_single_precision_are_all_left_to_the_exact_scores():
+    generator = np.random.default_rng(6)
+    matrix = generator.standard_normal((2000, 32))
+    matrix[:60] = 2 * matrix[0] + generator.normal(0, 1e-7, (60, 32))
+    assert set(PrefixForest(matrix, trees=32, recall=0.9, seed=0).candidates(matrix[0], 5)) == set(range(60))
+
+
 def test_copies_of_a_vector_tie_by_id(spark):
     matrix = np.random.default_rng(5).standard_normal((900, 24), np.float32)
     matrix[::3] = 3 * matrix[0]
