@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spokeslice.llm.hashing import run_starts, sorted_set
@@ -19,7 +19,7 @@ from spokeslice.llm.tasks import portions, rows_of, stored
 
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _HASHES_PER_PORTION = 1 << 19
-_PACKET = "bucket bigint, settled boolean, marks binary, owners binary"
+_PACKET = "bucket int, settled boolean, marks binary, owners binary"
 
 
 def _groups(keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -34,7 +34,7 @@ def _packets(routes: np.ndarray, buckets: int, settled: bool, marks: np.ndarray,
     numbers, members = _groups((routes % buckets).astype(np.min_scalar_type(buckets)))
     return pa.record_batch(
         {
-            "bucket": numbers.astype(np.int64),
+            "bucket": numbers.astype(np.int32),
             "settled": np.full(len(numbers), settled),
             "marks": pa.array([marks[part].tobytes() for part in members], pa.binary()),
             "owners": pa.array([owners[part].tobytes() for part in members], pa.binary()),
@@ -64,7 +64,11 @@ def with_repeated_hashes(texts: DataFrame, hashes_of: Callable[[bytes], np.ndarr
     """
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(partitions, math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
+    buckets = partitions * max(1, math.ceil(text_bytes / (partitions * _TEXT_BYTES_PER_BUCKET)))
+
+    def per_bucket(packets: DataFrame) -> GroupedData:
+        # Dealt by number, every task gets equally many buckets. Hashing would give some none and others several.
+        return packets.repartitionById(partitions, "bucket").groupBy("bucket")
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed = ((owner, hashes_of(text)) for owner, text in rows_of(batches))
@@ -91,8 +95,8 @@ def with_repeated_hashes(texts: DataFrame, hashes_of: Callable[[bytes], np.ndarr
     owned = texts.withColumn("owner", F.xxhash64("key"))
     # Sorting makes a task that is run again form the same portions, and so send each entry to the same bucket.
     dealt = owned.select("owner", "text").sortWithinPartitions("owner").mapInArrow(deal, _PACKET)
-    returned = dealt.groupBy("bucket").applyInArrow(return_repeats, _PACKET)
-    repeats = returned.groupBy("bucket").applyInArrow(per_owner, "owner bigint, repeats binary")
+    returned = per_bucket(dealt).applyInArrow(return_repeats, _PACKET)
+    repeats = per_bucket(returned).applyInArrow(per_owner, "owner bigint, repeats binary")
     return owned.join(stored(repeats, "repeated-hashes"), "owner", "left").select(*texts.columns, "repeats")
 
 
