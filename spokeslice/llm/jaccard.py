@@ -81,32 +81,46 @@ def _pairs_with_pivots(postings: DataFrame) -> DataFrame:
     return _pairs(join_summary(postings, postings.groupBy("signature").agg(pivot.alias("other")), ["signature"]))
 
 
-def _pairs_across_components(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs that share a signature but not yet a component.
+def _contested(postings: DataFrame, components: DataFrame) -> DataFrame:
+    """The postings of the signatures that could still join two components, with each signature's ``largest`` one.
 
-    Members of a signature's largest component are never matched with each other, and its members are spread over
-    tiles. The smaller set of a pair must be within its own reach, which leaves few candidates for that part.
+    The smaller set of a pair must be within its own reach. A member that is, ``leads``.
     """
-    placed = postings.join(components, "node")
-    parts = placed.groupBy("signature", "component").count()
-    contested = parts.groupBy("signature").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.ceil(F.sum("count") / _MEMBERS_PER_TILE).alias("tiles"),
-        F.count("*").alias("components"),
+    placed = postings.join(components, "node").withColumn("leads", F.col("size") <= F.col("reach"))
+    parts = placed.groupBy("signature", "component").agg(
+        F.count("*").alias("members"), F.count_if("leads").alias("leaders")
+    )
+    signatures = parts.groupBy("signature").agg(
+        F.max(F.struct("members", "component", "leaders")).alias("largest"),
+        F.sum("members").alias("members"),
+        ((F.count("*") > 1) & (F.sum("leaders") > 0)).alias("open"),
     )
-    members = stored(join_summary(placed, contested.where(F.col("components") > 1), ["signature"]), "contested")
-    inside = F.col("component") == F.col("largest")
-    smaller = members.where(F.col("size") <= F.col("reach")).select(
+    return stored(join_summary(placed, signatures.where("open").drop("open"), ["signature"]), "contested")
+
+
+def _hosts_and_visitors(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every member in one ``tile`` of its signature, and those outside its largest component in each that they need.
+
+    The leaders of the largest component fill the first tiles, which all outsiders visit; only leading outsiders visit
+    the others. That component is never copied, so a huge family with a few outsiders costs about one row per member.
+    """
+    inside, lot = F.col("component") == F.col("largest.component"), F.xxhash64("node")
+    first = F.ceil(F.col("largest.leaders") / _MEMBERS_PER_TILE)
+    others = F.ceil((F.col("members") - F.col("largest.leaders")) / _MEMBERS_PER_TILE)
+    home = F.when(inside & F.col("leads"), F.pmod(lot, first)).otherwise(first + F.pmod(lot, others))
+    visited = F.when(F.col("leads"), first + others).otherwise(first)
+    visitors = members.where(~inside & (visited > 0)).select(
         "signature",
-        inside.alias("other_inside"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
+        F.explode(F.sequence(F.lit(0), visited - 1)).alias("tile"),
         F.struct("node", "size", "reach", "component").alias("other"),
     )
-    partners = F.when(inside, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    tile = F.pmod(F.xxhash64("node"), "tiles")
-    larger = members.withColumn("tile", tile).withColumn("other_inside", F.explode(partners))
-    joined = larger.join(smaller, ["signature", "other_inside", "tile"]).where(F.col("other.size") <= F.col("size"))
-    return _pairs(joined.where(F.col("component") != F.col("other.component")))
+    return members.withColumn("tile", home), visitors
+
+
+def _pairs_across_components(postings: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs that share a signature but not yet a component."""
+    hosts, visitors = _hosts_and_visitors(_contested(postings, components))
+    return _pairs(hosts.join(visitors, ["signature", "tile"]).where(F.col("component") != F.col("other.component")))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:

@@ -111,3 +111,19 @@ def test_one_whole_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs.withColumn("tags", F.create_map(F.lit("a"), F.lit(1))))
     firsts = {(doc_id, text) for doc_id, text, _, group in ODD_ROWS if doc_id == group}
     assert_rows(kept, [(*first, *["mine"] * len(CLASHING_NAMES), [("a", 1)]) for first in firsts])
+
+
+@pytest.mark.parametrize(("size", "reach"), [(90, 120), (110, 100)])
+def test_an_outsider_meets_a_large_family_that_is_not_copied_for_it(spark, size, reach):
+    members = spark.range(20_001).selectExpr(
+        "7L as signature",
+        "id as node",
+        f"if(id = 0, {size}, 100) as size",
+        f"if(id = 0, {reach}, 130) as reach",
+        "least(id, 1) as component",
+    )
+    postings, components = members.drop("component"), members.select("node", "component")
+    hosts, visitors = jaccard._hosts_and_visitors(jaccard._contested(postings, components))
+    assert hosts.count() == 20_001 and visitors.count() < 100
+    assert hosts.groupBy("tile").count().where("count > 400").isEmpty()
+    assert_rows(jaccard._pairs_across_components(postings, components), [(0, node) for node in range(1, 20_001)])
