@@ -187,10 +187,13 @@ def words_taken(plan: MixPlan) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, plan: MixPlan) -> DataFrame:
-    """The whole row of every draw, with a partition per shard and shuffled within it.
+    """The whole row of every draw, shard after shard and shuffled within each.
 
+    A shard has a partition of its own, unless there are more shards than shuffle partitions; then neighbours share one.
     Adds ``shard`` and ``epoch``, replacing columns with those names. ``docs`` are the rows that were planned.
     """
     rows = plan.draws.join(_identified_rows(docs).dropDuplicates(["identity"]), "identity")
-    shuffled = rows.repartitionById(plan.shards, "shard").sortWithinPartitions("lot")
+    partitions = min(plan.shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partition = F.floor(F.col("shard").cast("bigint") * partitions / plan.shards).cast("int")
+    shuffled = rows.repartitionById(partitions, partition).sortWithinPartitions("shard", "lot")
     return unwrap(shuffled, {"shard": "shard", "epoch": "epoch"})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spokeslice.llm import mixing
 from spokeslice.llm.mixing import cycled_weights, mixed_documents, plan_mix, split_quotas, words_taken
+from spokeslice.runtime.session import overridden
 from tests.llm.support import with_clashing_columns, words
 from tests.support import assert_rows, final_plan, frame, rows
 
@@ -71,6 +72,17 @@ def test_the_mix_meets_its_targets_in_fair_shards_however_the_rows_are_spread(sp
     assert mixed_documents(docs.repartition(7), plan_mix(docs.repartition(5), **settings)).collect() == mixed
 
 
+def test_many_shards_share_the_shuffle_partitions_and_keep_their_order(spark):
+    docs = frame(spark, SCHEMA, [(n, "a b", f"source {n % 3}") for n in range(300)])
+    plan = plan_mix(docs, cycled_weights(docs, (2, 1)), shard_words=30, block_words=2)
+    with overridden(spark, "spark.sql.shuffle.partitions", "20"):
+        apart = mixed_documents(docs, plan).select("doc_id", "shard", F.spark_partition_id().alias("task")).collect()
+    with overridden(spark, "spark.sql.shuffle.partitions", "4"):
+        shared = mixed_documents(docs, plan).select("doc_id", "shard", F.spark_partition_id()).collect()
+    assert plan.shards == 20 and all(row.task == row.shard for row in apart)
+    assert shared == [(row.doc_id, row.shard, row.shard // 5) for row in apart]
+
+
 def test_texts_are_shuffled_once_to_meet_their_draws_and_once_into_shards(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
