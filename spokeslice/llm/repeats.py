@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -22,29 +23,40 @@ _HASHES_PER_PORTION = 1 << 19
 _PACKET = "bucket int, settled boolean, marks binary, owners binary"
 
 
-def _groups(keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The distinct keys, and for each the positions at which it stands."""
+def _grouping(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings equal keys together, and where in it each distinct key begins."""
     order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(run_starts(keys[order]))
-    return keys[order[starts]], np.split(order, starts)[1:]
+    return order, np.flatnonzero(run_starts(keys[order]))
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of each run of values. A large corpus has nearly a run per value, so none becomes a Python object."""
+    offsets = np.append(starts, len(values)) * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).cast(pa.binary())
+
+
+def _unpacked(runs: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    all_runs = pa.ListArray.from_arrays([0, len(runs)], runs.combine_chunks())
+    return np.frombuffer(pc.binary_join(all_runs, pa.scalar(b"", runs.type))[0].as_buffer(), dtype)
 
 
 def _packets(routes: np.ndarray, buckets: int, settled: bool, marks: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
     """One row per bucket. ``settled`` entries are already known to be repeats."""
-    numbers, members = _groups((routes % buckets).astype(np.min_scalar_type(buckets)))
+    numbers = (routes % buckets).astype(np.min_scalar_type(buckets))
+    order, starts = _grouping(numbers)
     return pa.record_batch(
         {
-            "bucket": numbers.astype(np.int32),
-            "settled": np.full(len(numbers), settled),
-            "marks": pa.array([marks[part].tobytes() for part in members], pa.binary()),
-            "owners": pa.array([owners[part].tobytes() for part in members], pa.binary()),
+            "bucket": numbers[order[starts]].astype(np.int32),
+            "settled": np.full(len(starts), settled),
+            "marks": _packed(marks[order], starts),
+            "owners": _packed(owners[order], starts),
         }
     )
 
 
 def _entries(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    marks, owners = (b"".join(packets[name].to_pylist()) for name in ("marks", "owners"))
-    return np.frombuffer(marks, np.uint32), np.frombuffer(owners, np.int64)
+    return _unpacked(packets["marks"], np.uint32), _unpacked(packets["owners"], np.int64)
 
 
 def _firsts_and_repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,9 +100,9 @@ def with_repeated_hashes(texts: DataFrame, hashes_of: Callable[[bytes], np.ndarr
 
     def per_owner(bucket: pa.Table) -> pa.Table:
         marks, owners = _entries(bucket)
-        documents, members = _groups(owners)
-        repeats = [sorted_set(marks[part]).tobytes() for part in members]
-        return pa.table({"owner": documents, "repeats": pa.array(repeats, pa.binary())})
+        order, starts = _grouping(owners)
+        repeats = [sorted_set(own).tobytes() for own in np.split(marks[order], starts)[1:]]
+        return pa.table({"owner": owners[order[starts]], "repeats": pa.array(repeats, pa.binary())})
 
     owned = texts.withColumn("owner", F.xxhash64("key"))
     # Sorting makes a task that is run again form the same portions, and so send each entry to the same bucket.
