@@ -130,7 +130,10 @@ def pack_documents(
         encode, end = text_encoder(definition), end_id.to_bytes(ID_BYTES, "little")
         for portion in portions(documents, lambda document: len(document[1]) + ID_BYTES, _BYTES_PER_PORTION):
             doc_ids, texts = zip(*portion)
-            for doc_id, ids in zip(doc_ids, encode(texts)):
+            encoded = encode(texts)
+            # Arrow would keep the freed hash tables, which are many times the size of the texts, for the worker's life.
+            pa.default_memory_pool().release_unused()
+            for doc_id, ids in zip(doc_ids, encoded):
                 yield Piece(doc_id, 0, len(ids) // ID_BYTES + 1, ids + end)
 
     def pack(documents: Iterable[tuple]) -> Iterator[tuple]:
