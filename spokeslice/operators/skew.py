@@ -1,5 +1,6 @@
 """Keeping a few hot keys from dictating the plan for all the others."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 from spokeslice.runtime.intermediates import materialise
 
+_BUCKETS = 1 << 16
+_ROWS_PER_TASK = 250_000
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table that was just aggregated by the same ``keys``, without giving a hot key to one task.
@@ -17,17 +21,35 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def gather_per_key(df: DataFrame, key: str, max_rows_per_key: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys within ``max_rows_per_key``, each key in one task, and apart those of larger keys, if any.
+
+    The number of tasks follows the number of rows. Left to itself, Spark sizes them by compressed bytes and makes no
+    more than the session's shuffle partitions, so what one task holds in memory would grow with the table.
+
+    A pass over the key column counts rows per hash bucket. Single keys are counted only in buckets over the limit.
+    """
+    bucket, too_many = F.pmod(F.xxhash64(key), F.lit(_BUCKETS)), F.col("count") > max_rows_per_key
+    sizes = materialise(df.groupBy(bucket.alias("_bucket")).count(), "key-buckets")
+    all_rows, any_crowded = sizes.agg(F.sum("count"), F.bool_or(too_many)).first()
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil((all_rows or 0) / _ROWS_PER_TASK))
+    if any_crowded:
+        crowded = df.select(key).join(F.broadcast(sizes.where(too_many)), bucket == F.col("_bucket"), "left_semi")
+        hot = materialise(crowded.groupBy(key).count().where(too_many).select(F.col(key).alias("_hot")), "hot-keys")
+        if not hot.isEmpty():
+            is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+            return df.join(hot, is_hot, "left_anti").repartition(tasks, key), df.join(hot, is_hot, "left_semi")
+    return df.repartition(tasks, key), None
+
+
 def summarise_per_key(
     df: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame], max_rows_per_key: int = 100_000
 ) -> DataFrame:
     """Apply a chain of aggregations that all group by the non-null ``key``, shuffling most rows only once.
 
     On its own every link of the chain shuffles, which spreads a hot key but moves small groups several times for
-    nothing. A pass over the key column tells the two apart: keys within ``max_rows_per_key`` are brought together once
-    and run through the whole chain in place, and only larger ones take a shuffle per link.
+    nothing. So keys within ``max_rows_per_key`` are brought together once, in tasks of a bounded size, and run through
+    the whole chain in place. Only larger ones take a shuffle per link.
     """
-    hot = materialise(df.groupBy(key).count().where(F.col("count") > max_rows_per_key).select(key), "hot-keys")
-    if hot.isEmpty():
-        return summarise(df.repartition(key))
-    ordinary = df.join(hot, key, "left_anti").repartition(key)
-    return summarise(ordinary).unionByName(summarise(df.join(hot, key, "left_semi")))
+    ordinary, hot = gather_per_key(df, key, max_rows_per_key)
+    return summarise(ordinary) if hot is None else summarise(ordinary).unionByName(summarise(hot))
