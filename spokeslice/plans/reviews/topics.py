@@ -2,16 +2,15 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeslice.functions.vectors import sparse_vector
 from spokeslice.operators.ranking import top_per_group
 from spokeslice.operators.running import with_row_index
+from spokeslice.operators.topic_model import TopicModel, fit_topics, topic_mixtures
 from spokeslice.plans.reviews.sentiment import content_words
-from spokeslice.runtime.intermediates import cached, materialise, spread
+from spokeslice.runtime.intermediates import materialise, spread
 from spokeslice.sources.extracts import write_table
 from spokeslice.sources.tables import literal_table
 
@@ -27,17 +26,12 @@ def _as_vectors(documents: DataFrame, words: DataFrame, slots: int) -> DataFrame
     return spread(materialise(filled.select("review_id", features.alias("features")), "review-vectors"))
 
 
-def _fit(vectors: DataFrame, k: int, passes: int, seed: int) -> LDAModel:
-    with cached(vectors.select("features")) as corpus:
-        return LDA(k=k, seed=seed, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0).fit(corpus)
-
-
-def _leading_words(model: LDAModel, words: DataFrame, count: int) -> list[str]:
+def _leading_words(model: TopicModel, words: DataFrame, count: int) -> list[str]:
     """Rank by relevance (Sievert and Shirley, 2014), which keeps words that all themes share off the lists.
 
     The model knows only slots. Words that share one divide its weight in proportion to their reviews.
     """
-    weights = model.topicsMatrix().toArray()
+    weights = model.weights
     in_theme, overall = weights / weights.sum(axis=0), weights.sum(axis=1, keepdims=True) / weights.sum()
     relevance = np.log(in_theme) - (1 - _FREQUENCY_WEIGHT) * np.log(overall)
     slots = pa.table({"slot": np.arange(len(weights)), "relevances": list(relevance)})
@@ -74,9 +68,9 @@ def run_topics(
     mixtures, names = documents.withColumn("mixture", F.lit(None).cast("array<double>")), []
     if slots := min(max_slots, recurring.count()):
         vectors = _as_vectors(documents, words, slots)
-        model = _fit(vectors, k, passes, seed)
+        model = fit_topics(vectors, k, passes, seed)
         names = _leading_words(model, words, leading_words)
-        mixtures = model.transform(vectors).withColumn("mixture", vector_to_array("topicDistribution"))
+        mixtures = topic_mixtures(vectors, "review_id", model)
 
     themes = literal_table(reviews.sparkSession, list(enumerate(names, 1)), _THEME_SCHEMA)
     share = F.nullif(F.array_max("mixture"), F.lit(0.0))
