@@ -6,13 +6,21 @@ group is spread over its words, and a hot id collapses to one bit before the shu
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeslice.operators.skew import gather_per_key
+
 WORD = "_id_word"
 BITS = "_id_bits"
 
+# Marking shuffles a row twice, so it pays from three sets on, and it takes one bit of a signed word for each.
+_SETS_WORTH_MARKING = range(3, 64)
+# Marking compares the rows of an id with each other. Ids with more rows are counted in words.
+_MAX_ROWS_TO_MARK = 1000
+
 
 def _with_id_bits(df: DataFrame, id_column: str) -> DataFrame:
     ids = F.col(id_column).cast("bigint")
@@ -48,22 +56,82 @@ def count_ids(
     return count_packed(pack_ids(df, keys, id_column, sums), keys, name, list(sums))
 
 
-def count_ids_by_sets(
+def _count_in_words(
     df: DataFrame,
     keys: Sequence[str],
     grouping_sets: Sequence[Sequence[str]],
     id_column: str,
     name: str,
-    sums: Mapping[str, str] | None = None,
+    sums: Mapping[str, str],
 ) -> DataFrame:
-    """``count_ids`` for several subsets of ``keys`` in one scan.
-
-    ``rolled_up`` has a bit set for each key that is summed over, the last key being the lowest bit.
-    """
-    sums = sums or {}
     packed = (
         _with_id_bits(df, id_column)
         .groupingSets([[WORD, *subset] for subset in grouping_sets], WORD, *keys)
         .agg(F.grouping_id().cast("int").alias("rolled_up"), *_merged(sums))
     )
     return count_packed(packed, ["rolled_up", *keys], name, list(sums))
+
+
+def _already_counted(keys: Sequence[str], grouping_sets: Sequence[Sequence[str]], id_column: str) -> Column:
+    """A bit for each set in which an earlier row of the same id falls into this row's group. A null id has them all."""
+    sets_without = {key: sum(1 << n for n, subset in enumerate(grouping_sets) if key not in subset) for key in keys}
+
+    def mark(marks: Column, other: Column) -> Column:
+        shared = [F.when(other[key].eqNullSafe(F.col(key)), -1).otherwise(sets_without[key]) for key in keys]
+        return marks.bitwiseOR(reduce(lambda a, b: a.bitwiseAND(b), shared))
+
+    earlier = Window.partitionBy(id_column).orderBy(id_column).rowsBetween(Window.unboundedPreceding, -1)
+    at_first = F.when(F.col(id_column).isNull(), -1).otherwise(0).cast("bigint")
+    return F.aggregate(F.collect_list(F.struct(*keys)).over(earlier), at_first, mark)
+
+
+def _count_marked(
+    df: DataFrame,
+    keys: Sequence[str],
+    grouping_sets: Sequence[Sequence[str]],
+    id_column: str,
+    name: str,
+    sums: Mapping[str, str],
+) -> DataFrame:
+    """Several rows per group, whose counts add up because an id counts only on its first row in that group."""
+
+    def share_of(number: int, subset: Sequence[str]) -> Column:
+        rolled_up = sum(1 << place for place, key in enumerate(reversed(keys)) if key not in subset)
+        return F.struct(
+            F.lit(rolled_up).alias("rolled_up"),
+            *[F.when(F.lit(key in subset), F.col(key)).alias(key) for key in keys],
+            F.when(F.bit_get("_marks", F.lit(number)) == 0, F.col("_rows")).otherwise(0).alias(name),
+        )
+
+    return (
+        df.withColumn("_marks", _already_counted(keys, grouping_sets, id_column))
+        .groupBy(*keys, "_marks")
+        .agg(F.count("*").alias("_rows"), *[F.sum(source).alias(total) for total, source in sums.items()])
+        .select(F.inline(F.array(*[share_of(*numbered) for numbered in enumerate(grouping_sets)])), *sums)
+    )
+
+
+def count_ids_by_sets(
+    df: DataFrame,
+    keys: Sequence[str],
+    grouping_sets: Sequence[Sequence[str]],
+    id_column: str,
+    name: str,
+    sums: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """``count_ids`` for several subsets of ``keys`` at once.
+
+    ``rolled_up`` has a bit set for each key that is summed over, the last key being the lowest bit.
+
+    Where neighbouring ids fall into different groups, words save nothing and every set would shuffle all rows. So for
+    many sets the rows of an id are brought together once, and each is marked with the sets in which the id has been
+    counted already. The counts then add up like sums, and only the totals of the finest groups are copied to each set.
+    """
+    sums = sums or {}
+    if len(grouping_sets) not in _SETS_WORTH_MARKING:
+        return _count_in_words(df, keys, grouping_sets, id_column, name, sums)
+    ordinary, hot = gather_per_key(df, id_column, _MAX_ROWS_TO_MARK)
+    shares = _count_marked(ordinary, keys, grouping_sets, id_column, name, sums)
+    if hot is not None:
+        shares = shares.unionByName(_count_in_words(hot, keys, grouping_sets, id_column, name, sums))
+    return shares.groupBy("rolled_up", *keys).agg(*[F.sum(total).alias(total) for total in [*sums, name]])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokeslice.operators.skew import gather_per_key
-from spokeslice.plans.sales import orders
+from spokeslice.plans.sales import kpis, orders
 from tests.support import assert_rows, frame
 
 
@@ -53,3 +53,21 @@ def test_only_hot_keys_are_set_apart_from_those_that_share_their_bucket(session,
     assert_rows(ordinary, few)
     assert_rows(hot, many)
     assert gather_per_key(frame(session, "key bigint", few), "key", 3)[1] is None
+
+
+def rows_shuffled(df):
+    def below(node):
+        kind = node.nodeName()
+        if kind == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "Exchange" else 0
+        return own + sum(below(node.children().apply(number)) for number in range(node.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
+def test_the_cube_does_not_shuffle_the_lines_again_for_each_subset(session):
+    assert 0 < rows_shuffled(kpis.dashboard_cube(order_lines(session, 30_000))) < 2 * 30_000

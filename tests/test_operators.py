@@ -175,6 +175,24 @@ def test_packed_ids_count_exactly_at_the_edges_of_words_and_of_the_range(spark,
     assert_rows(result, [*per_key, (1, None, 2 * len(records), len(ids) - 1)])
 
 
+@pytest.mark.parametrize("hot_ids", [[], [7], [7, None]])
+def test_an_id_counts_once_in_each_group_of_many_sets_however_it_straddles_them(spark, chance, hot_ids):
+    ids = chance.choices([None, -(2**63), 2**63 - 1, *range(60)], k=400) + hot_ids * 1100
+    records = [(chance.choice(GROUPS), chance.choice([None, 1, 2]), i, chance.choice([None, 3])) for i in ids]
+    records.append(("no id", 9, None, None))
+    table = frame(spark, "a string, b int, id bigint, amount int", records)
+    sets = [[], ["b"], ["a", "b"], ["a"]]
+    result = distinct.count_ids_by_sets(table, ["a", "b"], sets, "id", "ids", {"total": "amount"})
+    in_groups = grouped(
+        [((up, None if up & 2 else a, None if up & 1 else b), *rest) for a, b, *rest in records for up in range(4)]
+    )
+    expected = [
+        (*group, sum(amount or 0 for _, amount in seen) or None, len({i for i, _ in seen} - {None}))
+        for group, seen in in_groups.items()
+    ]
+    assert_rows(result, expected)
+
+
 @pytest.mark.parametrize("max_rows_per_key", [0, 60, 1000])
 def test_hot_and_ordinary_keys_are_summarised_alike(spark, chance, max_rows_per_key):
     records = [(chance.choice(GROUPS[:-1]), chance.randrange(40)) for _ in range(300)]
