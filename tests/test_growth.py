@@ -1,11 +1,13 @@
 """What one task holds, and what a job shuffles per row, must not rise with the size of the table."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from spokeslice.operators.skew import gather_per_key
-from spokeslice.plans.sales import kpis, orders
-from tests.support import assert_rows, frame
+from spokeslice.plans.sales import baskets, kpis, orders
+from tests.support import assert_rows, final_plan, frame
 
 
 @pytest.fixture
@@ -71,3 +73,10 @@ def rows_shuffled(df):
 
 def test_the_cube_does_not_shuffle_the_lines_again_for_each_subset(session):
     assert 0 < rows_shuffled(kpis.dashboard_cube(order_lines(session, 30_000))) < 2 * 30_000
+
+
+def test_the_impact_of_a_phase_out_is_worked_out_in_tasks_of_a_bounded_size(session):
+    impact = baskets.phase_out_impact(order_lines(session, 630_000))
+    (tasks,) = re.findall(r"Exchange hashpartitioning\(order_id#\w+, (\d+)\), REPARTITION_BY_NUM", final_plan(impact))
+    assert 630_000 / int(tasks) <= 250_000
+    assert_rows(impact, [(f"item {number}", 90_000, 0, 855_000, 1_710_000, 2_565_000) for number in range(7)])
