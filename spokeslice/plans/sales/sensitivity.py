pizza_assumption_sensitivity: hold less in each task

Symptom: Task memory grew with the order lines until the scenario totals spilled to disk.
Evidence: On 3 million lines, one stage counted distinct orders for every scenario and pizza, which the result never uses; it held 269 MB in a task and shuffled 5.2 million rows, after the lines had been shuffled three times.
Fix: Count orders only for the scenario totals, and mark repeats and incomplete orders in one sort in tasks of a bounded size, with very large orders set apart and the median prices sized before their join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 872 -> 279 s, shuffle 2.48 -> 0.50 GB, spill 1.50 -> 0.00 GB, read 0.81 -> 0.75 GB, longest task 51 -> 5 s, peak JVM execution memory of a task 786 -> 110 MB; at 6 GB of input CPU 3888 -> 812 s, shuffle 15.46 -> 2.97 GB, spill 12.54 -> 0.00 GB, read 4.86 -> 4.49 GB, longest task 175 -> 5 s, peak JVM execution memory of a task 1477 -> 604 MB; with hot keys, at 1 GB of input CPU 844 -> 315 s, shuffle 2.24 -> 0.54 GB, spill 1.23 -> 0.00 GB, read 0.81 -> 1.55 GB, longest task 75 -> 4 s, peak JVM execution memory of a task 1054 -> 117 MB.

@@ -1,17 +1,22 @@
 """How far the assumptions made in cleaning incomplete sales data move the indicators."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeslice.functions.columns import all_present
 from spokeslice.operators.quantiles import nearest_rank, value_ranks
-from spokeslice.operators.skew import join_summary
+from spokeslice.operators.skew import gather_per_key, join_summary
 from spokeslice.plans.sales.kpis import kpi_summary
+from spokeslice.runtime.intermediates import materialise
 from spokeslice.sources.tables import literal_table
 
 _SAME_PURCHASE = ["item_name", "item_size", "quantity"]
 _INDICATORS = ("revenue", "units", "orders", "avg_order_value", "avg_units_per_order")
 
+# Orders are counted 64 neighbouring ids at a time, which only saves rows if those stay in one task.
+_ORDERS_PER_BLOCK = 64
+_MAX_LINES_TO_SORT = 100_000
+
 
 def _scenarios() -> dict[str, tuple[Column, Column]]:
     """How many of a line's ``copies`` each scenario keeps, null for none, and at what price."""
@@ -19,25 +24,46 @@ def _scenarios() -> dict[str, tuple[Column, Column]]:
     is_refund = F.coalesce((F.col("quantity") < 0) | (price < 0), F.lit(False))
     return {
         "as_recorded": (copies, price),
-        "no_repeats": (F.lit(1), price),
+        "no_repeats": (F.when(~F.col("is_repeat"), 1), price),
         "no_refunds": (F.when(~is_refund, copies), price),
-        "complete_orders": (F.when(F.col("incomplete").isNull(), copies), price),
+        "complete_orders": (F.when(~F.col("incomplete"), copies), price),
         "prices_filled": (copies, F.coalesce(price, "median_price")),
     }
 
 
+def _marked_lines(lines: DataFrame) -> DataFrame:
+    """Mark the lines that repeat another and those of ``incomplete`` orders. A row stands for ``copies`` equal lines.
+
+    Both marks depend only on a line's own order, so one sort in tasks of a bounded size finds them. Blocks of orders
+    too large for that are aggregated and joined instead, which spreads them. A line without an order is in none.
+    """
+    blocks = lines.drop("line_id").withColumn("block", F.floor(F.col("order_id") / _ORDERS_PER_BLOCK))
+    ordinary, hot = gather_per_key(blocks, "block", _MAX_LINES_TO_SORT)
+    order = ["order_id", "block"]
+    spoils_order = all_present("order_id") & ~all_present("item_name", "quantity", "total_price")
+    equal_lines = Window.partitionBy(*order, *blocks.drop(*order).columns).orderBy("order_id")
+    marked = (
+        ordinary.withColumn("is_repeat", F.row_number().over(equal_lines) > 1)
+        .withColumn("incomplete", F.bool_or(spoils_order).over(Window.partitionBy(*order)))
+        .withColumn("copies", F.lit(1))
+    )
+    if hot is None:
+        return marked
+    alike = hot.groupBy(*hot.columns).agg(F.count("*").alias("copies")).withColumn("is_repeat", F.lit(False))
+    incomplete = hot.where(spoils_order).select("order_id").distinct().withColumn("incomplete", F.lit(True))
+    return marked.unionByName(join_summary(alike, incomplete, ["order_id"], "left").fillna({"incomplete": False}))
+
+
 def _lines_by_scenario(lines: DataFrame) -> DataFrame:
-    incomplete = lines.where(~all_present("item_name", "quantity", "total_price")).select("order_id").distinct()
     prices = value_ranks(lines.where(all_present(*_SAME_PURCHASE)), _SAME_PURCHASE, "total_price")
-    medians = prices.groupBy(*_SAME_PURCHASE).agg(nearest_rank(50).alias("median_price"))
-    alike = lines.groupBy(*lines.drop("line_id").columns).agg(F.count("*").alias("copies"))
-    marked = join_summary(alike, incomplete.withColumn("incomplete", F.lit(True)), ["order_id"], "left")
+    # Once Spark knows how few the medians are, it does not shuffle the lines to meet them.
+    medians = materialise(prices.groupBy(*_SAME_PURCHASE).agg(nearest_rank(50).alias("median_price")), "median-prices")
     variants = [
         F.struct(F.lit(name).alias("scenario"), kept.alias("kept"), price.alias("price"))
         for name, (kept, price) in _scenarios().items()
     ]
     return (
-        join_summary(marked, medians, _SAME_PURCHASE, "left")
+        join_summary(_marked_lines(lines), medians, _SAME_PURCHASE, "left")
         .select("order_id", "item_name", "quantity", F.inline(F.array(*variants)))
         .where(all_present("kept"))
         .withColumns({"quantity": F.col("kept") * F.col("quantity"), "total_price": F.col("kept") * F.col("price")})
@@ -51,15 +77,16 @@ def assumption_sensitivity(lines: DataFrame) -> DataFrame:
     that lack a name, quantity or price; and with a missing price set to the lower median of the same purchase.
     """
     twice = _lines_by_scenario(lines).withColumn("is_total", F.explode(F.lit([True, False])))
-    figures = kpi_summary(
-        twice.withColumn("item", F.when(~F.col("is_total"), F.col("item_name"))), ["scenario", "is_total", "item"]
-    )
+    is_total = F.col("is_total")
+    # Pizzas are ranked by revenue alone. Without order ids, a task holds one row for each of them per scenario.
+    levels = {"item": F.when(~is_total, F.col("item_name")), "order_id": F.when(is_total, F.col("order_id"))}
+    figures = kpi_summary(twice.withColumns(levels), ["scenario", "is_total", "item"])
 
     def first_by(amount: Column) -> Column:
         return F.min_by("item", F.when(all_present("item", "revenue"), F.struct(amount, "item")))
 
     summaries = figures.groupBy("scenario").agg(
-        *[F.max(F.when(F.col("is_total"), F.col(name))).alias(name) for name in _INDICATORS],
+        *[F.max(F.when(is_total, F.col(name))).alias(name) for name in _INDICATORS],
         first_by(-F.col("revenue")).alias("best_item"),
         first_by(F.col("revenue")).alias("worst_item"),
     )

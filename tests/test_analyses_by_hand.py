@@ -264,6 +264,26 @@ def test_assumption_sensitivity(spark):
     )
 
 
+@pytest.mark.parametrize("max_lines_to_sort", [0, 3, 100])
+def test_assumption_sensitivity_of_odd_lines_in_small_and_large_orders(spark, monkeypatch, max_lines_to_sort):
+    monkeypatch.setattr(sensitivity, "_MAX_LINES_TO_SORT", max_lines_to_sort)
+    unpriced = {"item_name": "Oak", "item_size": "M", "quantity": 1}
+    priced = {**unpriced, "total_price": Decimal(10)}
+    without_order = [priced, unpriced, unpriced]
+    incomplete = [{"line_id": 1, "order_id": 1, **values} for values in (priced, priced, unpriced, {})]
+    refund = {"order_id": -1, "item_name": "Elm", "quantity": -1, "total_price": Decimal(-4)}
+    assert_rows(
+        sensitivity.assumption_sensitivity(frame(spark, "pizza_lines", [*without_order, *incomplete, refund])),
+        [
+            ("as_recorded", 26, 5, 2, 13.0, 2.5, "Oak", "Elm"),
+            ("no_repeats", 16, 3, 2, 8.0, 1.5, "Oak", "Elm"),
+            ("no_refunds", 30, 6, 1, 30.0, 6.0, "Oak", "Oak"),
+            ("complete_orders", 6, 2, 1, 6.0, 2.0, "Oak", "Elm"),
+            ("prices_filled", 56, 5, 2, 28.0, 2.5, "Oak", "Elm"),
+        ],
+    )
+
+
 def test_trial_and_repeat(spark):
     # 31 March is the ninetieth day after 1 January, and the data ends on 1 April, the ninetieth after 2 January.
     bought = [(1, "01-01", "Oak"), (1, "03-31", "Oak"), (2, "01-01", "Oak"), (2, "01-01", "Oak"), (2, "04-01", "Oak")]

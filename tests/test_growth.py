@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokeslice.operators.skew import gather_per_key
-from spokeslice.plans.sales import baskets, kpis, orders
+from spokeslice.plans.sales import baskets, kpis, orders, sensitivity
 from tests.support import assert_rows, final_plan, frame
 
 
@@ -80,3 +80,18 @@ def test_the_impact_of_a_phase_out_is_worked_out_in_tasks_of_a_bounded_size(sess
     (tasks,) = re.findall(r"Exchange hashpartitioning\(order_id#\w+, (\d+)\), REPARTITION_BY_NUM", final_plan(impact))
     assert 630_000 / int(tasks) <= 250_000
     assert_rows(impact, [(f"item {number}", 90_000, 0, 855_000, 1_710_000, 2_565_000) for number in range(7)])
+
+
+def test_the_scenarios_share_one_shuffle_of_the_lines(session):
+    lines = order_lines(session, 30_000).withColumn("item_name", F.expr("concat('item ', line_id % 97)"))
+    assert 30_000 <= rows_shuffled(sensitivity.assumption_sensitivity(lines)) < 1.2 * 30_000
+
+
+def test_the_scenarios_are_marked_in_tasks_of_a_bounded_size_beside_a_huge_order(session, monkeypatch):
+    monkeypatch.setattr("spokeslice.operators.skew._ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(sensitivity, "_MAX_LINES_TO_SORT", 500)
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    lines = order_lines(session, 30_000).withColumn("order_id", F.expr("if(line_id < 10000, 0, order_id)"))
+    sizes = [size for _, size in sensitivity._marked_lines(lines).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 3000
