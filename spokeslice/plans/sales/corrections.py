@@ -77,13 +77,9 @@ def load_lines(store: TableStore, lines: DataFrame, with_daily_kpis: bool = Fals
 def _merge_versions(store: TableStore, new_versions: DataFrame) -> None:
     """Rewrite the partitions of the changed lines. A line that moves touches both its old day and its new one."""
     partitions = store.partitions_of(new_versions, "line_id")
-    versions = store.read(LINES, partitions).join(new_versions, "line_id", "left_semi").unionByName(new_versions)
-    rewrite_lines = partial(store.replace_keys, LINES, new_versions, _newest(versions), partitions)
+    versions = store.replace_keys(LINES, new_versions, new_versions, partitions, combine=_newest)
     if store.has(DAILY_KPIS):
-        _, touched_days = side_by_side(store.spark, rewrite_lines, partial(_note_homes, store, versions))
-        _refresh_days(store, *touched_days)
-    else:
-        rewrite_lines()
+        _refresh_days(store, *_note_homes(store, versions))
 
 
 def apply_corrections(store: TableStore, changes: DataFrame) -> None:

@@ -25,6 +25,8 @@ DAYS_PER_PARTITION_SETTING = "spark.spokeslice.daysPerPartition"
 MAX_BROADCAST_KEYS = 1_000_000
 
 _PARTITION = "partition"
+# Rows that a rewrite takes out of a table are written under this number, which no commit ever names.
+_REMOVED = -2
 _SALTS = 256
 
 _log = logging.getLogger(__name__)
@@ -131,14 +133,8 @@ class TableStore:
 
     def append(self, table: Table, rows: DataFrame) -> tuple[DataFrame, set[str]]:
         """Add rows without rewriting any. Returns them as stored, and the partitions that they went to."""
-        piece = uuid.uuid4().hex
-        target = subfolder(self.folder, table.name, piece)
         typed = rows.to(StructType.fromDDL(table.schema))
-        placed = typed.withColumn(_PARTITION, self.partition_of(typed, table.partition_by))
-        # Rebalancing gives a small partition one file, and splits a hot one among many writers.
-        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(target)
-
-        partitions = {name.removeprefix(f"{_PARTITION}=") for name in Folder(self.spark, target).names()}
+        piece, partitions = self._write_piece(table, typed, self.partition_of(typed, table.partition_by))
         pieces = self._pieces.setdefault(table.name, {})
         for partition in partitions:
             pieces.setdefault(partition, []).append(piece)
@@ -167,10 +163,34 @@ class TableStore:
             pieces.pop(partition, None)
         self.append(table, rows)
 
-    def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Remove the stored rows that have one of the ``keys`` and add ``rows``; both must fall in ``partitions``."""
-        untouched = self.read(table, partitions).join(keys, list(table.key), "left_anti")
-        self.replace(table, untouched.unionByName(rows), partitions)
+    def replace_keys(
+        self,
+        table: Table,
+        keys: DataFrame,
+        rows: DataFrame,
+        partitions: Collection[str],
+        combine: Transform | None = None,
+    ) -> DataFrame:
+        """Remove the stored rows that have one of the ``keys`` and add ``rows``; both must fall in ``partitions``.
+
+        With ``combine``, the removed rows are candidates along with ``rows``, and it reduces them to those to add; no
+        key may then be given twice. Either way the partitions are read once. Returns the candidates.
+        """
+        stored, key = self.read(table, partitions), list(table.key)
+        if combine is None:
+            self.replace(table, stored.join(keys, key, "left_anti").unionByName(rows), partitions)
+            return rows
+
+        marked = stored.join(keys.select(*key, F.lit(_REMOVED).alias(_PARTITION)), key, "left")
+        place = F.coalesce(_PARTITION, self.partition_of(stored, table.partition_by))
+        piece, written = self._write_piece(table, marked, place)
+        untouched = written - {str(_REMOVED)}
+        removed = self._read_folders(table, [self._path(table, piece, partition) for partition in written - untouched])
+        candidates = removed.unionByName(rows)
+        self.replace(table, combine(candidates), partitions)
+        for partition in untouched:
+            self._pieces[table.name].setdefault(partition, []).append(piece)
+        return candidates
 
     def recompute(
         self, table: Table, changed: DataFrame, source: DataFrame, summarise: Transform, partitions: Collection[str]
@@ -196,6 +216,15 @@ class TableStore:
         both = self.read(table, partitions).unionByName(rows.to(StructType.fromDDL(table.schema)))
         self.replace(table, combine(both), partitions)
 
+    def _write_piece(self, table: Table, rows: DataFrame, partition: Column) -> tuple[str, set[str]]:
+        """Write a new piece, which is not yet part of the table. Returns its name and its partitions."""
+        piece = uuid.uuid4().hex
+        target = subfolder(self.folder, table.name, piece)
+        placed = rows.withColumn(_PARTITION, partition)
+        # Rebalancing gives a small partition one file, and splits a hot one among many writers.
+        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(target)
+        return piece, {name.removeprefix(f"{_PARTITION}=") for name in Folder(self.spark, target).names()}
+
     def _path(self, table: Table, piece: str, partition: str) -> str:
         return subfolder(self.folder, table.name, piece, f"{_PARTITION}={partition}")
 

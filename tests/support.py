@@ -9,7 +9,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -105,3 +107,13 @@ def final_plan(df: DataFrame) -> str:
 
     df.collect()
     return "\n".join(steps(df._jdf.queryExecution().executedPlan()))
+
+
+def counted(df: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, adding one to ``reads`` whenever one of them is read."""
+
+    def note_read() -> bool:
+        reads.add(1)
+        return True
+
+    return df.where(F.udf(note_read, "boolean").asNondeterministic()())

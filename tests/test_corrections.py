@@ -5,7 +5,7 @@ import pytest
 from spokeslice.plans.sales import corrections, queries
 from spokeslice.sources.table_store import Layout, TableStore
 from spokeslice.sources.tables import read_table, table_path
-from tests.support import assert_rows, assert_same_table, at, expected_result, frame, rows, stored
+from tests.support import assert_rows, assert_same_table, at, counted, expected_result, frame, rows, stored
 
 
 def line(line_id, time):
@@ -52,6 +52,39 @@ def test_a_moved_line_empties_its_old_day_and_other_days_are_not_rewritten(spark
     assert len(before.intersection(store.folders(corrections.DAILY_KPIS))) == 1
 
 
+def test_a_batch_reads_the_stored_lines_once_to_correct_them_and_once_to_add_them_up(spark, tmp_path, monkeypatch):
+    store, reads = TableStore(spark, tmp_path), spark.sparkContext.accumulator(0)
+    recorded = [line(line_id, "2024-01-01") for line_id in range(100)]
+    corrections.load_lines(store, frame(spark, "pizza_lines", recorded), with_daily_kpis=True)
+
+    def counting_read(table, partitions=None):
+        found = TableStore.read(store, table, partitions)
+        return counted(found, reads) if table is corrections.LINES else found
+
+    monkeypatch.setattr(store, "read", counting_read)
+    move = {"change_id": 1, "changed_at": at("2024-04-01"), "op": "upsert", **line(1, "2024-02-01")}
+    corrections.apply_corrections(store, frame(spark, "pizza_corrections", [move]))
+
+    assert reads.value == 2 * len(recorded)
+    assert_rows(corrections.current_daily_kpis(store).select("revenue", "orders"), [(990, 99), (10, 1)])
+
+
+def test_lines_with_a_repeated_or_missing_id_stay_unless_a_change_names_them(spark, tmp_path):
+    store = TableStore(spark, tmp_path, Layout(ids_per_partition=10))
+    recorded = [line(1, "2024-01-01"), line(2, "2024-01-02"), {**line(3, "2024-01-03"), "line_id": None}] * 2
+    corrections.load_lines(store, frame(spark, "pizza_lines", recorded), with_daily_kpis=True)
+
+    upserts = [line(1, "2024-01-02"), {**line(4, "2024-01-03"), "line_id": None}, line(50, "2024-01-05")]
+    changes = [{"change_id": number, "op": "upsert", **values} for number, values in enumerate(upserts)]
+    for batch in (changes[:2], [], changes[2:]):
+        corrections.apply_corrections(store, frame(spark, "pizza_corrections", batch))
+
+    lines = corrections.current_lines(store).select("line_id", "order_id")
+    assert_rows(lines, [(1, 1), (2, 2), (2, 2), (None, 3), (None, 3), (None, 4), (50, 50)])
+    days = corrections.current_daily_kpis(store).selectExpr("string(order_date)", "revenue", "orders")
+    assert_rows(days, [("2024-01-02", 30, 2), ("2024-01-03", 30, 2), ("2024-01-05", 10, 1)])
+
+
 def test_corrections_need_lines_to_correct(spark, tmp_path):
     with pytest.raises(ValueError, match="load them first"):
         corrections.apply_corrections(TableStore(spark, tmp_path), frame(spark, "pizza_corrections", []))

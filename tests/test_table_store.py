@@ -44,6 +44,17 @@ def test_a_key_without_a_new_row_is_removed(spark, store):
     assert_rows(store.read(SALES), [row for row in FIRST_ROWS if row[1] != JULY])
 
 
+def test_replaced_rows_are_combined_with_the_new_ones_and_then_left_to_housekeeping(spark, store):
+    before, added = set(store.folders(SALES)), [(1, JANUARY, 10), (3, JANUARY, 1)]
+    more = frame(spark, SALES.schema, added)
+    with store.transaction():
+        candidates = store.replace_keys(SALES, more, more, store.partitions_of(more, "day"), combine=add_up)
+
+    assert_rows(candidates, [FIRST_ROWS[0], *added])
+    assert_rows(store.read(SALES), [(1, JANUARY, 15), (3, JANUARY, 1), *FIRST_ROWS[1:]])
+    assert_rows(spark.read.parquet(*set(store.unused_folders(SALES)) - before), FIRST_ROWS[:1])
+
+
 @pytest.mark.parametrize("max_broadcast_keys", [0, 2])
 def test_only_changed_keys_are_recomputed_whether_they_are_few_or_many(spark, store, monkeypatch, max_broadcast_keys):
     monkeypatch.setattr(table_store, "MAX_BROADCAST_KEYS", max_broadcast_keys)
