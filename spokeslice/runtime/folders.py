@@ -3,7 +3,8 @@
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -112,3 +113,15 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     folder.create()
     folder._files.deleteOnExit(folder._path)
     return path
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new, empty folder in the shared folder, which is removed when the block ends."""
+    path = work_folder(spark, purpose)
+    folder = Folder(spark, path)
+    folder.create()
+    try:
+        yield path
+    finally:
+        folder._files.delete(folder._path, True)

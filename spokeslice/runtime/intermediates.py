@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from spokeslice.runtime.folders import subfolder, temporary_folder
+from spokeslice.runtime.folders import scratch_folder, subfolder, temporary_folder
 
 
 def materialise(df: DataFrame, purpose: str) -> DataFrame:
@@ -18,6 +18,15 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def materialised(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialise`` for the length of the block, so that a stream does not leave files behind with every batch."""
+    with scratch_folder(df.sparkSession, purpose) as folder:
+        path = subfolder(folder, "rows")
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a result on the executors while several actions use it. Lost blocks are computed again.

@@ -12,6 +12,7 @@ from spokeslice.operators.skew import join_summary
 from spokeslice.operators.timelines import asof_join
 from spokeslice.plans.reviews.sentiment import each_review_once, score_sentiment
 from spokeslice.runtime.concurrency import side_by_side
+from spokeslice.runtime.intermediates import materialised
 from spokeslice.sources.replay import Feed
 from spokeslice.sources.table_store import Table, TableStore
 from spokeslice.sources.tables import LINE_SCHEMA, SCHEMAS
@@ -89,33 +90,45 @@ def _best_match(matches: DataFrame) -> DataFrame:
     return first_per_group(matches, ["review_id"], [F.desc("order_ts"), F.desc("line_id")])
 
 
-def update_matches(store: TableStore, arrivals: DataFrame) -> None:
-    """Match the new reviews, and again those stored ones that a new purchase could have preceded.
+def _outline(arrivals: DataFrame) -> DataFrame:
+    """A batch's reviews, and of its purchases only their days."""
+    writer = F.when(all_present("review_id"), F.col("customer_id")).alias("customer_id")
+    return arrivals.select("review_id", writer, "posted_at", date_of("order_ts").alias("order_ts")).distinct()
 
-    Purchases are never withdrawn, so a review keeps the better of its stored match and the one found now.
-    """
-    last_line = F.max("line_id").alias("line_id"), F.max_by("order_id", "line_id").alias("order_id")
-    purchases = arrivals.where(all_present("line_id")).groupBy("customer_id", "order_ts").agg(*last_line)
-    (bought, _), partitions = side_by_side(
-        store.spark, partial(store.append, PURCHASES, purchases), partial(_partitions_in_reach, store, arrivals)
-    )
 
-    def of_customers_in(stored: Table, rows: DataFrame) -> DataFrame:
-        customers = rows.select("customer_id").distinct()
-        return join_summary(store.read(stored, partitions), customers, ["customer_id"], "left_semi")
+def _of_customers_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    return join_summary(stored, rows.select("customer_id").distinct(), ["customer_id"], "left_semi")
 
-    new_reviews = arrivals.where(all_present("review_id")).select(*_REVIEW_SIDE)
-    pending = new_reviews.union(of_customers_in(MATCHES, bought).select(*_REVIEW_SIDE))
+
+def _match(reviews: DataFrame, purchases: DataFrame) -> DataFrame:
     matched = asof_join(
-        pending,
-        of_customers_in(PURCHASES, pending),
+        reviews,
+        _of_customers_in(purchases, reviews),
         keys=["customer_id"],
         left_time="posted_at",
         right_time="order_ts",
         values=["line_id", "order_id", "order_ts"],
         within_hours=24 * MATCH_WITHIN_DAYS,
     )
-    store.upsert(MATCHES, matched.withColumn("verified", all_present("line_id")), _best_match, partitions)
+    return matched.withColumn("verified", all_present("line_id"))
+
+
+def update_matches(store: TableStore, arrivals: DataFrame) -> None:
+    """Match the new reviews, and again those stored ones that a new purchase could have preceded.
+
+    Purchases are never withdrawn, so a review keeps the better of its stored match and the one found now.
+    """
+    last_line = F.max("line_id").alias("line_id"), F.max_by("order_id", "line_id").alias("order_id")
+    purchases = arrivals.where(all_present("line_id")).groupBy("customer_id", "order_ts").agg(*last_line)
+    # Any use of a batch reads the files of both feeds, even if it asks only for the reviews.
+    with materialised(_outline(arrivals), "arrivals") as outline:
+        (bought, _), partitions = side_by_side(
+            store.spark, partial(store.append, PURCHASES, purchases), partial(_partitions_in_reach, store, outline)
+        )
+        new_reviews = outline.where(all_present("review_id")).select(*_REVIEW_SIDE)
+        reopened = _of_customers_in(store.read(MATCHES, partitions), bought).select(*_REVIEW_SIDE)
+        with materialised(new_reviews.union(reopened), "pending-reviews") as pending:
+            store.upsert(MATCHES, _match(pending, store.read(PURCHASES, partitions)), _best_match, partitions)
 
 
 def run_order_match(store: TableStore, reviews: Feed, lines: Feed, every: str | None = None) -> DataFrame:

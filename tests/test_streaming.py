@@ -4,20 +4,31 @@ import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 from time import monotonic, sleep, time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from spokeslice.runtime.folders import Folder
+from spokeslice.runtime.folders import Folder, shared_folder
 from spokeslice.sources.csv_files import write_csv
 from spokeslice.sources.replay import Feed
 from spokeslice.sources.table_store import Layout, TableStore
 from spokeslice.sources.tables import read_table, read_tables, table_path
 from spokeslice.streaming import bikes, customers, monitoring, queries, reviews, sales
 from spokeslice.streaming.runner import apply_once
-from tests.support import arrow_table, assert_rows, assert_same_table, at, duckdb_over, expected_result, frame, stored
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    assert_same_table,
+    at,
+    counted,
+    duckdb_over,
+    expected_result,
+    frame,
+    stored,
+)
 
 # Each job with the query that states its result, the tables that stream in and those that stand still.
 JOBS = {
@@ -205,6 +216,39 @@ def test_a_review_meets_its_purchase_across_partitions_whichever_comes_first(spa
     assert_rows(matches_after(purchase(30, "2024-03-31 00:00:01"), review(1, "2024-01-31")), [(1, 10), (2, 20)])
 
 
+def arrivals_of(spark, posted=(), bought=()):
+    """A batch of reviews and order lines, each given as its id, customer and time. An order has one line."""
+    schema = (
+        "review_id bigint, customer_id bigint, posted_at timestamp_ntz, "
+        "order_ts timestamp_ntz, line_id bigint, order_id bigint"
+    )
+    arrivals = [(number, customer, when and at(when), None, None, None) for number, customer, when in posted]
+    arrivals += [(None, customer, None, at(when), number, number) for number, customer, when in bought]
+    return frame(spark, schema, arrivals)
+
+
+def test_matching_reads_a_batch_once_for_each_side_and_leaves_no_files_behind(spark, tmp_path):
+    store, reads = TableStore(spark, tmp_path), spark.sparkContext.accumulator(0)
+    before = set(Path(shared_folder(spark)).glob("spokeslice/*"))
+    apply_once(store, reviews.update_matches, arrivals_of(spark, [(1, 1, "2024-01-02")]), 0)
+    batch = arrivals_of(spark, [(2, 1, "2024-01-04")], [(10, 1, "2024-01-01"), (20, 1, "2024-01-03")])
+    apply_once(store, reviews.update_matches, counted(batch, reads), 1)
+
+    assert reads.value == 2 * batch.count()
+    assert_rows(store.read(reviews.MATCHES).select("review_id", "order_id"), [(1, 10), (2, 20)])
+    assert set(Path(shared_folder(spark)).glob("spokeslice/*")) == before
+
+
+def test_matching_takes_copies_missing_values_and_empty_batches(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    posted = [(1, 1, "2024-01-05"), (2, None, "2024-01-05"), (3, 1, None), (None, 1, "2024-01-05")] * 2
+    bought = [(10, 1, "2024-01-01"), (None, 1, "2024-01-02"), (30, None, "2024-01-03")] * 2
+    for number, batch in enumerate([(posted, []), ([], []), (posted[1:4], bought)]):
+        apply_once(store, reviews.update_matches, arrivals_of(spark, *batch), number)
+    matches = store.read(reviews.MATCHES).select("review_id", "verified", "order_id")
+    assert_rows(matches, [(1, True, 10), (2, False, None), (3, False, None)])
+
+
 def test_a_store_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     with store.transaction(batch_id=5):
